@@ -7,17 +7,19 @@ share nothing with the Spark code, and the tests hold each job to its definition
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 
 
-def definitions() -> dict[str, str]:
-    """The complete statement for every job that has one, by job name."""
-    return {file.stem: with_shared_terms(file) for file in sorted(_PACKAGE.rglob("sql/*.sql"))}
+def definitions(files: Iterable[Path] | None = None) -> dict[str, str]:
+    """The complete statement in each file, by default every job's, under the file's name."""
+    files = _PACKAGE.rglob("sql/*.sql") if files is None else files
+    return {f.stem: with_shared_terms(f.read_text(encoding="utf-8")) for f in sorted(files)}
 
 
-def with_shared_terms(file: Path) -> str:
-    """The query in a file, preceded by the terms that all definitions may use."""
+def with_shared_terms(query: str) -> str:
+    """A query preceded by the terms that all definitions may use, such as ``calls`` or ``runs``."""
     terms = (_PACKAGE / "shared_terms.sql").read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
+    return f"{terms}SELECT * FROM (\n{query})"

@@ -44,14 +44,6 @@ class Folder:
         finally:
             stream.close()
 
-    def first_bytes(self, name: str, count: int) -> bytes:
-        """The start of a file of any size."""
-        stream = self._fs.open(self._entry(name))
-        try:
-            return bytes(stream.readNBytes(count))
-        finally:
-            stream.close()
-
     def create_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all, and never replaces another."""
         draft = f".draft-{uuid4().hex}"

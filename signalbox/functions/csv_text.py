@@ -1,7 +1,7 @@
-"""Taking apart CSV files that are held as text in a column.
+"""Taking apart CSV that is held as text in a column, a whole file or one line at a time.
 
-Spark's CSV source needs files and one shared header. Here each row is a file with a header of its
-own. The patterns are possessive, so they run in linear time and constant stack on any length.
+Spark's CSV functions need one schema for all rows, while here each file has a header of its own.
+The patterns are possessive, so they run in linear time and constant stack on text of any length.
 """
 
 from __future__ import annotations
@@ -37,6 +37,22 @@ def lines(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(pattern), 1)
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a line has an odd number of quotes, as the ends of a record over many lines do."""
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return line.contains('"') & (quotes % 2 == 1)
+
+
+def ends_quoted(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open."""
+    return line.rlike(rf'\A(?:{_FIELD},)*?{_QUOTED}"[^"]*+\z')
+
+
+def without_line_end(line: Column) -> Column:
+    """A line that was cut at LF, less the CR of a CRLF."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def fields(line: Column) -> Column:
     """The fields of one record with their quoting undone. An empty field is the empty string."""
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_QUOTED}[^,]*+),"), 1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.numbers import floor_div
 
-PERIOD_WEEKS = 4
+PERIOD_WEEKS = 8
 PERIOD_DAYS = 7 * PERIOD_WEEKS
 
 ALL_DAYS = (1 << PERIOD_DAYS) - 1
@@ -74,14 +74,6 @@ def every_week(weekdays: Column) -> Column:
     return weekdays.cast("bigint") * _MONDAYS
 
 
-def day_flags(days: Column) -> list[Column]:
-    """For each place in a period, 1 if the mask holds it and 0 if not.
-
-    A calculation written once per flag treats all dates of a period in one pass over the rows.
-    """
-    return [F.getbit(days, F.lit(day)) for day in range(PERIOD_DAYS)]
-
-
 def count_days(days: Column) -> Column:
     """The number of dates in a mask."""
     return F.bit_count(days).cast("bigint")

@@ -89,8 +89,11 @@ def postpone(rows: DataFrame, by: str) -> DataFrame:
 
     Dates that leave their period continue in a second row.
     """
-    moved = day_bits.delayed(F.col("days"), F.col(by))
-    halves = F.array(moved.bitwiseAND(day_bits.ALL_DAYS), F.shiftright(moved, day_bits.PERIOD_DAYS))
+    days, delay = F.col("days"), F.col(by)
+    halves = F.array(
+        day_bits.delayed(days, delay).bitwiseAND(day_bits.ALL_DAYS),
+        day_bits.advanced(days, day_bits.PERIOD_DAYS - delay),
+    )
     split = rows.select("*", F.posexplode(halves).alias("_carry", "_days"))
     return (
         split.where(F.col("_days") != 0)

@@ -7,9 +7,9 @@ storage after every step, which keeps plans short and means a lost executor cost
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import count
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.operators.relational import lookup, union_all
@@ -57,42 +57,26 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, hops_per_merge: int = 4) -> DataFrame:
     """Label each ``node`` with a ``component`` that it shares with all nodes it is linked to.
 
     Edges from ``source`` to ``target`` count both ways. Every step merges each node into whichever
-    of itself and its neighbours hashes lowest, which shrinks any graph by a constant factor
+    node within a few hops hashes lowest, which shrinks any graph by a constant factor
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     source, target = F.col("source"), F.col("target")
-    merges = []
-    for step in count():
-        undirected = edges.where(source != target).select(
-            F.least(source, target).alias("source"), F.greatest(source, target).alias("target")
-        )
-        edges, remaining = materialize_measured(undirected.distinct(), F.count("*"))
+    both_ways = F.stack(F.lit(2), source, target, target, source).alias("source", "target")
+    merges = [nodes.select("node", F.col("node").alias("component"))]
+    while True:
+        links = edges.where(source != target).select(both_ways).distinct()
+        links, remaining = materialize_measured(links, F.count("*"))
         if not remaining:
             break
-        lowest = F.least(
-            *(
-                F.struct(F.xxhash64(F.lit(step), end).alias("hash"), end.alias("id"))
-                for end in (source, target)
-            )
-        )
-        merged = (
-            edges.select(F.explode(F.array(source, target)).alias("node"), lowest.alias("lowest"))
-            .groupBy("node")
-            .agg(F.min("lowest")["id"].alias("component"))
-        )
-        merges.append(merged)
-        for end in ("source", "target"):
-            edges = _relabel(edges, end, merged)
+        merges.append(materialize(_lowest_within(links, hops_per_merge, seed=len(merges))))
+        edges = _relabel(_relabel(links, "source", merges[-1]), "target", merges[-1])
 
     # Going back from the smallest graph, each merge learns what became of the nodes it merged into.
-    outcome = None
-    for labels in reversed([nodes.select("node", F.col("node").alias("component")), *merges]):
-        outcome = labels if outcome is None else _relabel(labels, "component", outcome)
-    return outcome
+    return reduce(lambda later, labels: _relabel(labels, "component", later), reversed(merges))
 
 
 def least_costs(start: DataFrame, advance: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -117,7 +101,7 @@ def least_costs(start: DataFrame, advance: Callable[[DataFrame], DataFrame]) ->
     return best.select("node", "cost")
 
 
-def shortest_paths(start: DataFrame, edges: DataFrame, hops_per_write: int = 4) -> DataFrame:
+def shortest_paths(start: DataFrame, edges: DataFrame, hops_per_write: int = 6) -> DataFrame:
     """:func:`least_costs` over edges from ``source`` to ``target`` of ``length`` zero or more."""
     links = edges.select(F.col("source").alias("node"), "target", "length")
 
@@ -137,7 +121,7 @@ def page_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 0.01,
-    steps_per_write: int = 6,
+    steps_per_write: int = 8,
 ) -> DataFrame:
     """The PageRank ``score`` of each ``node``, within a relative ``tolerance`` of its exact value.
 
@@ -147,35 +131,46 @@ def page_rank(
     by more than ``e``, every mass is within a factor ``1 ± e`` of that solution.
     """
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = materialize(
-        lookup(edges, outflow, "source").select(
-            F.col("source").alias("node"),
-            "target",
-            (damping * F.col("weight") / F.col("outflow")).alias("share"),
-        )
+    shares = lookup(edges, outflow, "source").select(
+        F.col("source").alias("node"),
+        "target",
+        (damping * F.col("weight") / F.col("outflow")).alias("share"),
     )
-    masses = materialize(nodes.select("node", F.lit(1 / (1 - damping)).alias("mass")))
-    jumps = masses.select("node", F.lit(1.0).alias("mass"))
-
-    def arriving(masses: DataFrame) -> DataFrame:
-        carried = (F.col("share") * F.col("mass")).alias("mass")
-        flows = lookup(shares, masses, "node").select(F.col("target").alias("node"), carried)
-        return flows.unionByName(jumps)
+    # A loop without a share keeps every node in the result and hands it its previous mass.
+    links = materialize(union_all([shares, nodes.withColumn("target", F.col("node"))]))
+    masses = nodes.withColumn("mass", F.lit(1 / (1 - damping)))
+    share, mass = F.col("share"), F.col("mass")
 
     # Normalising can double the error of a mass.
     allowed_change = tolerance / (2 + tolerance)
-    total = F.sum("mass")
     while True:
-        compared = union_all([arriving(masses), masses.withColumnRenamed("mass", "before")])
-        masses, change = materialize_measured(
-            compared.groupBy("node").agg(total.alias("mass"), F.max("before").alias("before")),
-            F.max(F.abs(F.col("mass") - F.col("before"))),
-        )
-        if not change or change <= allowed_change:
-            return masses.select("node", (F.col("mass") / masses.agg(total).scalar()).alias("score"))
         for _ in range(steps_per_write):
-            masses = arriving(masses).groupBy("node").agg(total.alias("mass"))
-        masses = materialize(masses)
+            masses = (
+                lookup(links, masses, "node")
+                .groupBy(F.col("target").alias("node"))
+                .agg(
+                    (1 + F.coalesce(F.sum(share * mass), F.lit(0))).alias("mass"),
+                    F.max(F.when(share.isNull(), mass)).alias("before"),
+                )
+            )
+        masses, change = materialize_measured(masses, F.max(F.abs(mass - F.col("before"))))
+        if not change or change <= allowed_change:
+            return masses.select("node", (mass / masses.agg(F.sum(mass)).scalar()).alias("score"))
+
+
+def _lowest_within(links: DataFrame, hops: int, seed: int) -> DataFrame:
+    """For each linked ``node``, the node with the lowest hash within reach, as ``component``."""
+
+    def drawn(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
+
+    offers = links.withColumn("lowest", drawn("source"))
+    for _ in range(hops):
+        lowest = offers.groupBy(F.col("target").alias("source")).agg(
+            F.min(F.least("lowest", drawn("target"))).alias("lowest")
+        )
+        offers = lookup(links, lowest, "source")
+    return lowest.select(F.col("source").alias("node"), F.col("lowest.id").alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -2,59 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalbox.functions import day_bits
 from signalbox.functions.numbers import floor_div
 from signalbox.functions.times import DAY
 from signalbox.operators.calendars import postpone
+from signalbox.operators.timelines import Timelines, merge_crowded, summarize_timelines
 
 # The second at which a date takes over the intervals that are still open from the date before.
-CARRIED_OVER = -1
+_CARRIED_OVER = -1
 
 
-def sweep(intervals: DataFrame, place: str) -> DataFrame:
-    """Follow the number of open intervals at each place through every calendar date.
+def daily_overlaps(intervals: DataFrame, place: str, crowded: DataFrame) -> DataFrame:
+    """Describe how the intervals at each place overlap on each calendar ``date``.
 
     An interval lasts from ``start`` until just before ``end``, in seconds after the midnight of each
-    date in its ``period`` and ``days``. The result has a row for each ``date`` and ``second`` at
-    which intervals open (``change`` is positive) or close (negative), with the number ``open``
-    afterwards. Within a second, closing comes first.
+    date in its ``period`` and ``days``. ``crowded`` lists the places that have very many.
 
-    Intervals are cut at midnight and summed per second before the running count. One place's window
-    therefore holds at most two rows per second of a day, however busy the place is.
+    Returns:
+        ``active``: the intervals open at some moment of the date; ``opened``: those of them that
+        began on it; ``pairs``: the overlaps that began on it; ``peak``: the most intervals open at
+        once, which first happens from ``peak_from`` until ``peak_until`` seconds after midnight.
     """
     start, end, offset = F.col("start"), F.col("end"), F.col("offset")
-    first_day, last_day = floor_div(start, DAY), floor_div(end - 1, DAY)
-    pieces = postpone(intervals.withColumn("offset", F.explode(F.sequence(first_day, last_day))), "offset")
-    opens_at = F.greatest(start - offset * DAY, F.lit(CARRIED_OVER))
-    closes_at = F.when(offset == last_day, end - offset * DAY)
-    events = pieces.select(
+    offsets = F.sequence(floor_div(start, DAY), floor_div(end - 1, DAY))
+    opens = F.greatest(start - offset * DAY, F.lit(_CARRIED_OVER))
+    events = postpone(intervals.withColumn("offset", F.explode(offsets)), "offset").select(
         place,
         "period",
         "days",
-        F.stack(F.lit(2), F.lit(1), opens_at, F.lit(-1), closes_at).alias("sign", "second"),
-    ).where(F.col("second").isNotNull())
-
-    counts = {f"day{day}": F.sum(flag) for day, flag in enumerate(day_bits.day_flags(F.col("days")))}
-    moments = events.groupBy(place, "period", "second", "sign").agg(
-        *((count * F.col("sign")).alias(name) for name, count in counts.items())
-    )
-    so_far = (
-        Window.partitionBy(place, "period")
-        .orderBy("second", "sign")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        F.stack(F.lit(2), opens, F.lit(1), end - offset * DAY, F.lit(-1)).alias("second", "change"),
     )
-    running = moments.withColumn("open", F.array(*(F.sum(name).over(so_far) for name in counts)))
-    return (
-        running.select("*", F.posexplode(F.array(*counts)).alias("day", "change"))
-        .where(F.col("change") != 0)
-        .select(
-            place,
-            day_bits.date_at(F.col("period"), F.col("day")).alias("date"),
-            "second",
-            "change",
-            F.get("open", "day").alias("open"),
-        )
+
+    def sweep(day: Timelines) -> list[np.ndarray]:
+        second, change = day.columns["second"], day.columns["change"]
+        # Every interval closes on its own timeline, so one running sum serves them all.
+        level = np.cumsum(change)
+        active = np.maximum(change, 0)
+        opened = active * (second != _CARRIED_OVER)
+        pairs = opened * (2 * level - opened - 1) >> 1
+        peak = day.reduce(np.maximum, level)
+        at_peak = np.flatnonzero(level == peak[day.number])
+        first = at_peak[np.searchsorted(at_peak, day.starts)]
+        totals = [day.reduce(np.add, counts) for counts in (active, opened, pairs)]
+        return [*totals, peak, np.maximum(second[first], 0), second[first + 1]]
+
+    return summarize_timelines(
+        merge_crowded(events, crowded, "change"),
+        [place],
+        ["second", "change"],
+        sweep,
+        ["active", "opened", "pairs", "peak", "peak_from", "peak_until"],
     )

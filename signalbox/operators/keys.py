@@ -2,31 +2,26 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalbox.functions.text import blank_as_null, labels_where
+from signalbox.functions.text import labels_where
 from signalbox.schema import TEXT, NullKeys, TableSpec
 
 
 def blanks_as_nulls(rows: DataFrame, spec: TableSpec, filled: Sequence[str] = ()) -> DataFrame:
     """Turn the empty string into null in the declared text columns not known to be ``filled``."""
-    names = (name for name, kind in spec.columns.items() if kind == TEXT and name not in filled)
-    return rows.withColumns({name: blank_as_null(F.col(name)) for name in names})
+    names = [name for name, kind in spec.columns.items() if kind == TEXT and name not in filled]
+    return rows.replace("", None, names)
 
 
-def is_filled(spec: TableSpec, columns: Iterable[str]) -> Column:
+def is_filled(spec: TableSpec, columns: Collection[str]) -> Column:
     """Whether none of the columns is null or empty, in a form that Parquet scans can apply."""
-    tests = []
-    for name in columns:
-        tests.append(F.col(name).isNotNull())
-        if spec.columns[name] == TEXT:
-            tests.append(F.col(name) != "")
-    return reduce(operator.and_, tests, F.lit(True))
+    tests = [f"`{name}` IS NOT NULL" for name in columns]
+    tests += [f"`{name}` != ''" for name in columns if spec.columns[name] == TEXT]
+    return F.expr(" AND ".join(tests) or "true")
 
 
 def accepted_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:

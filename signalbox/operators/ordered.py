@@ -12,11 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from signalbox.limits import max_group_rows
 from signalbox.scratch import materialize
 
-# Groups up to this size are handled whole; a larger one makes its job use slices.
-MAX_GROUP_ROWS = 20_000
-
 
 @dataclass(frozen=True)
 class Running:
@@ -87,8 +85,9 @@ def position() -> Running:
 
 
 def has_large_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    """Whether any group passes ``MAX_GROUP_ROWS``. Runs one count over the grouping columns."""
-    return not rows.groupBy(*group).count().where(F.col("count") > MAX_GROUP_ROWS).isEmpty()
+    """Whether any group is too large for one task. Runs one count over the grouping columns."""
+    sizes = rows.groupBy(*group).count()
+    return not sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).isEmpty()
 
 
 def along(

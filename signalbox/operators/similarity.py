@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.fingerprints import set_fingerprint
 from signalbox.functions.geo import cartesian_m, distance_m
-from signalbox.operators.ordered import MAX_GROUP_ROWS, along, position
+from signalbox.limits import max_group_rows
+from signalbox.operators.ordered import along, position
 from signalbox.operators.relational import lookup, union_all, with_prefix
 from signalbox.scratch import materialize, materialize_measured
 
@@ -59,7 +60,8 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     items = lookup(
         members.withColumnRenamed("id", "kind"), kinds.select("kind", "content.size"), "kind"
     )
-    candidates = _candidates(items, threshold, sliced=(largest or 0) > MAX_GROUP_ROWS)
+    sliced = (largest or 0) > max_group_rows(members.sparkSession)
+    candidates = _candidates(items, threshold, sliced=sliced)
 
     with_items = lookup(candidates, members.toDF("a_kind", "item"), "a_kind")
     overlaps = (

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.numbers import floor_div
 from signalbox.functions.times import DAY, HOUR
-from signalbox.operators.intervals import CARRIED_OVER, sweep
+from signalbox.operators.intervals import daily_overlaps
+from signalbox.operators.keys import first_per_key
 from signalbox.plans import views
 from signalbox.sources.feed import Source, open_feed
 
@@ -17,8 +18,8 @@ def platform_peak_window(
 ) -> DataFrame:
     """Find the most departures that each stop has in any sliding hour, and the first such hour.
 
-    Each departure opens an interval as long as the window. Just as one closes, those still open are
-    exactly the departures of the window that it began.
+    Each departure opens an interval as long as the window. When the most of them are open, the next
+    to close is that of the departure which begins the busiest window.
     """
     feed = open_feed(spark, source)
     start = F.col("departure")
@@ -26,26 +27,16 @@ def platform_peak_window(
     intervals = views.on_service_days(feed.with_trip(departures, "service_id"), feed).withColumns(
         {"start": start, "end": start + window_seconds}
     )
+    daily = daily_overlaps(intervals, "stop_id", views.crowded(feed, "stop_id"))
 
-    # Load and earliness share one number, so that a plain maximum finds each date's best window.
-    slots = DAY + 1
-    load, second = F.col("open") - F.col("change"), F.col("second")
-    daily = (
-        sweep(intervals, "stop_id")
-        .where(F.col("change") < 0)
-        .groupBy("stop_id", "date")
-        .agg(F.max(load * slots + DAY - second).alias("best"))
-    )
-    peak, began = floor_div(F.col("best"), slots), DAY - F.col("best") % slots - window_seconds
-    window = F.struct(
-        (-peak).alias("rank"),
-        F.date_add("date", floor_div(began, DAY).cast("int")).alias("window_date"),
-        F.pmod(began, F.lit(DAY)).alias("window_start_seconds"),
-    )
-    return (
-        daily.groupBy("stop_id")
-        .agg(F.max(peak).alias("peak_departures"), F.min(window).alias("window"))
-        .select("stop_id", "peak_departures", "window.window_date", "window.window_start_seconds")
+    peak, began = F.col("peak"), F.col("peak_until") - window_seconds
+    moment = F.unix_date("date").cast("bigint") * DAY + began
+    earliest = daily.groupBy("stop_id", peak).agg(F.min(moment).alias("moment"))
+    return first_per_key(earliest, ["stop_id"], [peak.desc()]).select(
+        "stop_id",
+        peak.alias("peak_departures"),
+        F.date_from_unix_date(floor_div(F.col("moment"), DAY).cast("int")).alias("window_date"),
+        F.pmod("moment", F.lit(DAY)).alias("window_start_seconds"),
     )
 
 
@@ -62,17 +53,14 @@ def platform_conflicts(
     intervals = views.on_service_days(feed.with_trip(stays, "service_id"), feed).withColumns(
         {"start": F.col("arrival"), "end": F.col("departure") + clearance_seconds}
     )
-    arriving = F.when(F.col("second") != CARRIED_OVER, F.col("change"))
-    pairs = arriving * (F.col("open") - arriving) + F.shiftright(arriving * (arriving - 1), 1)
     platforms = feed.records("stops").where(F.col("platform_code").isNotNull())
     return (
-        sweep(intervals, "stop_id")
-        .where(F.col("change") > 0)
+        daily_overlaps(intervals, "stop_id", views.crowded(feed, "stop_id"))
         .groupBy("stop_id")
         .agg(
-            F.sum(arriving).alias("occupations"),
-            F.sum(pairs).alias("conflicting_pairs"),
-            F.max("open").alias("max_at_once"),
+            F.sum("opened").alias("occupations"),
+            F.sum("pairs").alias("conflicting_pairs"),
+            F.max("peak").alias("max_at_once"),
         )
         .where(F.col("conflicting_pairs") > 0)
         .join(platforms.select("stop_id"), "stop_id")

@@ -1,18 +1,24 @@
-WITH stays AS MATERIALIZED (
+WITH events AS (
     SELECT
         stop_id,
-        midnight + arrival AS begins,
-        midnight + departure + 60 AS ends,
-        row_number() OVER (PARTITION BY stop_id ORDER BY begins) AS arrived,
-        count(*) OVER (PARTITION BY stop_id ORDER BY ends) AS departed
+        unnest([midnight + arrival, midnight + departure + 60]) AS moment,
+        unnest([1, -1]) AS change
     FROM dated_calls JOIN places USING (stop_id)
     WHERE arrival <= departure AND platform_code IS NOT NULL
+),
+arrivals AS (
+    SELECT
+        stop_id,
+        sum(change) OVER (PARTITION BY stop_id ORDER BY moment, change ROWS UNBOUNDED PRECEDING)
+            AS present
+    FROM events
+    QUALIFY change = 1
 )
 SELECT
-    s.stop_id,
+    stop_id,
     count(*) AS occupations,
-    sum(s.arrived - coalesce(gone.departed, 0) - 1)::BIGINT AS conflicting_pairs,
-    max(s.arrived - coalesce(gone.departed, 0)) AS max_at_once
-FROM stays s ASOF LEFT JOIN stays gone ON gone.stop_id = s.stop_id AND s.begins >= gone.ends
-GROUP BY s.stop_id
+    sum(present - 1)::BIGINT AS conflicting_pairs,
+    max(present)::BIGINT AS max_at_once
+FROM arrivals
+GROUP BY stop_id
 HAVING conflicting_pairs > 0

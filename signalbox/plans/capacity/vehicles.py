@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.functions.times import DAY
-from signalbox.operators.intervals import sweep
+from signalbox.operators.intervals import daily_overlaps
 from signalbox.operators.ordered import along, has_large_group, next_row
+from signalbox.operators.timelines import crowded_places
 from signalbox.plans import views
 from signalbox.sources.feed import Source, open_feed
 
@@ -21,16 +21,14 @@ def peak_vehicles(spark: SparkSession, source: Source) -> DataFrame:
     spans = views.trip_spans(feed).withColumnsRenamed({"start_seconds": "start", "end_seconds": "end"})
     trips = feed.with_trip(spans.where(F.col("end") > F.col("start")), "route_id", "service_id")
     operated = views.with_route(trips, feed, "agency_id").where(F.col("agency_id").isNotNull())
-    second = F.greatest("second", F.lit(0))
-    return (
-        sweep(views.on_service_days(operated, feed), "agency_id")
-        .where(F.col("change") > 0)
-        .groupBy("agency_id", F.col("date").alias("calendar_date"))
-        .agg(
-            F.sum("change").alias("active_runs"),
-            F.max("open").alias("peak_runs"),
-            F.max_by(second, F.col("open") * DAY - second).alias("peak_seconds"),
-        )
+    listed = feed.raw("trips")
+    crowded = crowded_places(views.with_route(listed, feed, "agency_id"), "agency_id", listed.count())
+    return daily_overlaps(views.on_service_days(operated, feed), "agency_id", crowded).select(
+        "agency_id",
+        F.col("date").alias("calendar_date"),
+        F.col("active").alias("active_runs"),
+        F.col("peak").alias("peak_runs"),
+        F.col("peak_from").alias("peak_seconds"),
     )
 
 

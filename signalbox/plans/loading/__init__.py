@@ -4,6 +4,7 @@ from signalbox.plans.loading.deliveries import (
     append_new_translations,
     append_new_trips,
     create_feed_store,
+    describe_store,
     import_feed_with_quarantine,
     reimport_feed,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "cluster_feed_tables",
     "create_feed_store",
     "create_tables",
+    "describe_store",
     "import_feed",
     "import_feed_packages",
     "import_feed_with_quarantine",

@@ -7,13 +7,12 @@ wins. Loading all sound packages at once therefore gives the same store as loadi
 from __future__ import annotations
 
 import logging
-import operator
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.operators.ordered import MAX_GROUP_ROWS, along, sum_before
+from signalbox.limits import max_group_rows
+from signalbox.operators.ordered import along, sum_before
 from signalbox.operators.relational import lookup, union_all
 from signalbox.plans.loading.maintenance import check_foreign_keys
 from signalbox.plans.loading.tables import create_tables, insert_rows
@@ -21,6 +20,7 @@ from signalbox.schema import TABLES, TableSpec
 from signalbox.scratch import materialize, materialize_measured
 from signalbox.sources import packages
 from signalbox.sources.feed import Source, open_feed
+from signalbox.sources.records import missing_values, typed_records
 from signalbox.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -41,11 +41,11 @@ def import_feed_packages(
     _warn_of_missing_files(all_files)
     files = packages.table_files(all_files)
     records = materialize(
-        packages.bound_records(files).withColumn("lacks_value", packages.by_table(_lacks_value)),
+        packages.bound_records(files).withColumn("lacks_value", F.size(missing_values()) > 0),
         partition_by="table_name",
     )
     verdicts, file_count = materialize_measured(_judge_files(files, records), F.count("*"))
-    ledger = materialize(_ledger(verdicts, sliced=file_count > MAX_GROUP_ROWS))
+    ledger = materialize(_ledger(verdicts, sliced=file_count > max_group_rows(spark)))
 
     create_tables(target)
     with target.transaction() as changes:
@@ -74,11 +74,6 @@ def import_feed_packages(
     )
 
 
-def _lacks_value(spec: TableSpec) -> Column:
-    nulls = (packages.typed_value(spec, name).isNull() for name in spec.required)
-    return reduce(operator.or_, nulls, F.lit(False))
-
-
 def _judge_files(files: DataFrame, records: DataFrame) -> DataFrame:
     """Each file's ``total_rows`` and the ``status`` that it alone would give its package."""
     tallies = records.groupBy("file_id").agg(
@@ -123,7 +118,7 @@ def _table_rows(
 ) -> DataFrame:
     """One table's records from sound packages, numbered on from its stored rows."""
     sound = ledger.where((F.col("status") == "loaded") & (F.col("table_name") == spec.name))
-    typed = packages.typed_records(records, spec)
+    typed = typed_records(records, spec)
     return lookup(typed, sound.select("file_id", "rows_before"), "file_id").select(
         (F.col("rows_before") + F.col("record_no") + last_row_id).alias("row_id"),
         F.col("package_id").alias("delivery_no"),

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.operators.relational import lookup, union_all
-from signalbox.schema import TABLES
+from signalbox.schema import TABLES, TableSpec
 from signalbox.scratch import materialize, new_folder
-from signalbox.session import concurrently
-from signalbox.sources.csv_folder import read_csv, write_feed_folders
+from signalbox.sources.csv_export import CSV_DIALECT, write_feed_folders
 from signalbox.sources.feed import Feed, Source, open_feed
 
 _PLAIN_NAME = r"\A[A-Z0-9][A-Z0-9_-]{0,63}\z"
@@ -29,15 +28,7 @@ def export_agency_feeds(
     tables = _split_by_agency(open_feed(spark, source))
     folders = write_feed_folders(spark, tables, output)
 
-    def count_records(name: str) -> DataFrame:
-        file_name = TABLES[name].file_name
-        pattern = rf"/([^/]+)/{re.escape(file_name)}(?:/[^/]+)?\z"
-        folder = F.regexp_extract("path", pattern, 1).alias("folder")
-        records = read_csv(spark, f"{output}/*/{file_name}")
-        per_file = records.groupBy(F.col("_metadata.file_path").alias("path")).count()
-        return per_file.select(folder, F.lit(name).alias("table_name"), "count")
-
-    counts = concurrently(spark, count_records, tables if folders else [])
+    counts = [_count_records(spark, output, TABLES[name]) for name in tables if folders]
     expected = tables["agency"].select(
         "folder", F.explode(F.lit(list(tables))).alias("table_name"), "agency_id", F.lit(0).alias("count")
     )
@@ -57,6 +48,15 @@ def folder_name(agency_id: Column) -> Column:
     return F.when(agency_id.rlike(_PLAIN_NAME), agency_id).otherwise(F.concat_ws("~", stem, digest))
 
 
+def _count_records(spark: SparkSession, output: str, spec: TableSpec) -> DataFrame:
+    """The records in each written file of one table, as Spark's own CSV reader finds them."""
+    reader = spark.read.schema(spec.declared_schema).options(**CSV_DIALECT, multiLine=True)
+    records = reader.csv(f"{output}/*/{spec.file_name}")
+    folder = F.regexp_extract("path", rf"/([^/]+)/{re.escape(spec.file_name)}(?:/[^/]+)?\z", 1)
+    per_file = records.groupBy(F.col("_metadata.file_path").alias("path")).count()
+    return per_file.select(folder.alias("folder"), F.lit(spec.name).alias("table_name"), "count")
+
+
 def _split_by_agency(feed: Feed) -> dict[str, DataFrame]:
     """Each table's rows, once for every agency ``folder`` that they belong in."""
 

@@ -9,7 +9,7 @@ from signalbox.functions.numbers import parse_integer, parse_real
 from signalbox.functions.text import blank_as_null
 from signalbox.operators.relational import literal_rows, union_all
 from signalbox.schema import REAL, STOP_TIMES, TABLES, TEXT, TableSpec
-from signalbox.sources import packages
+from signalbox.sources import packages, records
 from signalbox.sources.feed import Source, open_feed
 
 
@@ -28,7 +28,7 @@ def read_feed_csv(spark: SparkSession, source: Source) -> DataFrame:
 def read_typed_stop_times(spark: SparkSession, source: Source) -> DataFrame:
     """Read all packages' calls into one typed table, unchecked, binding each file by its header."""
     files = packages.table_files(open_feed(spark, source).raw("feed_files"), [STOP_TIMES])
-    calls = packages.typed_records(packages.bound_records(files), STOP_TIMES)
+    calls = records.typed_records(packages.bound_records(files), STOP_TIMES)
     return calls.select("package_id", "record_no", *STOP_TIMES.columns)
 
 
@@ -55,7 +55,7 @@ def check_number_fields(spark: SparkSession, source: Source) -> DataFrame:
     is_bad = F.when(F.col("is_real"), parse_real(text).isNull()).otherwise(parse_integer(text).isNull())
     per_file = (
         packages.bound_records(files)
-        .select("table_name", "file_id", F.inline(packages.by_table(_numeric_cells, specs)))
+        .select("table_name", "file_id", F.inline(records.by_table(_numeric_cells, specs)))
         .where(text.isNotNull())
         .groupBy("table_name", "column_name", "file_id", F.when(is_bad, text).alias("bad_text"))
         .agg(F.count("*").alias("cells"))
@@ -88,7 +88,7 @@ def _numeric_cells(spec: TableSpec) -> Column:
             F.struct(
                 F.lit(name).alias("column_name"),
                 F.lit(spec.columns[name] == REAL).alias("is_real"),
-                packages.written_value(spec, name).alias("text"),
+                records.written_value(spec, name).alias("text"),
             )
             for name in _numeric_columns(spec)
         )

@@ -1,10 +1,7 @@
 """The service that the timetable offers: trips, frequencies and connections."""
 
-from signalbox.plans.timetable.connections import (
-    direct_connections,
-    interchange_waits,
-    transfer_feasibility,
-)
+from signalbox.plans.timetable.connections import direct_connections, transfer_feasibility
+from signalbox.plans.timetable.interchanges import interchange_waits
 from signalbox.plans.timetable.stations import route_headways, station_service_span
 from signalbox.plans.timetable.trips import segment_run_times, stop_patterns, trip_summaries
 

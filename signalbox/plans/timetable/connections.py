@@ -1,22 +1,19 @@
-"""Getting from station to station, on one train or by changing."""
+"""Getting from station to station, on one train or by a published connection."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.functions import day_bits
 from signalbox.functions.numbers import floor_div
-from signalbox.functions.times import HOUR
 from signalbox.operators.calendars import with_shared_days
-from signalbox.operators.ordered import next_row, position, previous_row
-from signalbox.operators.relational import lookup, with_prefix
+from signalbox.operators.ordered import position
+from signalbox.operators.relational import lookup
 from signalbox.plans import views
 from signalbox.scratch import materialize
-from signalbox.sources.feed import Feed, Source, open_feed
+from signalbox.sources.feed import Source, open_feed
 
 _CALLS_PER_STRETCH = 256
-_SLOT_SECONDS = 3 * HOUR
 
 
 def direct_connections(spark: SparkSession, source: Source) -> DataFrame:
@@ -117,75 +114,3 @@ def transfer_feasibility(spark: SparkSession, source: Source) -> DataFrame:
         "shared_days",
         status.alias("status"),
     )
-
-
-def interchange_waits(
-    spark: SparkSession, source: Source, *, min_wait: int = 300, max_wait: int = HOUR
-) -> DataFrame:
-    """Measure how long arriving passengers wait at each station for a train on another route.
-
-    An arrival connects to the first such departure of its service day within the waiting limits.
-    Arrivals and departures are never paired. Instead, a pass backwards in time remembers the next
-    departure and the next one on a different route from that; one of the two is the connection.
-    """
-    events = _station_events(open_feed(spark, source), min_wait, max_wait)
-    second, route, is_arrival = F.col("second"), F.col("route"), F.col("is_arrival")
-    backwards = Window.partitionBy("station_id", "period", "slot").orderBy(second.desc(), is_arrival, route)
-    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
-
-    upcoming, waits = {}, []
-    for day, flag in enumerate(day_bits.day_flags(F.col("days"))):
-        departs = (flag == 1) & ~is_arrival
-        upcoming[f"next{day}"] = F.min(F.when(departs, second)).over(later)
-        upcoming[f"route{day}"] = F.last(F.when(departs, route), ignorenulls=True).over(later)
-        on_other_route = F.when(F.col(f"route{day}") != route, F.col(f"next{day}"))
-        after_own_route = F.min(F.when(departs, on_other_route)).over(later)
-        wait = F.coalesce(on_other_route, after_own_route) - second + min_wait
-        waits.append(F.when(flag == 1, wait))
-
-    arrivals = events.withColumns(upcoming).withColumn("waits", F.array(*waits)).where(is_arrival)
-    weight, wait = F.col("trains"), F.col("wait")
-    connected = F.sum(F.when(wait <= max_wait, weight).otherwise(0))
-    return (
-        arrivals.select("station_id", "days", weight, F.posexplode("waits").alias("day", "wait"))
-        .where(F.getbit("days", "day") == 1)
-        .groupBy("station_id")
-        .agg(
-            F.sum(weight).alias("arrival_count"),
-            connected.alias("connected_count"),
-            F.try_divide(F.sum(F.when(wait <= max_wait, weight * wait)), connected).alias("mean_wait_seconds"),
-        )
-    )
-
-
-def _station_events(feed: Feed, min_wait: int, max_wait: int) -> DataFrame:
-    """Departures, and arrivals at the ``second`` their passengers are ready, by time ``slot``.
-
-    Slots split a busy station's day. A departure also appears in earlier slots whose passengers can
-    wait for it. Trains of one route that share their second and days are counted in one row.
-    """
-    calls = feed.along_trips(
-        views.calls(feed), previous=previous_row("stop_sequence"), next=next_row("stop_sequence")
-    )
-    routed = feed.with_trip(calls, "route_id", "service_id").dropna(subset="route_id")
-    ready = F.when(F.col("previous").isNotNull(), F.col("arrival") + min_wait)
-    leaves = F.when(F.col("next").isNotNull(), F.col("departure"))
-    second = F.col("second")
-    reach = F.when(F.col("is_arrival"), 0).otherwise(max_wait - min_wait)
-    slots = F.sequence(floor_div(second - reach, _SLOT_SECONDS), floor_div(second, _SLOT_SECONDS))
-    events = (
-        views.with_station(routed, feed)
-        .select(
-            "station_id",
-            "service_id",
-            F.xxhash64("route_id").alias("route"),
-            F.stack(F.lit(2), F.lit(True), ready, F.lit(False), leaves).alias("is_arrival", "second"),
-        )
-        .where(second.isNotNull())
-        .withColumn("slot", F.explode(slots))
-    )
-    return (
-        views.on_service_days(events, feed)
-        .groupBy("station_id", "period", "slot", "second", "is_arrival", "route", "days")
-        .agg(F.count("*").alias("trains"))
-    )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.functions import day_bits
 from signalbox.operators.relational import lookup
+from signalbox.operators.timelines import Timelines, merge_crowded, summarize_timelines
 from signalbox.plans import views
 from signalbox.sources.feed import Source, open_feed
 
@@ -37,37 +39,40 @@ def station_service_span(spark: SparkSession, source: Source) -> DataFrame:
 def route_headways(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the intervals between a route's successive departures at each station.
 
-    Intervals are taken within each service day and then pooled. Departures in the same second are
-    merged first, so a window holds one row per second at most, whatever the traffic.
+    Intervals are taken within each service day and then pooled. Equal times give an interval of 0.
     """
     feed = open_feed(spark, source)
-    line = ["station_id", "route_id", "direction_id"]
-    departure, days = F.col("departure"), F.col("days")
-    timed = views.onward_calls(feed).where(departure.isNotNull())
-    routed = feed.with_trip(timed, "route_id", "direction_id", "service_id").dropna(subset="route_id")
-    moments = (
-        views.on_service_days(views.with_station(routed, feed), feed)
-        .groupBy(*line, "period", departure)
-        .agg(F.bit_or(days).alias("days"), F.sum(day_bits.count_days(days)).alias("departures"))
+    line = ["route_id", "direction_id", "station_id"]
+    timed = views.onward_calls(feed).dropna(subset="departure")
+    routed = feed.with_trip(timed, "route_id", "direction_id", "service_id")
+    placed = views.with_station(routed.dropna(subset="route_id"), feed)
+    departures = views.on_service_days(placed, feed).select(
+        *line, "period", "days", "departure", F.lit(1).alias("trains")
     )
 
-    earlier = (
-        Window.partitionBy(*line, "period").orderBy(departure).rowsBetween(Window.unboundedPreceding, -1)
+    def measure_gaps(day: Timelines) -> list[np.ndarray]:
+        departure, trains = day.columns["departure"], day.columns["trains"]
+        gaps = np.diff(departure, prepend=0)
+        gaps[day.starts] = 0
+        total, longest = day.reduce(np.add, gaps), day.reduce(np.maximum, gaps)
+        gaps[day.starts] = np.iinfo(gaps.dtype).max
+        shortest = day.reduce(np.minimum, gaps * (trains == 1))
+        return [day.reduce(np.add, trains) - 1, total, shortest, longest]
+
+    daily = summarize_timelines(
+        merge_crowded(departures, views.crowded(feed, "station_id"), "trains"),
+        line,
+        ["departure"],
+        measure_gaps,
+        ["headways", "total", "shortest", "longest"],
     )
-    times = (F.when(flag == 1, departure) for flag in day_bits.day_flags(days))
-    gaps = {f"gap{day}": time - F.max(time).over(earlier) for day, time in enumerate(times)}
-    simultaneous = F.col("departures") - day_bits.count_days(days)
-    count = F.sum(sum((F.col(gap).isNotNull().cast("int") for gap in gaps), simultaneous))
-    total = F.sum(sum(F.coalesce(gap, F.lit(0)) for gap in gaps))
-    headways = [*gaps, F.when(simultaneous > 0, 0)]
     return (
-        moments.withColumns(gaps)
-        .groupBy("route_id", "direction_id", "station_id")
+        daily.where(F.col("headways") > 0)
+        .groupBy(*line)
         .agg(
-            count.alias("headway_count"),
-            F.min(F.least(*headways)).alias("min_seconds"),
-            F.try_divide(total, count).alias("mean_seconds"),
-            F.max(F.greatest(*headways)).alias("max_seconds"),
+            F.sum("headways").alias("headway_count"),
+            F.min("shortest").alias("min_seconds"),
+            (F.sum("total") / F.sum("headways")).alias("mean_seconds"),
+            F.max("longest").alias("max_seconds"),
         )
-        .where(F.col("headway_count") > 0)
     )

@@ -10,6 +10,7 @@ from signalbox.functions.times import parse_time
 from signalbox.operators.calendars import service_day_masks
 from signalbox.operators.ordered import next_row
 from signalbox.operators.relational import lookup, with_prefix
+from signalbox.operators.timelines import crowded_places
 from signalbox.sources.feed import Feed
 
 # Codes from the GTFS Schedule specification.
@@ -117,6 +118,13 @@ def between_stations(rows: DataFrame, feed: Feed) -> DataFrame:
     return placed.where(F.col("from_station_id") != F.col("to_station_id"))
 
 
+def crowded(feed: Feed, place: str) -> DataFrame:
+    """Each ``stop_id`` or ``station_id`` with too many calls for one task."""
+    rows = feed.raw("stop_times")
+    placed = rows if place == "stop_id" else with_station(rows, feed)
+    return crowded_places(placed, place, at_most=rows.count())
+
+
 def with_route(rows: DataFrame, feed: Feed, *columns: str, how: str = "inner") -> DataFrame:
     """Add columns of the route in ``route_id``."""
     return lookup(rows, feed.records("routes").select("route_id", *columns), "route_id", how)

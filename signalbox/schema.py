@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import StrEnum
 from graphlib import TopologicalSorter
 
@@ -55,11 +55,15 @@ class TableSpec:
         """Name of the table's CSV file in a feed folder."""
         return f"{self.name}.txt"
 
+    @property
+    def declared_schema(self) -> StructType:
+        """Schema of the declared columns."""
+        return _struct(self.columns)
+
     @property
     def schema(self) -> StructType:
         """Schema of a delivered or stored row: bookkeeping first, then the declared columns."""
-        columns = {**BOOKKEEPING, **self.columns}
-        return StructType([StructField(name, kind) for name, kind in columns.items()])
+        return _struct({**BOOKKEEPING, **self.columns})
 
     @property
     def key_is_nullable(self) -> bool:
@@ -73,10 +77,13 @@ class TableSpec:
             "key": list(self.key),
             "required": list(self.required),
             "foreign_keys": dict(self.foreign_keys),
-            "null_keys": self.null_keys.value,
         }
 
 
+def _struct(columns: Mapping[str, DataType]) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in columns.items()])
+
+
 # Column names and types follow the GTFS Schedule specification.
 AGENCY = TableSpec(
     "agency",
@@ -264,6 +271,12 @@ TABLES = {
     )
 }
 
+# Under these, importing a feed again does not add its stop-to-stop transfer rules a second time.
+TABLES_WITH_NULL_SAFE_TRANSFERS = {
+    **TABLES,
+    TRANSFERS.name: replace(TRANSFERS, null_keys=NullKeys.WHEN_KEYS_EQUAL),
+}
+
 # The tables that foreign keys tie together; the other two only describe the feed.
 LINKED_TABLES = (AGENCY, ROUTES, CALENDAR, CALENDAR_DATES, TRIPS, STOPS, STOP_TIMES, TRANSFERS)
 

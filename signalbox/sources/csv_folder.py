@@ -1,14 +1,18 @@
-"""Feed folders: one CSV file, ``<table>.txt``, for each table.
+"""Reading feed folders, which hold one CSV file, ``<table>.txt``, for each table.
 
-``<table>.txt`` may also be a directory of part files with the same header, which is how a table too
+``<table>.txt`` may also be a directory of part files, each with a header, which is how a table too
 large for one writer is exported. The parts count as one file, in the order of their names.
+
+Spark's CSV source can either split a file or respect quoted line breaks in it, and cannot tell the
+order of records. A load needs all three, so the files are scanned as lines, in parallel, and the
+few records that span lines are joined up afterwards.
 """
 
 from __future__ import annotations
 
-import codecs
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -16,158 +20,143 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.files import Folder
-from signalbox.functions.numbers import parse_as
-from signalbox.functions.text import blank_as_null
+from signalbox.functions import csv_text
+from signalbox.limits import max_group_rows
+from signalbox.operators.ordered import along, last_known, next_row, position
 from signalbox.operators.relational import literal_rows
-from signalbox.schema import TABLES, TableSpec
+from signalbox.schema import TABLES
 from signalbox.scratch import materialize
-from signalbox.session import concurrently
+from signalbox.sources import records
 
 logger = logging.getLogger(__name__)
 
-# RFC 4180: a quote is escaped by doubling it, and spaces belong to the value.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_TABLE_IN_PATH = rf".*/({'|'.join(TABLES)})\.txt(?:/[^/]+)?\z"
 
 
 @dataclass(frozen=True)
-class CsvTable:
-    """One file of a feed folder, parsed once.
+class ParsedFeed:
+    """A feed folder after its one pass through the parser.
 
     Attributes:
-        rows: The declared columns and ``record_no``, which counts from 1 in file order.
-        row_count: The number of records.
-        faults: Why the file cannot be loaded; empty if it can.
+        records: The bound records of all tables, whose ``line_no`` rises in file order.
+        row_counts: The number of records of each table that has any.
+        faults: Why the feed cannot be loaded; empty if it can.
     """
 
-    rows: DataFrame
-    row_count: int
+    records: DataFrame
+    row_counts: Counter[str]
     faults: list[str]
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV as text columns named by the header.
+def read_feed_folder(spark: SparkSession, path: str) -> ParsedFeed:
+    """Parse and validate a feed folder. Missing and empty files are not faults."""
+    lines = _scan_lines(spark, Folder(spark, path))
+    splits = _describe_splits(lines)
+    headers = {split.file: split.headers for split in splits if split.headers}
+    splits = [split for split in splits if split.file in headers]
+
+    text = _number_lines(lines, splits, headers)
+    if unbalanced := sum(split.unbalanced for split in splits):
+        text = _join_broken_records(text, sliced=unbalanced > max_group_rows(spark))
+    record = csv_text.without_line_end(F.col("text"))
+    bound = materialize(
+        text.where((F.col("line_no") > F.col("header_line_no")) & (record != ""))
+        .withColumn("fields", csv_text.fields(record))
+        .select("table_name", "line_no", records.bind(F.col("fields"), F.col("places")).alias("values")),
+        partition_by="table_name",
+    )
 
-    Files are read in parallel splits unless a parallel check finds a quoted line break in them.
-    """
-    line = F.col("value")
-    quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
-    unclosed = spark.read.text(path).where(line.contains('"') & (quotes % 2 == 1))
-    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False)
-    return reader.csv(path, multiLine=not unclosed.isEmpty())
-
-
-def read_feed_folder(
-    spark: SparkSession, path: str, specs: Collection[TableSpec] = TABLES.values()
-) -> dict[str, CsvTable]:
-    """Parse and validate the files of a feed folder. Missing and empty files are left out."""
-    folder = Folder(spark, path)
+    row_counts: Counter[str] = Counter()
+    problems = defaultdict(set)
+    for name, missing, count in bound.groupBy("table_name", records.missing_values()).count().collect():
+        row_counts[name] += count
+        problems[f"{name} lacks required values in"].update(missing)
+    for split in splits:
+        spec, found = TABLES[split.table_name], set(headers[split.file])
+        problems[f"{spec.name} lacks the headers"].update(set(spec.required_headers) - found)
+        if row_counts[spec.name]:
+            problems[f"{spec.name} has the unknown headers"].update(found - set(spec.columns))
+    faults = [f"{problem} {', '.join(sorted(names))}" for problem, names in problems.items() if names]
+    return ParsedFeed(bound, row_counts, sorted(faults))
+
+
+def _scan_lines(spark: SparkSession, folder: Folder) -> DataFrame:
     if not folder.contains("."):
         raise FileNotFoundError(folder.path)
-    filled = []
-    for spec in specs:
-        if not folder.contains(spec.file_name):
+    paths = []
+    for spec in TABLES.values():
+        if folder.contains(spec.file_name):
+            paths.append(folder.path_of(spec.file_name))
+        else:
             logger.warning("%s has no %s; going on without it", folder.path, spec.file_name)
-        elif not _is_empty(folder, spec.file_name):
-            filled.append(spec)
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("scan_id"),
+        F.col("value").alias("text"),
+    )
 
-    def read(spec: TableSpec) -> tuple[str, CsvTable]:
-        return spec.name, _read_table(spark, folder.path_of(spec.file_name), spec)
 
-    return dict(concurrently(spark, read, filled))
+def _describe_splits(lines: DataFrame) -> list[Row]:
+    """A few numbers for each input split, in file order, and the header of each file's first."""
+    first_line = F.min_by(F.when(F.col("split") == 0, F.col("text")), "scan_id")
+    summaries = lines.groupBy("file", "split").agg(
+        F.regexp_extract("file", _TABLE_IN_PATH, 1).alias("table_name"),
+        F.min("scan_id").alias("first_id"),
+        F.count("*").alias("lines"),
+        F.count_if(csv_text.has_odd_quotes(F.col("text"))).alias("unbalanced"),
+        csv_text.header_line(F.concat(first_line, F.lit("\n"))).alias("headers"),
+    )
+    found = summaries.withColumn("headers", csv_text.fields(F.col("headers"))).collect()
+    return sorted(found, key=lambda row: (row.file, row.split))
 
 
-def write_feed_folders(spark: SparkSession, tables: Mapping[str, DataFrame], path: str) -> list[str]:
-    """Write each table's rows, in ``row_id`` order, to the feed folders that they name.
+def _number_lines(lines: DataFrame, splits: Sequence[Row], headers: dict[str, list[str]]) -> DataFrame:
+    """Number lines through all files without sorting them, and say how to bind their fields.
 
-    Rows name their folder under ``path`` in a ``folder`` column of file-name-safe text. Every folder
-    gets a file for every table, if only a header. Returns the folder names.
+    Scan ids are consecutive within a split, so, as in ``zipWithIndex``, an offset for each will do.
     """
-    root = Folder(spark, path)
-    staging = root.create_temporary("_staging").removeprefix(f"{root.path}/")
-
-    def stage(name: str) -> set[str]:
-        ranged = tables[name].repartitionByRange("folder", "row_id")
-        rows = ranged.sortWithinPartitions("folder", "row_id").select("folder", *TABLES[name].columns)
-        rows.write.options(**CSV_DIALECT).partitionBy("folder").csv(root.path_of(f"{staging}/{name}"))
-        return {entry.removeprefix("folder=") for entry in root.names(f"{staging}/{name}")}
-
-    def assemble(folder: str) -> None:
-        for name in tables:
-            staged, target = f"{staging}/{name}/folder={folder}", f"{folder}/{TABLES[name].file_name}"
-            match root.names(staged):
-                case []:
-                    root.create_text(target, ",".join(TABLES[name].columns) + "\n")
-                case [only_part]:
-                    root.move(f"{staged}/{only_part}", target)
-                case _:
-                    root.move(staged, target)
-
-    folders = sorted(set().union(*concurrently(spark, stage, tables)))
-    concurrently(spark, assemble, folders)
-    return folders
-
-
-def _is_empty(folder: Folder, name: str) -> bool:
-    """Whether a file has no first line or a blank one, and so no header."""
-    if not folder.is_file(name):
-        return not folder.names(name)
-    start = folder.first_bytes(name, len(codecs.BOM_UTF8) + 1).removeprefix(codecs.BOM_UTF8)
-    return start[:1] in (b"", b"\r", b"\n")
-
-
-def _read_table(spark: SparkSession, path: str, spec: TableSpec) -> CsvTable:
-    """Bind a file's columns by exact header name, convert them to their types and validate them."""
-    text = read_csv(spark, path)
-    headers = text.columns
-    typed = (
-        parse_as(blank_as_null(F.col(name) if name in headers else F.lit("")), kind).alias(name)
-        for name, kind in spec.columns.items()
-    )
-    parsed = materialize(
-        text.select(
-            F.col("_metadata.file_name").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("scan_id"),
-            *typed,
+    header_line_nos: dict[str, int] = {}
+    layouts = []
+    for split, start in zip(splits, accumulate((split.lines for split in splits), initial=1)):
+        names = headers[split.file]
+        places = [names.index(c) if c in names else -1 for c in TABLES[split.table_name].columns]
+        header_line_no = header_line_nos.setdefault(split.file, start)
+        layouts.append(
+            (split.file, split.split, split.table_name, start - split.first_id, header_line_no, places)
         )
+    columns = "file string, split long, table_name string, offset long, header_line_no long, places array<int>"
+    return (
+        lines.join(literal_rows(lines.sparkSession, layouts, columns), ["file", "split"])
+        .withColumn("line_no", F.col("scan_id") + F.col("offset"))
+        .select("table_name", "header_line_no", "places", "line_no", "text")
     )
-    null_counts = (F.count_if(F.col(name).isNull()).alias(name) for name in spec.required)
-    splits = sorted(
-        parsed.groupBy("file", "split")
-        .agg(F.min("scan_id").alias("first_id"), F.count("*").alias("records"), *null_counts)
-        .collect()
-    )
-    row_count = sum(split.records for split in splits)
-    problems = {
-        "lacks the headers": set(spec.required_headers) - set(headers),
-        "has the unknown headers": set(headers) - set(spec.columns) if row_count else set(),
-        "lacks required values in": {c for c in spec.required if any(row[c] for row in splits)},
-    }
-    faults = [
-        f"{spec.name} {problem} {', '.join(sorted(names))}"
-        for problem, names in problems.items()
-        if names
-    ]
-    return CsvTable(_number_records(parsed, splits), row_count, faults)
-
-
-def _number_records(parsed: DataFrame, splits: Sequence[Row]) -> DataFrame:
-    """Number rows in file order without sorting them, as ``zipWithIndex`` does.
-
-    Scan ids are consecutive within a split, so one offset for each split is all it takes.
+
+
+def _join_broken_records(lines: DataFrame, *, sliced: bool) -> DataFrame:
+    """Join the lines of each record that holds a quoted line break, under its first ``line_no``.
+
+    Such a record runs from a line that leaves a quoted field open to the file's next line with an odd
+    number of quotes. Only those lines are ordered, and only the lines between them are shuffled.
     """
-    starts = accumulate((split.records for split in splits), initial=1)
-    offsets = literal_rows(
-        parsed.sparkSession,
-        ((row.file, row.split, start - row.first_id) for row, start in zip(splits, starts)),
-        "file string, split bigint, offset bigint",
+    in_file_order = (["header_line_no"], ["line_no"])
+    text, place = F.col("text"), F.col("place")
+    odd = lines.where(csv_text.has_odd_quotes(text)).withColumn("may_open", csv_text.ends_quoted(text))
+    odd = along(odd, *in_file_order, sliced=sliced, place=position(), closing=next_row("line_no"))
+    # A closing line can look like an opening one, so a run of such lines opens and closes in turn.
+    odd = along(odd, *in_file_order, sliced=sliced, closed=last_known(F.when(~F.col("may_open"), place)))
+    opens = F.col("may_open") & ((place - F.coalesce("closed", F.lit(-1))) % 2 == 1)
+    spans = materialize(
+        odd.where(opens).select(
+            F.col("line_no").alias("first_line_no"),
+            F.explode(F.sequence("line_no", "closing.line_no")).alias("line_no"),
+        )
     )
-    numbered = parsed.join(offsets, ["file", "split"]).withColumn(
-        "record_no", F.col("scan_id") + F.col("offset")
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", text)))["text"]
+    joined = (
+        lines.join(spans, "line_no")
+        .groupBy("table_name", "header_line_no", "places", "first_line_no")
+        .agg(F.array_join(pieces, "\n").alias("text"))
+        .withColumnRenamed("first_line_no", "line_no")
     )
-    return numbered.drop("scan_id", *offsets.columns)
+    return lines.join(spans, "line_no", "left_anti").unionByName(joined)

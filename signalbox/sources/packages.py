@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.functions import csv_text
-from signalbox.functions.numbers import parse_as
-from signalbox.functions.text import blank_as_null
 from signalbox.schema import TABLES, TableSpec
+from signalbox.sources.records import bind, by_table
 
 
 def table_files(files: DataFrame, specs: Iterable[TableSpec] = TABLES.values()) -> DataFrame:
@@ -73,45 +72,16 @@ def split_records(files: DataFrame, *keep: Column | str) -> DataFrame:
 
 
 def bound_records(files: DataFrame, *keep: str) -> DataFrame:
-    """The records of table files, with ``values`` in the order of the table's declared columns.
-
-    Each file is bound by its own header. A column that the header does not name is null.
-    """
+    """The records of table files, each bound by its own file's header."""
     identity = ["table_name", "package_id", "file_id", *keep]
     places = F.transform(
         _names_by_table(lambda spec: spec.columns),
         lambda name: (F.array_position("headers", name) - 1).cast("int"),
     )
     records = split_records(with_headers(files), *identity, places.alias("places"))
-    values = F.transform("places", lambda place: blank_as_null(F.get("fields", place)))
-    return records.select(*identity, "record_no", values.alias("values"))
-
-
-def written_value(spec: TableSpec, name: str) -> Column:
-    """The text of one declared column in a bound record."""
-    return F.get("values", list(spec.columns).index(name))
-
-
-def typed_value(spec: TableSpec, name: str) -> Column:
-    """One declared column of a bound record, converted to its type."""
-    return parse_as(written_value(spec, name), spec.columns[name])
-
-
-def typed_records(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """The bound records of one table, with its declared columns in place of ``values``."""
-    own = records.where(F.col("table_name") == spec.name)
-    return own.withColumns({name: typed_value(spec, name) for name in spec.columns}).drop("values")
-
-
-def by_table(
-    expression: Callable[[TableSpec], Column], specs: Iterable[TableSpec] = TABLES.values()
-) -> Column:
-    """On each row, the expression for the table in its ``table_name``."""
-    first, *others = specs
-    choice = F.when(F.col("table_name") == first.name, expression(first))
-    for spec in others:
-        choice = choice.when(F.col("table_name") == spec.name, expression(spec))
-    return choice
+    return records.select(
+        *identity, "record_no", bind(F.col("fields"), F.col("places")).alias("values")
+    )
 
 
 def text_array(names: Iterable[str] = ()) -> Column:

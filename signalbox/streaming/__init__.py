@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current while raw files land.
 
-Each job takes the folder of raw tables, works off what has arrived and returns its result table.
-Given the same ``store`` again, it carries on where it stopped. No row is ever too late, and neither
-batch boundaries, arrival order nor restarts change the result.
+A job's source is a folder of raw tables. It works off what has arrived there and returns its result
+table. Given the same ``store`` again, it carries on where it stopped. No row is ever too late, and
+neither batch boundaries, arrival order nor restarts change the result.
 """
 
 from signalbox.streaming.counts import (

@@ -45,10 +45,10 @@ class _LiveCount:
     key: Sequence[str] = STOP_TIMES.key
     precedence: Sequence[str] = ("row_id",)
 
-    def run(self, spark: SparkSession, folder: str, store: str | None, pace: Pace) -> DataFrame:
+    def run(self, spark: SparkSession, source: str, store: str | None, pace: Pace) -> DataFrame:
         """Follow the calls in a folder and return the result table."""
         target = Store(spark, store)
-        calls = stream_raw(spark, folder, "stop_times", pace.files_per_batch)
+        calls = stream_raw(spark, source, "stop_times", pace.files_per_batch)
         needed = accepted_rows(calls, STOP_TIMES).select(
             "row_id", *STOP_TIMES.key, "stop_id", "departure_time"
         )
@@ -66,7 +66,7 @@ class _LiveCount:
 
 
 def stream_peak_hours(
-    spark: SparkSession, folder: str, *, store: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, *, store: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the departures per hour of the day current, counting a resent call once."""
 
@@ -74,31 +74,31 @@ def stream_peak_hours(
         return calls.withColumn("hour_of_day", lenient_hour(F.col("departure_time")))
 
     live = _LiveCount("live_peak_hours", ["hour_of_day"], "departure_count", classify)
-    return live.run(spark, folder, store, pace).orderBy(F.desc("departure_count"), "hour_of_day")
+    return live.run(spark, source, store, pace).orderBy(F.desc("departure_count"), "hour_of_day")
 
 
 def stream_platform_load(
-    spark: SparkSession, folder: str, *, store: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, *, store: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the hourly calls at every platform of every station current. Stops are static."""
-    platforms = views.platforms(open_feed(spark, folder))
+    platforms = views.platforms(open_feed(spark, source))
 
     def classify(calls: DataFrame) -> DataFrame:
         hourly = calls.withColumn("hour_of_day", clock_hour(parse_time(F.col("departure_time"))))
         return lookup(hourly, platforms, "stop_id", "left")
 
     group = ["station_id", "platform_code", "hour_of_day"]
-    return _LiveCount("live_platform_load", group, "call_count", classify).run(spark, folder, store, pace)
+    return _LiveCount("live_platform_load", group, "call_count", classify).run(spark, source, store, pace)
 
 
 def stream_morning_destinations(
-    spark: SparkSession, folder: str, *, store: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, *, store: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the morning trips per destination current. Trips are static.
 
     When a trip's true origin call arrives late, the trip is counted afresh by that call.
     """
-    trips = signed_trips(open_feed(spark, folder))
+    trips = signed_trips(open_feed(spark, source))
 
     def classify(origins: DataFrame) -> DataFrame:
         is_morning = is_written_before(F.col("departure_time"), NOON)
@@ -108,4 +108,4 @@ def stream_morning_destinations(
     live = _LiveCount(
         "live_morning_destinations", ["trip_headsign"], "trip_count", classify, ["trip_id"], ORIGIN_FIRST
     )
-    return live.run(spark, folder, store, pace)
+    return live.run(spark, source, store, pace)

@@ -15,7 +15,7 @@ from signalbox.streaming.runner import CATCH_UP, Pace, add_to_totals, read_or_cr
 
 
 def stream_import_stop_times(
-    spark: SparkSession, folder: str, *, store: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, *, store: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Load calls into the store's ``stop_times``, which holds the lowest ``row_id`` of each key.
 
@@ -30,13 +30,13 @@ def stream_import_stop_times(
         changes.merge("stop_times", winning_rows(offered, stored, STOP_TIMES.key, ["row_id"]))
         changes.append("quarantine", refused_rows(batch, STOP_TIMES))
 
-    calls = stream_raw(spark, folder, "stop_times", pace.files_per_batch)
+    calls = stream_raw(spark, source, "stop_times", pace.files_per_batch)
     run_into_store(calls, target, "import_stop_times", pace, merge_batch)
     return target.read("stop_times")
 
 
 def stream_feed_file_intake(
-    spark: SparkSession, folder: str, *, store: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, *, store: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Check the header of each table file as it lands, and count the intake per day and table.
 
@@ -44,7 +44,7 @@ def stream_feed_file_intake(
     the declared columns. The other files are listed in ``refused_files`` with the reason.
     """
     target = Store(spark, store)
-    files = packages.table_files(stream_raw(spark, folder, "feed_files", pace.files_per_batch))
+    files = packages.table_files(stream_raw(spark, source, "feed_files", pace.files_per_batch))
     dated = files.withColumn("received_date", F.col("received_at").cast("date"))
     run_into_store(dated, target, "feed_file_intake", pace, _take_in_files)
     return target.read("daily_intake")

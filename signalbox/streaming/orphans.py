@@ -17,7 +17,7 @@ _RESULT = "orphan_calls"
 
 
 def stream_orphan_calls(
-    spark: SparkSession, folder: str, *, store: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, *, store: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a list of the trips that are ``missing``, or ``late`` compared with their first call.
 
@@ -27,7 +27,7 @@ def stream_orphan_calls(
     """
 
     def arrivals(spec: TableSpec) -> DataFrame:
-        rows = stream_raw(spark, folder, spec.name, pace.files_per_batch)
+        rows = stream_raw(spark, source, spec.name, pace.files_per_batch)
         return rows.where(is_filled(spec, spec.key)).select(*spec.key, "delivery_no")
 
     calls, trips, target = arrivals(STOP_TIMES), arrivals(TRIPS), Store(spark, store)
