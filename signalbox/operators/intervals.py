@@ -28,12 +28,12 @@ def daily_overlaps(intervals: DataFrame, place: str, crowded: DataFrame) -> Data
     """
     start, end, offset = F.col("start"), F.col("end"), F.col("offset")
     offsets = F.sequence(floor_div(start, DAY), floor_div(end - 1, DAY))
-    opens = F.greatest(start - offset * DAY, F.lit(_CARRIED_OVER))
-    events = postpone(intervals.withColumn("offset", F.explode(offsets)), "offset").select(
-        place,
-        "period",
-        "days",
-        F.stack(F.lit(2), opens, F.lit(1), end - offset * DAY, F.lit(-1)).alias("second", "change"),
+    first, last = F.greatest(start - offset * DAY, F.lit(_CARRIED_OVER)), end - offset * DAY
+    both_ends = F.stack(F.lit(2), first, F.lit(True), last, F.lit(False)).alias("second", "opens")
+    events = (
+        postpone(intervals.withColumn("offset", F.explode(offsets)), "offset")
+        .select(place, "period", "days", both_ends)
+        .withColumn("change", F.when(F.col("opens"), 1).otherwise(-1))
     )
 
     def sweep(day: Timelines) -> list[np.ndarray]:
@@ -45,14 +45,14 @@ def daily_overlaps(intervals: DataFrame, place: str, crowded: DataFrame) -> Data
         pairs = opened * (2 * level - opened - 1) >> 1
         peak = day.reduce(np.maximum, level)
         at_peak = np.flatnonzero(level == peak[day.number])
-        first = at_peak[np.searchsorted(at_peak, day.starts)]
+        earliest = at_peak[np.searchsorted(at_peak, day.starts)]
         totals = [day.reduce(np.add, counts) for counts in (active, opened, pairs)]
-        return [*totals, peak, np.maximum(second[first], 0), second[first + 1]]
+        return [*totals, peak, np.maximum(second[earliest], 0), second[earliest + 1]]
 
     return summarize_timelines(
         merge_crowded(events, crowded, "change"),
         [place],
-        ["second", "change"],
+        ["second", "opens"],
         sweep,
         ["active", "opened", "pairs", "peak", "peak_from", "peak_until"],
     )

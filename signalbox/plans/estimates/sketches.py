@@ -83,17 +83,20 @@ def approx_busiest_segments(
     tracked = F.lit(math.ceil(35 / min_share))
     reportable = F.lit(math.ceil(1 / (0.8 * min_share)))
     segment = F.to_json(F.array("from_stop_id", "to_stop_id"))
-    groups = legs.groupBy(F.pmod(F.hash("trip_id"), F.lit(_MERGE_GROUPS))).agg(
+    by_task = legs.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+    groups = by_task.groupBy("merge_group").agg(
         F.count("*").alias("legs"),
         F.call_function("approx_top_k_accumulate", segment, tracked).alias("sketch"),
     )
-    merged = groups.agg(
+    # An ungrouped aggregate would also try to combine no sketches at all, which Spark refuses.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.sum("legs").alias("legs"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-    ).where(F.col("legs") > 0)
+    )
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), reportable)
     stop_ids = F.from_json("item", "array<string>")
     return (
-        merged.select("legs", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reportable)))
+        merged.select("legs", F.inline(frequent))
         .where(F.col("count") >= 0.9 * min_share * F.col("legs"))
         .select(
             stop_ids[0].alias("from_stop_id"),

@@ -49,16 +49,16 @@ class WheelchairModel:
                 "fold": F.pmod(F.hash("trip_id"), F.lit(_FOLDS)),
             }
         )
-        base_rate = training.agg(F.coalesce(F.avg(label), F.lit(0.5))).first()[0]
+        examples, base_rate = training.agg(F.count(label), F.nvl(F.avg(label), F.lit(0.5))).first()
 
         folder = None
-        if 0 < base_rate < 1:
+        if examples and 0 < base_rate < 1:
             # A training trip sees only the other folds of its route, or it would see its own label.
             other_folds = F.explode(F.array_remove(F.lit(list(range(_FOLDS))), fold))
             counts = _label_counts(training.withColumn("fold", other_folds), "route_id", "fold")
-            examples = lookup(training, counts, ["route_id", "fold"], "left")
+            counted = lookup(training, counts, ["route_id", "fold"], "left")
             folder = f"_models/{uuid4().hex}"
-            fitted = _pipeline().fit(examples.withColumn("route_odds", _route_odds(base_rate)))
+            fitted = _pipeline().fit(counted.withColumn("route_odds", _route_odds(base_rate)))
             fitted.save(store.folder.path_of(folder))
         store.publish(
             route_counts=_label_counts(training, "route_id"),

@@ -16,6 +16,7 @@ SPLITTING_JOBS = [
     "interpolate_call_times",
     "peak_vehicles",
     "platform_conflicts",
+    "platform_peak_window",
     "route_headways",
     "stop_patterns",
     "trip_time_audit",
