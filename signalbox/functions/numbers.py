@@ -31,6 +31,12 @@ def parse_as(text: Column, kind: DataType) -> Column:
     return text
 
 
+def comparable_text(value: Column, kind: DataType) -> Column:
+    """A value of any declared type as text that is equal exactly when the values are."""
+    # Adding zero turns -0.0 into 0.0, which is the same number but different text.
+    return (value + 0 if isinstance(kind, DoubleType) else value).cast("string")
+
+
 def leading_integer(text: Column) -> Column:
     """The integer that the text starts with, after any white space, or 0. Null stays null."""
     digits = F.regexp_extract(text, _LEADING_INTEGER, 1)

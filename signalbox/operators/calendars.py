@@ -21,7 +21,7 @@ def service_day_masks(calendar: DataFrame, calendar_dates: DataFrame) -> DataFra
     dates and reversed ranges give nothing. Both inputs hold one row per complete key.
     """
     flags = (F.when(F.col(day) == 1, 1 << n).otherwise(0) for n, day in enumerate(WEEKDAYS))
-    first, last, date = F.col("first"), F.col("last"), F.col("date")
+    first, last = F.col("first"), F.col("last")
     ranges = (
         calendar.select(
             "service_id",
@@ -40,14 +40,9 @@ def service_day_masks(calendar: DataFrame, calendar_dates: DataFrame) -> DataFra
     )
     exceptions = (
         calendar_dates.where(F.col("exception_type").isin(ADDED, REMOVED))
-        .withColumn("date", parse_date(date))
-        .where(date.isNotNull())
-        .select(
-            "service_id",
-            day_bits.period_of(date).alias("period"),
-            day_bits.single_day(day_bits.day_of(date)).alias("days"),
-            "exception_type",
-        )
+        .select("service_id", parse_date(F.col("date")).alias("date"), "exception_type")
+        .dropna(subset="date")
+        .transform(as_masks)
     )
     added, removed = (
         F.bit_or(F.when(F.col("exception_type") == kind, F.col("days")).otherwise(0))
@@ -84,6 +79,14 @@ def each_date(rows: DataFrame, name: str = "service_date") -> DataFrame:
     return each_day(rows).withColumn(name, date).drop("period", "day")
 
 
+def as_masks(rows: DataFrame) -> DataFrame:
+    """Replace each row's ``date`` by the ``period`` and ``days`` that stand for it."""
+    date = F.col("date")
+    return rows.withColumns(
+        {"period": day_bits.period_of(date), "days": day_bits.single_day(day_bits.day_of(date))}
+    ).drop("date")
+
+
 def postpone(rows: DataFrame, by: str) -> DataFrame:
     """Move each row's dates later by the number of days in a column, which is below a period's.
 

@@ -15,7 +15,7 @@ from signalbox.operators.timelines import Timelines, merge_crowded, summarize_ti
 _CARRIED_OVER = -1
 
 
-def daily_overlaps(intervals: DataFrame, place: str, crowded: DataFrame) -> DataFrame:
+def daily_overlaps(intervals: DataFrame, place: str, crowded: DataFrame | None) -> DataFrame:
     """Describe how the intervals at each place overlap on each calendar ``date``.
 
     An interval lasts from ``start`` until just before ``end``, in seconds after the midnight of each

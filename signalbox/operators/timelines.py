@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from signalbox.functions import day_bits
 from signalbox.functions.day_bits import PERIOD_DAYS
 from signalbox.limits import max_place_rows
-from signalbox.operators.calendars import each_day
-from signalbox.scratch import materialize
+from signalbox.operators.calendars import as_masks
+from signalbox.scratch import materialize, materialize_measured
 
 # The code that runs in tasks travels with them, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -89,27 +89,36 @@ def summarize_timelines(
     return ordered.mapInArrow(summarize_partition, schema).select(*place, date, *measures)
 
 
-def crowded_places(rows: DataFrame, place: str, at_most: int) -> DataFrame:
-    """The places that have too many of the rows for one task, with the number of ``tasks`` due.
+def crowded_places(counts: DataFrame, at_most: int) -> DataFrame | None:
+    """The places with too many events for one task, and the ``tasks`` due; None if there are none.
 
-    ``at_most`` is a cheap upper bound on the number of rows, which can make counting needless.
+    ``counts`` has a place column and its ``count``. It is not evaluated if ``at_most``, a cheap
+    upper bound on the total, rules out a crowded place.
     """
-    limit = max_place_rows(rows.sparkSession)
-    tasks = F.ceil(F.count("*") / limit).alias("tasks")
-    places = rows.groupBy(place).agg(tasks).where(F.col("tasks") > 1)
-    return materialize(places) if at_most > limit else places.limit(0)
+    limit = max_place_rows(counts.sparkSession)
+    if at_most <= limit:
+        return None
+    places = counts.withColumn("tasks", F.ceil(F.col("count") / limit)).drop("count")
+    crowded, how_many = materialize_measured(places.where(F.col("tasks") > 1), F.count("*"))
+    return crowded if how_many else None
 
 
-def merge_crowded(events: DataFrame, crowded: DataFrame, weight: str) -> DataFrame:
+def merge_crowded(events: DataFrame, crowded: DataFrame | None, weight: str) -> DataFrame:
     """At the crowded places, sum the weights of events that are otherwise equal on a date.
 
     That leaves such a place with a number of rows set by the seconds in a day, not by its traffic.
+    Each second is a timeline of its own here, so the work spreads over many tasks.
     """
+    if crowded is None:
+        return events
+    events = materialize(events)
     busy, quiet = (events.join(crowded, crowded.columns[0], how) for how in ("semi", "anti"))
-    same = [name for name in events.columns if name not in (weight, "days")]
-    one_day = day_bits.single_day(F.col("day")).alias("days")
-    merged = each_day(busy).groupBy(*same, one_day).agg(F.sum(weight).alias(weight))
-    return quiet.unionByName(merged)
+    moment = [name for name in events.columns if name not in (weight, "period", "days")]
+    per_calendar = busy.groupBy(*moment, "period", "days").agg(F.sum(weight).alias(weight))
+    per_date = summarize_timelines(
+        per_calendar, moment, [], lambda day: [day.reduce(np.add, day.columns[weight])], [weight]
+    )
+    return quiet.unionByName(as_masks(per_date))
 
 
 def _whole_groups(

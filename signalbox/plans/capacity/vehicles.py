@@ -22,7 +22,8 @@ def peak_vehicles(spark: SparkSession, source: Source) -> DataFrame:
     trips = feed.with_trip(spans.where(F.col("end") > F.col("start")), "route_id", "service_id")
     operated = views.with_route(trips, feed, "agency_id").where(F.col("agency_id").isNotNull())
     listed = feed.raw("trips")
-    crowded = crowded_places(views.with_route(listed, feed, "agency_id"), "agency_id", listed.count())
+    counts = views.with_route(listed, feed, "agency_id").groupBy("agency_id").count()
+    crowded = crowded_places(counts, at_most=listed.count())
     return daily_overlaps(views.on_service_days(operated, feed), "agency_id", crowded).select(
         "agency_id",
         F.col("date").alias("calendar_date"),

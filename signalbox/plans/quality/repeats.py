@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.functions.fingerprints import set_fingerprint
-from signalbox.functions.text import labels_where
+from signalbox.functions.numbers import comparable_text
 from signalbox.operators.calendars import with_shared_days
-from signalbox.operators.keys import first_with_copies
+from signalbox.operators.keys import first_per_key, first_with_copies
 from signalbox.operators.ordered import position
 from signalbox.operators.relational import lookup, union_all
 from signalbox.plans import views
@@ -33,9 +33,25 @@ def dedupe_transfers_null_safe(spark: SparkSession, source: Source) -> DataFrame
 
 
 def skipped_row_conflicts(spark: SparkSession, source: Source) -> DataFrame:
-    """List the corrections that an import skips, and the columns they would have changed."""
+    """List the corrections that an import skips, and the columns they would have changed.
+
+    A count over hashed keys first finds the few that repeat, and only their rows are compared.
+    """
     feed = open_feed(spark, source)
-    return union_all(_skipped_changes(feed.keyed(name), spec) for name, spec in TABLES.items())
+    rows = union_all(_comparable_rows(feed.keyed(name), spec) for name, spec in TABLES.items())
+    repeated = materialize(rows.groupBy("key_hash").count().where(F.col("count") > 1))
+    contested = materialize(rows.join(repeated, "key_hash", "left_semi"))
+
+    same_key = ["key_hash", "table_name", "key"]
+    kept = first_per_key(contested, same_key).select(
+        *same_key, F.col("row_id").alias("kept_row_id"), F.col("cells").alias("kept_cells")
+    )
+    changed = F.array_except("cells", "kept_cells")["name"].alias("changed_columns")
+    return (
+        lookup(contested, kept, same_key)
+        .where(F.col("cells") != F.col("kept_cells"))
+        .select("table_name", "row_id", "kept_row_id", changed)
+    )
 
 
 def duplicate_trips(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,21 +81,17 @@ def duplicate_trips(spark: SparkSession, source: Source) -> DataFrame:
     ).select("trip_id", "kept_trip_id", "group_size", "shared_days")
 
 
-def _skipped_changes(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    compared = sorted(set(spec.columns) - set(spec.key))
-    kept = (
-        first_with_copies(rows, spec.key)
-        .where(F.col("copies") > 1)
-        .select(*spec.key, F.struct("row_id", *compared).alias("kept"))
+def _comparable_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows in a layout that all tables share: the key, and the other cells in order of name."""
+    text = {name: comparable_text(F.col(name), kind) for name, kind in spec.columns.items()}
+    cells = (
+        F.struct(F.lit(name).alias("name"), text[name].alias("value"))
+        for name in sorted(set(spec.columns) - set(spec.key))
     )
-    differs = {name: ~F.col(name).eqNullSafe(F.col("kept")[name]) for name in compared}
-    return (
-        lookup(rows, kept, spec.key)
-        .select(
-            F.lit(spec.name).alias("table_name"),
-            "row_id",
-            F.col("kept.row_id").alias("kept_row_id"),
-            labels_where(differs).alias("changed_columns"),
-        )
-        .where(F.size("changed_columns") > 0)
+    return rows.select(
+        F.lit(spec.name).alias("table_name"),
+        "row_id",
+        F.xxhash64(F.lit(spec.name), *spec.key).alias("key_hash"),
+        F.array(*(text[name] for name in spec.key)).alias("key"),
+        F.array(*cells).alias("cells"),
     )

@@ -19,48 +19,25 @@ _CALLS_PER_STRETCH = 256
 def direct_connections(spark: SparkSession, source: Source) -> DataFrame:
     """List the station pairs linked without changing, with their trips and fastest time.
 
-    A trip counts for a pair through its first boarding at one station and its last alighting at the
-    other, so trips that loop need no distinct count. Boardings are matched one stretch of a trip at
-    a time, which spreads a long trip over many tasks.
+    The result itself pairs the stations of each trip. Those rides are counted in the task that lists
+    them, so what is shuffled is one row per pair of stations and task.
     """
-    feed = open_feed(spark, source)
-    place = F.col("position")
-    calls = materialize(
-        views.with_station(feed.along_trips(views.calls(feed), position=position()), feed).select(
-            "trip_id", place, "station_id", "arrival", "departure", "can_board", "can_alight"
-        )
-    )
-    visits = calls.groupBy("trip_id", "station_id").agg(
-        F.min(F.when(F.col("can_board"), place)).alias("first_boarding"),
-        F.max(F.when(F.col("can_alight"), place)).alias("last_alighting"),
+    board, alight = F.col("board"), F.col("alight")
+    rides = (
+        _stretch_pairs(open_feed(spark, source))
+        .select("trip_id", F.explode("boarding_calls").alias("board"), "alighting_calls")
+        .where(board["can_board"])
+        .select("trip_id", board, F.explode("alighting_calls").alias("alight"))
+        .where(alight["can_alight"] & (board["stop_sequence"] < alight["stop_sequence"]))
+        .where(board["station_id"] != alight["station_id"])
+        .withColumns({"from_station_id": board["station_id"], "to_station_id": alight["station_id"]})
     )
-    calls = lookup(calls, visits, ["trip_id", "station_id"])
-    stretch = floor_div(place, _CALLS_PER_STRETCH)
-    boardings = calls.where("can_board").select(
-        "trip_id",
-        stretch.alias("stretch"),
-        place.alias("boards_at"),
-        F.col("station_id").alias("from_station_id"),
-        "departure",
-        (place == F.col("first_boarding")).alias("is_first"),
-    )
-    alightings = calls.where("can_alight").select(
-        "trip_id",
-        F.explode(F.sequence(F.lit(0), stretch)).alias("stretch"),
-        place,
-        F.col("station_id").alias("to_station_id"),
-        "arrival",
-        (place == F.col("last_alighting")).alias("is_last"),
-    )
-    seconds = F.col("arrival") - F.col("departure")
+    pair, seconds = ["from_station_id", "to_station_id"], alight["arrival"] - board["departure"]
     return (
-        boardings.join(alightings, ["trip_id", "stretch"])
-        .where((F.col("boards_at") < place) & (F.col("from_station_id") != F.col("to_station_id")))
-        .groupBy("from_station_id", "to_station_id")
-        .agg(
-            F.count_if(F.col("is_first") & F.col("is_last")).alias("trip_count"),
-            F.min(F.when(seconds >= 0, seconds)).alias("fastest_seconds"),
-        )
+        rides.groupBy("trip_id", *pair)
+        .agg(F.min(F.when(seconds >= 0, seconds)).alias("seconds"))
+        .groupBy(*pair)
+        .agg(F.count("*").alias("trip_count"), F.min("seconds").alias("fastest_seconds"))
     )
 
 
@@ -72,31 +49,7 @@ def transfer_feasibility(spark: SparkSession, source: Source) -> DataFrame:
     """
     feed = open_feed(spark, source)
     is_allowed = ~F.col("transfer_type").eqNullSafe(views.TRANSFER_IMPOSSIBLE)
-    visits = views.calls(feed).groupBy("trip_id", "stop_id").agg(
-        F.struct(
-            F.max_by("arrival", "stop_sequence").alias("arrival"),
-            F.min_by("departure", "stop_sequence").alias("departure"),
-        ).alias("visit")
-    )
-    services = feed.records("trips").select("trip_id", "service_id")
-
-    # Both ends of every rule are looked up together, so that the calls are read once.
-    ends = feed.records("transfers").where(is_allowed).select(
-        "row_id",
-        "from_trip_id",
-        "to_trip_id",
-        "min_transfer_time",
-        F.stack(
-            F.lit(2), F.lit("from"), "from_trip_id", "from_stop_id", F.lit("to"), "to_trip_id", "to_stop_id"
-        ).alias("end", "trip_id", "stop_id"),
-    )
-    found = lookup(lookup(ends, visits, ["trip_id", "stop_id"], "left"), services, "trip_id", "left")
-    rules = materialize(
-        found.groupBy("row_id", "from_trip_id", "to_trip_id", "min_transfer_time")
-        .pivot("end", ["from", "to"])
-        .agg(F.first("visit").alias("visit"), F.first("service_id").alias("service_id"))
-    )
-
+    rules = materialize(_with_both_ends(feed.records("transfers").where(is_allowed), feed))
     available = F.col("to_visit.departure") - F.col("from_visit.arrival")
     slack = F.try_subtract(available, F.coalesce("min_transfer_time", F.lit(0)))
     status = (
@@ -106,7 +59,8 @@ def transfer_feasibility(spark: SparkSession, source: Source) -> DataFrame:
         .when(slack < 0, "too_tight")
         .otherwise("ok")
     )
-    return with_shared_days(rules, views.service_days(feed), "from_service_id", "to_service_id").select(
+    dated = with_shared_days(rules, views.service_days(feed), "from_service_id", "to_service_id")
+    return dated.select(
         "row_id",
         "from_trip_id",
         "to_trip_id",
@@ -114,3 +68,53 @@ def transfer_feasibility(spark: SparkSession, source: Source) -> DataFrame:
         "shared_days",
         status.alias("status"),
     )
+
+
+def _stretch_pairs(feed: Feed) -> DataFrame:
+    """Lists of ``boarding_calls`` and ``alighting_calls`` that cover every ride of every trip once.
+
+    An ordinary trip is one stretch. If some trip is too long for a task, trips are cut into
+    stretches, and each stretch meets itself and the later ones in a task of its own.
+    """
+    calls = views.with_station(views.calls(feed), feed)
+    details = ["stop_sequence", "station_id", "arrival", "departure", "can_board", "can_alight"]
+    listed = F.collect_list(F.struct(*details)).alias("boarding_calls")
+    if not feed.has_long_trips:
+        trips = calls.groupBy("trip_id").agg(listed)
+        return trips.withColumn("alighting_calls", F.col("boarding_calls"))
+
+    stretch = floor_div(F.col("position"), _CALLS_PER_STRETCH).alias("stretch")
+    stretches = feed.along_trips(calls, position=position()).groupBy("trip_id", stretch).agg(listed)
+    onward = stretches.select(
+        "trip_id",
+        F.explode(F.sequence(F.lit(0), "stretch")).alias("stretch"),
+        F.col("boarding_calls").alias("alighting_calls"),
+    )
+    return stretches.join(onward, ["trip_id", "stretch"])
+
+
+def _with_both_ends(rules: DataFrame, feed: Feed) -> DataFrame:
+    """Each rule with the ``visit`` and ``service_id`` of its ``from_`` and ``to_`` trip, if any.
+
+    Both ends are looked up together, so that the calls are read once.
+    """
+    kept = ["row_id", "from_trip_id", "to_trip_id", "min_transfer_time"]
+    both = (part for end in ("from", "to") for part in (F.lit(end), f"{end}_trip_id", f"{end}_stop_id"))
+    ends = rules.select(*kept, F.stack(F.lit(2), *both).alias("end", "trip_id", "stop_id"))
+    times = F.struct(
+        F.max_by("arrival", "stop_sequence").alias("arrival"),
+        F.min_by("departure", "stop_sequence").alias("departure"),
+    )
+    visits = (
+        views.calls(feed)
+        .join(ends.select("trip_id").distinct(), "trip_id", "left_semi")
+        .groupBy("trip_id", "stop_id")
+        .agg(times.alias("visit"))
+    )
+    found = lookup(ends, visits, ["trip_id", "stop_id"], "left")
+    return (
+        lookup(found, feed.records("trips").select("trip_id", "service_id"), "trip_id", "left")
+        .groupBy(*kept)
+        .pivot("end", ["from", "to"])
+        .agg(F.first("visit").alias("visit"), F.first("service_id").alias("service_id"))
+    )

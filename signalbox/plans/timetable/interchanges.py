@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.defaults import CHANGE_SECONDS
-from signalbox.functions import day_bits
 from signalbox.functions.times import HOUR
-from signalbox.operators.calendars import each_day
+from signalbox.operators.calendars import as_masks
 from signalbox.operators.ordered import next_row, previous_row
 from signalbox.operators.timelines import Timelines, summarize_timelines
 from signalbox.plans import views
+from signalbox.scratch import materialize
 from signalbox.sources.feed import Feed, Source, open_feed
 
 
@@ -57,7 +57,10 @@ def interchange_waits(
 
 
 def _station_events(feed: Feed, min_wait: int) -> DataFrame:
-    """Departures, and arrivals at the ``second`` from which their passengers can board again."""
+    """Departures, and arrivals at the ``second`` from which their passengers can board again.
+
+    Routes only need telling apart within a station, for which a 64-bit hash of the id will do.
+    """
     calls = feed.along_trips(
         views.calls(feed), previous=previous_row("stop_sequence"), next=next_row("stop_sequence")
     )
@@ -77,21 +80,26 @@ def _station_events(feed: Feed, min_wait: int) -> DataFrame:
     )
 
 
-def _spread_crowded(events: DataFrame, crowded: DataFrame) -> DataFrame:
+def _spread_crowded(events: DataFrame, crowded: DataFrame | None) -> DataFrame:
     """Add a ``salt`` that deals a crowded station's arrivals out over several tasks.
 
     Each of those tasks needs all departures. Of those in one second, two on different routes serve
     every arrival just as well as the lot, so what is copied does not grow with the traffic.
     """
-    marked = events.join(crowded, "station_id", "left").fillna({"tasks": 1})
+    if crowded is None:
+        return events.withColumn("salt", F.lit(0))
+    marked = materialize(events).join(crowded, "station_id", "left").fillna({"tasks": 1})
     is_copied = F.col("departs") & (F.col("tasks") > 1)
-    dealt = marked.where(~is_copied).withColumn("salt", F.pmod(F.xxhash64(*events.columns), "tasks"))
-    one_day = day_bits.single_day(F.col("day")).alias("days")
-    copied = (
-        each_day(events.where("departs").join(crowded, "station_id"))
-        .groupBy("station_id", "tasks", "period", one_day, "second", "departs")
-        .agg(F.array_distinct(F.array(F.min("route"), F.max("route"))).alias("route"))
-        .withColumn("route", F.explode("route"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
+    salt = F.pmod(F.xxhash64(*events.columns), "tasks")
+
+    def outer_routes(day: Timelines) -> list[np.ndarray]:
+        return [day.reduce(pick, day.columns["route"]) for pick in (np.minimum, np.maximum)]
+
+    moment = ["station_id", "tasks", "second", "departs"]
+    departures = marked.where(is_copied).distinct()
+    copied = as_masks(summarize_timelines(departures, moment, [], outer_routes, ["low", "high"]))
+    return (
+        copied.withColumn("route", F.explode(F.array_distinct(F.array("low", "high"))))
+        .select(*events.columns, F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("salt"))
+        .unionByName(marked.where(~is_copied).select(*events.columns, salt.alias("salt")))
     )
-    return dealt.unionByName(copied).drop("tasks")

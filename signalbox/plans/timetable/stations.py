@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from signalbox.functions import day_bits
 from signalbox.operators.relational import lookup
-from signalbox.operators.timelines import Timelines, merge_crowded, summarize_timelines
+from signalbox.operators.timelines import Timelines, summarize_timelines
 from signalbox.plans import views
 from signalbox.sources.feed import Source, open_feed
 
@@ -46,9 +46,7 @@ def route_headways(spark: SparkSession, source: Source) -> DataFrame:
     timed = views.onward_calls(feed).dropna(subset="departure")
     routed = feed.with_trip(timed, "route_id", "direction_id", "service_id")
     placed = views.with_station(routed.dropna(subset="route_id"), feed)
-    departures = views.on_service_days(placed, feed).select(
-        *line, "period", "days", "departure", F.lit(1).alias("trains")
-    )
+    departures = _merge_simultaneous(views.on_service_days(placed, feed), line)
 
     def measure_gaps(day: Timelines) -> list[np.ndarray]:
         departure, trains = day.columns["departure"], day.columns["trains"]
@@ -59,13 +57,8 @@ def route_headways(spark: SparkSession, source: Source) -> DataFrame:
         shortest = day.reduce(np.minimum, gaps * (trains == 1))
         return [day.reduce(np.add, trains) - 1, total, shortest, longest]
 
-    daily = summarize_timelines(
-        merge_crowded(departures, views.crowded(feed, "station_id"), "trains"),
-        line,
-        ["departure"],
-        measure_gaps,
-        ["headways", "total", "shortest", "longest"],
-    )
+    measures = ["headways", "total", "shortest", "longest"]
+    daily = summarize_timelines(departures, line, ["departure"], measure_gaps, measures)
     return (
         daily.where(F.col("headways") > 0)
         .groupBy(*line)
@@ -76,3 +69,20 @@ def route_headways(spark: SparkSession, source: Source) -> DataFrame:
             F.max("longest").alias("max_seconds"),
         )
     )
+
+
+def _merge_simultaneous(departures: DataFrame, line: list[str]) -> DataFrame:
+    """Reduce a line to at most two rows per period and second, however many ``trains`` it has.
+
+    One row marks the dates with a departure. All further departures in that second only add an
+    interval of 0, on whichever date, so the other row books them together on the first date.
+    """
+    days = F.bit_or("days")
+    further = F.sum(day_bits.count_days(F.col("days"))) - day_bits.count_days(days)
+    rows = F.array(
+        F.struct(days.alias("days"), F.lit(1).alias("trains")),
+        F.struct(days.bitwiseAND(-days).alias("days"), further.alias("trains")),
+    )
+    moment = [*line, "period", "departure"]
+    merged = departures.groupBy(*moment).agg(rows.alias("rows"))
+    return merged.select(*moment, F.inline("rows")).where(F.col("trains") > 0)

@@ -118,11 +118,13 @@ def between_stations(rows: DataFrame, feed: Feed) -> DataFrame:
     return placed.where(F.col("from_station_id") != F.col("to_station_id"))
 
 
-def crowded(feed: Feed, place: str) -> DataFrame:
-    """Each ``stop_id`` or ``station_id`` with too many calls for one task."""
+def crowded(feed: Feed, place: str) -> DataFrame | None:
+    """Each ``stop_id`` or ``station_id`` with too many calls for one task, if there is any."""
     rows = feed.raw("stop_times")
-    placed = rows if place == "stop_id" else with_station(rows, feed)
-    return crowded_places(placed, place, at_most=rows.count())
+    counts = rows.groupBy("stop_id").count()
+    if place != "stop_id":
+        counts = with_station(counts, feed).groupBy(place).agg(F.sum("count").alias("count"))
+    return crowded_places(counts, at_most=rows.count())
 
 
 def with_route(rows: DataFrame, feed: Feed, *columns: str, how: str = "inner") -> DataFrame:

@@ -6,6 +6,7 @@ from signalbox.definitions import definitions
 from signalbox.jobs import JOBS
 from signalbox.plans.loading.tables import stored_feed
 from tests.support.compare import assert_matches_sql
+from tests.support.feeds import read_rows, write_raw
 
 DEFINITIONS = definitions()
 
@@ -43,6 +44,17 @@ def test_splitting_frequent_keys_changes_no_result(spark, awkward, name):
     assert_matches_sql(JOBS[name](spark, awkward), DEFINITIONS[name], awkward)
 
 
+@pytest.mark.usefixtures("everything_is_large")
+def test_direct_connections_of_one_very_long_trip(spark, awkward, tmp_path):
+    calls = [
+        {**call, "trip_id": "long", "stop_sequence": sequence}
+        for sequence, call in enumerate(read_rows(awkward, "stop_times"))
+    ]
+    feed = write_raw(tmp_path, stop_times=calls, stops=read_rows(awkward, "stops"))
+    name = "direct_connections"
+    assert_matches_sql(JOBS[name](spark, feed), DEFINITIONS[name], feed)
+
+
 @pytest.fixture(scope="module")
 def sample_store(spark, sample):
     return stored_feed(spark, sample).folder.path
