@@ -17,6 +17,7 @@ from signalbox.jobs import JOBS
 from signalbox.plans import loading, publishing
 from signalbox.schema import TABLES, TABLES_WITH_NULL_SAFE_TRANSFERS
 from signalbox.session import build_session
+from signalbox.sources.csv_export import CSV_DIALECT
 from signalbox.sources.store import Store
 
 logger = logging.getLogger("signalbox")
@@ -44,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         logger.error("%s: %s", type(error).__name__, error)
         return 1
     if args.output:
-        result.write.format(args.format).option("header", True).save(args.output)
+        result.write.format(args.format).options(**CSV_DIALECT).save(args.output)
     else:
         result.show(args.rows, truncate=False)
     return 0

@@ -9,7 +9,11 @@ from signalbox.plans.loading.deliveries import (
     reimport_feed,
 )
 from signalbox.plans.loading.folders import FeedRejected, import_feed, import_feeds
-from signalbox.plans.loading.maintenance import cluster_feed_tables, table_statistics
+from signalbox.plans.loading.maintenance import (
+    bucket_trips_and_calls,
+    cluster_feed_tables,
+    table_statistics,
+)
 from signalbox.plans.loading.packages import import_feed_packages
 from signalbox.plans.loading.revisions import trip_version_history, upsert_stop_times
 from signalbox.plans.loading.tables import create_tables, import_rows, row_counts
@@ -18,6 +22,7 @@ __all__ = [
     "FeedRejected",
     "append_new_translations",
     "append_new_trips",
+    "bucket_trips_and_calls",
     "cluster_feed_tables",
     "create_feed_store",
     "create_tables",

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -74,17 +72,18 @@ def import_feed_with_quarantine(
     feed, target = open_feed(spark, source), Store(spark, store)
     create_tables(target)
     with target.transaction() as changes:
-        inserted = insert_rows(changes, {name: feed.accepted(name) for name in TABLES})
-        refused = (refused_rows(feed.raw(name), spec) for name, spec in TABLES.items() if spec.required)
-        changes.append("quarantine", union_all(refused))
+        insert_rows(changes, {name: feed.accepted(name) for name in TABLES})
+        strict = (spec for spec in TABLES.values() if spec.required)
+        changes.append("quarantine", union_all(refused_rows(feed.raw(s.name), s) for s in strict))
 
+    totals = row_counts({name: feed.raw(name) for name in TABLES}, "total_rows")
+    inserted = row_counts({name: changes.read_added(name) for name in TABLES}, "inserted_rows")
     quarantined = changes.read_added("quarantine").groupBy("table_name").count()
     skipped = F.col("total_rows") - F.col("quarantined_rows") - F.col("inserted_rows")
     return (
-        row_counts({name: feed.raw(name) for name in TABLES}, "total_rows")
-        .join(quarantined.toDF("table_name", "quarantined_rows"), "table_name", "left")
+        totals.join(quarantined.toDF("table_name", "quarantined_rows"), "table_name", "left")
         .fillna({"quarantined_rows": 0})
-        .join(literal_rows(spark, inserted.items(), "table_name string, inserted_rows bigint"), "table_name")
+        .join(inserted, "table_name")
         .withColumn("skipped_rows", skipped)
     )
 
@@ -108,7 +107,8 @@ def reimport_feed(spark: SparkSession, source: Source, *, store: str | None = No
         "table_name string, first_inserted bigint, second_inserted bigint",
     )
     stored = row_counts({name: changes.read(name) for name in TABLES}, "stored_rows")
-    return row_counts(offered, "offered_rows").join(inserted, "table_name").join(stored, "table_name")
+    totals = row_counts(offered, "offered_rows")
+    return totals.join(inserted, "table_name").join(stored, "table_name")
 
 
 def append_new_trips(spark: SparkSession, source: Source, *, store: str | None = None) -> DataFrame:

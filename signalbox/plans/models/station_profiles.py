@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,87 +42,90 @@ def station_profile_clusters(
     """
     profiles = materialize(_hourly_profiles(open_feed(spark, source), min_departures))
     cluster_no, means = _refine(profiles, _busiest_part(clusters), clusters)
-    Store(spark, store).publish(
-        cluster_profiles=literal_rows(spark, means.items(), "cluster_no bigint, shares array<double>")
-    )
-    assigned = profiles.withColumn("cluster_no", cluster_no.cast("bigint"))
-    own_mean = F.lit([list(means.get(n, [0.0] * _HOURS)) for n in range(clusters)])[F.col("cluster_no")]
-    return assigned.select(
-        "station_id", "departure_count", "cluster_no", _squared_distance(own_mean).alias("squared_distance")
-    )
+    mean_profiles = literal_rows(spark, means.items(), "cluster_no bigint, shares array<double>")
+    Store(spark, store).publish(cluster_profiles=mean_profiles)
+    own_distance = _distances(means, clusters)[F.col("cluster_no")].alias("squared_distance")
+    assigned = profiles.withColumn("cluster_no", cluster_no)
+    return assigned.select("station_id", "departure_count", "cluster_no", own_distance)
 
 
 def _hourly_profiles(feed: Feed, min_departures: int) -> DataFrame:
     hour = clock_hour(parse_time(F.col("departure_time")))
     per_stop = feed.table("stop_times").groupBy("stop_id", hour.alias("hour")).count().dropna()
-    counts = (F.sum(F.when(F.col("hour") == h, F.col("count")).otherwise(0)) for h in range(_HOURS))
+    per_hour = views.with_station(per_stop, feed).groupBy("station_id", "hour").agg(
+        F.sum("count").alias("count")
+    )
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
+    hours = F.sequence(F.lit(0), F.lit(_HOURS - 1))
     return (
-        views.with_station(per_stop, feed)
-        .groupBy("station_id")
-        .agg(F.sum("count").alias("departure_count"), F.array(*counts).alias("counts"))
+        per_hour.groupBy("station_id")
+        .agg(F.sum("count").alias("departure_count"), by_hour.alias("by_hour"))
         .where(F.col("departure_count") >= min_departures)
+        .withColumn("counts", F.transform(hours, lambda h: F.zeroifnull(F.col("by_hour")[h])))
         .withColumn("shares", F.transform("counts", lambda count: count / F.col("departure_count")))
+        .drop("by_hour")
     )
 
 
 def _busiest_part(parts: int) -> Column:
     """Which of the day's equal parts has the most departures, the earliest of equals."""
-    totals = F.array(
-        *(
-            sum(F.col("counts")[hour] for hour in range(_HOURS) if hour * parts // _HOURS == part)
-            for part in range(min(parts, _HOURS))
-        )
-    )
+    hours = math.ceil(_HOURS / parts)
+    starts = range(1, _HOURS + 1, hours)
+    totals = F.array(*(_total(F.slice("counts", start, hours)) for start in starts))
     return F.array_position(totals, F.array_max(totals)) - 1
 
 
 def _refine(profiles: DataFrame, cluster_no: Column, clusters: int) -> tuple[Column, Means]:
     """Run Lloyd's algorithm; return the final assignment and the exact means of its clusters."""
     means, _ = _summarize(profiles, cluster_no, cluster_no)
+    settled_share = 0.0
     while means:
         centres = _with_spare_centre(profiles, means, clusters)
-        nearest = _nearest(centres)["cluster_no"]
+        distances = _distances(centres, clusters)
+        nearest = F.array_position(distances, F.array_min(distances)) - 1
         next_means, moved_share = _summarize(profiles, nearest, cluster_no)
-        if moved_share <= _SETTLED_SHARE and len(centres) == len(means):
+        if moved_share <= settled_share and len(centres) == len(means):
             break
-        cluster_no, means = nearest, next_means
+        cluster_no, means, settled_share = nearest, next_means, _SETTLED_SHARE
     return cluster_no, means
 
 
 def _summarize(profiles: DataFrame, cluster_no: Column, previous: Column) -> tuple[Means, float]:
     """The cluster means of an assignment, and the share of stations that it moves."""
-    rows = (
+    mean = F.expr(f"array({', '.join(f'avg(shares[{hour}])' for hour in range(_HOURS))})")
+    per_cluster = (
         profiles.select("shares", cluster_no.alias("cluster_no"), previous.alias("previous"))
         .groupBy("cluster_no")
         .agg(
-            F.array(*(F.avg(F.col("shares")[hour]) for hour in range(_HOURS))).alias("mean"),
+            mean.alias("mean"),
             F.count_if(F.col("cluster_no") != F.col("previous")).alias("moved"),
             F.count("*").alias("stations"),
         )
         .collect()
     )
-    stations = sum(row.stations for row in rows)
-    return {row.cluster_no: row.mean for row in rows}, sum(row.moved / stations for row in rows)
+    stations = sum(row.stations for row in per_cluster)
+    moved_share = sum(row.moved / stations for row in per_cluster)
+    return {row.cluster_no: row.mean for row in per_cluster}, moved_share
 
 
 def _with_spare_centre(profiles: DataFrame, means: Means, clusters: int) -> Means:
     """The means and, while a cluster is empty, the profile farthest from them as its centre."""
-    unused = [n for n in range(clusters) if n not in means]
+    unused = [number for number in range(clusters) if number not in means]
     if not unused:
         return means
-    distances = profiles.withColumn("distance", _nearest(means)["distance"])
-    farthest = distances.orderBy(F.desc("distance"), "station_id").first()
+    measured = profiles.withColumn("distance", F.array_min(_distances(means, clusters)))
+    farthest = measured.orderBy(F.desc("distance"), "station_id").first()
     return {**means, unused[0]: farthest.shares} if farthest.distance > _SAME_PROFILE else means
 
 
-def _nearest(centres: Means) -> Column:
-    options = (
-        F.struct(_squared_distance(F.lit(list(centre))).alias("distance"), F.lit(n).alias("cluster_no"))
-        for n, centre in centres.items()
+def _distances(centres: Means, clusters: int) -> Column:
+    """A profile's squared distance to the centre of each cluster; null for an empty cluster."""
+    listed = json.dumps([centres.get(number) for number in range(clusters)])
+    return F.transform(
+        F.from_json(F.lit(listed), "array<array<double>>"),
+        lambda centre: _total(F.zip_with("shares", centre, lambda own, mean: (own - mean) ** 2)),
     )
-    return F.array_min(F.array(*options))
 
 
-def _squared_distance(centre: Column) -> Column:
-    squares = F.zip_with("shares", centre, lambda share, mean: (share - mean) * (share - mean))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

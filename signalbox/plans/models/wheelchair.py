@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +36,7 @@ class WheelchairModel:
         tables = store.snapshot()
         self._route_counts = tables.read("route_counts")
         self.base_rate, folder = tables.read("regression").first()
-        self._regression = PipelineModel.load(store.folder.path_of(folder)) if folder else None
+        self._regression = folder and LogisticRegressionModel.load(store.folder.path_of(folder))
 
     @classmethod
     def fit(cls, trips: DataFrame, store: Store) -> WheelchairModel:
@@ -58,12 +57,10 @@ class WheelchairModel:
             counts = _label_counts(training.withColumn("fold", other_folds), "route_id", "fold")
             counted = lookup(training, counts, ["route_id", "fold"], "left")
             folder = f"_models/{uuid4().hex}"
-            fitted = _pipeline().fit(counted.withColumn("route_odds", _route_odds(base_rate)))
-            fitted.save(store.folder.path_of(folder))
-        store.publish(
-            route_counts=_label_counts(training, "route_id"),
-            regression=literal_rows(store.spark, [(base_rate, folder)], "base_rate double, folder string"),
-        )
+            regression = LogisticRegression(regParam=0.001, tol=1e-3)
+            regression.fit(_vectorize(counted, base_rate)).save(store.folder.path_of(folder))
+        saved = literal_rows(store.spark, [(base_rate, folder)], "base_rate double, folder string")
+        store.publish(route_counts=_label_counts(training, "route_id"), regression=saved)
         return cls(store)
 
     def predict(self, trips: DataFrame) -> DataFrame:
@@ -71,7 +68,7 @@ class WheelchairModel:
         if self._regression is None:
             return trips.withColumn("probability", F.lit(self.base_rate))
         counted = lookup(trips, self._route_counts, "route_id", "left")
-        scored = self._regression.transform(counted.withColumn("route_odds", _route_odds(self.base_rate)))
+        scored = self._regression.transform(_vectorize(counted, self.base_rate))
         return scored.select(*trips.columns, vector_to_array("probability")[1].alias("probability"))
 
 
@@ -115,22 +112,19 @@ def predict_wheelchair_access(
     return predictions
 
 
-def _pipeline() -> Pipeline:
+def _label_counts(trips: DataFrame, *group: str) -> DataFrame:
+    grouped = trips.groupBy(*group)
+    return grouped.agg(F.sum("label").alias("accessible"), F.count("*").alias("known"))
+
+
+def _vectorize(trips: DataFrame, base_rate: float) -> DataFrame:
+    """Add ``features``. A route's share is drawn towards the overall rate if it has few trips."""
+    accessible, known = F.zeroifnull("accessible"), F.zeroifnull("known")
+    share = (accessible + _PRIOR_TRIPS * base_rate) / (known + _PRIOR_TRIPS)
     hasher = FeatureHasher(
         inputCols=["route_odds", *_CATEGORIES],
         categoricalCols=_CATEGORIES,
         numFeatures=_HASHED_FEATURES,
         outputCol="features",
     )
-    return Pipeline(stages=[hasher, LogisticRegression(regParam=0.001, tol=1e-3)])
-
-
-def _label_counts(trips: DataFrame, *group: str) -> DataFrame:
-    return trips.groupBy(*group).agg(F.sum("label").alias("accessible"), F.count("*").alias("known"))
-
-
-def _route_odds(base_rate: float) -> Column:
-    """The log-odds of a route's share, drawn towards the overall rate when it has few trips."""
-    accessible, known = (F.coalesce(name, F.lit(0)) for name in ("accessible", "known"))
-    share = (accessible + _PRIOR_TRIPS * base_rate) / (known + _PRIOR_TRIPS)
-    return F.log(share / (1 - share))
+    return hasher.transform(trips.withColumn("route_odds", F.log(share / (1 - share))))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -11,6 +10,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from signalbox.files import Folder
 
+# The folder for intermediate results, by application and shared folder.
+_INTERMEDIATES: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -21,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local_disk = Folder(spark, f"file://{tempfile.gettempdir()}")
     context.setCheckpointDir(local_disk.create_temporary("signalbox"))
@@ -40,7 +42,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     The files are removed when the application ends.
     """
     spark = rows.sparkSession
-    path = f"{_intermediates(spark, shared_folder(spark))}/{uuid4().hex}"
+    path = f"{_intermediates(spark)}/{uuid4().hex}"
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -52,6 +54,9 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     return written, observation.get["measure"]
 
 
-@cache
-def _intermediates(spark: SparkSession, parent: str) -> str:
-    return Folder(spark, parent).create_temporary("intermediates")
+def _intermediates(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    key = spark.sparkContext.applicationId, parent
+    if key not in _INTERMEDIATES:
+        _INTERMEDIATES[key] = Folder(spark, parent).create_temporary("intermediates")
+    return _INTERMEDIATES[key]

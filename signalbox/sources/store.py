@@ -13,6 +13,7 @@ overwritten or deleted. A store has one writer at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -27,8 +28,6 @@ from signalbox.operators.relational import no_rows, union_all
 from signalbox.scratch import new_folder
 from signalbox.session import concurrently
 
-_COMMITS = "_commits"
-
 
 @dataclass
 class Part:
@@ -42,13 +41,18 @@ class Part:
 
 @dataclass
 class StoredTable:
-    """What a commit records about one table. ``retired`` parts list superseded row ids."""
+    """What a commit records about one table.
+
+    ``retired`` parts list superseded row ids. ``bucketed`` describes a copy of the whole table that
+    is hashed into buckets by a join key, and is forgotten when the table changes.
+    """
 
     schema: dict
     constraints: dict = field(default_factory=dict)
     partition_by: str | None = None
     parts: list[Part] = field(default_factory=list)
     retired: list[Part] = field(default_factory=list)
+    bucketed: dict | None = None
 
     @classmethod
     def from_json(cls, recorded: dict) -> StoredTable:
@@ -56,6 +60,12 @@ class StoredTable:
         parts = {kind: [Part(**part) for part in recorded[kind]] for kind in ("parts", "retired")}
         return cls(**{**recorded, **parts})
 
+    def add(self, part: Part) -> None:
+        """Take in a newly written part, unless it is empty."""
+        if part.rows:
+            self.parts.append(part)
+            self.bucketed = None
+
     @property
     def rows(self) -> int:
         """The number of rows in the table."""
@@ -79,17 +89,19 @@ class Snapshot:
     def __init__(self, spark: SparkSession, folder: Folder):
         self.spark = spark
         self._folder = folder
-        self.version = 0
+        self.version = _latest_version(folder)
         self.tables: dict[str, StoredTable] = {}
         self.marks: dict[str, int] = {}
-        if commits := folder.names(_COMMITS):
-            commit = json.loads(folder.read_text(f"{_COMMITS}/{commits[-1]}"))
-            self.version, self.marks = commit["version"], commit["marks"]
+        if self.version:
+            commit = json.loads(folder.read_text(_commit_file(self.version)))
+            self.marks = commit["marks"]
             self.tables = {name: StoredTable.from_json(t) for name, t in commit["tables"].items()}
 
     def read(self, name: str, sorted_by: str | None = None) -> DataFrame:
         """Scan a table, through its copies sorted by a key where it has them."""
         table = self.tables[name]
+        if table.bucketed and not sorted_by:
+            return self._scan_buckets(table)
         rows = self._scan(table, [p.sorted_copies.get(sorted_by, p.folder) for p in table.parts])
         if not table.retired:
             return rows
@@ -107,6 +119,17 @@ class Snapshot:
             return union_all(map(reader.parquet, paths)).select(*schema.names)
         return reader.parquet(*paths)
 
+    def _scan_buckets(self, table: StoredTable) -> DataFrame:
+        """Spark only knows of buckets through its catalog, so declare the copy there first."""
+        layout = table.bucketed
+        location = self._folder.path_of(layout["folder"])
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {_catalog_name(layout['folder'])} "
+            f"({StructType.fromJson(table.schema).toDDL()}) USING parquet "
+            f"CLUSTERED BY ({layout['key']}) INTO {layout['buckets']} BUCKETS LOCATION {location!r}"
+        )
+        return self.spark.table(_catalog_name(layout["folder"]))
+
 
 class Transaction(Snapshot):
     """A snapshot being changed. It sees its own writes; different tables may be written at once."""
@@ -138,8 +161,7 @@ class Transaction(Snapshot):
             self.create(name, rows.schema)
         table = self.tables[name]
         part = self._write(name, rows.to(StructType.fromJson(table.schema)))
-        if part.rows:
-            table.parts.append(part)
+        table.add(part)
         return part.rows
 
     def replace(
@@ -166,8 +188,7 @@ class Transaction(Snapshot):
             retired = self._write(name, written.select("displaced.row_id").dropna())
             if retired.rows:
                 table.retired.append(retired)
-        if part.rows:
-            table.parts.append(part)
+        table.add(part)
         return written
 
     def compact(self, name: str) -> None:
@@ -189,20 +210,29 @@ class Transaction(Snapshot):
                 copy = self._write(name, ranged.sortWithinPartitions(key, "row_id"))
                 part.sorted_copies[key] = copy.folder
 
+    def bucket(self, name: str, key: str, buckets: int) -> None:
+        """Give a table a copy that is joined and grouped by ``key`` without a shuffle."""
+        folder = self._new_folder(name)
+        writer = self.read(name).repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(_catalog_name(folder), "parquet", path=self._folder.path_of(folder))
+        self.tables[name].bucketed = {"folder": folder, "key": key, "buckets": buckets}
+
     def commit(self) -> None:
         """Publish any changes. Raises ``FileExistsError`` if another writer committed meanwhile."""
         state = self._state()
         if state != self._state_at_start:
             self.version += 1
-            commit = json.dumps({"version": self.version, **state})
-            self._folder.create_text(f"{_COMMITS}/{self.version:010d}.json", commit)
+            self._folder.create_text(_commit_file(self.version), json.dumps(state))
 
     def _state(self) -> dict:
         tables = {name: asdict(table) for name, table in self.tables.items()}
         return {"tables": tables, "marks": dict(self.marks)}
 
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/{self.version + 1}_{uuid4().hex}"
+
     def _write(self, name: str, rows: DataFrame) -> Part:
-        folder = f"{name}/{self.version + 1}-{uuid4().hex}"
+        folder = self._new_folder(name)
         measures = [F.count("*").alias("rows")]
         if "row_id" in rows.columns:
             measures.append(F.max("row_id").alias("last_row_id"))
@@ -223,7 +253,7 @@ class Store:
 
     def exists(self) -> bool:
         """Whether anything has been committed here."""
-        return self.folder.contains(_COMMITS)
+        return self.folder.contains(_commit_file(1))
 
     def snapshot(self) -> Snapshot:
         """The latest committed state, which later commits do not disturb."""
@@ -251,5 +281,22 @@ class Store:
         tables = self.snapshot().tables
         parts = [part for table in tables.values() for part in table.parts + table.retired]
         used = {folder for part in parts for folder in (part.folder, *part.sorted_copies.values())}
+        used |= {table.bucketed["folder"] for table in tables.values() if table.bucketed}
         found = (f"{name}/{entry}" for name in tables for entry in self.folder.names(name))
         return [self.folder.path_of(folder) for folder in found if folder not in used]
+
+
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:010d}.json"
+
+
+def _latest_version(folder: Folder) -> int:
+    """Commits are numbered without gaps, so the last is found without listing them all."""
+    beyond = 1
+    while folder.contains(_commit_file(beyond)):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=lambda n: not folder.contains(_commit_file(n)))
+
+
+def _catalog_name(folder: str) -> str:
+    return f"signalbox_{folder.replace('/', '_')}"

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from signalbox.operators.keys import is_filled
 from signalbox.operators.relational import union_all
 from signalbox.schema import STOP_TIMES, TRIPS, TableSpec
-from signalbox.scratch import materialize
 from signalbox.sources.raw import stream_raw
 from signalbox.sources.store import Store, Transaction
 from signalbox.streaming.runner import CATCH_UP, Pace, read_or_create, run_into_store
@@ -49,13 +48,16 @@ def stream_orphan_calls(
 
 def _revise_list(changes: Transaction, batch: DataFrame) -> None:
     """Replace the entries of the trips that the batch changed."""
-    changed = materialize(batch)
     trip_delivery = F.col("trip_delivery")
-    status = F.when(trip_delivery.isNull(), "missing").when(
-        trip_delivery > F.col("first_call_delivery"), "late"
-    )
-    entries = changed.where(status.isNotNull()).select(
-        "trip_id", status.alias("status"), "call_count", "first_call_delivery", trip_delivery
-    )
-    unchanged = read_or_create(changes, _RESULT, entries).join(changed, "trip_id", "left_anti")
-    changes.replace(_RESULT, unchanged.unionByName(entries))
+    is_late = trip_delivery > F.col("first_call_delivery")
+    status = F.when(trip_delivery.isNull(), "missing").when(is_late, "late")
+    # The batch is read twice, and each evaluation would run its stateful operators again.
+    batch.persist()
+    try:
+        entries = batch.where(status.isNotNull()).select(
+            "trip_id", status.alias("status"), "call_count", "first_call_delivery", trip_delivery
+        )
+        unchanged = read_or_create(changes, _RESULT, entries).join(batch, "trip_id", "left_anti")
+        changes.replace(_RESULT, unchanged.unionByName(entries))
+    finally:
+        batch.unpersist()

@@ -4,8 +4,10 @@ import re
 
 from pyspark.sql import functions as F
 
+from signalbox import Store, open_feed
 from signalbox.operators.relational import lookup
-from signalbox.plans import quality, reports
+from signalbox.plans import loading, quality, reports, views
+from tests.support.compare import ask, assert_same_rows
 
 
 def executed_plan(frame):
@@ -37,6 +39,28 @@ def test_cleaning_and_walking_trips_share_one_shuffle_and_one_sort(spark, sample
     assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)
 
 
+def test_a_bucketed_store_walks_and_joins_trips_without_a_shuffle(spark, sample, tmp_path, settings):
+    store = Store(spark, str(tmp_path / "a store"))
+    sizes = loading.bucket_trips_and_calls(spark, sample, store=store.folder.path)
+    assert_same_rows(
+        sizes.groupBy("table_name").sum("row_count"),
+        [(name, len(ask(sample, f"FROM clean_{name}"))) for name in ("trips", "stop_times")],
+    )
+
+    # A later application starts with an empty catalog.
+    for table in spark.catalog.listTables(pattern="signalbox_*"):
+        spark.sql(f"DROP TABLE {table.name}")
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    feed = open_feed(spark, store)
+    legs = feed.with_trip(views.legs(feed), "route_id").select("route_id", "run_seconds")
+    assert "Exchange" not in executed_plan(legs)
+    expected = "SELECT route_id, run_seconds FROM legs JOIN clean_trips USING (trip_id)"
+    assert_same_rows(legs, ask(sample, expected))
+
+    loading.import_rows(store, {"trips": feed.raw("trips").withColumn("trip_id", F.lit("new"))})
+    assert store.read("trips").where("trip_id = 'new'").count() == 1
+
+
 def test_lookup_splits_a_frequent_key_even_against_a_freshly_grouped_table(spark, settings):
     settings(
         {
