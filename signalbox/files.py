@@ -30,7 +30,7 @@ class Folder:
         return self._fs.isFile(self._entry(name))
 
     def names(self, subfolder: str = ".") -> list[str]:
-        """Sorted entry names, less those that Spark treats as hidden. Empty if there is no folder."""
+        """Sorted entry names, less those that Spark treats as hidden; none if it is absent."""
         if not self.contains(subfolder):
             return []
         found = (entry.getPath().getName() for entry in self._fs.listStatus(self._entry(subfolder)))
@@ -45,7 +45,7 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file that appears whole or not at all, and never replaces another."""
+        """Create a small UTF-8 file that appears whole or not at all, never replacing another."""
         draft = f".draft-{uuid4().hex}"
         stream = self._fs.create(self._entry(draft), False)
         try:

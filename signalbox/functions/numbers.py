@@ -12,7 +12,7 @@ _LEADING_INTEGER = r"\A\s*([+-]?[0-9]+)"
 
 
 def parse_integer(text: Column) -> Column:
-    """A 64-bit integer written as ``1``, ``+01`` or ``1.0``; null for ``1.5``, ``1e2`` or ``n/a``."""
+    """A 64-bit integer written as ``1``, ``+01`` or ``1.0``; null for ``1.5`` or ``1e2``."""
     return F.regexp_extract(text, _INTEGER, 1).try_cast("bigint")
 
 

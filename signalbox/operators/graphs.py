@@ -20,8 +20,8 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     """Follow each distinct ``node`` through its ``parent`` links, giving ``root`` and ``depth``.
 
     ``status`` is ``ok`` at a node without a parent, ``dangling`` at a parent that is no node, and
-    ``loop`` if the path never ends. Every step doubles the distance that a node has looked ahead, so
-    depth ``d`` takes about ``log2(d)`` steps. A step that settles no node leaves only loops.
+    ``loop`` if the path never ends. Every step doubles the distance that a node has looked ahead,
+    so depth ``d`` takes about ``log2(d)`` steps. A step that settles no node leaves only loops.
     """
     is_open, status = F.col("status").isNull(), F.col("status")
     paths, open_paths = materialize_measured(
@@ -41,7 +41,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
             "node",
             "ahead.reached",
             (F.col("depth") + F.col("ahead.depth")).alias("depth"),
-            F.when(F.col("ahead").isNull(), "dangling").otherwise(F.col("ahead.status")).alias("status"),
+            F.nvl2("ahead", "ahead.status", F.lit("dangling")).alias("status"),
         )
         paths, still_open = materialize_measured(
             paths.where(~is_open).unionByName(extended), F.count_if(is_open)
@@ -82,8 +82,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, hops_per_merge: int
 def least_costs(start: DataFrame, advance: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The least ``cost`` at which each reachable ``node`` is reached from the starting ones.
 
-    ``advance`` maps nodes with their costs to the nodes and costs one step further. It is only given
-    the nodes that improved in the step before, and must never turn a lower cost into a worse offer.
+    ``advance`` maps nodes with their costs to the nodes and costs one step further. It is only
+    given the nodes that improved in the step before, and must never turn a lower cost into a worse
+    offer.
     """
     best, improved = materialize_measured(start.withColumn("improved", F.lit(True)), F.count("*"))
     while improved:
@@ -107,7 +108,9 @@ def shortest_paths(start: DataFrame, edges: DataFrame, hops_per_write: int = 6)
 
     def advance(reached: DataFrame) -> DataFrame:
         stay = F.struct("node", "cost")
-        move = F.struct(F.col("target").alias("node"), (F.col("cost") + F.col("length")).alias("cost"))
+        move = F.struct(
+            F.col("target").alias("node"), (F.col("cost") + F.col("length")).alias("cost")
+        )
         for _ in range(hops_per_write):
             options = lookup(reached, links, "node", "left").select(F.inline(F.array(stay, move)))
             reached = options.dropna().groupBy("node").agg(F.min("cost").alias("cost"))

@@ -18,8 +18,8 @@ _CARRIED_OVER = -1
 def daily_overlaps(intervals: DataFrame, place: str, crowded: DataFrame | None) -> DataFrame:
     """Describe how the intervals at each place overlap on each calendar ``date``.
 
-    An interval lasts from ``start`` until just before ``end``, in seconds after the midnight of each
-    date in its ``period`` and ``days``. ``crowded`` lists the places that have very many.
+    An interval lasts from ``start`` until just before ``end``, in seconds after the midnight of
+    each date in its ``period`` and ``days``. ``crowded`` lists the places that have very many.
 
     Returns:
         ``active``: the intervals open at some moment of the date; ``opened``: those of them that

@@ -86,7 +86,8 @@ def position() -> Running:
 
 def has_large_group(rows: DataFrame, group: Sequence[str]) -> bool:
     """Whether any group is too large for one task. Runs one count over the grouping columns."""
-    sizes = rows.groupBy(*group).count()
+    # Hashes are cheaper to count than ids, and a collision can only overstate a size.
+    sizes = rows.groupBy(F.xxhash64(*group)).count()
     return not sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).isEmpty()
 
 
@@ -112,7 +113,10 @@ def along(
         *(each.summary(each.value, F.struct(*order)).alias(name) for name, each in wanted.items())
     )
     carried = F.struct(
-        *(each.over(F.col(name), ["_group"], ["_slice"]).alias(name) for name, each in wanted.items())
+        *(
+            each.over(F.col(name), ["_group"], ["_slice"]).alias(name)
+            for name, each in wanted.items()
+        )
     )
     joined = slices.join(summaries.select(*piece, carried.alias("_carried")), piece)
     merged = {

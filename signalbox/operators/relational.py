@@ -38,8 +38,9 @@ def lookup(
     """Join ``rows``, in which one key may be very frequent, to a table with few rows per key.
 
     Spark broadcasts the table if it measures small enough, and otherwise splits the partitions of
-    frequent keys. It only splits a join that reads both sides straight from a shuffle, which a table
-    just grouped by the key would not need. Deriving the key afresh makes it take that shuffle.
+    frequent keys. It only splits a join that reads both sides straight from a shuffle, which a
+    table just grouped by the key would not need. Deriving the key afresh makes it take that
+    shuffle.
     """
     names = [key] if isinstance(key, str) else list(key)
     rekeyed = table.withColumn(names[0], F.greatest(names[0], names[0]))

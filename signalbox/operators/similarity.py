@@ -37,7 +37,9 @@ def pairs_within(points: DataFrame, metres: float) -> DataFrame:
         probes.toDF("a_id", "a_position", *axes)
         .join(homes.toDF("b_id", "b_position", *axes), list(axes))
         .where(F.col("a_id") < F.col("b_id"))
-        .select("a_id", "b_id", distance_m(F.col("a_position"), F.col("b_position")).alias("distance_m"))
+        .select(
+            "a_id", "b_id", distance_m(F.col("a_position"), F.col("b_position")).alias("distance_m")
+        )
         .where(F.col("distance_m") <= metres)
     )
 
@@ -71,7 +73,10 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     )
     shared = F.col("shared")
     unequal = overlaps.select(
-        "a_kind", "b_kind", shared, (shared / (F.col("a_size") + F.col("b_size") - shared)).alias("similarity")
+        "a_kind",
+        "b_kind",
+        shared,
+        (shared / (F.col("a_size") + F.col("b_size") - shared)).alias("similarity"),
     ).where(F.col("similarity") >= threshold)
     equal = kinds.select("kind", "kind", "content.size", F.lit(1.0)).toDF(*unequal.columns)
 
@@ -79,7 +84,8 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     ids = lookup(sets, kinds, "content").select("kind", "id")
     for side in ("a_", "b_"):
         pairs = lookup(pairs, with_prefix(ids, side), f"{side}kind")
-    return pairs.where((F.col("a_kind") != F.col("b_kind")) | (F.col("a_id") < F.col("b_id"))).select(
+    is_first_mention = (F.col("a_kind") != F.col("b_kind")) | (F.col("a_id") < F.col("b_id"))
+    return pairs.where(is_first_mention).select(
         F.least("a_id", "b_id").alias("a_id"),
         F.greatest("a_id", "b_id").alias("b_id"),
         "shared",
@@ -95,7 +101,13 @@ def _candidates(items: DataFrame, threshold: float, *, sliced: bool) -> DataFram
     Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
     """
     holders = items.groupBy("item").agg(F.count("*").alias("holders"))
-    ranked = along(lookup(items, holders, "item"), ["kind"], ["holders", "item"], sliced=sliced, rarer=position())
+    ranked = along(
+        lookup(items, holders, "item"),
+        ["kind"],
+        ["holders", "item"],
+        sliced=sliced,
+        rarer=position(),
+    )
     tails = ranked.select("item", "kind", "size", (F.col("size") - F.col("rarer")).alias("left"))
 
     def leading(side: str, overlap_share: float) -> DataFrame:

@@ -1,8 +1,8 @@
 """Summarising what happens at each place on each date, in order of time.
 
 An event carries its dates as a ``period`` and a mask of ``days``. A window function would need one
-row per event and date, some twenty times as many, to be shuffled and sorted. Here Spark shuffles and
-sorts the compact rows, and each task passes over them once per date as NumPy arrays.
+row per event and date, some twenty times as many, to be shuffled and sorted. Here Spark shuffles
+and sorts the compact rows, and each task passes over them once per date as NumPy arrays.
 """
 
 from __future__ import annotations
@@ -56,8 +56,8 @@ def summarize_timelines(
 ) -> DataFrame:
     """One row per place and ``date``, with the integer measures that ``summarize`` returns.
 
-    Apart from the place, the events' columns must be numbers without nulls. All events of a place and
-    period meet in one task, so thin out crowded places first, as :func:`merge_crowded` does.
+    Apart from the place, the events' columns must be numbers without nulls. All events of a place
+    and period meet in one task, so thin out crowded places first, as :func:`merge_crowded` does.
     """
     group = [*place, "period"]
     values = [name for name in events.columns if name not in (*group, "days")]

@@ -9,7 +9,9 @@ weekdays AS (
         isodow(r.day) AS weekday_no,
         count(s.service_date) AS served,
         count(*) - served AS unserved
-    FROM (SELECT *, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS day FROM ranges) r
+    FROM (
+        SELECT *, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS day FROM ranges
+    ) r
     LEFT JOIN service_days s ON s.service_id = r.service_id AND s.service_date = r.day
     GROUP BY 1, 2
 ),

@@ -9,7 +9,8 @@ measured AS (
     SELECT
         feed_id,
         (SELECT count(*) FROM runs WHERE service_date < first_day) AS runs_before,
-        (SELECT count(*) FROM runs WHERE service_date BETWEEN first_day AND last_day) AS runs_inside,
+        (SELECT count(*) FROM runs WHERE service_date BETWEEN first_day AND last_day)
+            AS runs_inside,
         (SELECT count(*) FROM runs WHERE service_date > last_day) AS runs_after,
         last_day - first_day + 1 - (
             SELECT count(DISTINCT service_date)

@@ -5,7 +5,8 @@ WITH pieces AS (
         greatest(start_seconds - days_later * 86400, 0) AS begins,
         end_seconds - days_later * 86400 AS ends
     FROM (
-        SELECT *, unnest(range(start_seconds // 86400, (end_seconds - 1) // 86400 + 1)) AS days_later
+        SELECT
+            *, unnest(range(start_seconds // 86400, (end_seconds - 1) // 86400 + 1)) AS days_later
         FROM runs JOIN trip_ends USING (trip_id) JOIN clean_routes USING (route_id)
         WHERE agency_id IS NOT NULL AND end_seconds > start_seconds
     )

@@ -18,7 +18,9 @@ def peak_vehicles(spark: SparkSession, source: Source) -> DataFrame:
     That is a floor for its fleet. A trip that crosses midnight counts on both dates.
     """
     feed = open_feed(spark, source)
-    spans = views.trip_spans(feed).withColumnsRenamed({"start_seconds": "start", "end_seconds": "end"})
+    spans = views.trip_spans(feed).withColumnsRenamed(
+        {"start_seconds": "start", "end_seconds": "end"}
+    )
     trips = feed.with_trip(spans.where(F.col("end") > F.col("start")), "route_id", "service_id")
     operated = views.with_route(trips, feed, "agency_id").where(F.col("agency_id").isNotNull())
     listed = feed.raw("trips")

@@ -12,6 +12,7 @@ from signalbox.plans.loading.folders import FeedRejected, import_feed, import_fe
 from signalbox.plans.loading.maintenance import (
     bucket_trips_and_calls,
     cluster_feed_tables,
+    refresh_store,
     table_statistics,
 )
 from signalbox.plans.loading.packages import import_feed_packages
@@ -32,6 +33,7 @@ __all__ = [
     "import_feed_with_quarantine",
     "import_feeds",
     "import_rows",
+    "refresh_store",
     "reimport_feed",
     "row_counts",
     "table_statistics",

@@ -22,7 +22,9 @@ from signalbox.sources.store import Store
 BULK_DELIVERY = 1
 
 
-def create_feed_store(spark: SparkSession, source: Source, *, store: str | None = None) -> DataFrame:
+def create_feed_store(
+    spark: SparkSession, source: Source, *, store: str | None = None
+) -> DataFrame:
     """Set up a store with the ten tables and a feed's clean rows, and describe its columns.
 
     The tables are verified again after the load. That is what every later run does on finding them,

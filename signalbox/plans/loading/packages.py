@@ -55,7 +55,9 @@ def import_feed_packages(
         }
         insert_rows(changes, offered)
         if rejected := changes.append("rejected_files", _errors(verdicts)):
-            logger.error("%d faulty files had their packages rejected; see rejected_files", rejected)
+            logger.error(
+                "%d faulty files had their packages rejected; see rejected_files", rejected
+            )
         check_foreign_keys(changes)
 
     added = union_all(
@@ -144,7 +146,10 @@ def _listing(lead_in: str, names: str) -> Column:
 
 def _warn_of_missing_files(files: DataFrame) -> None:
     present = files.groupBy("package_id").agg(
-        *(F.bool_or(F.col("file_name") == spec.file_name).alias(name) for name, spec in TABLES.items())
+        *(
+            F.bool_or(F.col("file_name") == spec.file_name).alias(name)
+            for name, spec in TABLES.items()
+        )
     )
     absences = present.agg(*(F.count_if(~F.col(name)) for name in TABLES)).first()
     for spec, count in zip(TABLES.values(), absences, strict=True):

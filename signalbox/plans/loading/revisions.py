@@ -12,7 +12,9 @@ from signalbox.sources.feed import Source, open_feed
 from signalbox.sources.store import Store
 
 
-def upsert_stop_times(spark: SparkSession, source: Source, *, store: str | None = None) -> DataFrame:
+def upsert_stop_times(
+    spark: SparkSession, source: Source, *, store: str | None = None
+) -> DataFrame:
     """Apply each delivery of calls in turn as an upsert, so that retimings replace older rows.
 
     Returns the table ``current_stop_times``. Each delivery is one commit, and a run that stopped

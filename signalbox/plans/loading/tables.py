@@ -51,7 +51,9 @@ def insert_rows(
 
     def insert(spec: TableSpec) -> tuple[str, int]:
         started = time.monotonic()
-        count = changes.append(spec.name, new_rows(offered[spec.name], changes.read(spec.name), spec))
+        count = changes.append(
+            spec.name, new_rows(offered[spec.name], changes.read(spec.name), spec)
+        )
         logger.info("%s: inserted %d rows in %.1f s", spec.name, count, time.monotonic() - started)
         if on_table_done:
             on_table_done(spec.name)
@@ -83,7 +85,9 @@ def row_counts(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
     """The number of rows in each table, by ``table_name``."""
     spark = next(iter(tables.values())).sparkSession
     zeros = literal_rows(spark, ((name, 0) for name in tables), "table_name string, rows bigint")
-    ones = (rows.select(F.lit(name), F.lit(1)).toDF(*zeros.columns) for name, rows in tables.items())
+    ones = (
+        rows.select(F.lit(name), F.lit(1)).toDF(*zeros.columns) for name, rows in tables.items()
+    )
     return union_all([zeros, *ones]).groupBy("table_name").agg(F.sum("rows").alias(column))
 
 

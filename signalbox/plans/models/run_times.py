@@ -23,9 +23,9 @@ _UNINFORMED_SECONDS = 300.0
 class RunTimeModel:
     """Median run times, kept as tables in a store so that they can grow with the network.
 
-    A leg gets the first estimate available: its route's median between the two stations, all routes'
-    median between them, its length at the median pace of its mode, or the median of all legs.
-    Medians keep the timetable's mistyped times from dragging the estimates.
+    A leg gets the first estimate available: its route's median between the two stations, all
+    routes' median between them, its length at the median pace of its mode, or the median of all
+    legs. Medians keep the timetable's mistyped times from dragging the estimates.
     """
 
     def __init__(self, store: Store):
@@ -88,7 +88,8 @@ def predict_leg_run_times(
 ) -> DataFrame:
     """Learn run times from four fifths of the trips and predict every leg, timed or not.
 
-    The model and its error on the other fifth, beside that of the plain median, are kept in a store.
+    The model and its error on the other fifth, beside that of the plain median, are kept in a
+    store.
     """
     target = Store(spark, store)
     legs = materialize(leg_features(open_feed(spark, source)))

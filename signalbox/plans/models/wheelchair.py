@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.functions.times import clock_hour, parse_time
@@ -28,8 +28,8 @@ _CATEGORIES = ["agency_id", "route_type", "start_hour", "bikes_allowed"]
 class WheelchairModel:
     """Logistic regression on a trip's operator, mode, start hour, bicycle rule and route.
 
-    A route enters as the share of its known trips that are accessible. Those shares are a table, not
-    coefficients, so the regression stays small however many routes there are.
+    A route enters as the share of its known trips that are accessible. Those shares are a table,
+    not coefficients, so the regression stays small however many routes there are.
     """
 
     def __init__(self, store: Store):
@@ -100,7 +100,9 @@ def predict_wheelchair_access(
     target = Store(spark, store)
     trips = materialize(trip_features(spark, source))
     model = WheelchairModel.fit(trips.where(~F.col("held_out")), target)
-    predictions = model.predict(trips).select("trip_id", "known_accessible", "held_out", "probability")
+    predictions = model.predict(trips).select(
+        "trip_id", "known_accessible", "held_out", "probability"
+    )
     label = F.col("known_accessible").cast("double")
     report_errors(
         target,

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.defaults import CENTRAL_STATION_ID, CHANGE_SECONDS, PLANNING_DATE
+from signalbox.functions.fingerprints import set_fingerprint
 from signalbox.functions.times import HOUR
 from signalbox.operators.graphs import least_costs, shortest_paths
-from signalbox.operators.ordered import min_before
-from signalbox.operators.relational import lookup
+from signalbox.operators.ordered import along, min_before, position
+from signalbox.operators.relational import lookup, union_all
 from signalbox.plans.network.station_graph import station_calls, station_graph
 from signalbox.scratch import materialize
-from signalbox.sources.feed import Source, open_feed
+from signalbox.sources.feed import Feed, Source, open_feed
 
 
 def fewest_rides_from_hub(
@@ -25,18 +26,14 @@ def fewest_rides_from_hub(
     Times play no part. Each step boards every trip at its earliest call at a newly reached station,
     so the station pairs that a trip links are never listed.
     """
-    calls = materialize(
-        station_calls(open_feed(spark, source))
-        .drop("stop_id", "arrival", "departure")
-        .withColumnRenamed("station_id", "node")
-    )
+    calls = _distinct_itineraries(open_feed(spark, source))
 
     def ride(reached: DataFrame) -> DataFrame:
         boarded = lookup(calls.where("can_board"), reached, "node").groupBy("trip_id").agg(
-            F.min("stop_sequence").alias("boarded_at"), (F.min("cost") + 1).alias("cost")
+            F.min("position").alias("boarded_at"), (F.min("cost") + 1).alias("cost")
         )
         alightings = lookup(calls.where("can_alight"), boarded, "trip_id")
-        return alightings.where(F.col("stop_sequence") > F.col("boarded_at"))
+        return alightings.where(F.col("position") > F.col("boarded_at"))
 
     stations = calls.select("node").distinct()
     rides = least_costs(_starting_at(calls, hub, 0), ride)
@@ -49,7 +46,8 @@ def shortest_ride_times(
     """Find the least pure running time to each reachable station, with no dwelling or waiting."""
     graph = station_graph(open_feed(spark, source))
     timed = graph.edges.select("source", "target", F.col("seconds").alias("length")).dropna()
-    return shortest_paths(_starting_at(graph.nodes, hub, 0), timed).toDF("station_id", "ride_seconds")
+    times = shortest_paths(_starting_at(graph.nodes, hub, 0), timed)
+    return times.toDF("station_id", "ride_seconds")
 
 
 def earliest_arrivals(
@@ -71,11 +69,17 @@ def earliest_arrivals(
     # A station's cost is the time from which a passenger can board there.
     def ride(reached: DataFrame) -> DataFrame:
         is_catchable = F.col("can_board") & (F.col("departure") >= F.col("cost"))
-        aboard = feed.along_trips(
-            lookup(calls, reached, "node", "left"),
-            boarded=min_before(F.when(is_catchable, F.col("departure"))),
+        boardings = lookup(calls, reached, "node").where(is_catchable).drop("arrival")
+        alightings = calls.where("can_alight").join(boardings, "trip_id", "left_semi")
+        # At one call, alighting sorts before boarding because it has no departure.
+        aboard = along(
+            union_all([alightings.drop("departure"), boardings]),
+            ["trip_id"],
+            ["stop_sequence", "departure"],
+            sliced=feed.has_long_trips,
+            boarded=min_before(F.col("departure")),
         )
-        alightings = aboard.where(F.col("can_alight") & (F.col("arrival") >= F.col("boarded")))
+        alightings = aboard.where(F.col("arrival") >= F.col("boarded"))
         return alightings.withColumn("cost", F.col("arrival") + change_seconds)
 
     ready = least_costs(_starting_at(calls, hub, start_seconds), ride)
@@ -84,6 +88,16 @@ def earliest_arrivals(
     )
 
 
+def _distinct_itineraries(feed: Feed) -> DataFrame:
+    """The calls of one trip for each way of serving a row of stations. Most trips repeat one."""
+    served = ["position", "node", "can_board", "can_alight"]
+    numbered = feed.along_trips(station_calls(feed), position=position())
+    calls = materialize(numbered.withColumnRenamed("station_id", "node").select("trip_id", *served))
+    itineraries = calls.groupBy("trip_id").agg(set_fingerprint(*served).alias("itinerary"))
+    examples = itineraries.groupBy("itinerary").agg(F.min("trip_id").alias("trip_id"))
+    return materialize(lookup(calls, examples, "trip_id", "left_semi"))
+
+
 def _starting_at(rows: DataFrame, node: str, cost: int) -> DataFrame:
     """The node with its cost, if the rows know it."""
     found = rows.select("node").where(F.col("node") == node).distinct()

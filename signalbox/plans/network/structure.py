@@ -22,7 +22,8 @@ def network_components(spark: SparkSession, source: Source) -> DataFrame:
     feed = open_feed(spark, source)
     graph = station_graph(feed)
     is_possible = ~F.col("transfer_type").eqNullSafe(views.TRANSFER_IMPOSSIBLE)
-    walks = _linked_stations(feed.table("transfers").where(is_possible), feed).toDF("source", "target")
+    possible = feed.table("transfers").where(is_possible)
+    walks = _linked_stations(possible, feed).toDF("source", "target")
     for end in walks.columns:
         walks = lookup(walks, graph.nodes.toDF(end), end)
 

@@ -30,7 +30,10 @@ def export_agency_feeds(
 
     counts = [_count_records(spark, output, TABLES[name]) for name in tables if folders]
     expected = tables["agency"].select(
-        "folder", F.explode(F.lit(list(tables))).alias("table_name"), "agency_id", F.lit(0).alias("count")
+        "folder",
+        F.explode(F.lit(list(tables))).alias("table_name"),
+        "agency_id",
+        F.lit(0).alias("count"),
     )
     return (
         union_all([expected, *counts])
@@ -72,7 +75,9 @@ def _split_by_agency(feed: Feed) -> dict[str, DataFrame]:
     listed = feed.records("stops")
     called_at = owned(listed, stop_times.select("stop_id", "folder").distinct(), "stop_id")
     with_parents = called_at.withColumn("stop_id", F.explode(F.array("stop_id", "parent_station")))
-    stops = materialize(owned(listed, with_parents.select("stop_id", "folder").distinct(), "stop_id"))
+    stops = materialize(
+        owned(listed, with_parents.select("stop_id", "folder").distinct(), "stop_id")
+    )
     return {
         "agency": agency,
         "routes": routes,
@@ -87,7 +92,8 @@ def _split_by_agency(feed: Feed) -> dict[str, DataFrame]:
 
 def _transfers_within(transfers: DataFrame, stops: DataFrame, trips: DataFrame) -> DataFrame:
     """The transfers of each folder that holds both their stops and every trip they name."""
-    stop_folders, trip_folders = stops.select("stop_id", "folder"), trips.select("trip_id", "folder")
+    stop_folders = stops.select("stop_id", "folder")
+    trip_folders = trips.select("trip_id", "folder")
     rows = lookup(transfers, stop_folders.toDF("from_stop_id", "folder"), "from_stop_id")
     rows = lookup(rows, stop_folders.toDF("to_stop_id", "folder"), ["to_stop_id", "folder"])
     for trip in ("from_trip_id", "to_trip_id"):

@@ -22,7 +22,8 @@ exported(agency_id, table_name) AS (
     UNION ALL SELECT agency_id, 'stops' FROM own_stops
     UNION ALL SELECT agency_id, 'calendar' FROM own_services JOIN clean_calendar USING (service_id)
     UNION ALL
-    SELECT agency_id, 'calendar_dates' FROM own_services JOIN clean_calendar_dates USING (service_id)
+    SELECT agency_id, 'calendar_dates'
+    FROM own_services JOIN clean_calendar_dates USING (service_id)
     UNION ALL
     SELECT a.agency_id, 'transfers'
     FROM clean_transfers

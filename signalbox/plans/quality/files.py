@@ -36,7 +36,9 @@ def check_feed_headers(spark: SparkSession, source: Source) -> DataFrame:
     """Say for every package and table whether its file is there and has a usable header."""
     files = open_feed(spark, source).raw("feed_files")
     expected = (
-        files.select("package_id").distinct().withColumn("table_name", F.explode(F.lit(list(TABLES))))
+        files.select("package_id").distinct().withColumn(
+            "table_name", F.explode(F.lit(list(TABLES)))
+        )
     )
     found = packages.judge_headers(packages.table_files(files))
     return expected.join(found, expected.columns, "left").select(
@@ -52,7 +54,7 @@ def check_number_fields(spark: SparkSession, source: Source) -> DataFrame:
     specs = [spec for spec in TABLES.values() if _numeric_columns(spec)]
     files = packages.table_files(open_feed(spark, source).raw("feed_files"), specs)
     text = F.col("text")
-    is_bad = F.when(F.col("is_real"), parse_real(text).isNull()).otherwise(parse_integer(text).isNull())
+    is_bad = F.when(F.col("is_real"), parse_real(text)).otherwise(parse_integer(text)).isNull()
     per_file = (
         packages.bound_records(files)
         .select("table_name", "file_id", F.inline(records.by_table(_numeric_cells, specs)))

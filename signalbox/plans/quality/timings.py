@@ -67,7 +67,9 @@ def implausible_speeds(spark: SparkSession, source: Source, *, max_kmh: float =
             "run_seconds",
             distance_m(F.col("from_position"), F.col("to_position")).alias("distance_m"),
         )
-        .withColumn("speed_kmh", F.try_divide("distance_m", "run_seconds") * _KMH_PER_METRE_PER_SECOND)
+        .withColumn(
+            "speed_kmh", F.try_divide("distance_m", "run_seconds") * _KMH_PER_METRE_PER_SECOND
+        )
         .where(F.col("speed_kmh") > max_kmh)
     )
 

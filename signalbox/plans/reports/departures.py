@@ -78,9 +78,10 @@ def departure_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("departure_count"), F.lit(1).alias("trip_count"))
     )
     per_route = feed.with_trip(per_trip, "route_id").groupBy("route_id", "hour_of_day").agg(*totals)
+    per_operator = views.with_route(per_route, feed, "agency_id", "route_type")
     is_whole_day = F.col("hour_of_day").isNull()
     cells, grand_total = materialize_measured(
-        views.with_route(per_route, feed, "agency_id", "route_type").groupBy(*dimensions).agg(*totals),
+        per_operator.groupBy(*dimensions).agg(*totals),
         F.sum(F.when(is_whole_day, F.col("departure_count"))),
     )
 

@@ -19,8 +19,8 @@ _CALLS_PER_STRETCH = 256
 def direct_connections(spark: SparkSession, source: Source) -> DataFrame:
     """List the station pairs linked without changing, with their trips and fastest time.
 
-    The result itself pairs the stations of each trip. Those rides are counted in the task that lists
-    them, so what is shuffled is one row per pair of stations and task.
+    The result itself pairs the stations of each trip. Those rides are counted in the task that
+    lists them, so what is shuffled is one row per pair of stations and task.
     """
     board, alight = F.col("board"), F.col("alight")
     rides = (
@@ -30,7 +30,9 @@ def direct_connections(spark: SparkSession, source: Source) -> DataFrame:
         .select("trip_id", board, F.explode("alighting_calls").alias("alight"))
         .where(alight["can_alight"] & (board["stop_sequence"] < alight["stop_sequence"]))
         .where(board["station_id"] != alight["station_id"])
-        .withColumns({"from_station_id": board["station_id"], "to_station_id": alight["station_id"]})
+        .withColumns(
+            {"from_station_id": board["station_id"], "to_station_id": alight["station_id"]}
+        )
     )
     pair, seconds = ["from_station_id", "to_station_id"], alight["arrival"] - board["departure"]
     return (
@@ -99,7 +101,9 @@ def _with_both_ends(rules: DataFrame, feed: Feed) -> DataFrame:
     Both ends are looked up together, so that the calls are read once.
     """
     kept = ["row_id", "from_trip_id", "to_trip_id", "min_transfer_time"]
-    both = (part for end in ("from", "to") for part in (F.lit(end), f"{end}_trip_id", f"{end}_stop_id"))
+    both = (
+        part for end in ("from", "to") for part in (F.lit(end), f"{end}_trip_id", f"{end}_stop_id")
+    )
     ends = rules.select(*kept, F.stack(F.lit(2), *both).alias("end", "trip_id", "stop_id"))
     times = F.struct(
         F.max_by("arrival", "stop_sequence").alias("arrival"),

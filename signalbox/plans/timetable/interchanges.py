@@ -36,14 +36,20 @@ def interchange_waits(
         beyond = len(second)
         number, time = np.append(day.number, -1), np.append(second, 0)
         following = np.append(departures, beyond)[np.cumsum(departs)]
-        changing = np.append(route_changes, beyond)[np.searchsorted(route_changes, following, "right")]
+        changing = np.append(route_changes, beyond)[
+            np.searchsorted(route_changes, following, "right")
+        ]
         taken = np.where(np.append(route, 0)[following] != route, following, changing)
         wait = time[taken] - second + min_wait
         connects = ~departs & (number[taken] == day.number) & (wait <= max_wait)
         return [day.reduce(np.add, values) for values in (~departs, connects, wait * connects)]
 
     daily = summarize_timelines(
-        events, ["station_id", "salt"], ["second", "departs"], connect, ["arrivals", "connected", "waited"]
+        events,
+        ["station_id", "salt"],
+        ["second", "departs"],
+        connect,
+        ["arrivals", "connected", "waited"],
     )
     return (
         daily.where(F.col("arrivals") > 0)

@@ -20,7 +20,8 @@ def station_service_span(spark: SparkSession, source: Source) -> DataFrame:
     """
     feed = open_feed(spark, source)
     per_weekday = (F.sum(day_bits.count_on_weekday(F.col("days"), day)) for day in range(7))
-    weekdays = views.service_days(feed).groupBy("service_id").agg(F.array(*per_weekday).alias("week"))
+    week = F.array(*per_weekday).alias("week")
+    weekdays = views.service_days(feed).groupBy("service_id").agg(week)
     boardable = views.onward_calls(feed).where(F.col("can_board") & F.col("departure").isNotNull())
     departures = lookup(feed.with_trip(boardable, "service_id"), weekdays, "service_id")
     return (

@@ -60,7 +60,11 @@ def stop_patterns(spark: SparkSession, source: Source) -> DataFrame:
         ahead=position(),
     )
     return ranked.select(
-        *line, (F.col("ahead") + 1).alias("pattern_rank"), "station_ids", "trip_count", "first_trip_id"
+        *line,
+        (F.col("ahead") + 1).alias("pattern_rank"),
+        "station_ids",
+        "trip_count",
+        "first_trip_id",
     )
 
 

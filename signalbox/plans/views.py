@@ -82,7 +82,7 @@ def trip_spans(feed: Feed) -> DataFrame:
 
 
 def stops(feed: Feed) -> DataFrame:
-    """The stops with their ``position``, if valid, and ``station_id``: the parent, else the stop."""
+    """The stops with any valid ``position`` and their ``station_id``: the parent, else the stop."""
     return feed.records("stops").withColumns(
         {
             "station_id": F.coalesce("parent_station", "stop_id"),
@@ -94,7 +94,9 @@ def stops(feed: Feed) -> DataFrame:
 def child_stops(feed: Feed) -> DataFrame:
     """The stops whose parent is a listed stop, with that station's id and name."""
     listed = feed.records("stops")
-    children = listed.select("stop_id", "platform_code", F.col("parent_station").alias("station_id"))
+    children = listed.select(
+        "stop_id", "platform_code", F.col("parent_station").alias("station_id")
+    )
     parents = listed.select(
         F.col("stop_id").alias("station_id"), F.col("stop_name").alias("station_name")
     )

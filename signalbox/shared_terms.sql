@@ -183,7 +183,8 @@ places AS (
     SELECT
         *,
         coalesce(parent_station, stop_id) AS station_id,
-        abs(stop_lat) <= 90 AND abs(stop_lon) <= 180 AND (stop_lat <> 0 OR stop_lon <> 0) AS located,
+        abs(stop_lat) <= 90 AND abs(stop_lon) <= 180 AND (stop_lat <> 0 OR stop_lon <> 0)
+            AS located,
         CASE WHEN located THEN radians(stop_lat) END AS lat,
         CASE WHEN located THEN radians(stop_lon) END AS lon
     FROM clean_stops

@@ -50,34 +50,23 @@ class ParsedFeed:
 
 def read_feed_folder(spark: SparkSession, path: str) -> ParsedFeed:
     """Parse and validate a feed folder. Missing and empty files are not faults."""
-    lines = _scan_lines(spark, Folder(spark, path))
+    # How files are split depends on the executors alive at the time, so they are scanned only once.
+    lines = materialize(_scan_lines(spark, Folder(spark, path)))
     splits = _describe_splits(lines)
     headers = {split.file: split.headers for split in splits if split.headers}
     splits = [split for split in splits if split.file in headers]
 
-    text = _number_lines(lines, splits, headers)
-    if unbalanced := sum(split.unbalanced for split in splits):
-        text = _join_broken_records(text, sliced=unbalanced > max_group_rows(spark))
+    numbered = _number_lines(lines, splits, headers)
+    if odd_lines := sum(split.odd_lines for split in splits):
+        numbered = _join_broken_records(numbered, sliced=odd_lines > max_group_rows(spark))
     record = csv_text.without_line_end(F.col("text"))
-    bound = materialize(
-        text.where((F.col("line_no") > F.col("header_line_no")) & (record != ""))
+    values = records.bind(F.col("fields"), F.col("places"))
+    bound = (
+        numbered.where((F.col("line_no") > F.col("header_line_no")) & (record != ""))
         .withColumn("fields", csv_text.fields(record))
-        .select("table_name", "line_no", records.bind(F.col("fields"), F.col("places")).alias("values")),
-        partition_by="table_name",
+        .select("table_name", "line_no", values.alias("values"))
     )
-
-    row_counts: Counter[str] = Counter()
-    problems = defaultdict(set)
-    for name, missing, count in bound.groupBy("table_name", records.missing_values()).count().collect():
-        row_counts[name] += count
-        problems[f"{name} lacks required values in"].update(missing)
-    for split in splits:
-        spec, found = TABLES[split.table_name], set(headers[split.file])
-        problems[f"{spec.name} lacks the headers"].update(set(spec.required_headers) - found)
-        if row_counts[spec.name]:
-            problems[f"{spec.name} has the unknown headers"].update(found - set(spec.columns))
-    faults = [f"{problem} {', '.join(sorted(names))}" for problem, names in problems.items() if names]
-    return ParsedFeed(bound, row_counts, sorted(faults))
+    return _validate(materialize(bound, partition_by="table_name"), splits)
 
 
 def _scan_lines(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -94,24 +83,30 @@ def _scan_lines(spark: SparkSession, folder: Folder) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("scan_id"),
         F.col("value").alias("text"),
+        csv_text.has_odd_quotes(F.col("value")).alias("is_odd"),
     )
 
 
 def _describe_splits(lines: DataFrame) -> list[Row]:
-    """A few numbers for each input split, in file order, and the header of each file's first."""
+    """A few numbers for each input split, in file order, and the header of each file's first.
+
+    That is one small row per scan task, however many lines there are.
+    """
     first_line = F.min_by(F.when(F.col("split") == 0, F.col("text")), "scan_id")
     summaries = lines.groupBy("file", "split").agg(
         F.regexp_extract("file", _TABLE_IN_PATH, 1).alias("table_name"),
         F.min("scan_id").alias("first_id"),
         F.count("*").alias("lines"),
-        F.count_if(csv_text.has_odd_quotes(F.col("text"))).alias("unbalanced"),
+        F.count_if("is_odd").alias("odd_lines"),
         csv_text.header_line(F.concat(first_line, F.lit("\n"))).alias("headers"),
     )
     found = summaries.withColumn("headers", csv_text.fields(F.col("headers"))).collect()
     return sorted(found, key=lambda row: (row.file, row.split))
 
 
-def _number_lines(lines: DataFrame, splits: Sequence[Row], headers: dict[str, list[str]]) -> DataFrame:
+def _number_lines(
+    lines: DataFrame, splits: Sequence[Row], headers: dict[str, list[str]]
+) -> DataFrame:
     """Number lines through all files without sorting them, and say how to bind their fields.
 
     Scan ids are consecutive within a split, so, as in ``zipWithIndex``, an offset for each will do.
@@ -119,33 +114,34 @@ def _number_lines(lines: DataFrame, splits: Sequence[Row], headers: dict[str, li
     header_line_nos: dict[str, int] = {}
     layouts = []
     for split, start in zip(splits, accumulate((split.lines for split in splits), initial=1)):
-        names = headers[split.file]
+        names, offset = headers[split.file], start - split.first_id
         places = [names.index(c) if c in names else -1 for c in TABLES[split.table_name].columns]
         header_line_no = header_line_nos.setdefault(split.file, start)
-        layouts.append(
-            (split.file, split.split, split.table_name, start - split.first_id, header_line_no, places)
-        )
-    columns = "file string, split long, table_name string, offset long, header_line_no long, places array<int>"
+        layouts.append((split.file, split.split, split.table_name, offset, header_line_no, places))
+    columns = (
+        "file string, split bigint, table_name string, offset bigint, header_line_no bigint, "
+        "places array<int>"
+    )
     return (
         lines.join(literal_rows(lines.sparkSession, layouts, columns), ["file", "split"])
         .withColumn("line_no", F.col("scan_id") + F.col("offset"))
-        .select("table_name", "header_line_no", "places", "line_no", "text")
+        .select("table_name", "header_line_no", "places", "line_no", "text", "is_odd")
     )
 
 
 def _join_broken_records(lines: DataFrame, *, sliced: bool) -> DataFrame:
     """Join the lines of each record that holds a quoted line break, under its first ``line_no``.
 
-    Such a record runs from a line that leaves a quoted field open to the file's next line with an odd
-    number of quotes. Only those lines are ordered, and only the lines between them are shuffled.
+    Such a record runs from a line that leaves a quoted field open to the file's next line with an
+    odd number of quotes. Only those lines are put in order, and only such records are regrouped.
     """
     in_file_order = (["header_line_no"], ["line_no"])
-    text, place = F.col("text"), F.col("place")
-    odd = lines.where(csv_text.has_odd_quotes(text)).withColumn("may_open", csv_text.ends_quoted(text))
+    text, place, may_open = F.col("text"), F.col("place"), F.col("may_open")
+    odd = lines.where("is_odd").withColumn("may_open", csv_text.ends_quoted(text))
     odd = along(odd, *in_file_order, sliced=sliced, place=position(), closing=next_row("line_no"))
     # A closing line can look like an opening one, so a run of such lines opens and closes in turn.
-    odd = along(odd, *in_file_order, sliced=sliced, closed=last_known(F.when(~F.col("may_open"), place)))
-    opens = F.col("may_open") & ((place - F.coalesce("closed", F.lit(-1))) % 2 == 1)
+    odd = along(odd, *in_file_order, sliced=sliced, closed=last_known(F.when(~may_open, place)))
+    opens = may_open & ((place - F.coalesce("closed", F.lit(-1))) % 2 == 1)
     spans = materialize(
         odd.where(opens).select(
             F.col("line_no").alias("first_line_no"),
@@ -159,4 +155,22 @@ def _join_broken_records(lines: DataFrame, *, sliced: bool) -> DataFrame:
         .agg(F.array_join(pieces, "\n").alias("text"))
         .withColumnRenamed("first_line_no", "line_no")
     )
-    return lines.join(spans, "line_no", "left_anti").unionByName(joined)
+    return lines.drop("is_odd").join(spans, "line_no", "left_anti").unionByName(joined)
+
+
+def _validate(bound: DataFrame, splits: Sequence[Row]) -> ParsedFeed:
+    """Count each table's records and name the headers and values that are at fault."""
+    row_counts: Counter[str] = Counter()
+    problems = defaultdict(set)
+    tallies = bound.groupBy("table_name", records.missing_values()).count()
+    for name, missing, count in tallies.collect():
+        row_counts[name] += count
+        problems[f"{name} lacks required values in"].update(missing)
+    for split in splits:
+        if found := set(split.headers or ()):
+            spec = TABLES[split.table_name]
+            problems[f"{spec.name} lacks the headers"].update(set(spec.required_headers) - found)
+            if row_counts[spec.name]:
+                problems[f"{spec.name} has the unknown headers"].update(found - set(spec.columns))
+    faults = (f"{lead} {', '.join(sorted(names))}" for lead, names in problems.items() if names)
+    return ParsedFeed(bound, row_counts, sorted(faults))

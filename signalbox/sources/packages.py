@@ -63,7 +63,9 @@ def has_header_fault() -> Column:
 def split_records(files: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per record: the kept columns, ``record_no`` from 1 and ``fields`` as written."""
     kept = files.select(*keep, "content")
-    numbered = kept.select("*", F.posexplode(csv_text.lines(F.col("content"))).alias("_no", "_line"))
+    numbered = kept.select(
+        "*", F.posexplode(csv_text.lines(F.col("content"))).alias("_no", "_line")
+    )
     return numbered.where(F.col("_no") > 0).select(
         *kept.columns[:-1],
         F.col("_no").cast("bigint").alias("record_no"),

@@ -1,8 +1,8 @@
 """CSV records on their way into typed tables.
 
-A *bound* record has a ``table_name`` and ``values``: its text, in the order of that table's declared
-columns, with null for an empty field or an absent header. Records of all ten tables share this
-layout, so one scan can parse a whole feed.
+A *bound* record has a ``table_name`` and ``values``: its text, in the order of that table's
+declared columns, with null for an empty field or an absent header. Records of all ten tables share
+this layout, so one scan can parse a whole feed.
 """
 
 from __future__ import annotations

@@ -88,7 +88,8 @@ def stream_platform_load(
         return lookup(hourly, platforms, "stop_id", "left")
 
     group = ["station_id", "platform_code", "hour_of_day"]
-    return _LiveCount("live_platform_load", group, "call_count", classify).run(spark, source, store, pace)
+    live = _LiveCount("live_platform_load", group, "call_count", classify)
+    return live.run(spark, source, store, pace)
 
 
 def stream_morning_destinations(
@@ -106,6 +107,11 @@ def stream_morning_destinations(
         return signed.withColumn("trip_headsign", F.when(is_morning, F.col("trip_headsign")))
 
     live = _LiveCount(
-        "live_morning_destinations", ["trip_headsign"], "trip_count", classify, ["trip_id"], ORIGIN_FIRST
+        "live_morning_destinations",
+        ["trip_headsign"],
+        "trip_count",
+        classify,
+        key=["trip_id"],
+        precedence=ORIGIN_FIRST,
     )
     return live.run(spark, source, store, pace)

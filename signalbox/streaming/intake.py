@@ -62,5 +62,6 @@ def _take_in_files(changes: Transaction, batch: DataFrame) -> None:
     file_counts = files.groupBy(*day).agg(
         F.count("*").alias("file_count"), F.count_if(is_refused).alias("refused_files")
     )
-    staged = changes.read_added("staged_records").groupBy(*day).agg(F.count("*").alias("staged_rows"))
+    added = changes.read_added("staged_records")
+    staged = added.groupBy(*day).agg(F.count("*").alias("staged_rows"))
     add_to_totals(changes, "daily_intake", union_all([file_counts, staged]).fillna(0), day)

@@ -60,6 +60,12 @@ def awkward(tmp_path_factory) -> str:
     return write_raw(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(params=["awkward", "larger_sample"])
+def folder(request) -> str:
+    """The odd feed and a realistic one, in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""

@@ -14,7 +14,18 @@ from signalbox.schema import TABLES, WEEKDAYS
 
 _BAD_TIMES = [None, "", "xx", "-1:30:00", " 9:05:00", "12:61:00", "8h15", "１０:20:00", "07:00:00\n"]
 _BAD_DATES = [None, "", "20240230", "2024-01-08", " 20240108", "2024011", "00000101"]
-_TEXTS = ["Harbour", "harbour", " Harbour", 'The "Mill", east', "two\nlines", "a\\", "𝔘", "ｚ", "", None]
+_TEXTS = [
+    "Harbour",
+    "harbour",
+    " Harbour",
+    'The "Mill", east',
+    "two\nlines",
+    "a\\",
+    "𝔘",
+    "ｚ",
+    "",
+    None,
+]
 _NUMBERS = ["1.0", "01", "+2", " 3 ", "1.5", "1e2", "4,5", "n/a", "NaN", "1e999", "9" * 19]
 _CODES = [None, 0, 0, 1, 1, 2, 9]
 _POSITIONS = [(46.5, -27.0)] * 4 + [(46.9, -27.3), (89.998, 10.0), (0.0, 179.998), (0.0, -179.999)]
@@ -30,7 +41,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     tables["stop_times"] = _stop_times(rng, stop_ids)
     tables["transfers"] = _transfers(rng, tables["stop_times"])
     tables["feed_info"] = [
-        {"feed_id": f"F{n}", "feed_start_date": _date(rng), "feed_end_date": _date(rng)} for n in range(9)
+        {"feed_id": f"F{n}", "feed_start_date": _date(rng), "feed_end_date": _date(rng)}
+        for n in range(9)
     ]
     tables["translations"] = _translations(rng, stop_ids)
     delivered = {name: _deliver(rng, rows) for name, rows in tables.items()}
@@ -74,11 +86,17 @@ def _stops(rng: random.Random) -> list[dict]:
     for station in range(100, 108):
         parents[f"S{station}"] = None
         parents |= {f"{station}_{platform}": f"S{station}" for platform in range(1, 4)}
-    names = {"S100": "Quenmarth-Central", "S101": "old KWENMART-centraal", "S102": "Kwenmart-Centraal"}
+    names = {
+        "S100": "Quenmarth-Central",
+        "S101": "old KWENMART-centraal",
+        "S102": "Kwenmart-Centraal",
+    }
     rows = []
     for stop_id, parent in parents.items():
         lat, lon = (value + rng.uniform(0, 0.002) for value in rng.choice(_POSITIONS))
-        lat, lon = rng.choice([(lat, lon)] * 9 + [(0.0, 0.0), (None, lon), (91.0, lon), (-0.0, 0.0)])
+        lat, lon = rng.choice(
+            [(lat, lon)] * 9 + [(0.0, 0.0), (None, lon), (91.0, lon), (-0.0, 0.0)]
+        )
         rows.append(
             {
                 "stop_id": stop_id,
@@ -105,7 +123,9 @@ def _calendars(rng: random.Random) -> tuple[list[dict], list[dict]]:
     calendar = [{"service_id": "C0", **daily}, {"service_id": "C1", **daily}]
     for n in range(2, 10):
         flags = {day: rng.choice([0, 1, 1, 2, None]) for day in WEEKDAYS}
-        calendar.append({"service_id": f"C{n}", **flags, "start_date": _date(rng), "end_date": _date(rng)})
+        calendar.append(
+            {"service_id": f"C{n}", **flags, "start_date": _date(rng), "end_date": _date(rng)}
+        )
     exceptions = [
         {
             "service_id": f"C{rng.randint(2, 13)}",
@@ -144,7 +164,8 @@ def _stop_times(rng: random.Random, stop_ids: list[str]) -> list[dict]:
     rows, calls = [], []
     for n in range(2, 76):
         if n % 9 != 1:
-            clock = rng.choice([7, 7, 8, 9, 11, 23, 23, 47, 95]) * 3600 + rng.randrange(0, 3601, 300)
+            hour = rng.choice([7, 7, 8, 9, 11, 23, 23, 47, 95])
+            clock = hour * 3600 + rng.randrange(0, 3601, 300)
             sequence, calls = rng.choice([0, 1, 8, -5, 2**40]), []
             for place in range(rng.choice([1, 3, 5, 8, 14])):
                 dwell = rng.choice([0, 0, 60, 240, 1, -60])
@@ -222,18 +243,23 @@ def _feed_files(rng: random.Random, tables: dict[str, list[dict]]) -> list[dict]
 
 def _csv(rng: random.Random, name: str, rows: list[dict]) -> str:
     headers = rng.sample(list(rows[0]), len(rows[0]))
-    records = [[row[header] for header in headers] for row in rng.choices(rows, k=rng.choice([0, 4, 12]))]
+    records = [
+        [row[header] for header in headers] for row in rng.choices(rows, k=rng.choice([0, 4, 12]))
+    ]
     for record in records:
         place = rng.randrange(len(headers))
         if isinstance(record[place], int | float) and headers[place] not in TABLES[name].required:
             record[place] = rng.choice(_NUMBERS)
-    records = [rng.choice([record] * 40 + [record[:-1], [*record, "surplus"], []]) for record in records]
+    records = [
+        rng.choice([record] * 40 + [record[:-1], [*record, "surplus"], []]) for record in records
+    ]
     headers[0] = rng.choice([headers[0]] * 15 + [headers[0].upper(), f" {headers[0]}"])
 
     text = io.StringIO()
     quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     for record in [headers, *records]:
-        csv.writer(text, lineterminator=rng.choice(["\n", "\r\n"]), quoting=quoting).writerow(record)
+        line_end = rng.choice(["\n", "\r\n"])
+        csv.writer(text, lineterminator=line_end, quoting=quoting).writerow(record)
     content = text.getvalue()
     variants = [content.rstrip("\r\n"), f"\N{BOM}{content}", f"\r\n{content}", "", "\N{BOM}"]
     return rng.choice([content] * 8 + variants)

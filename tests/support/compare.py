@@ -40,7 +40,7 @@ def ask(folder: str, query: str) -> list[tuple]:
 def _connect(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 

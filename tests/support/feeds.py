@@ -26,7 +26,9 @@ def write_raw(folder: Path, **tables: list[dict]) -> str:
     folder.mkdir(exist_ok=True)
     schemas = {name: to_arrow_schema(spec.schema) for name, spec in TABLES.items()}
     for name, schema in {**schemas, "feed_files": _FEED_FILES}.items():
-        rows = [{"row_id": n, "delivery_no": 1, **row} for n, row in enumerate(tables.get(name, []), 1)]
+        rows = [
+            {"row_id": n, "delivery_no": 1, **row} for n, row in enumerate(tables.get(name, []), 1)
+        ]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     return str(folder)
 

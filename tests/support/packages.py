@@ -31,7 +31,9 @@ class PackagedFile:
         self.spec = _SPECS_BY_FILE.get(self.file_name)
         self.headers = lines[0] if lines else []
         padded = (line + [""] * len(self.headers) for line in lines[1:] if line and self.headers)
-        self.records = [{h: field or None for h, field in zip(self.headers, line)} for line in padded]
+        self.records = [
+            {h: field or None for h, field in zip(self.headers, line)} for line in padded
+        ]
 
     @property
     def missing(self) -> list[str]:

@@ -21,7 +21,8 @@ def test_import_then_query_then_run_a_job(spark, tmp_path, capsys):
     capsys.readouterr()
     assert main(["sql", store, str(query)]) == 0
     assert "10:00:00" in capsys.readouterr().out
-    assert main(["run", "morning_destinations", store, "before=09:00:00", "k=5", "--output", answer]) == 0
+    options = ["before=09:00:00", "k=5", "--output", answer]
+    assert main(["run", "morning_destinations", store, *options]) == 0
     assert rows_of(spark.read.parquet(answer)) == [("Port", 1)]
 
 

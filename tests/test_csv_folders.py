@@ -31,7 +31,11 @@ def test_fields_are_bound_by_name_and_converted(spark, tmp_path, caplog):
         " 2 , \\ "
     )
     folder = write_csv_folder(
-        tmp_path / "feed", routes=routes, stops="", trips="\ntrip_id\nT1\n", agency="agency_id,extra"
+        tmp_path / "feed",
+        routes=routes,
+        stops="",
+        trips="\ntrip_id\nT1\n",
+        agency="agency_id,extra",
     )
     feed = read_feed_folder(spark, folder)
 
@@ -70,7 +74,10 @@ def test_a_folder_without_files_is_an_empty_feed_but_a_missing_folder_is_an_erro
 def test_order_and_quoted_line_breaks_survive_reading_in_splits(spark, tmp_path, settings):
     rng = random.Random(11)
     pieces = ["a", "é", ",", '"', "\n", "\r\n", " "]
-    rows = [(f"S{n}", "".join(rng.choices(pieces, k=5)), "".join(rng.choices(pieces, k=2))) for n in range(400)]
+    rows = [
+        (f"S{n}", "".join(rng.choices(pieces, k=5)), "".join(rng.choices(pieces, k=2)))
+        for n in range(400)
+    ]
     text = io.StringIO()
     csv.writer(text).writerows([("stop_id", "stop_name", "stop_desc"), *rows])
     settings({"spark.sql.files.maxPartitionBytes": 1_000, "spark.sql.files.openCostInBytes": 0})
@@ -84,7 +91,9 @@ def test_stored_rows_win_and_a_rejected_delivery_changes_nothing(spark, tmp_path
     header, store = "trip_id,trip_headsign,route_id\n", str(tmp_path / "store")
     folders = {
         1: write_csv_folder(tmp_path / "1", trips=f"{header}T1,A,GONE\nT1,B\n"),
-        2: write_csv_folder(tmp_path / "2", trips=f"{header}T2,X\n", stop_times="trip_id,stop_sequence\nT,x"),
+        2: write_csv_folder(
+            tmp_path / "2", trips=f"{header}T2,X\n", stop_times="trip_id,stop_sequence\nT,x"
+        ),
         3: write_csv_folder(tmp_path / "3", trips=f"{header}T1,C\nT2,D\n"),
     }
     report = loading.import_feeds(spark, folders, store)
@@ -100,7 +109,9 @@ def test_stored_rows_win_and_a_rejected_delivery_changes_nothing(spark, tmp_path
     assert all(part.sorted_copies for part in stored.tables["trips"].parts)
     assert "foreign key check failed: 1 values" in caplog.text
 
-    with pytest.raises(loading.FeedRejected, match="stop_times lacks required values in stop_sequence"):
+    with pytest.raises(
+        loading.FeedRejected, match="stop_times lacks required values in stop_sequence"
+    ):
         loading.import_feed(spark, folders[2], store)
     assert Store(spark, store).snapshot().version == stored.version
 
@@ -111,7 +122,8 @@ def test_an_exported_feed_reads_back_unchanged(spark, awkward, tmp_path, setting
     counts = dict(rows_of(report.where("agency_id = 'A1' AND row_count > 0").drop("agency_id")))
 
     exported, original = read_feed_folder(spark, str(tmp_path / "A1")), open_feed(spark, awkward)
-    assert (tmp_path / "A1" / "agency.txt").is_file() and (tmp_path / "A1" / "stop_times.txt").is_dir()
+    assert (tmp_path / "A1" / "agency.txt").is_file()
+    assert (tmp_path / "A1" / "stop_times.txt").is_dir()
     assert (exported.row_counts, exported.faults) == (counts, [])
     for spec in LINKED_TABLES:
         clean = iter(rows_of(original.table(spec.name).orderBy("row_id").select(*spec.columns)))

@@ -5,34 +5,41 @@ from tests.support.compare import ask, rows_of
 from tests.support.feeds import write_raw
 
 
-def test_station_trips_are_close_to_the_exact_counts(spark, larger_sample):
+def test_station_trips_are_close_to_the_exact_counts(spark, folder):
     counts = """
         SELECT station_id, count(DISTINCT trip_id) FROM raw_stop_times JOIN places USING (stop_id)
         WHERE trip_id IS NOT NULL GROUP BY ALL
     """
-    exact = dict(ask(larger_sample, counts))
-    found = dict(rows_of(estimates.approx_station_trips(spark, larger_sample)))
+    exact = dict(ask(folder, counts))
+    found = dict(rows_of(estimates.approx_station_trips(spark, folder)))
     assert found.keys() == exact.keys()
-    assert all(abs(found[station] - count) <= max(2, 0.05 * count) for station, count in exact.items())
+    assert all(
+        abs(found[station] - count) <= max(2, 0.05 * count) for station, count in exact.items()
+    )
 
 
 def test_a_new_delivery_merges_into_the_stored_summaries(spark, tmp_path):
     store, found = str(tmp_path / "store"), []
     for number, trip_ids in enumerate([["T1", "T2", "T2", "", None], ["T2", "T3"]]):
-        calls = [{"delivery_no": number, "trip_id": trip_id, "stop_id": "A"} for trip_id in trip_ids]
+        calls = [
+            {"delivery_no": number, "trip_id": trip_id, "stop_id": "A"} for trip_id in trip_ids
+        ]
         delivery = write_raw(tmp_path / str(number), stop_times=calls, stops=[{"stop_id": "A"}])
         found += rows_of(estimates.approx_station_trips(spark, delivery, store=store))
     assert found == [("A", 2), ("A", 3)]
 
 
-def test_run_time_quantiles_have_nearly_the_right_rank(spark, larger_sample):
+def test_run_time_quantiles_have_nearly_the_right_rank(spark, folder):
     run_times = """
         SELECT agency_id, route_type, list(run_seconds ORDER BY run_seconds)
         FROM legs JOIN clean_trips USING (trip_id) JOIN clean_routes USING (route_id)
         WHERE run_seconds >= 0 GROUP BY ALL
     """
-    exact = {row[:2]: row[2] for row in ask(larger_sample, run_times)}
-    found = {row[:2]: row[2:] for row in rows_of(estimates.approx_run_time_quantiles(spark, larger_sample))}
+    exact = {row[:2]: row[2] for row in ask(folder, run_times)}
+    found = {
+        row[:2]: row[2:]
+        for row in rows_of(estimates.approx_run_time_quantiles(spark, folder))
+    }
     assert found.keys() == exact.keys()
     for group, (count, *quantiles) in found.items():
         assert count == len(exact[group])
@@ -50,6 +57,9 @@ def test_busy_segments_are_found_among_more_than_the_sketch_can_hold(spark, tmp_
         for sequence, stop_id in enumerate(segment)
     ]
     feed = write_raw(tmp_path, stop_times=calls)
-    found = {row[:2]: row[2] for row in rows_of(estimates.approx_busiest_segments(spark, feed, min_share=0.1))}
+    found = {
+        row[:2]: row[2]
+        for row in rows_of(estimates.approx_busiest_segments(spark, feed, min_share=0.1))
+    }
     assert found.keys() == {('a"', "b,"), ("c", "c")}
     assert all(abs(legs - segments.count(segment)) <= 100 for segment, legs in found.items())

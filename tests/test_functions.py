@@ -41,7 +41,12 @@ TEXT_CASES = {
         "\nh\na\n": [],
         "": [],
     },
-    csv_text.ends_quoted: {'a,"b': True, '"a","b ""c"", d': True, 'a,5" pipe': False, 'end",x': False},
+    csv_text.ends_quoted: {
+        'a,"b': True,
+        '"a","b ""c"", d': True,
+        'a,5" pipe': False,
+        'end",x': False,
+    },
 }
 
 
@@ -71,7 +76,12 @@ def test_distance_is_null_without_two_valid_positions(spark):
     points = literal_rows(spark, [(0, -90), (0, 0), (91, 0), (None, 5)], "lat double, lon double")
     start = geo.valid_position(F.lit(0.0), F.lit(90.0))
     distances = points.select(geo.distance_m(start, geo.valid_position(F.col("lat"), F.col("lon"))))
-    assert [row[0] for row in distances.collect()] == [pytest.approx(20_015_086.8), None, None, None]
+    assert [row[0] for row in distances.collect()] == [
+        pytest.approx(20_015_086.8),
+        None,
+        None,
+        None,
+    ]
 
 
 def test_dates_survive_their_encoding_on_both_sides_of_1970(spark):

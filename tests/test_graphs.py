@@ -52,17 +52,20 @@ def test_shortest_paths_prefer_many_short_hops(spark):
     assert dict(rows_of(found)) == best
 
 
-def test_station_rank_is_within_a_percent_of_the_exact_solution(spark, sample):
-    stations = [row[0] for row in ask(sample, "SELECT DISTINCT station_id FROM calls") if row[0]]
+def test_station_rank_is_within_a_percent_of_the_exact_solution(spark, awkward):
+    stations = [row[0] for row in ask(awkward, "SELECT DISTINCT station_id FROM calls") if row[0]]
     weights = np.zeros((len(stations), len(stations)))
-    links = "SELECT from_station_id AS a, to_station_id AS b, count(*) FROM legs WHERE a <> b GROUP BY ALL"
-    for source, target, legs in ask(sample, links):
+    links = """
+        SELECT from_station_id, to_station_id, count(*) FROM legs
+        WHERE from_station_id <> to_station_id GROUP BY ALL
+    """
+    for source, target, legs in ask(awkward, links):
         weights[stations.index(source), stations.index(target)] = legs
     weights[weights.sum(axis=1) == 0] = 1
     moves = weights / weights.sum(axis=1, keepdims=True)
     jumps = np.full(len(stations), 0.15 / len(stations))
     exact = np.linalg.solve(np.eye(len(stations)) - 0.85 * moves.T, jumps)
 
-    scores = dict(rows_of(station_rank(spark, sample)))
+    scores = dict(rows_of(station_rank(spark, awkward)))
     assert scores == pytest.approx(dict(zip(stations, exact)), rel=0.01)
     assert sum(scores.values()) == pytest.approx(1)

@@ -58,7 +58,9 @@ def test_stop_level_transfers_pile_up_unless_nulls_are_equal(spark, store, tmp_p
 
 
 def test_a_stopped_import_is_invisible_and_can_be_run_again(spark, store, tmp_path):
-    rows = offered(spark, tmp_path, trips=[{"trip_id": "T"}, {"trip_id": None}], transfers=[STOP_RULE])
+    rows = offered(
+        spark, tmp_path, trips=[{"trip_id": "T"}, {"trip_id": None}], transfers=[STOP_RULE]
+    )
 
     def stop(name):
         raise InterruptedError(name)
@@ -111,7 +113,10 @@ def test_quarantined_rows_name_their_missing_columns(spark, store, tmp_path):
 
 def test_repeating_upserts_changes_nothing(spark, store, tmp_path):
     calls = table(
-        "delivery_no trip_id stop_sequence stop_id", (2, "T", 1, None), (1, "T", 1, "A"), (2, "T", 1, "B")
+        "delivery_no trip_id stop_sequence stop_id",
+        (2, "T", 1, None),
+        (1, "T", 1, "A"),
+        (2, "T", 1, "B"),
     )
     feed = write_raw(tmp_path, stop_times=calls)
     loading.upsert_stop_times(spark, feed, store=store.folder.path)
@@ -123,7 +128,8 @@ def test_repeating_upserts_changes_nothing(spark, store, tmp_path):
 
 def test_statistics_are_exact_and_kept_with_the_store(spark, awkward, awkward_store):
     counts = " UNION ALL ".join(
-        f"SELECT '{name}', '{c}', count(*), count(*) - count({c}), count(DISTINCT {c}) FROM clean_{name}"
+        f"SELECT '{name}', '{c}', count(*), count(*) - count({c}), count(DISTINCT {c}) "
+        f"FROM clean_{name}"
         for name, spec in TABLES.items()
         for c in spec.columns
     )
@@ -147,7 +153,9 @@ def test_sorted_copies_give_each_file_its_own_key_range(spark, awkward, awkward_
     for key in ("trip_id", "stop_id"):
         copy = awkward_store.read("stop_times", sorted_by=key)
         assert_same_rows(copy, rows_of(awkward_store.read("stop_times")))
-        files = [pq.read_table(file)[key].drop_null().to_pylist() for file in sorted(copy.inputFiles())]
+        files = [
+            pq.read_table(file)[key].drop_null().to_pylist() for file in sorted(copy.inputFiles())
+        ]
         values = [value for file in files for value in file]
         assert values == sorted(values)
         assert max(map(len, files)) < len(values) / 4

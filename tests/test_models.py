@@ -1,4 +1,4 @@
-"""Models beat their baselines on held-out rows, never see those rows' answers, and can be reloaded."""
+"""Models beat their baselines on held-out rows, never see their answers, and can be reloaded."""
 
 import math
 import statistics
@@ -57,7 +57,8 @@ def test_run_times_of_held_out_trips_do_not_reach_the_model(spark, awkward, tmp_
             call.update(departure_time="01:00:00", arrival_time="90:00:00")
     store = str(tmp_path / "model")
     models.predict_leg_run_times(spark, write_raw(tmp_path, **tables), store=store)
-    again = models.RunTimeModel(Store(spark, store)).predict(leg_features(open_feed(spark, awkward)))
+    model = models.RunTimeModel(Store(spark, store))
+    again = model.predict(leg_features(open_feed(spark, awkward)))
     assert_same_rows(again.select(*predictions.columns), map(tuple, legs))
 
 
@@ -95,16 +96,22 @@ def test_clusters_are_settled_and_tighter_than_quarters_of_the_day(spark, larger
     for station, hour, departures in ask(larger_sample, HOURLY_DEPARTURES):
         counts[station][hour] = departures
     rows = models.station_profile_clusters(spark, larger_sample, store=str(tmp_path)).collect()
-    assert {row[0]: row[1] for row in rows} == {s: c.sum() for s, c in counts.items() if c.sum() >= 20}
+    assert {row[0]: row[1] for row in rows} == {
+        s: c.sum() for s, c in counts.items() if c.sum() >= 20
+    }
 
     hourly = np.array([counts[row.station_id] for row in rows])
-    shares, own = hourly / hourly.sum(axis=1, keepdims=True), np.array([row.cluster_no for row in rows])
+    shares = hourly / hourly.sum(axis=1, keepdims=True)
+    own = np.array([row.cluster_no for row in rows])
     means = np.array([shares[own == n].mean(axis=0) for n in range(4)])
     distances = ((shares[:, None] - means) ** 2).sum(axis=2)
     quarter = hourly.reshape(-1, 4, 6).sum(axis=2).argmax(axis=1)
-    baseline = sum(shares[quarter == n].var(axis=0).sum() * (quarter == n).sum() for n in set(quarter))
+    baseline = sum(
+        shares[quarter == n].var(axis=0).sum() * (quarter == n).sum() for n in set(quarter)
+    )
 
-    assert [row.squared_distance for row in rows] == pytest.approx(distances[np.arange(len(rows)), own])
+    to_own_mean = distances[np.arange(len(rows)), own]
+    assert [row.squared_distance for row in rows] == pytest.approx(to_own_mean)
     assert (distances.argmin(axis=1) == own).mean() >= 0.95
     assert sum(row.squared_distance for row in rows) <= baseline
     saved = Store(spark, str(tmp_path)).read("cluster_profiles").orderBy("cluster_no").collect()
@@ -114,10 +121,18 @@ def test_clusters_are_settled_and_tighter_than_quarters_of_the_day(spark, larger
 def test_there_are_only_as_many_clusters_as_distinct_profiles(spark, tmp_path):
     hours = {"A": 7, "B": 7, "C": 7, "D": 8}
     calls = [
-        {"trip_id": stop, "stop_sequence": n, "stop_id": stop, "departure_time": f"{hour + n % 3}:00:00"}
+        {
+            "trip_id": stop,
+            "stop_sequence": n,
+            "stop_id": stop,
+            "departure_time": f"{hour + n % 3}:00:00",
+        }
         for stop, hour in hours.items()
         for n in range(21)
     ]
     feed = write_raw(tmp_path, stop_times=calls, stops=[{"stop_id": stop} for stop in hours])
-    found = {row.station_id: row.cluster_no for row in models.station_profile_clusters(spark, feed).collect()}
+    found = {
+        row.station_id: row.cluster_no
+        for row in models.station_profile_clusters(spark, feed).collect()
+    }
     assert found["A"] == found["B"] == found["C"] != found["D"]

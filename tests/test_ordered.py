@@ -34,7 +34,11 @@ def by_loop(rows):
 def test_running_values(spark, sliced):
     rng = random.Random(7)
     rows = [
-        (rng.choice(["big"] * 6 + ["small", None]), step, rng.choice([None] * 12 + [rng.randint(-9, 9)]))
+        (
+            rng.choice(["big"] * 6 + ["small", None]),
+            step,
+            rng.choice([None] * 12 + [rng.randint(-9, 9)]),
+        )
         for step in range(-60, 60)
     ]
     value = F.col("value")
@@ -56,7 +60,9 @@ def test_running_values(spark, sliced):
         **running,
     )
     neighbours = ["previous IS NOT NULL", "previous.value", "next IS NOT NULL", "next.value"]
-    assert_same_rows(found.selectExpr("name", "step", "value", *neighbours, *running), by_loop(rows))
+    assert_same_rows(
+        found.selectExpr("name", "step", "value", *neighbours, *running), by_loop(rows)
+    )
 
 
 def test_a_group_is_large_only_above_the_limit(spark, settings):

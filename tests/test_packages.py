@@ -2,8 +2,6 @@
 
 from collections import defaultdict
 
-import pytest
-
 from signalbox import Store
 from signalbox.definitions import definitions
 from signalbox.plans import loading, publishing, quality
@@ -13,11 +11,6 @@ from tests.support.feeds import write_raw
 from tests.support.packages import convert, import_in_turn, packaged_files
 
 
-@pytest.fixture(params=["awkward", "larger_sample"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_records(spark, folder):
     expected = [
         (file.file_id, number, file.headers, list(record.values()))
@@ -40,7 +33,9 @@ def test_typed_calls(spark, folder):
 def test_header_check(spark, folder):
     files = packaged_files(folder)
     found = {(file.package_id, name): ("absent", [], []) for file in files for name in TABLES}
-    found |= {(f.package_id, f.spec.name): (f.status, f.missing, f.unknown) for f in files if f.spec}
+    found |= {
+        (f.package_id, f.spec.name): (f.status, f.missing, f.unknown) for f in files if f.spec
+    }
     assert_same_rows(quality.check_feed_headers(spark, folder), [k + v for k, v in found.items()])
 
 
@@ -74,13 +69,16 @@ def test_importing_all_packages_at_once_equals_importing_them_in_turn(spark, awk
     errors = dict(rows_of(store.read("rejected_files").select("file_id", "error")))
     for file in packaged_files(awkward):
         if file.spec and file.missing:
-            assert errors[file.file_id] == f"{file.spec.name} lacks the headers {', '.join(file.missing)}"
+            headers = ", ".join(file.missing)
+            assert errors[file.file_id] == f"{file.spec.name} lacks the headers {headers}"
 
 
-def test_the_briefing_answers_from_the_imported_packages(spark, larger_sample, tmp_path):
-    imported = write_raw(tmp_path / "imported", **import_in_turn(larger_sample)[1])
+def test_the_briefing_answers_from_the_imported_packages(spark, folder, tmp_path):
+    imported = write_raw(tmp_path / "imported", **import_in_turn(folder)[1])
     store = Store(spark, str(tmp_path / "store"))
-    briefing = sorted(rows_of(publishing.feed_files_to_report(spark, larger_sample, store=store.folder.path)))
+    briefing = sorted(
+        rows_of(publishing.feed_files_to_report(spark, folder, store=store.folder.path))
+    )
 
     shown = {
         "amenity_coverage": ("route_long_name", "total_trips", "either_amenity_pct"),

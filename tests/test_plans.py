@@ -39,7 +39,9 @@ def test_cleaning_and_walking_trips_share_one_shuffle_and_one_sort(spark, sample
     assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)
 
 
-def test_a_bucketed_store_walks_and_joins_trips_without_a_shuffle(spark, sample, tmp_path, settings):
+def test_a_bucketed_store_walks_and_joins_trips_without_a_shuffle(
+    spark, sample, tmp_path, settings
+):
     store = Store(spark, str(tmp_path / "a store"))
     sizes = loading.bucket_trips_and_calls(spark, sample, store=store.folder.path)
     assert_same_rows(

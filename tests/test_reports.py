@@ -69,7 +69,9 @@ def test_a_service_with_exactly_five_trips_is_low_frequency(spark, tmp_path):
 
 
 def test_wide_bands_include_both_bounds_in_medium(spark, tmp_path):
-    found = reports.service_frequency_wide_bands(spark, services_with_trips(tmp_path, 9, 10, 50, 51))
+    found = reports.service_frequency_wide_bands(
+        spark, services_with_trips(tmp_path, 9, 10, 50, 51)
+    )
     assert rows_of(found) == [(MEDIUM, 2, 50.0), (HIGH, 1, 25.0), (LOW, 1, 25.0)]
 
 
@@ -86,7 +88,8 @@ def test_amenity_coverage_sums_raw_codes_and_skips_buses_and_small_routes(spark,
     feed = write_raw(tmp_path, routes=routes, trips=trips + trips_on("small", SIX_TRIPS[1:]))
     unnamed = ("(no_short_name)", "(no_long_name)")
 
-    assert rows_of(reports.amenity_coverage(spark, feed)) == [(*unnamed, 6, 50.0, 116.67, 33.33)] * 2
+    coverage = rows_of(reports.amenity_coverage(spark, feed))
+    assert coverage == [(*unnamed, 6, 50.0, 116.67, 33.33)] * 2
     assert rows_of(reports.lowest_amenity_routes(spark, feed, k=2)) == [
         ("small", *unnamed, 5, 1, 0.2, 20.0),
         ("bus", "Bus 1", unnamed[1], 6, 2, 2 / 6, 33.33),

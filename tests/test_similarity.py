@@ -28,15 +28,23 @@ def on_sphere(lat, lon):
 
 def test_close_points_are_found_at_the_poles_and_across_the_date_line(spark):
     rng = random.Random(5)
-    points = [(rng.choice([-1, 1]) * rng.uniform(89.995, 90), rng.uniform(-180, 180)) for _ in range(60)]
-    points += [(rng.uniform(0, 0.01), rng.choice([-1, 1]) * rng.uniform(179.99, 180)) for _ in range(60)]
+    points = [
+        (rng.choice([-1, 1]) * rng.uniform(89.995, 90), rng.uniform(-180, 180)) for _ in range(60)
+    ]
+    points += [
+        (rng.uniform(0, 0.01), rng.choice([-1, 1]) * rng.uniform(179.99, 180)) for _ in range(60)
+    ]
     points += points[:3]
     distances = {
-        (a, b): 2 * EARTH_RADIUS_M * math.asin(math.dist(on_sphere(*p), on_sphere(*q)) / 2.0000000001)
+        (a, b): 2 * EARTH_RADIUS_M * math.asin(
+            math.dist(on_sphere(*p), on_sphere(*q)) / 2.0000000001
+        )
         for (a, p), (b, q) in combinations(enumerate(points), 2)
     }
 
-    rows = literal_rows(spark, ((n, *p) for n, p in enumerate(points)), "id int, lat double, lon double")
+    rows = literal_rows(
+        spark, ((n, *p) for n, p in enumerate(points)), "id int, lat double, lon double"
+    )
     found = pairs_within(rows.select("id", F.struct("lat", "lon").alias("position")), 400)
     close = {pair: metres for pair, metres in distances.items() if metres <= 400}
     assert found.count() == len(close) > 100
@@ -52,10 +60,14 @@ def test_similar_sets_with_copies_and_an_item_that_all_hold(spark, threshold):
     assert_same_rows(similar_sets(members, threshold), similar_by_comparing_all(sets, threshold))
 
 
-def test_similar_routes(spark, larger_sample):
+def test_similar_routes(spark, folder):
     served = """
         SELECT route_id, list(DISTINCT station_id) FROM calls JOIN clean_trips USING (trip_id)
         WHERE route_id IS NOT NULL AND station_id IS NOT NULL GROUP BY ALL
     """
-    sets = {route: set(stations) for route, stations in ask(larger_sample, served) if len(stations) >= 3}
-    assert_same_rows(approx_similar_routes(spark, larger_sample), similar_by_comparing_all(sets, 0.6))
+    sets = {
+        route: set(stations) for route, stations in ask(folder, served) if len(stations) >= 3
+    }
+    assert_same_rows(
+        approx_similar_routes(spark, folder), similar_by_comparing_all(sets, 0.6)
+    )

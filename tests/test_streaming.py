@@ -34,7 +34,9 @@ class Inbox:
                 (folder / file.name).mkdir()
                 rows = pq.read_table(file)
                 order = random.Random(2).sample(range(len(rows)), len(rows))
-                self._pending.append((folder / file.name, [rows.take(order[n::3]) for n in range(3)]))
+                self._pending.append(
+                    (folder / file.name, [rows.take(order[n::3]) for n in range(3)])
+                )
             else:
                 (folder / file.name).symlink_to(file)
 
