@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from signalbox.jobs import JOBS
@@ -40,15 +41,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        result = args.action(build_session(args.master), args)
-    except (loading.FeedRejected, FileNotFoundError) as error:
+        _deliver(args.action(build_session(args.master), args), args)
+    except (loading.FeedRejected, FileNotFoundError, AnalysisException) as error:
         logger.error("%s: %s", type(error).__name__, error)
         return 1
+    return 0
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.format(args.format).options(**CSV_DIALECT).save(args.output)
     else:
         result.show(args.rows, truncate=False)
-    return 0
 
 
 def _create(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -118,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("store")
     sql.add_argument("file")
 
-    run = command("run", _run, "run a job on a store or on a folder of raw tables")
+    run = command("run", _run, "run a job on a store, CSV files or raw tables")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("source")
     run.add_argument("options", nargs="*", metavar="name=value", help="text, a date or JSON")

@@ -84,11 +84,17 @@ def position() -> Running:
     return sum_before(F.lit(1))
 
 
-def has_large_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    """Whether any group is too large for one task. Runs one count over the grouping columns."""
+def largest_group(rows: DataFrame, group: Sequence[str]) -> int:
+    """A tight upper bound on the rows of any group. Runs one count over the grouping columns."""
     # Hashes are cheaper to count than ids, and a collision can only overstate a size.
     sizes = rows.groupBy(F.xxhash64(*group)).count()
-    return not sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).isEmpty()
+    largest = sizes.orderBy(F.desc("count")).first()
+    return largest["count"] if largest else 0
+
+
+def has_large_group(rows: DataFrame, group: Sequence[str]) -> bool:
+    """Whether any group is too large for one task."""
+    return largest_group(rows, group) > max_group_rows(rows.sparkSession)
 
 
 def along(

@@ -47,6 +47,25 @@ def lookup(
     return rows.join(rekeyed, names, how)
 
 
+def join_groups(
+    left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_lane: int = 1_000
+) -> DataFrame:
+    """An inner join for keys that may be frequent on both sides.
+
+    Spark judges skew by a task's input, but here it is the output that explodes. The right rows of
+    a frequent key are therefore dealt into lanes, and its left rows are copied to each lane.
+    """
+    sizes = right.groupBy(*key).agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
+    frequent, lanes = sizes.where(F.col("_lanes") > 1), F.coalesce("_lanes", F.lit(1))
+
+    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
+        return lookup(rows, frequent, key, "left").withColumn("_lane", lane).drop("_lanes")
+
+    copied = in_lanes(left, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    dealt = in_lanes(right, F.pmod(F.xxhash64(*right.columns), lanes))
+    return copied.join(dealt, [*key, "_lane"]).drop("_lane")
+
+
 def with_prefix(table: DataFrame, prefix: str) -> DataFrame:
     """Prefix every column name, to look up the same table for both ends of a pair."""
     return table.toDF(*(prefix + name for name in table.columns))

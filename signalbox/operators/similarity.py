@@ -9,7 +9,7 @@ from signalbox.functions.fingerprints import set_fingerprint
 from signalbox.functions.geo import cartesian_m, distance_m
 from signalbox.limits import max_group_rows
 from signalbox.operators.ordered import along, position
-from signalbox.operators.relational import lookup, union_all, with_prefix
+from signalbox.operators.relational import join_groups, lookup, union_all, with_prefix
 from signalbox.scratch import materialize, materialize_measured
 
 # Widens the candidate filters by more than any rounding error, so that they never lose a pair.
@@ -33,14 +33,12 @@ def pairs_within(points: DataFrame, metres: float) -> DataFrame:
     for axis in axes:
         nearby = F.sequence(cube(F.col(axis) - reach), cube(F.col(axis) + reach))
         probes = probes.withColumn(axis, F.explode(nearby))
+    a, b = probes.toDF("a_id", "a_position", *axes), homes.toDF("b_id", "b_position", *axes)
+    distance = distance_m(F.col("a_position"), F.col("b_position"))
     return (
-        probes.toDF("a_id", "a_position", *axes)
-        .join(homes.toDF("b_id", "b_position", *axes), list(axes))
-        .where(F.col("a_id") < F.col("b_id"))
-        .select(
-            "a_id", "b_id", distance_m(F.col("a_position"), F.col("b_position")).alias("distance_m")
-        )
-        .where(F.col("distance_m") <= metres)
+        join_groups(a, b, list(axes))
+        .where((F.col("a_id") < F.col("b_id")) & (distance <= metres))
+        .select("a_id", "b_id", distance.alias("distance_m"))
     )
 
 
@@ -83,7 +81,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     pairs = union_all([unequal, equal])
     ids = lookup(sets, kinds, "content").select("kind", "id")
     for side in ("a_", "b_"):
-        pairs = lookup(pairs, with_prefix(ids, side), f"{side}kind")
+        pairs = join_groups(pairs, with_prefix(ids, side), [f"{side}kind"])
     is_first_mention = (F.col("a_kind") != F.col("b_kind")) | (F.col("a_id") < F.col("b_id"))
     return pairs.where(is_first_mention).select(
         F.least("a_id", "b_id").alias("a_id"),
@@ -108,7 +106,8 @@ def _candidates(items: DataFrame, threshold: float, *, sliced: bool) -> DataFram
         sliced=sliced,
         rarer=position(),
     )
-    tails = ranked.select("item", "kind", "size", (F.col("size") - F.col("rarer")).alias("left"))
+    left = (F.col("size") - F.col("rarer")).alias("left")
+    tails = materialize(ranked.select("item", "kind", "size", left))
 
     def leading(side: str, overlap_share: float) -> DataFrame:
         can_overlap = F.col("left") >= overlap_share * F.col("size") - _SLACK
@@ -116,9 +115,9 @@ def _candidates(items: DataFrame, threshold: float, *, sliced: bool) -> DataFram
 
     a_size, b_size = F.col("a_size"), F.col("b_size")
     overlap_needed = threshold / (1 + threshold) * (a_size + b_size) - _SLACK
+    smaller, larger = leading("a_", 2 * threshold / (1 + threshold)), leading("b_", threshold)
     return (
-        leading("a_", 2 * threshold / (1 + threshold))
-        .join(leading("b_", threshold), "item")
+        join_groups(larger, smaller, ["item"])
         .where((a_size < b_size) | ((a_size == b_size) & (F.col("a_kind") < F.col("b_kind"))))
         .where(F.least("a_left", "b_left") >= overlap_needed)
         .select("a_kind", "b_kind", a_size, b_size)

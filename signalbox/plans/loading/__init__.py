@@ -8,7 +8,7 @@ from signalbox.plans.loading.deliveries import (
     import_feed_with_quarantine,
     reimport_feed,
 )
-from signalbox.plans.loading.folders import FeedRejected, import_feed, import_feeds
+from signalbox.plans.loading.folders import import_feed, import_feeds
 from signalbox.plans.loading.maintenance import (
     bucket_trips_and_calls,
     cluster_feed_tables,
@@ -18,6 +18,7 @@ from signalbox.plans.loading.maintenance import (
 from signalbox.plans.loading.packages import import_feed_packages
 from signalbox.plans.loading.revisions import trip_version_history, upsert_stop_times
 from signalbox.plans.loading.tables import create_tables, import_rows, row_counts
+from signalbox.sources.csv_folder import FeedRejected
 
 __all__ = [
     "FeedRejected",

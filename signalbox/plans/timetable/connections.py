@@ -13,7 +13,7 @@ from signalbox.plans import views
 from signalbox.scratch import materialize
 from signalbox.sources.feed import Source, open_feed
 
-_CALLS_PER_STRETCH = 256
+_CALLS_PER_STRETCH = 400
 
 
 def direct_connections(spark: SparkSession, source: Source) -> DataFrame:
@@ -81,7 +81,7 @@ def _stretch_pairs(feed: Feed) -> DataFrame:
     calls = views.with_station(views.calls(feed), feed)
     details = ["stop_sequence", "station_id", "arrival", "departure", "can_board", "can_alight"]
     listed = F.collect_list(F.struct(*details)).alias("boarding_calls")
-    if not feed.has_long_trips:
+    if feed.longest_trip <= _CALLS_PER_STRETCH:
         trips = calls.groupBy("trip_id").agg(listed)
         return trips.withColumn("alighting_calls", F.col("boarding_calls"))
 
@@ -90,9 +90,13 @@ def _stretch_pairs(feed: Feed) -> DataFrame:
     onward = stretches.select(
         "trip_id",
         F.explode(F.sequence(F.lit(0), "stretch")).alias("stretch"),
+        F.col("stretch").alias("onward_stretch"),
         F.col("boarding_calls").alias("alighting_calls"),
     )
-    return stretches.join(onward, ["trip_id", "stretch"])
+    # Few bytes stand for many rides here, so the number of tasks is fixed against coalescing.
+    tasks = int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = stretches.join(onward, ["trip_id", "stretch"])
+    return pairs.repartition(tasks, "trip_id", "stretch", "onward_stretch")
 
 
 def _with_both_ends(rules: DataFrame, feed: Feed) -> DataFrame:

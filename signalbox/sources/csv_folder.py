@@ -33,6 +33,10 @@ logger = logging.getLogger(__name__)
 _TABLE_IN_PATH = rf".*/({'|'.join(TABLES)})\.txt(?:/[^/]+)?\z"
 
 
+class FeedRejected(ValueError):
+    """A feed folder has a faulty header or lacks a required value."""
+
+
 @dataclass(frozen=True)
 class ParsedFeed:
     """A feed folder after its one pass through the parser.
@@ -47,6 +51,23 @@ class ParsedFeed:
     row_counts: Counter[str]
     faults: list[str]
 
+    def tables(self, delivery_no: int = 1, after_row_id: int = 0) -> dict[str, DataFrame]:
+        """The typed rows of all ten tables, with row ids that rise in file order.
+
+        Raises:
+            FeedRejected: Naming every faulty table and its columns.
+        """
+        if self.faults:
+            raise FeedRejected("; ".join(self.faults))
+        return {
+            name: records.typed_records(self.records, spec).select(
+                (F.col("line_no") + after_row_id).alias("row_id"),
+                F.lit(delivery_no).cast("bigint").alias("delivery_no"),
+                *spec.columns,
+            )
+            for name, spec in TABLES.items()
+        }
+
 
 def read_feed_folder(spark: SparkSession, path: str) -> ParsedFeed:
     """Parse and validate a feed folder. Missing and empty files are not faults."""

@@ -8,6 +8,7 @@ from functools import cache, cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from signalbox.limits import max_group_rows
 from signalbox.operators.keys import (
     accepted_rows,
     blanks_as_nulls,
@@ -15,9 +16,10 @@ from signalbox.operators.keys import (
     first_per_key,
     is_filled,
 )
-from signalbox.operators.ordered import Running, along, has_large_group
+from signalbox.operators.ordered import Running, along, largest_group
 from signalbox.operators.relational import lookup
 from signalbox.schema import TABLES
+from signalbox.sources.csv_folder import read_feed_folder
 from signalbox.sources.raw import read_raw
 from signalbox.sources.store import Store
 
@@ -68,9 +70,14 @@ class Feed:
         return rows if self._is_clean else first_per_key(rows, TABLES[name].key)
 
     @cached_property
+    def longest_trip(self) -> int:
+        """The most rows that any trip id has in ``stop_times``, measured once."""
+        return largest_group(self.keyed("stop_times"), ["trip_id"])
+
+    @property
     def has_long_trips(self) -> bool:
-        """Whether some trip id has too many rows in ``stop_times`` to go to one task."""
-        return has_large_group(self.keyed("stop_times"), ["trip_id"])
+        """Whether some trip has too many rows to go to one task."""
+        return self.longest_trip > max_group_rows(self.raw("stop_times").sparkSession)
 
     def stop_times_by_trip(self) -> DataFrame:
         """The clean ``stop_times``, for a job that goes on to work trip by trip.
@@ -101,10 +108,12 @@ Source = str | Store | Feed
 
 
 def open_feed(spark: SparkSession, source: Source) -> Feed:
-    """The feed in a store or in a folder of raw Parquet tables. A ``Feed`` passes through."""
+    """The feed in a store, or in a folder of CSV files or of raw Parquet tables."""
     if isinstance(source, Feed):
         return source
     store = source if isinstance(source, Store) else Store(spark, source)
     if store.exists():
         return Feed(store.snapshot().read, is_clean=True, store=store)
+    if any(store.folder.contains(spec.file_name) for spec in TABLES.values()):
+        return Feed.from_frames(read_feed_folder(spark, store.folder.path).tables())
     return Feed(lambda name: read_raw(spark, store.folder.path, name), is_clean=False)

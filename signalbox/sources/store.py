@@ -99,6 +99,8 @@ class Snapshot:
 
     def read(self, name: str, sorted_by: str | None = None) -> DataFrame:
         """Scan a table, through its copies sorted by a key where it has them."""
+        if name not in self.tables:
+            raise FileNotFoundError(f"the store at {self._folder.path} has no table {name}")
         table = self.tables[name]
         if table.bucketed and not sorted_by:
             return self._scan_buckets(table)

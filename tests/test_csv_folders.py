@@ -8,7 +8,7 @@ import random
 import pytest
 
 from signalbox import Store, open_feed
-from signalbox.plans import loading, publishing
+from signalbox.plans import loading, publishing, reports
 from signalbox.schema import LINKED_TABLES, ROUTES, STOPS
 from signalbox.sources.csv_folder import read_feed_folder
 from signalbox.sources.records import typed_records
@@ -70,6 +70,12 @@ def test_a_folder_without_files_is_an_empty_feed_but_a_missing_folder_is_an_erro
         read_feed_folder(spark, str(tmp_path / "absent"))
 
 
+def test_a_job_can_read_csv_files_without_an_import(spark, tmp_path):
+    calls = "trip_id,stop_sequence,departure_time\nT,1,08:00:00\nT,1.0,09:00:00\nT,2,08:30:00\n"
+    folder = write_csv_folder(tmp_path / "feed", stop_times=calls)
+    assert rows_of(reports.peak_hours(spark, folder)) == [(8, 2)]
+
+
 @pytest.mark.usefixtures("everything_is_large")
 def test_order_and_quoted_line_breaks_survive_reading_in_splits(spark, tmp_path, settings):
     rng = random.Random(11)

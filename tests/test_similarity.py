@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalbox.functions.geo import EARTH_RADIUS_M
-from signalbox.operators.relational import literal_rows
+from signalbox.operators.relational import join_groups, literal_rows
 from signalbox.operators.similarity import pairs_within, similar_sets
 from signalbox.plans.estimates import approx_similar_routes
 from tests.support.compare import ask, assert_same_rows, rows_of
@@ -26,6 +26,13 @@ def on_sphere(lat, lon):
     return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
 
 
+def test_dealing_a_frequent_key_into_lanes_keeps_every_pair_once(spark):
+    rows = [(key, n) for n, key in enumerate(["hot"] * 11 + ["rare", "rare", None])]
+    left, right = (literal_rows(spark, rows, f"key string, {name} int") for name in "ab")
+    expected = [(key, a, b) for key, a in rows for other, b in rows if key and key == other]
+    assert_same_rows(join_groups(left, right, ["key"], rows_per_lane=3), expected)
+
+
 def test_close_points_are_found_at_the_poles_and_across_the_date_line(spark):
     rng = random.Random(5)
     points = [
