@@ -25,7 +25,7 @@ class NullKeys(StrEnum):
     WHEN_KEYS_EQUAL = "when_keys_equal"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableSpec:
     """Columns and constraints of one table.
 

@@ -6,6 +6,7 @@ A *package* is one operator's feed folder. The functions here take rows of ``fil
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -88,7 +89,7 @@ def bound_records(files: DataFrame, *keep: str) -> DataFrame:
 
 def text_array(names: Iterable[str] = ()) -> Column:
     """A literal array of text, typed even when it is empty."""
-    return F.lit(list(names)).cast("array<string>")
+    return F.from_json(F.lit(json.dumps(list(names))), "array<string>")
 
 
 def _names_by_table(names: Callable[[TableSpec], Iterable[str]]) -> Column:

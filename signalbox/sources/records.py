@@ -8,6 +8,7 @@ this layout, so one scan can parse a whole feed.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ def written_value(spec: TableSpec, name: str) -> Column:
     return F.get("values", list(spec.columns).index(name))
 
 
+@cache
 def typed_value(spec: TableSpec, name: str) -> Column:
     """One declared column of a bound record, converted to its type."""
     return parse_as(written_value(spec, name), spec.columns[name])
@@ -38,6 +40,7 @@ def typed_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     return own.withColumns({name: typed_value(spec, name) for name in spec.columns}).drop("values")
 
 
+@cache
 def missing_values() -> Column:
     """The required columns in which a bound record is null once converted."""
     return by_table(

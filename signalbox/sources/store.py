@@ -206,11 +206,13 @@ class Transaction(Snapshot):
         statistics. Ranges also split on ``row_id``, so a frequent key fills several even files.
         """
         table = self.tables[name]
-        for part in table.parts:
-            if key not in part.sorted_copies:
-                ranged = self._scan(table, [part.folder]).repartitionByRange(key, "row_id")
-                copy = self._write(name, ranged.sortWithinPartitions(key, "row_id"))
-                part.sorted_copies[key] = copy.folder
+
+        def copy(part: Part) -> None:
+            ranged = self._scan(table, [part.folder]).repartitionByRange(key, "row_id")
+            written = self._write(name, ranged.sortWithinPartitions(key, "row_id"))
+            part.sorted_copies[key] = written.folder
+
+        concurrently(self.spark, copy, [p for p in table.parts if key not in p.sorted_copies])
 
     def bucket(self, name: str, key: str, buckets: int) -> None:
         """Give a table a copy that is joined and grouped by ``key`` without a shuffle."""
