@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from signalbox.operators.ordered import has_large_group
 from signalbox.operators.relational import lookup, union_all
 from signalbox.scratch import materialize, materialize_measured
 
@@ -104,16 +105,14 @@ def least_costs(start: DataFrame, advance: Callable[[DataFrame], DataFrame]) ->
 
 def shortest_paths(start: DataFrame, edges: DataFrame, hops_per_write: int = 6) -> DataFrame:
     """:func:`least_costs` over edges from ``source`` to ``target`` of ``length`` zero or more."""
-    links = edges.select(F.col("source").alias("node"), "target", "length")
+    # A loop of no length lets a node keep its cost from one hop to the next.
+    nodes = edges.select("target").union(start.select("node")).distinct()
+    loops = nodes.withColumns({"source": F.col("target"), "length": F.lit(0)})
+    send = _sender(materialize(loops.unionByName(edges)))
 
     def advance(reached: DataFrame) -> DataFrame:
-        stay = F.struct("node", "cost")
-        move = F.struct(
-            F.col("target").alias("node"), (F.col("cost") + F.col("length")).alias("cost")
-        )
         for _ in range(hops_per_write):
-            options = lookup(reached, links, "node", "left").select(F.inline(F.array(stay, move)))
-            reached = options.dropna().groupBy("node").agg(F.min("cost").alias("cost"))
+            reached = send(reached).agg(F.min(F.col("cost") + F.col("length")).alias("cost"))
         return reached
 
     return least_costs(start, advance)
@@ -135,12 +134,11 @@ def page_rank(
     """
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     shares = lookup(edges, outflow, "source").select(
-        F.col("source").alias("node"),
-        "target",
-        (damping * F.col("weight") / F.col("outflow")).alias("share"),
+        "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
     )
     # A loop without a share keeps every node in the result and hands it its previous mass.
-    links = materialize(union_all([shares, nodes.withColumn("target", F.col("node"))]))
+    loops = nodes.select("node", "node").toDF("source", "target")
+    send = _sender(materialize(union_all([shares, loops])))
     masses = nodes.withColumn("mass", F.lit(1 / (1 - damping)))
     share, mass = F.col("share"), F.col("mass")
 
@@ -148,19 +146,32 @@ def page_rank(
     allowed_change = tolerance / (2 + tolerance)
     while True:
         for _ in range(steps_per_write):
-            masses = (
-                lookup(links, masses, "node")
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    (1 + F.coalesce(F.sum(share * mass), F.lit(0))).alias("mass"),
-                    F.max(F.when(share.isNull(), mass)).alias("before"),
-                )
+            masses = send(masses).agg(
+                (1 + F.zeroifnull(F.sum(share * mass))).alias("mass"),
+                F.max(F.when(share.isNull(), mass)).alias("before"),
             )
         masses, change = materialize_measured(masses, F.max(F.abs(mass - F.col("before"))))
         if not change or change <= allowed_change:
             return masses.select("node", (mass / masses.agg(F.sum(mass)).scalar()).alias("score"))
 
 
+def _sender(links: DataFrame) -> Callable[[DataFrame], GroupedData]:
+    """A function that sends each ``node``'s row along its links, grouped by the receiving node.
+
+    Every sending node must have a link. Rows stay where the previous step grouped them, so a step
+    is one shuffle, unless some node has too many links for a task and the join must be free to
+    split.
+    """
+    outgoing = links.withColumnRenamed("source", "node")
+    has_hub = has_large_group(links, ["source"])
+
+    def send(rows: DataFrame) -> GroupedData:
+        sent = lookup(outgoing, rows, "node") if has_hub else rows.join(outgoing, "node", "left")
+        return sent.groupBy(F.col("target").alias("node"))
+
+    return send
+
+
 def _lowest_within(links: DataFrame, hops: int, seed: int) -> DataFrame:
     """For each linked ``node``, the node with the lowest hash within reach, as ``component``."""
 

@@ -32,16 +32,18 @@ def interchange_waits(
         second, route, departs = (day.columns[name] for name in ("second", "route", "departs"))
         departures = np.flatnonzero(departs)
         route_changes = departures[1:][np.diff(route[departures]) != 0]
-        # Past the last departure, these lists point at an event on no timeline.
-        beyond = len(second)
-        number, time = np.append(day.number, -1), np.append(second, 0)
-        following = np.append(departures, beyond)[np.cumsum(departs)]
-        changing = np.append(route_changes, beyond)[
-            np.searchsorted(route_changes, following, "right")
-        ]
-        taken = np.where(np.append(route, 0)[following] != route, following, changing)
-        wait = time[taken] - second + min_wait
-        connects = ~departs & (number[taken] == day.number) & (wait <= max_wait)
+
+        # An extra event on no timeline stands for "no further departure".
+        nowhere = len(second)
+        timeline_of, second_of, route_of = (np.append(v, -1) for v in (day.number, second, route))
+
+        following = np.append(departures, nowhere)[np.cumsum(departs)]
+        changes_passed = np.searchsorted(route_changes, following, "right")
+        on_other_route = np.append(route_changes, nowhere)[changes_passed]
+        taken = np.where(route_of[following] != route, following, on_other_route)
+
+        wait = second_of[taken] - second + min_wait
+        connects = ~departs & (timeline_of[taken] == day.number) & (wait <= max_wait)
         return [day.reduce(np.add, values) for values in (~departs, connects, wait * connects)]
 
     daily = summarize_timelines(

@@ -6,14 +6,16 @@ import logging
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from signalbox import Store, open_feed
 from signalbox.plans import loading, publishing, reports
 from signalbox.schema import LINKED_TABLES, ROUTES, STOPS
+from signalbox.sources.csv_export import write_feed_folders
 from signalbox.sources.csv_folder import read_feed_folder
 from signalbox.sources.records import typed_records
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.feeds import write_csv_folder
+from tests.support.feeds import write_csv_folder, write_raw
 
 
 def in_file_order(feed, spec, *columns):
@@ -122,6 +124,16 @@ def test_stored_rows_win_and_a_rejected_delivery_changes_nothing(spark, tmp_path
     assert Store(spark, store).snapshot().version == stored.version
 
 
+def test_unusual_text_survives_writing_and_reading(spark, tmp_path):
+    texts = ["#hash", "cr\r", "\r\n", "a\0b", "\t", " ", '"', '\\"', "\N{BOM}x", "x" * 50_000, None]
+    rows = [{"stop_id": text, "platform_code": text} for text in texts]
+    stops = open_feed(spark, write_raw(tmp_path / "raw", stops=rows)).raw("stops")
+    write_feed_folders(spark, {"stops": stops.withColumn("folder", F.lit("out"))}, str(tmp_path))
+
+    feed = read_feed_folder(spark, str(tmp_path / "out"))
+    assert in_file_order(feed, STOPS, "stop_id", "platform_code") == [(t, t) for t in texts]
+
+
 def test_an_exported_feed_reads_back_unchanged(spark, awkward, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     report = publishing.export_agency_feeds(spark, awkward, output=str(tmp_path))

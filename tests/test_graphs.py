@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from signalbox.limits import MAX_GROUP_ROWS
 from signalbox.operators import graphs
 from signalbox.operators.relational import literal_rows
 from signalbox.plans.network import station_rank
@@ -35,7 +36,9 @@ def test_components_of_a_long_path_a_star_and_lone_nodes(spark):
     assert sorted(members.values()) == [list(range(150)), list(range(150, 200)), [200], [201]]
 
 
-def test_shortest_paths_prefer_many_short_hops(spark):
+@pytest.mark.parametrize("most_links_per_task", [1, 100])
+def test_shortest_paths_prefer_many_short_hops(spark, settings, most_links_per_task):
+    settings({MAX_GROUP_ROWS: most_links_per_task})
     rng = random.Random(3)
     edges = [(n, n + 1, rng.randint(0, 2)) for n in range(20)]
     edges += [(rng.randrange(25), rng.randrange(25), rng.randint(15, 60)) for _ in range(40)]
