@@ -29,7 +29,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Chatham",
             # On a few hundred rows, compiling a plan takes longer than running it.
             "spark.sql.codegen.wholeStage": "false",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.ui.retainedExecutions": "10",
         },
     )
