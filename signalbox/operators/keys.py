@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from signalbox.functions.text import labels_where
 from signalbox.schema import TEXT, NullKeys, TableSpec
 
+_MAX_KEY_RANGES = 64
+
 
 def blanks_as_nulls(rows: DataFrame, spec: TableSpec, filled: Sequence[str] = ()) -> DataFrame:
     """Turn the empty string into null in the declared text columns not known to be ``filled``."""
@@ -53,6 +57,12 @@ def first_per_key(
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
+def latest_first(row: Column | None = None) -> Column:
+    """A sort key, of a row or a struct, that is lowest for the latest delivery's first row."""
+    delivery_no, row_id = (F.col(n) if row is None else row[n] for n in ("delivery_no", "row_id"))
+    return F.struct(F.bitwise_not(delivery_no).alias("age"), row_id.alias("row_id"))
+
+
 def first_with_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The lowest ``row_id`` of each key, whole, and its number of ``copies``; null equals null."""
     others = [name for name in rows.columns if name not in key]
@@ -70,39 +80,59 @@ def drop_repeats(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def new_rows(offered: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
     """The accepted rows that conflict neither with a stored row nor with an earlier offered one.
 
-    The stored keys are first narrowed to those on offer. For a small delivery that is a scan
-    against a broadcast, so a large table is not shuffled to add a few rows to it.
+    The stored keys are first narrowed to the distinct ones on offer. For a small delivery that is a
+    scan against a broadcast, so a large table is not shuffled to add a few rows to it.
     """
     if spec.null_keys is NullKeys.NEVER:
         key, has_key = list(spec.key), is_filled(spec, spec.key)
         keyed = offered.where(has_key)
-        taken = stored.select(*key).join(keyed, key, "left_semi")
+        taken = stored.select(*key).join(keyed.select(*key).distinct(), key, "left_semi")
         unseen = first_per_key(keyed, key).join(taken, key, "left_anti")
         return unseen.unionByName(offered.where(~has_key)) if spec.key_is_nullable else unseen
 
     # Structs are equal when their fields are, nulls included.
     identity = F.struct(*(part.alias(f"part{n}") for n, part in enumerate(_identity(spec))))
     identified = offered.withColumn("_identity", identity)
-    taken = stored.select(identity.alias("_identity")).join(identified, "_identity", "left_semi")
+    on_offer = identified.select("_identity").distinct()
+    taken = stored.select(identity.alias("_identity")).join(on_offer, "_identity", "left_semi")
     unseen = first_per_key(identified, ["_identity"]).join(taken, "_identity", "left_anti")
     return unseen.drop("_identity")
 
 
 def winning_rows(
-    offered: DataFrame, stored: DataFrame, key: Sequence[str], precedence: Sequence[Column | str]
+    offered: DataFrame, stored: DataFrame, key: Sequence[str], precedence: Sequence[str]
 ) -> DataFrame:
     """The offered rows that take a key, each with the stored row it ``displaced``, if any.
 
     Of all rows with a key, the one lowest in ``precedence`` holds it. The outcome therefore does
     not depend on how rows are batched, and offering a row twice changes nothing.
     """
-    standing = F.struct(*precedence)
-    holders = stored.join(offered, list(key), "left_semi").select(
-        *key, standing.alias("_to_beat"), F.struct(*stored.columns).alias("displaced")
-    )
-    contests = first_per_key(offered, key, precedence).join(holders, list(key), "left")
-    to_beat = F.col("_to_beat")
-    return contests.where(to_beat.isNull() | (standing < to_beat)).drop("_to_beat")
+    contests = with_displaced(first_per_key(offered, key, precedence), stored, key)
+    holder = F.col("displaced")
+    to_beat = F.struct(*(holder[name].alias(name) for name in precedence))
+    return contests.where(holder.isNull() | (F.struct(*precedence) < to_beat))
+
+
+def with_displaced(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add to rows with distinct keys the stored row of each key, if any, as ``displaced``."""
+    keys = offered.select(*key)
+    holders = near_values(stored, keys, key[0]).join(keys, list(key), "left_semi")
+    whole = F.struct(*stored.columns).alias("displaced")
+    return offered.join(holders.select(*key, whole), list(key), "left")
+
+
+def near_values(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Narrow a scan to a fixed number of ranges of a column that hold all its wanted values.
+
+    Few values get a range each. The ranges reach Parquet, which skips the other files and pages of
+    a table sorted by that column, so a small lookup reads little however large the table is.
+    """
+    if not stored.inputFiles():
+        return stored
+    values = wanted.select(column).dropna().distinct().repartitionByRange(_MAX_KEY_RANGES, column)
+    ranges = values.groupBy(F.spark_partition_id()).agg(F.min(column), F.max(column)).collect()
+    tests = (F.col(column).between(low, high) for _, low, high in ranges)
+    return stored.where(reduce(operator.or_, tests, F.lit(False)))
 
 
 def _identity(spec: TableSpec) -> list[Column]:

@@ -7,6 +7,7 @@ from signalbox.plans.loading.deliveries import (
     describe_store,
     import_feed_with_quarantine,
     reimport_feed,
+    reimport_feed_null_safe,
 )
 from signalbox.plans.loading.folders import import_feed, import_feeds
 from signalbox.plans.loading.maintenance import (
@@ -36,6 +37,7 @@ __all__ = [
     "import_rows",
     "refresh_store",
     "reimport_feed",
+    "reimport_feed_null_safe",
     "row_counts",
     "table_statistics",
     "trip_version_history",

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalbox.operators.keys import refused_rows
 from signalbox.operators.relational import literal_rows, union_all
+from signalbox.plans.loading.maintenance import check_foreign_keys
 from signalbox.plans.loading.tables import (
     create_tables,
     import_rows,
@@ -15,7 +18,7 @@ from signalbox.plans.loading.tables import (
     row_counts,
     stored_feed,
 )
-from signalbox.schema import BOOKKEEPING, TABLES
+from signalbox.schema import BOOKKEEPING, TABLES, TABLES_WITH_NULL_SAFE_TRANSFERS, TableSpec
 from signalbox.sources.feed import Source, open_feed
 from signalbox.sources.store import Store
 
@@ -95,20 +98,39 @@ def reimport_feed(spark: SparkSession, source: Source, *, store: str | None = No
 
     Keys that hold a null never conflict, so such rows pile up in all tables but ``translations``.
     """
+    return _import_twice(spark, source, store, TABLES)
+
+
+def reimport_feed_null_safe(
+    spark: SparkSession, source: Source, *, store: str | None = None
+) -> DataFrame:
+    """Import a feed twice with null trip ids in transfers taken as equal, and report what is added.
+
+    The repeat then adds no transfer. The store records the rule, and later imports follow it.
+    """
+    return _import_twice(spark, source, store, TABLES_WITH_NULL_SAFE_TRANSFERS)
+
+
+def _import_twice(
+    spark: SparkSession, source: Source, store: str | None, specs: Mapping[str, TableSpec]
+) -> DataFrame:
     feed, target = open_feed(spark, source), Store(spark, store)
-    create_tables(target)
+    create_tables(target, specs.values())
     offered = {name: feed.accepted(name) for name in TABLES}
-    with target.transaction() as changes:
-        first = insert_rows(changes, offered)
-    with target.transaction() as changes:
-        second = insert_rows(changes, offered)
 
+    def load() -> dict[str, int]:
+        with target.transaction() as changes:
+            counts = insert_rows(changes, offered)
+            check_foreign_keys(changes)
+            return counts
+
+    first, second = load(), load()
     inserted = literal_rows(
         spark,
         ((name, first[name], second[name]) for name in TABLES),
         "table_name string, first_inserted bigint, second_inserted bigint",
     )
-    stored = row_counts({name: changes.read(name) for name in TABLES}, "stored_rows")
+    stored = row_counts({name: target.read(name) for name in TABLES}, "stored_rows")
     totals = row_counts(offered, "offered_rows")
     return totals.join(inserted, "table_name").join(stored, "table_name")
 

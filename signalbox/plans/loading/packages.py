@@ -53,7 +53,7 @@ def import_feed_packages(
             name: _table_rows(records, ledger, spec, changes.tables[name].last_row_id)
             for name, spec in TABLES.items()
         }
-        insert_rows(changes, offered)
+        insert_rows(changes, offered, has_new_ids=True)
         if rejected := changes.append("rejected_files", _errors(verdicts)):
             logger.error(
                 "%d faulty files had their packages rejected; see rejected_files", rejected

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.operators.keys import first_per_key, winning_rows
+from signalbox.operators.keys import first_per_key, latest_first, with_displaced
 from signalbox.operators.ordered import along, has_large_group, next_row, position, previous_row
 from signalbox.schema import INTEGER, STOP_TIMES, TRIPS, TableSpec
+from signalbox.scratch import materialize
 from signalbox.sources.feed import Source, open_feed
 from signalbox.sources.store import Store
 
@@ -15,32 +16,41 @@ from signalbox.sources.store import Store
 def upsert_stop_times(
     spark: SparkSession, source: Source, *, store: str | None = None
 ) -> DataFrame:
-    """Apply each delivery of calls in turn as an upsert, so that retimings replace older rows.
+    """Merge deliveries of calls into a table as upserts, so that retimings replace older rows.
 
-    Returns the table ``current_stop_times``. Each delivery is one commit, and a run that stopped
-    can simply be repeated.
+    Returns the table ``current_stop_times``. It comes out the same whether the deliveries are given
+    together, one by one or again, so they are read once and merged in one commit.
     """
     calls, target = open_feed(spark, source).keyed("stop_times"), Store(spark, store)
     table = "current_stop_times"
     with target.transaction() as changes:
         if table not in changes.tables:
             changes.create(table, STOP_TIMES.schema.add("first_delivery_no", INTEGER))
-    deliveries = calls.select("delivery_no").distinct().orderBy("delivery_no")
-    for (delivery_no,) in deliveries.collect():
-        upsert(target, table, STOP_TIMES, calls.where(F.col("delivery_no") == delivery_no))
+    upsert(target, table, STOP_TIMES, calls)
     return target.read(table)
 
 
-def upsert(store: Store, table: str, spec: TableSpec, delivery: DataFrame) -> None:
-    """Merge one delivery's rows, all with complete keys, into a table with ``first_delivery_no``.
+def upsert(store: Store, table: str, spec: TableSpec, deliveries: DataFrame) -> None:
+    """Merge rows with complete keys into a table that also has each key's ``first_delivery_no``.
 
     Within a delivery the first row of a key counts. It replaces a row of an earlier delivery whole.
     """
-    latest_first = [F.bitwise_not("delivery_no"), "row_id"]
+    first = "first_delivery_no"
+    per_key = deliveries.groupBy(*spec.key).agg(
+        F.min_by(F.struct(*deliveries.columns), latest_first()).alias("offered"),
+        F.min("delivery_no").alias(first),
+    )
+    offered, holder = F.col("offered"), F.col("displaced")
+    keeps_its_place = holder.isNotNull() & (latest_first(holder) <= latest_first(offered))
+    current = F.when(keeps_its_place, holder.dropFields(first)).otherwise(offered)
     with store.transaction() as changes:
-        winners = winning_rows(delivery, changes.read(table), spec.key, latest_first)
-        first_seen = F.least("delivery_no", "displaced.first_delivery_no")
-        changes.merge(table, winners.withColumn("first_delivery_no", first_seen))
+        changed = (
+            with_displaced(materialize(per_key), changes.read(table), spec.key)
+            .where(~keeps_its_place | (F.col(first) < holder[first]))
+            .withColumn("current", current)
+            .select("current.*", F.least(first, holder[first]).alias(first), holder)
+        )
+        changes.merge(table, changed, [*spec.key, "delivery_no", "row_id", first])
 
 
 def trip_version_history(

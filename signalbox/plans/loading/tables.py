@@ -5,16 +5,18 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.operators.keys import accepted_rows, drop_repeats, new_rows
+from signalbox.operators.keys import accepted_rows, drop_repeats, near_values, new_rows
+from signalbox.operators.ordered import largest_group
 from signalbox.operators.relational import literal_rows, union_all
-from signalbox.schema import TABLES, TableSpec, parents_first
+from signalbox.schema import STOP_TIMES, TABLES, NullKeys, TableSpec, parents_first
 from signalbox.session import concurrently
-from signalbox.sources.feed import Source, open_feed
-from signalbox.sources.store import Store, Transaction
+from signalbox.sources.feed import LONGEST_TRIP, Source, open_feed
+from signalbox.sources.store import Snapshot, Store, Transaction
 
 logger = logging.getLogger(__name__)
 
@@ -23,10 +25,11 @@ def create_tables(store: Store, specs: Iterable[TableSpec] = TABLES.values()) ->
     """Create the tables that a store lacks and migrate those recorded under an older schema.
 
     Migration rebuilds a table: new columns are null, rows that lack a value now required are
-    skipped, and the first row of each current key stays. Current tables are left untouched.
+    skipped, and the first row of each current key stays. Current tables are left untouched. A table
+    that has once been told to take nulls in its key as equal goes on doing so.
     """
     with store.transaction() as changes:
-        for spec in specs:
+        for spec in (_under_recorded_rule(changes, given) for given in specs):
             stored = changes.tables.get(spec.name)
             if stored is None:
                 changes.create(spec.name, spec.schema, spec.constraints)
@@ -40,31 +43,47 @@ def create_tables(store: Store, specs: Iterable[TableSpec] = TABLES.values()) ->
 def insert_rows(
     changes: Transaction,
     offered: Mapping[str, DataFrame],
-    specs: Mapping[str, TableSpec] = TABLES,
     on_table_done: Callable[[str], None] | None = None,
+    *,
+    parse_seconds: float = 0,
+    has_new_ids: bool = False,
 ) -> dict[str, int]:
     """Insert the offered rows whose keys are new, and return how many each table took.
 
     Stored rows always win, and rows whose parents are missing go in like any other. The offered
     rows must have their required values. Parents are written first, independent tables at once.
+
+    Args:
+        changes: The transaction of the load.
+        offered: The rows for each table, with distinct row ids.
+        on_table_done: Called with the name of each table once it is written.
+        parse_seconds: Time already spent on reading the rows, to include in the log.
+        has_new_ids: Whether the row ids are known to lie beyond the stored ones.
     """
 
     def insert(spec: TableSpec) -> tuple[str, int]:
-        started = time.monotonic()
-        count = changes.append(
-            spec.name, new_rows(offered[spec.name], changes.read(spec.name), spec)
-        )
-        logger.info("%s: inserted %d rows in %.1f s", spec.name, count, time.monotonic() - started)
+        started, name = time.monotonic() - parse_seconds, spec.name
+        rows = offered[name] if has_new_ids else _with_unused_ids(changes, name, offered[name])
+        count = changes.append(name, new_rows(rows, _possible_rivals(changes, spec, rows), spec))
+        if count and name == STOP_TIMES.name:
+            longest = largest_group(changes.read_added(name), ["trip_id"])
+            changes.tables[name].parts[-1].notes[LONGEST_TRIP] = longest
+        log_insert(name, count, time.monotonic() - started)
         if on_table_done:
-            on_table_done(spec.name)
-        return spec.name, count
+            on_table_done(name)
+        return name, count
 
     inserted: dict[str, int] = {}
-    for tier in parents_first(specs[name] for name in offered):
+    for tier in parents_first(_under_recorded_rule(changes, TABLES[name]) for name in offered):
         inserted.update(concurrently(changes.spark, insert, tier))
     return inserted
 
 
+def log_insert(name: str, count: int, seconds: float) -> None:
+    """Say how many rows a table took, and how long reading and writing them lasted."""
+    logger.info("%s: read and inserted %d rows in %.1f s", name, count, seconds)
+
+
 def import_rows(
     store: Store,
     offered: Mapping[str, DataFrame],
@@ -77,7 +96,7 @@ def import_rows(
     """
     create_tables(store, specs.values())
     with store.transaction() as changes:
-        insert_rows(changes, offered, specs, on_table_done)
+        insert_rows(changes, offered, on_table_done)
     return changes
 
 
@@ -101,3 +120,30 @@ def stored_feed(
     store = Store(spark, path)
     import_rows(store, {name: feed.accepted(name) for name in names})
     return store
+
+
+def _under_recorded_rule(tables: Snapshot, spec: TableSpec) -> TableSpec:
+    """The spec, taking nulls in the key as equal if the stored table does."""
+    stored = tables.tables.get(spec.name)
+    if stored and stored.constraints.get("null_keys") == NullKeys.WHEN_KEYS_EQUAL:
+        return replace(spec, null_keys=NullKeys.WHEN_KEYS_EQUAL)
+    return spec
+
+
+def _with_unused_ids(tables: Snapshot, name: str, rows: DataFrame) -> DataFrame:
+    """The rows under their own ids, or, if any is stored, all moved past the stored ones."""
+    table, ids = tables.tables[name], rows.select("row_id")
+    lowest = ids.agg(F.min("row_id")).first()[0] if table.rows else None
+    if lowest is None or lowest > table.last_row_id:
+        return rows
+    if tables.read(name).where(F.col("row_id") >= lowest).join(ids, "row_id").isEmpty():
+        return rows
+    return rows.withColumn("row_id", F.col("row_id") - lowest + table.last_row_id + 1)
+
+
+def _possible_rivals(tables: Snapshot, spec: TableSpec, offered: DataFrame) -> DataFrame:
+    """The stored rows, or just those near the offered keys if a copy is sorted by the key."""
+    leading = spec.key[0]
+    if not any(leading in part.sorted_copies for part in tables.tables[spec.name].parts):
+        return tables.read(spec.name)
+    return near_values(tables.read(spec.name, sorted_by=leading), offered, leading)

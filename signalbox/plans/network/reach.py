@@ -70,7 +70,8 @@ def earliest_arrivals(
     def ride(reached: DataFrame) -> DataFrame:
         is_catchable = F.col("can_board") & (F.col("departure") >= F.col("cost"))
         boardings = lookup(calls, reached, "node").where(is_catchable).drop("arrival")
-        alightings = calls.where("can_alight").join(boardings, "trip_id", "left_semi")
+        boarded_trips = boardings.select("trip_id").distinct()
+        alightings = lookup(calls.where("can_alight"), boarded_trips, "trip_id", "left_semi")
         # At one call, alighting sorts before boarding because it has no departure.
         aboard = along(
             union_all([alightings.drop("departure"), boardings]),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from functools import cache, cached_property
 
@@ -15,13 +16,17 @@ from signalbox.operators.keys import (
     drop_repeats,
     first_per_key,
     is_filled,
+    near_values,
 )
 from signalbox.operators.ordered import Running, along, largest_group
 from signalbox.operators.relational import lookup
 from signalbox.schema import TABLES
 from signalbox.sources.csv_folder import read_feed_folder
 from signalbox.sources.raw import read_raw
-from signalbox.sources.store import Store
+from signalbox.sources.store import Snapshot, Store
+
+# What a load notes of each part of ``stop_times``: the most rows that one trip has in it.
+LONGEST_TRIP = "longest_trip"
 
 
 class Feed:
@@ -32,12 +37,11 @@ class Feed:
     already. Raw rows are cleaned as part of each job, in just the columns that the job reads.
     """
 
-    def __init__(
-        self, read: Callable[[str], DataFrame], *, is_clean: bool, store: Store | None = None
-    ):
+    store: Store | None = None
+
+    def __init__(self, read: Callable[[str], DataFrame], *, is_clean: bool):
         self._read = cache(read)
         self._is_clean = is_clean
-        self.store = store
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> Feed:
@@ -69,15 +73,17 @@ class Feed:
         rows = self.keyed(name)
         return rows if self._is_clean else first_per_key(rows, TABLES[name].key)
 
-    @cached_property
-    def longest_trip(self) -> int:
-        """The most rows that any trip id has in ``stop_times``, measured once."""
-        return largest_group(self.keyed("stop_times"), ["trip_id"])
+    def table_around(self, name: str, wanted: DataFrame, column: str) -> DataFrame:
+        """Clean rows that include all whose column has one of the wanted values."""
+        return self.table(name)
 
-    @property
+    @cached_property
     def has_long_trips(self) -> bool:
         """Whether some trip has too many rows to go to one task."""
-        return self.longest_trip > max_group_rows(self.raw("stop_times").sparkSession)
+        limit = max_group_rows(self.raw("stop_times").sparkSession)
+        if self._trip_length_bound() <= limit:
+            return False
+        return largest_group(self.keyed("stop_times"), ["trip_id"]) > limit
 
     def stop_times_by_trip(self) -> DataFrame:
         """The clean ``stop_times``, for a job that goes on to work trip by trip.
@@ -103,6 +109,26 @@ class Feed:
             return lookup(calls, trips, "trip_id")
         return calls.join(trips, "trip_id")
 
+    def _trip_length_bound(self) -> float:
+        """The most rows that a trip can have, as far as is known without reading any."""
+        return math.inf
+
+
+class StoredFeed(Feed):
+    """A feed as of one commit of a store, whose sorted copies and notes spare jobs some reading."""
+
+    def __init__(self, snapshot: Snapshot, store: Store | None = None):
+        super().__init__(snapshot.read, is_clean=True)
+        self._snapshot, self.store = snapshot, store
+
+    def table_around(self, name: str, wanted: DataFrame, column: str) -> DataFrame:
+        """The rows near the wanted values, from the copy sorted by that column if there is one."""
+        return near_values(self._snapshot.read(name, sorted_by=column), wanted, column)
+
+    def _trip_length_bound(self) -> float:
+        parts = self._snapshot.tables["stop_times"].parts
+        return sum(part.notes.get(LONGEST_TRIP, part.rows) for part in parts)
+
 
 Source = str | Store | Feed
 
@@ -113,7 +139,7 @@ def open_feed(spark: SparkSession, source: Source) -> Feed:
         return source
     store = source if isinstance(source, Store) else Store(spark, source)
     if store.exists():
-        return Feed(store.snapshot().read, is_clean=True, store=store)
+        return StoredFeed(store.snapshot(), store)
     if any(store.folder.contains(spec.file_name) for spec in TABLES.values()):
         return Feed.from_frames(read_feed_folder(spark, store.folder.path).tables())
     return Feed(lambda name: read_raw(spark, store.folder.path, name), is_clean=False)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -31,20 +31,25 @@ from signalbox.session import concurrently
 
 @dataclass
 class Part:
-    """The rows that one write added to a table, and any sorted copies of them by sort key."""
+    """The rows that one write added to a table, and any sorted copies of them by sort key.
+
+    The rows never change, so what a job ``notes`` about them stays true.
+    """
 
     folder: str
     rows: int
     last_row_id: int | None = None
     sorted_copies: dict[str, str] = field(default_factory=dict)
+    notes: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass
 class StoredTable:
     """What a commit records about one table.
 
-    ``retired`` parts list superseded row ids. ``bucketed`` describes a copy of the whole table that
-    is hashed into buckets by a join key, and is forgotten when the table changes.
+    ``retired`` parts name superseded rows by the ``identity`` columns: the key, and what tells its
+    versions apart. ``bucketed`` describes a copy of the whole table that is hashed into buckets by
+    a join key, and is forgotten when the table changes.
     """
 
     schema: dict
@@ -52,6 +57,7 @@ class StoredTable:
     partition_by: str | None = None
     parts: list[Part] = field(default_factory=list)
     retired: list[Part] = field(default_factory=list)
+    identity: list[str] = field(default_factory=lambda: ["row_id"])
     bucketed: dict | None = None
 
     @classmethod
@@ -104,17 +110,18 @@ class Snapshot:
         table = self.tables[name]
         if table.bucketed and not sorted_by:
             return self._scan_buckets(table)
-        rows = self._scan(table, [p.sorted_copies.get(sorted_by, p.folder) for p in table.parts])
+        rows = self.read_parts(name, table.parts, sorted_by)
         if not table.retired:
             return rows
-        paths = [self._folder.path_of(part.folder) for part in table.retired]
-        retired = self.spark.read.schema("row_id bigint").parquet(*paths)
-        return rows.join(retired, "row_id", "left_anti").select(*rows.columns)
+        retired = self.read_parts(name, table.retired).select(*table.identity)
+        return rows.join(retired, table.identity, "left_anti").select(*rows.columns)
 
-    def _scan(self, table: StoredTable, folders: list[str]) -> DataFrame:
+    def read_parts(self, name: str, parts: list[Part], sorted_by: str | None = None) -> DataFrame:
+        """Scan some parts of a table as they were written, retired rows included."""
+        table = self.tables[name]
         schema = StructType.fromJson(table.schema)
         reader = self.spark.read.schema(schema)
-        paths = [self._folder.path_of(folder) for folder in folders]
+        paths = [self._folder.path_of(p.sorted_copies.get(sorted_by, p.folder)) for p in parts]
         if not paths:
             return no_rows(self.spark, schema)
         if table.partition_by:
@@ -143,8 +150,8 @@ class Transaction(Snapshot):
 
     def read_added(self, name: str) -> DataFrame:
         """Scan just the rows that this transaction added to a table."""
-        table = self.tables[name]
-        return self._scan(table, [p.folder for p in table.parts if p.folder in self._written])
+        parts = self.tables[name].parts
+        return self.read_parts(name, [part for part in parts if part.folder in self._written])
 
     def create(
         self,
@@ -177,27 +184,44 @@ class Transaction(Snapshot):
         self.create(name, rows.schema, constraints, partition_by)
         return self.append(name, rows)
 
-    def merge(self, name: str, winners: DataFrame) -> DataFrame:
+    def merge(self, name: str, winners: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Add rows and retire for good the stored rows in their ``displaced`` column.
 
-        The cost follows the change, not the table, because no stored file is rewritten. Returns a
-        scan of the winners, from which callers can update what they derive from the table.
+        ``identity`` is the table's key followed by columns in which all versions of a key differ,
+        none of them null. Rows are written in that order, so that a later merge can skip most of
+        them, and no stored file is rewritten. Returns a scan of the winners, from which callers can
+        update what they derive from the table.
         """
+        if self.tables[name].retired and self.tables[name].identity != list(identity):
+            self._drop_retired(name)
         table = self.tables[name]
-        part = self._write(name, winners)
+        table.identity = list(identity)
+        part = self._write(name, _in_order(winners, identity))
         written = self.spark.read.schema(winners.schema).parquet(self._folder.path_of(part.folder))
         if part.rows and table.parts:
-            retired = self._write(name, written.select("displaced.row_id").dropna())
+            retired = self._write(name, written.select("displaced.*").select(*identity).dropna())
             if retired.rows:
                 table.retired.append(retired)
         table.add(part)
         return written
 
     def compact(self, name: str) -> None:
-        """Rewrite a table as one part without retired rows, which makes it cheaper to read."""
+        """Join a table's newest parts, back to the first that is larger than all after it.
+
+        A row is then rewritten only when its part at least doubles. The whole table is rewritten
+        once it has a retired row for every four live ones.
+        """
         table = self.tables[name]
-        if len(table.parts) + len(table.retired) > 1:
-            self.replace(name, self.read(name), table.constraints, table.partition_by)
+        if 4 * sum(part.rows for part in table.retired) >= table.rows > 0:
+            self._drop_retired(name)
+            return
+        for parts in (table.parts, table.retired):
+            first = len(parts) - 2
+            while first > 0 and parts[first - 1].rows <= sum(part.rows for part in parts[first:]):
+                first -= 1
+            if first >= 0:
+                small = self.read_parts(name, parts[first:])
+                parts[first:] = [self._write(name, _in_order(small, table.identity))]
 
     def sort(self, name: str, key: str) -> None:
         """Give each part that lacks one a copy sorted by ``key``.
@@ -208,16 +232,20 @@ class Transaction(Snapshot):
         table = self.tables[name]
 
         def copy(part: Part) -> None:
-            ranged = self._scan(table, [part.folder]).repartitionByRange(key, "row_id")
-            written = self._write(name, ranged.sortWithinPartitions(key, "row_id"))
-            part.sorted_copies[key] = written.folder
+            ordered = _in_order(self.read_parts(name, [part]), [key, "row_id"])
+            part.sorted_copies[key] = self._write(name, ordered).folder
 
         concurrently(self.spark, copy, [p for p in table.parts if key not in p.sorted_copies])
 
     def bucket(self, name: str, key: str, buckets: int) -> None:
-        """Give a table a copy that is joined and grouped by ``key`` without a shuffle."""
+        """Give a table a copy that is joined and grouped by ``key`` without a shuffle.
+
+        Several tasks share the writing of a bucket that a frequent key has swollen.
+        """
         folder = self._new_folder(name)
-        writer = self.read(name).repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        placed = self.read(name).withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
+        dealt = placed.hint("rebalance", "_bucket").drop("_bucket")
+        writer = dealt.write.bucketBy(buckets, key).sortBy(key)
         writer.saveAsTable(_catalog_name(folder), "parquet", path=self._folder.path_of(folder))
         self.tables[name].bucketed = {"folder": folder, "key": key, "buckets": buckets}
 
@@ -228,6 +256,11 @@ class Transaction(Snapshot):
             self.version += 1
             self._folder.create_text(_commit_file(self.version), json.dumps(state))
 
+    def _drop_retired(self, name: str) -> None:
+        table = self.tables[name]
+        live = self._write(name, _in_order(self.read(name), table.identity))
+        table.parts, table.retired = [live], []
+
     def _state(self) -> dict:
         tables = {name: asdict(table) for name, table in self.tables.items()}
         return {"tables": tables, "marks": dict(self.marks)}
@@ -290,6 +323,13 @@ class Store:
         return [self.folder.path_of(folder) for folder in found if folder not in used]
 
 
+def _in_order(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows dealt to files by ranges of these columns, or just evenly if they have none of them."""
+    if not set(columns) <= set(rows.columns):
+        return rows.hint("rebalance")
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
 

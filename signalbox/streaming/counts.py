@@ -2,7 +2,8 @@
 
 Each keeps a narrow table of the row that holds each key, with the group under which it was counted.
 A batch adds one for each row that takes a key and withdraws one for each row that loses it, so the
-totals are never recounted and nothing is held in executor memory.
+totals are never recounted and nothing is held in executor memory. The table is sorted by key, and a
+batch reads only the ranges of trips that it touches.
 """
 
 from __future__ import annotations
@@ -56,10 +57,11 @@ class _LiveCount:
         return target.read(self.name)
 
     def _apply(self, changes: Transaction, batch: DataFrame) -> None:
-        table, columns = f"{self.name}_counted", [*self.key, *self.precedence, *self.group]
+        table, identity = f"{self.name}_counted", [*self.key, *self.precedence]
+        columns = [*identity, *self.group]
         counted = read_or_create(changes, table, self.classify(batch).select(*columns))
         winners = self.classify(winning_rows(batch, counted, self.key, self.precedence))
-        merged = changes.merge(table, winners.select(*columns, "displaced"))
+        merged = changes.merge(table, winners.select(*columns, "displaced"), identity)
         added = merged.select(*self.group, F.lit(1).alias(self.count))
         withdrawn = merged.select("displaced.*").select(*self.group, F.lit(-1).alias(self.count))
         add_to_totals(changes, self.name, added.unionByName(withdrawn).dropna(), self.group)

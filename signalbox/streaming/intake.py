@@ -26,8 +26,8 @@ def stream_import_stop_times(
 
     def merge_batch(changes: Transaction, batch: DataFrame) -> None:
         stored = read_or_create(changes, "stop_times", batch, STOP_TIMES.constraints)
-        offered = accepted_rows(batch, STOP_TIMES)
-        changes.merge("stop_times", winning_rows(offered, stored, STOP_TIMES.key, ["row_id"]))
+        winners = winning_rows(accepted_rows(batch, STOP_TIMES), stored, STOP_TIMES.key, ["row_id"])
+        changes.merge("stop_times", winners, [*STOP_TIMES.key, "row_id"])
         changes.append("quarantine", refused_rows(batch, STOP_TIMES))
 
     calls = stream_raw(spark, source, "stop_times", pace.files_per_batch)

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.operators.keys import is_filled
+from signalbox.operators.keys import is_filled, with_displaced
 from signalbox.operators.relational import union_all
 from signalbox.schema import STOP_TIMES, TRIPS, TableSpec
 from signalbox.sources.raw import stream_raw
 from signalbox.sources.store import Store, Transaction
 from signalbox.streaming.runner import CATCH_UP, Pace, read_or_create, run_into_store
 
-_RESULT = "orphan_calls"
+_CALL_KEYS, _TRIP_STATUS = "streamed_call_keys", "trip_arrival_status"
 
 
 def stream_orphan_calls(
@@ -20,44 +20,43 @@ def stream_orphan_calls(
 ) -> DataFrame:
     """Keep a list of the trips that are ``missing``, or ``late`` compared with their first call.
 
-    Calls and trips meet in one running aggregate per trip id rather than in a stream join, which
-    could only report a missing trip by giving up on it. The state holds every call's key, so use
-    the RocksDB state store, as the recommended session settings do.
+    Calls and trips meet in the stored table ``trip_arrival_status`` rather than in a stream join,
+    which could only report a missing trip by giving up on it. A batch reads and revises only the
+    trips that it touches, and nothing is held in executor memory.
     """
 
-    def arrivals(spec: TableSpec) -> DataFrame:
+    def arrivals(spec: TableSpec, delivery: str) -> DataFrame:
         rows = stream_raw(spark, source, spec.name, pace.files_per_batch)
-        return rows.where(is_filled(spec, spec.key)).select(*spec.key, "delivery_no")
-
-    calls, trips, target = arrivals(STOP_TIMES), arrivals(TRIPS), Store(spark, store)
-    events = union_all(
-        [
-            calls.dropDuplicates(list(STOP_TIMES.key)).select("trip_id", "stop_sequence"),
-            calls.select("trip_id", F.col("delivery_no").alias("first_call_delivery")),
-            trips.toDF("trip_id", "trip_delivery"),
-        ]
-    )
-    per_trip = events.groupBy("trip_id").agg(
+        keyed = rows.where(is_filled(spec, spec.key))
+        return keyed.select(*spec.key, F.col("delivery_no").alias(delivery))
+
+    calls, trips = arrivals(STOP_TIMES, "first_call_delivery"), arrivals(TRIPS, "trip_delivery")
+    target = Store(spark, store)
+    run_into_store(union_all([calls, trips]), target, _TRIP_STATUS, pace, _revise_trips)
+    return target.read(_TRIP_STATUS).dropna(subset="status").drop("revision")
+
+
+def _revise_trips(changes: Transaction, batch: DataFrame) -> None:
+    """Count the batch's new calls, and write a new revision of each trip that it names."""
+    keys = batch.select(*STOP_TIMES.key).dropna().distinct()
+    compared = with_displaced(keys, read_or_create(changes, _CALL_KEYS, keys), STOP_TIMES.key)
+    unseen = compared.where(F.col("displaced").isNull())
+    new_calls = changes.merge(_CALL_KEYS, unseen, STOP_TIMES.key).drop("displaced")
+
+    deliveries = ("first_call_delivery", "trip_delivery")
+    news = union_all([batch.drop("stop_sequence"), new_calls]).groupBy("trip_id")
+    news = news.agg(
+        F.lit(None).cast("string").alias("status"),
         F.count("stop_sequence").alias("call_count"),
-        F.min("first_call_delivery").alias("first_call_delivery"),
-        F.min("trip_delivery").alias("trip_delivery"),
+        *(F.min(name).alias(name) for name in deliveries),
+        F.lit(1).cast("bigint").alias("revision"),
+    )
+    summed = {n: F.col(n) + F.zeroifnull(f"displaced.{n}") for n in ("call_count", "revision")}
+    lowest = {name: F.least(name, f"displaced.{name}") for name in deliveries}
+    first_call, trip = map(F.col, deliveries)
+    revised = (
+        with_displaced(news, read_or_create(changes, _TRIP_STATUS, news), ["trip_id"])
+        .withColumns(summed | lowest)
+        .withColumn("status", F.when(trip.isNull(), "missing").when(trip > first_call, "late"))
     )
-    run_into_store(per_trip, target, _RESULT, pace, _revise_list)
-    return target.read(_RESULT)
-
-
-def _revise_list(changes: Transaction, batch: DataFrame) -> None:
-    """Replace the entries of the trips that the batch changed."""
-    trip_delivery = F.col("trip_delivery")
-    is_late = trip_delivery > F.col("first_call_delivery")
-    status = F.when(trip_delivery.isNull(), "missing").when(is_late, "late")
-    # The batch is read twice, and each evaluation would run its stateful operators again.
-    batch.persist()
-    try:
-        entries = batch.where(status.isNotNull()).select(
-            "trip_id", status.alias("status"), "call_count", "first_call_delivery", trip_delivery
-        )
-        unchanged = read_or_create(changes, _RESULT, entries).join(batch, "trip_id", "left_anti")
-        changes.replace(_RESULT, unchanged.unionByName(entries))
-    finally:
-        batch.unpersist()
+    changes.merge(_TRIP_STATUS, revised, ["trip_id", "revision"])

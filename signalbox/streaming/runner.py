@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from signalbox.operators.relational import no_rows
 from signalbox.sources.store import Store, Transaction
 
-# A table that is read in every batch is rewritten once it has this many parts.
-_MAX_PARTS = 64
+# A table's small parts are joined once it has this many.
+_MAX_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,9 @@ def run_into_store(
             if name not in changes.marks or batch_no > changes.marks[name]:
                 apply_batch(changes, batch)
                 changes.marks[name] = batch_no
+                for table_name, table in changes.tables.items():
+                    if max(len(table.parts), len(table.retired)) >= _MAX_PARTS:
+                        changes.compact(table_name)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
@@ -66,11 +69,9 @@ def run_into_store(
 def read_or_create(
     changes: Transaction, name: str, like: DataFrame, constraints: dict | None = None
 ) -> DataFrame:
-    """Scan a table that every batch reads, creating or compacting it first as needed."""
+    """Scan a table that every batch reads, creating it first if need be."""
     if name not in changes.tables:
         changes.create(name, like.schema, constraints)
-    elif len(changes.tables[name].parts) >= _MAX_PARTS:
-        changes.compact(name)
     return changes.read(name)
 
 

@@ -9,6 +9,7 @@ from signalbox import Store, open_feed
 from signalbox.plans import calendars, loading, publishing, quality
 from signalbox.plans.loading.tables import stored_feed
 from signalbox.schema import TABLES, TABLES_WITH_NULL_SAFE_TRANSFERS, TRANSFERS, TRANSLATIONS
+from signalbox.sources.store import Transaction
 from tests.support.compare import ask, assert_same_rows, rows_of
 from tests.support.feeds import table, write_raw
 
@@ -53,8 +54,10 @@ def test_a_store_describes_its_columns(spark, awkward):
 def test_stop_level_transfers_pile_up_unless_nulls_are_equal(spark, store, tmp_path, specs, stored):
     rules = offered(spark, tmp_path, transfers=[STOP_RULE, STOP_RULE])
     loading.import_rows(store, rules, specs)
-    loading.import_rows(store, rules, specs)
-    assert store.read("transfers").count() == stored
+    loading.import_rows(store, rules)
+    assert sorted(rows_of(store.read("transfers").select("row_id"))) == [
+        (n + 1,) for n in range(stored)
+    ]
 
 
 def test_a_stopped_import_is_invisible_and_can_be_run_again(spark, store, tmp_path):
@@ -126,6 +129,49 @@ def test_repeating_upserts_changes_nothing(spark, store, tmp_path):
     assert store.snapshot().version == version
 
 
+def test_upserts_one_by_one_in_any_order_equal_one_of_all(spark, store, tmp_path):
+    calls = table(
+        "row_id delivery_no trip_id stop_sequence stop_id",
+        (7, 2, "T", 1, "B"),
+        (7, 3, "T", 1, "C"),
+        (7, 1, "T", 1, "A"),
+    )
+    for number, call in enumerate(calls):
+        delivery = write_raw(tmp_path / str(number), stop_times=[call])
+        current = loading.upsert_stop_times(spark, delivery, store=store.folder.path)
+    assert rows_of(current.select("delivery_no", "stop_id", "first_delivery_no")) == [(3, "C", 1)]
+
+
+def test_a_refresh_reads_only_what_changed_and_misses_nothing(spark, store, tmp_path, monkeypatch):
+    trips = table("trip_id route_id service_id", ("T1", "late", "S"), ("T2", "never", "S"))
+    first = {"agency": [{"agency_id": "A"}], "calendar": [{"service_id": "S"}], "trips": trips}
+    loading.import_rows(store, offered(spark, tmp_path / "1", routes=[{"route_id": "R"}], **first))
+    loading.refresh_store(store)
+    routes = table("route_id agency_id", ("late", "nobody"))
+    loading.import_rows(store, offered(spark, tmp_path / "2", routes=routes))
+
+    scanned, replace_table = {}, Transaction.replace
+
+    def noting_files(changes, name, rows):
+        scanned[name] = {file.split("/")[-3] for file in rows.inputFiles()}
+        return replace_table(changes, name, rows)
+
+    monkeypatch.setattr(Transaction, "replace", noting_files)
+    loading.refresh_store(store)
+
+    assert scanned["table_statistics"] == {"routes", "table_statistics"}
+    assert_same_rows(
+        store.read("foreign_key_violations").select("child_table", "child_row_id", "missing_value"),
+        [("trips", 2, "never"), ("routes", 2, "nobody")],
+    )
+    statistics = store.read("table_statistics")
+    assert statistics.count() == 83
+    assert_same_rows(
+        statistics.where("column_name = 'route_id'").select("table_name", "distinct_count"),
+        [("routes", 2), ("trips", 2)],
+    )
+
+
 def test_statistics_are_exact_and_kept_with_the_store(spark, awkward, awkward_store):
     counts = " UNION ALL ".join(
         f"SELECT '{name}', '{c}', count(*), count(*) - count({c}), count(DISTINCT {c}) "

@@ -9,7 +9,7 @@ from signalbox import Store
 from signalbox.operators.keys import winning_rows
 from signalbox.operators.relational import literal_rows
 from signalbox.scratch import materialize
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -17,6 +17,11 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "a store"))
 
 
+def merge_names(changes, offered):
+    winners = winning_rows(offered, changes.read("names"), ["name"], ["row_id"])
+    changes.merge("names", winners, ["name", "row_id"])
+
+
 def test_a_failed_transaction_leaves_only_an_unused_folder(spark, store):
     store.publish(numbers=spark.range(3))
     with pytest.raises(RuntimeError), store.transaction() as changes:
@@ -45,7 +50,7 @@ def test_merging_retires_displaced_rows_until_compaction_drops_them(spark, store
     store.publish(names=literal_rows(spark, [(5, "a"), (6, "b")], columns))
     with store.transaction() as changes:
         offered = literal_rows(spark, [(1, "a"), (2, "a"), (7, "b"), (8, "c")], columns)
-        changes.merge("names", winning_rows(offered, changes.read("names"), ["name"], ["row_id"]))
+        merge_names(changes, offered)
     assert_same_rows(store.read("names"), [(1, "a"), (6, "b"), (8, "c")])
     assert changes.tables["names"].rows == 3
 
@@ -55,6 +60,20 @@ def test_merging_retires_displaced_rows_until_compaction_drops_them(spark, store
     assert (len(changes.tables["names"].parts), changes.tables["names"].retired) == (1, [])
 
 
+def test_compaction_joins_only_the_small_parts(spark, store):
+    store.publish(names=spark.range(100).selectExpr("id + 10 AS row_id", "string(id) AS name"))
+    with store.transaction() as changes:
+        for name in ("1", "2", "new"):
+            merge_names(changes, literal_rows(spark, [(10, name)], "row_id bigint, name string"))
+        large, expected = changes.tables["names"].parts[0], rows_of(changes.read("names"))
+        changes.compact("names")
+
+    table = store.snapshot().tables["names"]
+    assert table.parts[0] == large and len(expected) == table.rows == 101
+    assert [[part.rows for part in parts] for parts in (table.parts, table.retired)] == [[100, 3], [2]]
+    assert_same_rows(store.read("names"), expected)
+
+
 def test_a_partitioned_table_reads_back_in_its_own_column_order(spark, store):
     rows = spark.range(4).select((F.col("id") % 2).alias("half"), "id")
     with store.transaction() as changes:

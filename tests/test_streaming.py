@@ -7,11 +7,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from signalbox import Store, streaming
+from signalbox import Store, open_feed, streaming
 from signalbox.definitions import definitions
 from signalbox.jobs import JOBS
+from signalbox.plans import loading
 from signalbox.sources.store import Transaction
+from signalbox.streaming import runner
 from tests.support.compare import ask, assert_matches_sql, assert_same_rows
+from tests.support.feeds import table, write_csv_folder, write_raw
 from tests.support.packages import packaged_files
 
 STREAMED_TABLES = {
@@ -51,6 +54,11 @@ def store(tmp_path):
     return str(tmp_path / "store")
 
 
+@pytest.fixture(autouse=True)
+def early_compaction(monkeypatch):
+    monkeypatch.setattr(runner, "_MAX_PARTS", 2)
+
+
 def run_with_a_restart(spark, job, inbox, store):
     inbox.land(0)
     job(spark, inbox.path, store=store)
@@ -103,3 +111,20 @@ def test_a_batch_replayed_after_its_commit_is_not_applied_twice(spark, awkward,
 def test_a_stream_without_files_has_an_empty_result(spark, awkward, tmp_path):
     inbox = Inbox(awkward, tmp_path / "inbox", ["stop_times"])
     assert streaming.stream_peak_hours(spark, inbox.path).collect() == []
+
+
+def test_three_loaders_whose_row_ids_overlap_share_a_store(spark, tmp_path, store):
+    def calls(folder, *rows):
+        return write_raw(tmp_path / folder, stop_times=table("row_id trip_id stop_sequence", *rows))
+
+    files = write_csv_folder(tmp_path / "csv", stop_times="trip_id,stop_sequence\nA,1\nA,2\nA,3\n")
+    loading.import_feed(spark, files, store, refresh=False)
+    streaming.stream_import_stop_times(spark, calls("live", (1, "A", 2), (3, "B", 1)), store=store)
+    raw = open_feed(spark, calls("raw", (2, "C", 1), (3, "B", 1))).accepted("stop_times")
+    stored = loading.import_rows(Store(spark, store), {"stop_times": raw})
+
+    assert stored.tables["stop_times"].rows == 5
+    assert_same_rows(
+        stored.read("stop_times").select("row_id", "trip_id", "stop_sequence"),
+        [(2, "A", 1), (1, "A", 2), (4, "A", 3), (3, "B", 1), (5, "C", 1)],
+    )
