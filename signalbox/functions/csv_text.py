@@ -37,15 +37,14 @@ def lines(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(pattern), 1)
 
 
-def has_odd_quotes(line: Column) -> Column:
-    """Whether a line has an odd number of quotes, as the ends of a record over many lines do."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return line.contains('"') & (quotes % 2 == 1)
-
-
 def ends_quoted(line: Column) -> Column:
     """Whether a line that starts a record leaves a quoted field open."""
-    return line.rlike(rf'\A(?:{_FIELD},)*?{_QUOTED}"[^"]*+\z')
+    return line.contains('"') & line.rlike(rf'\A(?:{_FIELD},)*?{_QUOTED}"[^"]*+\z')
+
+
+def stays_quoted(line: Column) -> Column:
+    """Whether a line that starts within a quoted field also ends within one."""
+    return ~line.contains('"') | ends_quoted(F.concat(F.lit('"'), line))
 
 
 def without_line_end(line: Column) -> Column:

@@ -22,7 +22,9 @@ def export_agency_feeds(
     """Write a CSV feed folder for each agency under ``output``, and count the records read back.
 
     A folder holds the agency's routes, their trips, calls and calendars, the stops called at with
-    their stations, and the transfers within all of that. Existing files are never replaced.
+    their stations, and the transfers within all of that. Each ``<table>.txt`` is a directory of CSV
+    parts, which :func:`~signalbox.plans.loading.import_feed` reads as one file. Existing files are
+    never replaced.
     """
     output = output or new_folder(spark, "agency-feeds")
     tables = _split_by_agency(open_feed(spark, source))
@@ -55,7 +57,7 @@ def _count_records(spark: SparkSession, output: str, spec: TableSpec) -> DataFra
     """The records in each written file of one table, as Spark's own CSV reader finds them."""
     reader = spark.read.schema(spec.declared_schema).options(**CSV_DIALECT, multiLine=True)
     records = reader.csv(f"{output}/*/{spec.file_name}")
-    folder = F.regexp_extract("path", rf"/([^/]+)/{re.escape(spec.file_name)}(?:/[^/]+)?\z", 1)
+    folder = F.regexp_extract("path", rf"/([^/]+)/{re.escape(spec.file_name)}/[^/]+\z", 1)
     per_file = records.groupBy(F.col("_metadata.file_path").alias("path")).count()
     return per_file.select(folder.alias("folder"), F.lit(spec.name).alias("table_name"), "count")
 

@@ -1,37 +1,35 @@
 """Reading feed folders, which hold one CSV file, ``<table>.txt``, for each table.
 
-``<table>.txt`` may also be a directory of part files, each with a header, which is how a table too
-large for one writer is exported. The parts count as one file, in the order of their names.
+``<table>.txt`` may also be a directory of part files, each with a header, which is how tables are
+exported. The parts count as one file, in the order of their names.
 
 Spark's CSV source can either split a file or respect quoted line breaks in it, and cannot tell the
-order of records. A load needs all three, so the files are scanned as lines, in parallel, and the
-few records that span lines are joined up afterwards.
+order of records. A load needs all three, so the files are scanned as lines, in parallel, and staged
+once. In the tables that have any, the records that span lines are joined up afterwards.
 """
 
 from __future__ import annotations
 
 import logging
+import time
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalbox.files import Folder
 from signalbox.functions import csv_text
 from signalbox.limits import max_group_rows
-from signalbox.operators.ordered import along, last_known, next_row, position
-from signalbox.operators.relational import literal_rows
+from signalbox.operators.ordered import Running, along, last_known, next_row, sum_before
+from signalbox.operators.relational import union_all
 from signalbox.schema import TABLES
 from signalbox.scratch import materialize
 from signalbox.sources import records
 
 logger = logging.getLogger(__name__)
 
-_TABLE_IN_PATH = rf".*/({'|'.join(TABLES)})\.txt(?:/[^/]+)?\z"
-
 
 class FeedRejected(ValueError):
     """A feed folder has a faulty header or lacks a required value."""
@@ -42,14 +40,16 @@ class ParsedFeed:
     """A feed folder after its one pass through the parser.
 
     Attributes:
-        records: The bound records of all tables, whose ``line_no`` rises in file order.
+        records: The bound records of each table, whose ``line_no`` rises in file order.
         row_counts: The number of records of each table that has any.
         faults: Why the feed cannot be loaded; empty if it can.
+        seconds: How long it took to parse and check the files, which are read side by side.
     """
 
-    records: DataFrame
+    records: Mapping[str, DataFrame]
     row_counts: Counter[str]
     faults: list[str]
+    seconds: float
 
     def tables(self, delivery_no: int = 1, after_row_id: int = 0) -> dict[str, DataFrame]:
         """The typed rows of all ten tables, with row ids that rise in file order.
@@ -60,7 +60,7 @@ class ParsedFeed:
         if self.faults:
             raise FeedRejected("; ".join(self.faults))
         return {
-            name: records.typed_records(self.records, spec).select(
+            name: records.typed_records(self.records[name], spec).select(
                 (F.col("line_no") + after_row_id).alias("row_id"),
                 F.lit(delivery_no).cast("bigint").alias("delivery_no"),
                 *spec.columns,
@@ -71,26 +71,30 @@ class ParsedFeed:
 
 def read_feed_folder(spark: SparkSession, path: str) -> ParsedFeed:
     """Parse and validate a feed folder. Missing and empty files are not faults."""
+    started = time.monotonic()
     # How files are split depends on the executors alive at the time, so they are scanned only once.
-    lines = materialize(_scan_lines(spark, Folder(spark, path)))
-    splits = _describe_splits(lines)
-    headers = {split.file: split.headers for split in splits if split.headers}
-    splits = [split for split in splits if split.file in headers]
-
-    numbered = _number_lines(lines, splits, headers)
-    if odd_lines := sum(split.odd_lines for split in splits):
-        numbered = _join_broken_records(numbered, sliced=odd_lines > max_group_rows(spark))
-    record = csv_text.without_line_end(F.col("text"))
-    values = records.bind(F.col("fields"), F.col("places"))
-    bound = (
-        numbered.where((F.col("line_no") > F.col("header_line_no")) & (record != ""))
-        .withColumn("fields", csv_text.fields(record))
-        .select("table_name", "line_no", values.alias("values"))
-    )
-    return _validate(materialize(bound, partition_by="table_name"), splits)
+    staged = materialize(_scan_lines(spark, Folder(spark, path)), partition_by="table_name")
+    splits = materialize(_describe_splits(staged))
+    lines = staged.join(splits.drop("table_name"), ["file", "split"])
+    lines = lines.withColumn("line_no", F.col("scan_id") + F.col("offset"))
+
+    quoting = (F.sum(name).alias(name) for name in ("opening_lines", "quoted_lines"))
+    layouts = splits.groupBy("table_name", "headers").agg(*quoting).collect()
+    broken = {layout.table_name for layout in layouts if layout.opening_lines}
+    is_broken = F.col("table_name").isin(*broken) if broken else F.lit(False)
+    bound = {False: _bind(lines.where(~is_broken))}
+    if broken:
+        quoted = sum(layout.quoted_lines for layout in layouts if layout.table_name in broken)
+        joined = _join_broken_records(lines.where(is_broken), sliced=quoted > max_group_rows(spark))
+        bound[True] = _bind(joined)
+
+    row_counts, faults = _validate(union_all(bound.values()), layouts)
+    by_table = {name: bound[name in broken] for name in TABLES}
+    return ParsedFeed(by_table, row_counts, faults, time.monotonic() - started)
 
 
 def _scan_lines(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each line's ``fields`` if it is a whole record, and what else is needed if it is not."""
     if not folder.contains("."):
         raise FileNotFoundError(folder.path)
     paths = []
@@ -99,87 +103,115 @@ def _scan_lines(spark: SparkSession, folder: Folder) -> DataFrame:
             paths.append(folder.path_of(spec.file_name))
         else:
             logger.warning("%s has no %s; going on without it", folder.path, spec.file_name)
+    text = F.col("value")
     return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        _table_of(F.col("_metadata.file_path")).alias("table_name"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("scan_id"),
-        F.col("value").alias("text"),
-        csv_text.has_odd_quotes(F.col("value")).alias("is_odd"),
+        csv_text.fields(csv_text.without_line_end(text)).alias("fields"),
+        text.isin("", "\r").alias("is_blank"),
+        text.endswith("\r").alias("has_return"),
+        F.when(text.contains('"'), text).alias("quoted_text"),
+        csv_text.ends_quoted(text).alias("opens"),
     )
 
 
-def _describe_splits(lines: DataFrame) -> list[Row]:
-    """A few numbers for each input split, in file order, and the header of each file's first.
+def _table_of(path: Column) -> Column:
+    """The table that a file is named after, or else its directory."""
+    entries = [F.substring_index(F.substring_index(path, "/", -depth), "/", 1) for depth in (1, 2)]
+    file_names = [spec.file_name for spec in TABLES.values()]
+    named = F.coalesce(*(F.when(entry.isin(file_names), entry) for entry in entries))
+    return F.substring_index(named, ".", 1)
 
-    That is one small row per scan task, however many lines there are.
-    """
-    first_line = F.min_by(F.when(F.col("split") == 0, F.col("text")), "scan_id")
-    summaries = lines.groupBy("file", "split").agg(
-        F.regexp_extract("file", _TABLE_IN_PATH, 1).alias("table_name"),
-        F.min("scan_id").alias("first_id"),
-        F.count("*").alias("lines"),
-        F.count_if("is_odd").alias("odd_lines"),
-        csv_text.header_line(F.concat(first_line, F.lit("\n"))).alias("headers"),
-    )
-    found = summaries.withColumn("headers", csv_text.fields(F.col("headers"))).collect()
-    return sorted(found, key=lambda row: (row.file, row.split))
 
+def _text() -> Column:
+    """A staged line as it was written."""
+    unquoted = F.concat_ws("", F.array_join("fields", ","), F.when(F.col("has_return"), "\r"))
+    return F.coalesce("quoted_text", unquoted).alias("text")
 
-def _number_lines(
-    lines: DataFrame, splits: Sequence[Row], headers: dict[str, list[str]]
-) -> DataFrame:
-    """Number lines through all files without sorting them, and say how to bind their fields.
 
-    Scan ids are consecutive within a split, so, as in ``zipWithIndex``, an offset for each will do.
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """For each input split of a file with ``headers``, how to number its lines and bind them.
+
+    Scan ids are consecutive within a split, so, as in ``zipWithIndex``, an ``offset`` for each
+    numbers a table's lines without sorting them.
     """
-    header_line_nos: dict[str, int] = {}
-    layouts = []
-    for split, start in zip(splits, accumulate((split.lines for split in splits), initial=1)):
-        names, offset = headers[split.file], start - split.first_id
-        places = [names.index(c) if c in names else -1 for c in TABLES[split.table_name].columns]
-        header_line_no = header_line_nos.setdefault(split.file, start)
-        layouts.append((split.file, split.split, split.table_name, offset, header_line_no, places))
-    columns = (
-        "file string, split bigint, table_name string, offset bigint, header_line_no bigint, "
-        "places array<int>"
+    header = F.when(F.col("split") == 0, F.struct("fields", "has_return", "quoted_text"))
+    summaries = lines.groupBy("table_name", "file", "split").agg(
+        F.min("scan_id").alias("first_id"),
+        F.count("*").alias("lines"),
+        F.count_if("opens").alias("opening_lines"),
+        F.count("quoted_text").alias("quoted_lines"),
+        F.min_by(header, "scan_id").alias("header"),
     )
+    in_table = Window.partitionBy("table_name").orderBy("file", "split")
+    in_file = Window.partitionBy("table_name", "file").orderBy("split")
+    start = F.sum("lines").over(in_table) - F.col("lines") + 1
+    header_line = csv_text.header_line(F.concat(_text(), F.lit("\n")))
+    declared = records.by_table(lambda spec: F.lit(list(spec.columns)))
+    places = F.transform(declared, lambda name: (F.array_position("headers", name) - 1).cast("int"))
     return (
-        lines.join(literal_rows(lines.sparkSession, layouts, columns), ["file", "split"])
-        .withColumn("line_no", F.col("scan_id") + F.col("offset"))
-        .select("table_name", "header_line_no", "places", "line_no", "text", "is_odd")
+        summaries.select("*", "header.*", start.alias("start"))
+        .withColumn("headers", F.first(csv_text.fields(header_line)).over(in_file))
+        .withColumn("header_line_no", F.first("start").over(in_file))
+        .dropna(subset="headers")
+        .select(
+            *("table_name", "file", "split", "headers", "header_line_no"),
+            *("opening_lines", "quoted_lines"),
+            (F.col("start") - F.col("first_id")).alias("offset"),
+            places.alias("places"),
+        )
     )
 
 
 def _join_broken_records(lines: DataFrame, *, sliced: bool) -> DataFrame:
     """Join the lines of each record that holds a quoted line break, under its first ``line_no``.
 
-    Such a record runs from a line that leaves a quoted field open to the file's next line with an
-    odd number of quotes. Only those lines are put in order, and only such records are regrouped.
+    Most lines leave the parser within quotes or outside them as they found it. Each of the others
+    either swaps that state or ends in the same one from both, so the state before a line follows
+    from the last such fixed state and the swaps since. Only those lines are put in order.
     """
-    in_file_order = (["header_line_no"], ["line_no"])
-    text, place, may_open = F.col("text"), F.col("place"), F.col("may_open")
-    odd = lines.where("is_odd").withColumn("may_open", csv_text.ends_quoted(text))
-    odd = along(odd, *in_file_order, sliced=sliced, place=position(), closing=next_row("line_no"))
-    # A closing line can look like an opening one, so a run of such lines opens and closes in turn.
-    odd = along(odd, *in_file_order, sliced=sliced, closed=last_known(F.when(~may_open, place)))
-    opens = may_open & ((place - F.coalesce("closed", F.lit(-1))) % 2 == 1)
+
+    def in_file_order(rows: DataFrame, **wanted: Running) -> DataFrame:
+        return along(rows, ["table_name", "header_line_no"], ["line_no"], sliced=sliced, **wanted)
+
+    opens, stays, swaps = F.col("opens"), F.col("stays"), F.col("swaps")
+    marks = lines.dropna(subset="quoted_text").select(
+        *("table_name", "header_line_no", "line_no", "opens"),
+        csv_text.stays_quoted(F.col("quoted_text")).alias("stays"),
+    )
+    marks = in_file_order(marks.where(opens | ~stays), swaps=sum_before((opens > stays).cast("int")))
+    marks = in_file_order(marks, fixed=last_known(F.when(opens == stays, opens.cast("int") + swaps)))
+    starts_quoted = (F.zeroifnull("fixed") + swaps) % 2 == 1
+    turns = marks.where(F.when(starts_quoted, ~stays).otherwise(opens))
     spans = materialize(
-        odd.where(opens).select(
+        in_file_order(turns, closing=next_row("line_no"))
+        .where(~starts_quoted)
+        .select(
+            "table_name",
             F.col("line_no").alias("first_line_no"),
             F.explode(F.sequence("line_no", "closing.line_no")).alias("line_no"),
         )
     )
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", text)))["text"]
-    joined = (
-        lines.join(spans, "line_no")
-        .groupBy("table_name", "header_line_no", "places", "first_line_no")
-        .agg(F.array_join(pieces, "\n").alias("text"))
-        .withColumnRenamed("first_line_no", "line_no")
+    line = ["table_name", "line_no"]
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", _text())))["text"]
+    joined = materialize(
+        lines.join(spans, line)
+        .groupBy("table_name", "header_line_no", "places", F.col("first_line_no").alias("line_no"))
+        .agg(F.array_join(pieces, "\n").alias("fields"), F.lit(False).alias("is_blank"))
+        .withColumn("fields", csv_text.fields(csv_text.without_line_end(F.col("fields"))))
     )
-    return lines.drop("is_odd").join(spans, "line_no", "left_anti").unionByName(joined)
+    return lines.join(spans, line, "left_anti").select(*joined.columns).unionByName(joined)
+
+
+def _bind(lines: DataFrame) -> DataFrame:
+    is_record = (F.col("line_no") > F.col("header_line_no")) & ~F.col("is_blank")
+    values = records.bind(F.col("fields"), F.col("places")).alias("values")
+    return lines.where(is_record).select("table_name", "line_no", values)
 
 
-def _validate(bound: DataFrame, splits: Sequence[Row]) -> ParsedFeed:
+def _validate(bound: DataFrame, layouts: Iterable[Row]) -> tuple[Counter[str], list[str]]:
     """Count each table's records and name the headers and values that are at fault."""
     row_counts: Counter[str] = Counter()
     problems = defaultdict(set)
@@ -187,11 +219,10 @@ def _validate(bound: DataFrame, splits: Sequence[Row]) -> ParsedFeed:
     for name, missing, count in tallies.collect():
         row_counts[name] += count
         problems[f"{name} lacks required values in"].update(missing)
-    for split in splits:
-        if found := set(split.headers or ()):
-            spec = TABLES[split.table_name]
-            problems[f"{spec.name} lacks the headers"].update(set(spec.required_headers) - found)
-            if row_counts[spec.name]:
-                problems[f"{spec.name} has the unknown headers"].update(found - set(spec.columns))
+    for layout in layouts:
+        spec, found = TABLES[layout.table_name], set(layout.headers)
+        problems[f"{spec.name} lacks the headers"].update(set(spec.required_headers) - found)
+        if row_counts[spec.name]:
+            problems[f"{spec.name} has the unknown headers"].update(found - set(spec.columns))
     faults = (f"{lead} {', '.join(sorted(names))}" for lead, names in problems.items() if names)
-    return ParsedFeed(bound, row_counts, sorted(faults))
+    return row_counts, sorted(faults)

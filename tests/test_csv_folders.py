@@ -19,7 +19,7 @@ from tests.support.feeds import write_csv_folder, write_raw
 
 
 def in_file_order(feed, spec, *columns):
-    return rows_of(typed_records(feed.records, spec).orderBy("line_no").select(*columns))
+    return rows_of(typed_records(feed.records[spec.name], spec).orderBy("line_no").select(*columns))
 
 
 def test_fields_are_bound_by_name_and_converted(spark, tmp_path, caplog):
@@ -94,6 +94,27 @@ def test_order_and_quoted_line_breaks_survive_reading_in_splits(spark, tmp_path,
     assert in_file_order(feed, STOPS, "stop_id", "stop_name", "stop_desc") == rows
 
 
+def test_a_plain_quote_before_a_quoted_line_break_makes_no_record(spark, tmp_path):
+    routes = 'route_id,route_short_name,route_desc\nR1,5" gauge,"two\nlines"\nR2,x,y\n'
+    feed = read_feed_folder(spark, write_csv_folder(tmp_path / "feed", routes=routes))
+    assert in_file_order(feed, ROUTES, "route_id", "route_short_name", "route_desc") == [
+        ("R1", '5" gauge', "two\nlines"),
+        ("R2", "x", "y"),
+    ]
+    assert "LeftAnti" not in feed.records["stops"]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_any_mix_of_plain_quotes_and_quoted_fields_reads_as_in_python(spark, tmp_path):
+    rng = random.Random(5)
+    fields = ['5" x', 'a""b', 'x"', "y", '"a\nb"', '"\n,""\n\n"', '"a"",\r\n""b"', '"c,d"']
+    text = "stop_id,stop_name,stop_desc\n"
+    text += "".join(",".join(rng.choices(fields, k=3)) + "\n" for _ in range(400))
+    _, *expected = map(tuple, csv.reader(io.StringIO(text, newline="")))
+
+    feed = read_feed_folder(spark, write_csv_folder(tmp_path / "feed", stops=text))
+    assert in_file_order(feed, STOPS, "stop_id", "stop_name", "stop_desc") == expected
+
+
 def test_stored_rows_win_and_a_rejected_delivery_changes_nothing(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "signalbox")
     header, store = "trip_id,trip_headsign,route_id\n", str(tmp_path / "store")
@@ -116,6 +137,8 @@ def test_stored_rows_win_and_a_rejected_delivery_changes_nothing(spark, tmp_path
     assert stored.tables["table_statistics"].rows == 83
     assert all(part.sorted_copies for part in stored.tables["trips"].parts)
     assert "foreign key check failed: 1 values" in caplog.text
+    assert "trips.route_id has 1 not in routes, first in row 2" in caplog.text
+    assert "transfers: read and inserted 0 rows in" in caplog.text
 
     with pytest.raises(
         loading.FeedRejected, match="stop_times lacks required values in stop_sequence"
@@ -134,14 +157,15 @@ def test_unusual_text_survives_writing_and_reading(spark, tmp_path):
     assert in_file_order(feed, STOPS, "stop_id", "platform_code") == [(t, t) for t in texts]
 
 
-def test_an_exported_feed_reads_back_unchanged(spark, awkward, tmp_path, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+@pytest.mark.parametrize("few_tasks", [True, False])
+def test_an_exported_feed_reads_back_unchanged(spark, awkward, tmp_path, settings, few_tasks):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": few_tasks})
     report = publishing.export_agency_feeds(spark, awkward, output=str(tmp_path))
     counts = dict(rows_of(report.where("agency_id = 'A1' AND row_count > 0").drop("agency_id")))
 
     exported, original = read_feed_folder(spark, str(tmp_path / "A1")), open_feed(spark, awkward)
-    assert (tmp_path / "A1" / "agency.txt").is_file()
-    assert (tmp_path / "A1" / "stop_times.txt").is_dir()
+    entries = list(tmp_path.glob("[!_]*/*.txt"))
+    assert len(entries) == report.count() and all(any(e.glob("part-*.csv")) for e in entries)
     assert (exported.row_counts, exported.faults) == (counts, [])
     for spec in LINKED_TABLES:
         clean = iter(rows_of(original.table(spec.name).orderBy("row_id").select(*spec.columns)))
