@@ -9,6 +9,7 @@ from signalbox.functions.numbers import floor_div
 from signalbox.functions.times import DAY, HOUR
 from signalbox.operators.intervals import daily_overlaps
 from signalbox.operators.keys import first_per_key
+from signalbox.operators.relational import lookup
 from signalbox.plans import views
 from signalbox.sources.feed import Source, open_feed
 
@@ -50,10 +51,11 @@ def platform_conflicts(
     """
     feed = open_feed(spark, source)
     stays = views.calls(feed).where(F.col("arrival") <= F.col("departure"))
-    intervals = views.on_service_days(feed.with_trip(stays, "service_id"), feed).withColumns(
+    platforms = feed.records("stops").where(F.col("platform_code").isNotNull())
+    at_platforms = lookup(feed.with_trip(stays, "service_id"), platforms, "stop_id", "left_semi")
+    intervals = views.on_service_days(at_platforms, feed).withColumns(
         {"start": F.col("arrival"), "end": F.col("departure") + clearance_seconds}
     )
-    platforms = feed.records("stops").where(F.col("platform_code").isNotNull())
     return (
         daily_overlaps(intervals, "stop_id", views.crowded(feed, "stop_id"))
         .groupBy("stop_id")
@@ -63,5 +65,4 @@ def platform_conflicts(
             F.max("peak").alias("max_at_once"),
         )
         .where(F.col("conflicting_pairs") > 0)
-        .join(platforms.select("stop_id"), "stop_id")
     )

@@ -13,7 +13,7 @@ from signalbox.functions.text import contains_any
 from signalbox.operators.relational import top_k
 from signalbox.plans import views
 from signalbox.scratch import materialize
-from signalbox.sources.feed import Feed, Source, open_feed
+from signalbox.sources.feed import Source, open_feed
 
 
 def station_platforms(spark: SparkSession, source: Source) -> DataFrame:
@@ -31,11 +31,13 @@ def busiest_platforms(
     """Find the platforms with the most calls at a station, under any spelling of its name.
 
     A station matches if its name contains one of the spellings, in any ASCII case. Equal platform
-    codes of several matching stations count together.
+    codes of several matching stations count together. On a store, only the calls at those platforms
+    are read, from the copy sorted by stop.
     """
+    feed = open_feed(spark, source)
+    platforms = views.platforms(feed).where(contains_any(F.col("station_name"), station_names))
     per_code = (
-        _calls_per_platform(open_feed(spark, source))
-        .where(contains_any(F.col("station_name"), station_names))
+        _calls_per_platform(feed.table_around("stop_times", platforms, "stop_id"), platforms)
         .groupBy("platform_code")
         .agg(F.sum("call_count").alias("departure_count"))
     )
@@ -44,8 +46,9 @@ def busiest_platforms(
 
 def top_platforms_per_station(spark: SparkSession, source: Source, *, k: int = 3) -> DataFrame:
     """Rank the busiest platforms of every station, each with its share of the station's calls."""
+    feed = open_feed(spark, source)
     per_code = materialize(
-        _calls_per_platform(open_feed(spark, source))
+        _calls_per_platform(feed.table("stop_times"), views.platforms(feed))
         .groupBy("station_id", "platform_code", "station_name")
         .agg(F.sum("call_count").alias("call_count"))
     )
@@ -66,7 +69,7 @@ def top_platforms_per_station(spark: SparkSession, source: Source, *, k: int = 3
     )
 
 
-def _calls_per_platform(feed: Feed) -> DataFrame:
+def _calls_per_platform(calls: DataFrame, platforms: DataFrame) -> DataFrame:
     """Platforms with their ``call_count``. Counting comes first, so no busy stop skews the join."""
-    per_stop = feed.table("stop_times").groupBy("stop_id").agg(F.count("*").alias("call_count"))
-    return per_stop.join(views.platforms(feed), "stop_id")
+    per_stop = calls.groupBy("stop_id").agg(F.count("*").alias("call_count"))
+    return per_stop.join(platforms, "stop_id")

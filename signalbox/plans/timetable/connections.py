@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.functions.numbers import floor_div
 from signalbox.operators.calendars import with_shared_days
-from signalbox.operators.ordered import position
+from signalbox.operators.ordered import along, last_known, next_known, next_row, position
 from signalbox.operators.relational import lookup
 from signalbox.plans import views
 from signalbox.scratch import materialize
-from signalbox.sources.feed import Source, open_feed
+from signalbox.sources.feed import Feed, Source, open_feed
 
 _CALLS_PER_STRETCH = 400
 
@@ -19,27 +19,27 @@ _CALLS_PER_STRETCH = 400
 def direct_connections(spark: SparkSession, source: Source) -> DataFrame:
     """List the station pairs linked without changing, with their trips and fastest time.
 
-    The result itself pairs the stations of each trip. Those rides are counted in the task that
-    lists them, so what is shuffled is one row per pair of stations and task.
+    The result itself pairs the stations of each trip. Trips with the same stations and running
+    times are paired once, and rides are counted in the task that lists them, so what is shuffled is
+    one row per pair of stations and task.
     """
     board, alight = F.col("board"), F.col("alight")
     rides = (
         _stretch_pairs(open_feed(spark, source))
-        .select("trip_id", F.explode("boarding_calls").alias("board"), "alighting_calls")
+        .select("trips", F.explode("boarding_calls").alias("board"), "alighting_calls")
         .where(board["can_board"])
-        .select("trip_id", board, F.explode("alighting_calls").alias("alight"))
-        .where(alight["can_alight"] & (board["stop_sequence"] < alight["stop_sequence"]))
+        .select("trips", board, F.explode("alighting_calls").alias("alight"))
+        .where(alight["can_alight"] & (board["position"] < alight["position"]))
         .where(board["station_id"] != alight["station_id"])
-        .withColumns(
-            {"from_station_id": board["station_id"], "to_station_id": alight["station_id"]}
-        )
     )
-    pair, seconds = ["from_station_id", "to_station_id"], alight["arrival"] - board["departure"]
-    return (
-        rides.groupBy("trip_id", *pair)
-        .agg(F.min(F.when(seconds >= 0, seconds)).alias("seconds"))
-        .groupBy(*pair)
-        .agg(F.count("*").alias("trip_count"), F.min("seconds").alias("fastest_seconds"))
+    # Of a looping trip's rides between two stations, only the longest counts the trip.
+    trips = F.when(board["is_first_boarding"] & alight["is_last_alighting"], F.col("trips"))
+    seconds = alight["arrival"] - board["departure"]
+    return rides.groupBy(
+        board["station_id"].alias("from_station_id"), alight["station_id"].alias("to_station_id")
+    ).agg(
+        F.sum(trips).alias("trip_count"),
+        F.min(F.when(seconds >= 0, seconds)).alias("fastest_seconds"),
     )
 
 
@@ -73,30 +73,62 @@ def transfer_feasibility(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _stretch_pairs(feed: Feed) -> DataFrame:
-    """Lists of ``boarding_calls`` and ``alighting_calls`` that cover every ride of every trip once.
+    """Lists of ``boarding_calls`` and ``alighting_calls``, and how many ``trips`` they stand for.
 
-    An ordinary trip is one stretch. If some trip is too long for a task, trips are cut into
-    stretches, and each stretch meets itself and the later ones in a task of its own.
+    An ordinary trip is one stretch, which it shares with all trips of its pattern. A trip too long
+    for a task has several, and each of them meets itself and the later ones in a task of its own.
     """
-    calls = views.with_station(views.calls(feed), feed)
-    details = ["stop_sequence", "station_id", "arrival", "departure", "can_board", "can_alight"]
-    listed = F.collect_list(F.struct(*details)).alias("boarding_calls")
-    if feed.longest_trip <= _CALLS_PER_STRETCH:
-        trips = calls.groupBy("trip_id").agg(listed)
-        return trips.withColumn("alighting_calls", F.col("boarding_calls"))
+    stretches = materialize(_stretches(feed))
+    calls, is_whole_trip = F.col("calls"), F.col("is_whole_trip")
+    patterns = (
+        stretches.where(is_whole_trip)
+        .groupBy(calls)
+        .agg(F.count("*").alias("trips"))
+        .select("trips", calls.alias("boarding_calls"), calls.alias("alighting_calls"))
+    )
+    long = stretches.where(~is_whole_trip)
+    earlier = F.explode(F.sequence(F.lit(0), "stretch")).alias("stretch")
+    within_long_trips = (
+        long.select("trip_id", "stretch", calls.alias("boarding_calls"))
+        .join(long.select("trip_id", earlier, calls.alias("alighting_calls")), ["trip_id", "stretch"])
+        .select(F.lit(1).alias("trips"), "boarding_calls", "alighting_calls")
+    )
+    # Few bytes stand for many rides here, so the number of tasks is fixed against coalescing.
+    tasks = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = patterns.unionByName(within_long_trips)
+    return pairs.repartition(tasks, "boarding_calls", "alighting_calls")
+
 
+def _stretches(feed: Feed) -> DataFrame:
+    """Each trip's ``calls`` in lists of bounded length. A whole trip's times count from its start."""
+    calls = views.with_station(views.calls(feed), feed)
+    numbered = feed.along_trips(calls, position=position(), next=next_row("stop_sequence"))
+    visits = along(
+        numbered,
+        ["trip_id", "station_id"],
+        ["stop_sequence"],
+        sliced=feed.has_long_trips,
+        boards_earlier=last_known(F.when(F.col("can_board"), True)),
+        alights_later=next_known(F.when(F.col("can_alight"), True)),
+    )
+    call = F.struct(
+        *("position", "station_id", "arrival", "departure", "can_board", "can_alight"),
+        F.col("boards_earlier").isNull().alias("is_first_boarding"),
+        F.col("alights_later").isNull().alias("is_last_alighting"),
+    )
     stretch = floor_div(F.col("position"), _CALLS_PER_STRETCH).alias("stretch")
-    stretches = feed.along_trips(calls, position=position()).groupBy("trip_id", stretch).agg(listed)
-    onward = stretches.select(
-        "trip_id",
-        F.explode(F.sequence(F.lit(0), "stretch")).alias("stretch"),
-        F.col("stretch").alias("onward_stretch"),
-        F.col("boarding_calls").alias("alighting_calls"),
+    is_whole_trip = (F.min("position") == 0) & F.bool_or(F.col("next").isNull())
+    listed = visits.groupBy("trip_id", stretch).agg(
+        F.sort_array(F.collect_list(call)).alias("calls"),
+        is_whole_trip.alias("is_whole_trip"),
+        F.zeroifnull(F.when(is_whole_trip, F.min("departure"))).alias("start"),
     )
-    # Few bytes stand for many rides here, so the number of tasks is fixed against coalescing.
-    tasks = int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = stretches.join(onward, ["trip_id", "stretch"])
-    return pairs.repartition(tasks, "trip_id", "stretch", "onward_stretch")
+
+    def from_start(each: Column) -> Column:
+        arrival, departure = (each[time] - F.col("start") for time in ("arrival", "departure"))
+        return each.withField("arrival", arrival).withField("departure", departure)
+
+    return listed.withColumn("calls", F.transform("calls", from_start)).drop("start")
 
 
 def _with_both_ends(rules: DataFrame, feed: Feed) -> DataFrame:

@@ -2,12 +2,17 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from signalbox import Store, open_feed
+from signalbox import Store, open_feed, streaming
+from signalbox.operators.keys import near_values, new_rows, winning_rows
 from signalbox.operators.relational import lookup
-from signalbox.plans import loading, quality, reports, views
-from tests.support.compare import ask, assert_same_rows
+from signalbox.plans import capacity, loading, quality, reports, timetable, views
+from signalbox.schema import STOP_TIMES, TABLES
+from signalbox.sources import feed as feeds
+from tests.support.compare import ask, assert_same_rows, rows_of
+from tests.support.feeds import read_rows, write_raw
 
 
 def executed_plan(frame):
@@ -75,3 +80,77 @@ def test_lookup_splits_a_frequent_key_even_against_a_freshly_grouped_table(spark
     rows = spark.range(60_000, numPartitions=8).withColumn("key", key)
     table = spark.range(500).groupBy(F.col("id").cast("string").alias("key")).count()
     assert "skew=true" in executed_plan(lookup(rows, table, "key"))
+
+
+def rows_scanned(frame):
+    """The rows that the first scan of a plan without adaptive stages takes from its files."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.usefixtures("everything_is_large")
+@pytest.mark.parametrize("name", ["stop_times", "translations"])
+def test_offered_rows_are_reduced_before_every_shuffle(spark, sample, tmp_path, settings, name):
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    spec, offered = TABLES[name], open_feed(spark, sample).accepted(name)
+    stored = Store(spark, str(tmp_path)).publish(stored=offered.limit(50)).read("stored")
+    for merged in (
+        new_rows(offered, stored, spec),
+        winning_rows(offered, stored, spec.key, ["row_id"]),
+    ):
+        stages = [stage.split("FileScan")[:2] for stage in executed_plan(merged).split("Exchange ")]
+        of_offered = [s[0] for s in stages if len(s) == 2 and "/stored/" not in s[1].split("\n")[0]]
+        assert of_offered and all(re.search("Aggregate|WindowGroupLimit", s) for s in of_offered)
+
+
+def test_a_small_batch_reads_only_part_of_a_streams_state(spark, sample, tmp_path, settings):
+    settings({"spark.sql.adaptive.enabled": False, "spark.sql.maxMetadataStringLength": 1000})
+    streaming.stream_peak_hours(spark, sample, store=str(tmp_path))
+    state = Store(spark, str(tmp_path)).read("live_peak_hours_counted")
+    ends = state.agg(F.min("trip_id"), F.max("trip_id")).first()
+    batch = open_feed(spark, sample).accepted("stop_times").where(F.col("trip_id").isin(*ends))
+
+    assert 0 < rows_scanned(near_values(state, batch, "trip_id")) < state.count() / 2
+    plan = executed_plan(winning_rows(batch, state, STOP_TIMES.key, ["row_id"]))
+    assert re.search(r"live_peak_hours_counted.*PushedFilters.*LessThanOrEqual\(trip_id", plan)
+
+
+def test_a_store_spares_scans_by_its_sorted_copy_and_notes(
+    spark, sample, tmp_path, settings, monkeypatch
+):
+    settings({"spark.sql.adaptive.enabled": False})
+    loading.cluster_feed_tables(spark, sample, store=str(tmp_path))
+    store = Store(spark, str(tmp_path))
+
+    busiest = reports.busiest_platforms(spark, store)
+    assert 0 < rows_scanned(busiest) < store.read("stop_times").count() / 2
+    assert rows_of(busiest) == rows_of(reports.busiest_platforms(spark, sample))
+    monkeypatch.delattr(feeds, "largest_group")
+    assert not open_feed(spark, store).has_long_trips
+
+
+def test_platforms_are_chosen_before_their_conflicts_are_counted(spark, sample):
+    above, below = executed_plan(capacity.platform_conflicts(spark, sample)).split("MapInArrow")
+    assert "Join" not in above and "LeftSemi" in below
+
+
+def test_copies_of_a_call_change_neither_direct_connections_nor_their_plan(spark, awkward, tmp_path):
+    calls = read_rows(awkward, "stop_times")
+    call = next(call for call in calls if call["trip_id"] and call["stop_sequence"])
+    copies = [{**call, "row_id": 10**6 + n} for n in range(401)]
+    swollen = write_raw(tmp_path, stop_times=calls + copies, stops=read_rows(awkward, "stops"))
+
+    before, after = (timetable.direct_connections(spark, feed) for feed in (awkward, swollen))
+    assert_same_rows(after, rows_of(before))
+    assert executed_plan(after).count("Exchange ") == executed_plan(before).count("Exchange ") == 3
+
+
+@pytest.mark.usefixtures("everything_is_large")
+def test_buckets_are_written_and_counted_however_long_the_trips(spark, awkward, tmp_path):
+    sizes = rows_of(loading.bucket_trips_and_calls(spark, awkward, store=str(tmp_path)))
+    stored = Store(spark, str(tmp_path)).snapshot()
+    for name in ("trips", "stop_times"):
+        bucket = F.pmod(F.hash("trip_id"), F.lit(stored.tables[name].bucketed["buckets"]))
+        own = [row[1:] for row in sizes if row[0] == name]
+        assert_same_rows(stored.read(name).groupBy(bucket).count(), own)
