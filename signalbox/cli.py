@@ -67,7 +67,7 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return publishing.run_sql_on_store(spark, args.store, sql_file=args.file)
+    return publishing.run_sql_on_store(spark, args.store, sql_file=args.file, results=args.results)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -115,12 +115,13 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument(
         "--null-safe-transfers",
         action="store_true",
-        help="also skip repeats of transfer rules that name no trips",
+        help="from now on, also skip repeats of transfer rules that name no trips",
     )
 
     sql = command("sql", _sql, "run a SQL file on a store")
     sql.add_argument("store")
     sql.add_argument("file")
+    sql.add_argument("--results", help="write the rows of all but the last query to this folder")
 
     run = command("run", _run, "run a job on a store, CSV files or raw tables")
     run.add_argument("job", choices=JOBS, metavar="job")

@@ -4,7 +4,7 @@ from signalbox.plans.publishing.agency_feeds import export_agency_feeds
 from signalbox.plans.publishing.briefing import feed_files_to_report, publish_briefing
 from signalbox.plans.publishing.dated_timetable import publish_dated_timetable
 from signalbox.plans.publishing.stop_names import localized_stop_names
-from signalbox.plans.publishing.user_sql import run_sql_on_store
+from signalbox.plans.publishing.user_sql import run_sql_on_store, run_sql_script
 
 __all__ = [
     "export_agency_feeds",
@@ -13,4 +13,5 @@ __all__ = [
     "publish_briefing",
     "publish_dated_timetable",
     "run_sql_on_store",
+    "run_sql_script",
 ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from importlib import resources
 from pathlib import Path
 
@@ -11,7 +13,55 @@ from signalbox.plans.loading.tables import stored_feed
 from signalbox.sources.feed import Source
 from signalbox.sources.store import Store
 
-_EXAMPLE = resources.files(__package__) / "calls_by_operator.sql"
+_EXAMPLES = resources.files(__package__)
+
+# Whatever can hide a semicolon, and the semicolon itself. A raw string has no escapes.
+_LANDMARK = re.compile(
+    r"""(?P<quoted>\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`)"""
+    r"|(?P<remark>--[^\n]*)|(?P<opening>/\*)|(?P<end>;)|\S",
+    re.DOTALL,
+)
+_BRACKET = re.compile(r"/\*|\*/")
+
+
+def run_sql_on_store(
+    spark: SparkSession,
+    source: Source,
+    *,
+    sql_file: str | None = None,
+    store: str | None = None,
+    results: str | None = None,
+) -> DataFrame:
+    """Run the Spark SQL statements in a local file, in order, against a feed's stored tables.
+
+    Returns the rows of the last statement that has any columns. Those of earlier ones are written
+    to ``<results>/statement_<number>``, or printed if no such folder is given. A feed that is not
+    in a store yet is loaded into one first. Without a file, counts routes, trips, stops and calls
+    per operator and mode.
+
+    Raises:
+        ValueError: If the file holds no statement.
+    """
+    file = Path(sql_file) if sql_file else _EXAMPLES / "calls_by_operator.sql"
+    statements = list(split_statements(file.read_text(encoding="utf-8-sig")))
+    if not statements:
+        raise ValueError(f"{file} holds no statement")
+    register_tables(stored_feed(spark, source, store))
+
+    pending = None
+    for number, statement in enumerate(statements, 1):
+        rows = spark.sql(statement)
+        if rows.columns:
+            if pending:
+                _deliver(*pending, results)
+            pending = number, rows
+    return pending[1] if pending else rows
+
+
+def run_sql_script(spark: SparkSession, source: Source, *, store: str | None = None) -> DataFrame:
+    """Count each route's trips by whether their headsign names their terminus, through a script."""
+    with resources.as_file(_EXAMPLES / "headsign_check.sql") as script:
+        return run_sql_on_store(spark, source, sql_file=str(script), store=store)
 
 
 def register_tables(store: Store) -> None:
@@ -21,14 +71,37 @@ def register_tables(store: Store) -> None:
         snapshot.read(name).createOrReplaceTempView(name)
 
 
-def run_sql_on_store(
-    spark: SparkSession, source: Source, *, sql_file: str | None = None, store: str | None = None
-) -> DataFrame:
-    """Run the Spark SQL statement in a local file against a feed's stored tables.
+def split_statements(script: str) -> Iterator[str]:
+    """The statements between semicolons outside quotes and comments, less those that are empty."""
+    start, place, has_code = 0, 0, False
+    while found := _LANDMARK.search(script, place):
+        place = found.end()
+        if found["opening"]:
+            place = _end_of_comment(script, place)
+        elif found["end"]:
+            if has_code:
+                yield script[start : found.start()]
+            start, has_code = place, False
+        elif not found["remark"]:
+            has_code = True
+    if has_code:
+        yield script[start:]
 
-    Without a file, counts routes, trips, stops and calls per operator and mode. A feed that is not
-    in a store yet is loaded into one first.
-    """
-    statement = (Path(sql_file) if sql_file else _EXAMPLE).read_text(encoding="utf-8")
-    register_tables(stored_feed(spark, source, store))
-    return spark.sql(statement)
+
+def _end_of_comment(script: str, place: int) -> int:
+    """Where the bracketed comment that is open at ``place`` ends. Such comments nest."""
+    depth = 1
+    for bracket in _BRACKET.finditer(script, place):
+        depth += 1 if bracket[0] == "/*" else -1
+        if not depth:
+            return bracket.end()
+    return len(script)
+
+
+def _deliver(number: int, rows: DataFrame, results: str | None) -> None:
+    if results:
+        rows.write.parquet(f"{results}/statement_{number}")
+        return
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
