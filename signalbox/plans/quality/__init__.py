@@ -19,6 +19,7 @@ from signalbox.plans.quality.repeats import (
     duplicate_trips,
     skipped_row_conflicts,
 )
+from signalbox.plans.quality.revisions import delivery_changes, timetable_revision_impact
 from signalbox.plans.quality.timings import (
     implausible_speeds,
     interpolate_call_times,
@@ -31,6 +32,7 @@ __all__ = [
     "check_required_values",
     "dedupe_stop_times",
     "dedupe_transfers_null_safe",
+    "delivery_changes",
     "duplicate_trips",
     "foreign_key_violations",
     "implausible_speeds",
@@ -40,6 +42,7 @@ __all__ = [
     "read_typed_stop_times",
     "skipped_row_conflicts",
     "stop_hierarchy_roots",
+    "timetable_revision_impact",
     "trip_time_audit",
     "unused_records",
 ]
