@@ -116,5 +116,6 @@ def _both_versions(feed: Feed, spec: TableSpec, value: Column) -> DataFrame:
     """For each key, a value of its first row, ``before``, and of its latest delivery, ``after``."""
     rows = feed.keyed(spec.name).withColumn("value", value)
     return rows.groupBy(*spec.key).agg(
-        F.min_by("value", "row_id").alias("before"), F.min_by("value", latest_first()).alias("after")
+        F.min_by("value", "row_id").alias("before"),
+        F.min_by("value", latest_first()).alias("after"),
     )

@@ -88,9 +88,10 @@ def _stretch_pairs(feed: Feed) -> DataFrame:
     )
     long = stretches.where(~is_whole_trip)
     earlier = F.explode(F.sequence(F.lit(0), "stretch")).alias("stretch")
+    onward = long.select("trip_id", earlier, calls.alias("alighting_calls"))
     within_long_trips = (
         long.select("trip_id", "stretch", calls.alias("boarding_calls"))
-        .join(long.select("trip_id", earlier, calls.alias("alighting_calls")), ["trip_id", "stretch"])
+        .join(onward, ["trip_id", "stretch"])
         .select(F.lit(1).alias("trips"), "boarding_calls", "alighting_calls")
     )
     # Few bytes stand for many rides here, so the number of tasks is fixed against coalescing.
@@ -100,7 +101,7 @@ def _stretch_pairs(feed: Feed) -> DataFrame:
 
 
 def _stretches(feed: Feed) -> DataFrame:
-    """Each trip's ``calls`` in lists of bounded length. A whole trip's times count from its start."""
+    """Each trip's ``calls`` in bounded lists. A whole trip's times count from its start."""
     calls = views.with_station(views.calls(feed), feed)
     numbered = feed.along_trips(calls, position=position(), next=next_row("stop_sequence"))
     visits = along(

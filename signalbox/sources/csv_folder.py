@@ -181,8 +181,9 @@ def _join_broken_records(lines: DataFrame, *, sliced: bool) -> DataFrame:
         *("table_name", "header_line_no", "line_no", "opens"),
         csv_text.stays_quoted(F.col("quoted_text")).alias("stays"),
     )
-    marks = in_file_order(marks.where(opens | ~stays), swaps=sum_before((opens > stays).cast("int")))
-    marks = in_file_order(marks, fixed=last_known(F.when(opens == stays, opens.cast("int") + swaps)))
+    does_swap, fixes = (opens > stays).cast("int"), opens == stays
+    marks = in_file_order(marks.where(opens | ~stays), swaps=sum_before(does_swap))
+    marks = in_file_order(marks, fixed=last_known(F.when(fixes, opens.cast("int") + swaps)))
     starts_quoted = (F.zeroifnull("fixed") + swaps) % 2 == 1
     turns = marks.where(F.when(starts_quoted, ~stays).otherwise(opens))
     spans = materialize(

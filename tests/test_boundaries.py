@@ -191,14 +191,14 @@ def test_the_briefing_lists_all_five_answers(spark, tmp_path):
 def test_revisions_cancel_add_and_alter_runs(spark, tmp_path):
     feed = feed_of(
         tmp_path,
-        {"retimed both R": "A 08:00:00", "respelled tue R": "A 08:00:00", "moved tue R": "A 9:00:00"},
+        dict.fromkeys(["retimed both R", "respelled tue R", "moved tue R"], "A 08:00:00"),
         trips=table("delivery_no trip_id service_id", (2, "moved", "wed")),
         stop_times=table(
             "delivery_no trip_id stop_sequence stop_id arrival_time departure_time",
             (3, "retimed", 0, "A", "08:00:00", "08:00:01"),
             (3, "retimed", 0, "A", "08:00:00", "08:00:00"),
             (2, "respelled", 0, "A", "8:00:00", "8:00:00"),
-            (3, "moved", 0, "A", "9:00:00", "9:00:00"),
+            (3, "moved", 0, "A", "08:00:00", "08:00:00"),
             (3, "", 0, "A", None, None),
         ),
         calendar_dates=table(

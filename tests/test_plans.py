@@ -135,7 +135,7 @@ def test_platforms_are_chosen_before_their_conflicts_are_counted(spark, sample):
     assert "Join" not in above and "LeftSemi" in below
 
 
-def test_copies_of_a_call_change_neither_direct_connections_nor_their_plan(spark, awkward, tmp_path):
+def test_copies_of_a_call_change_no_direct_connection_and_no_shuffle(spark, awkward, tmp_path):
     calls = read_rows(awkward, "stop_times")
     call = next(call for call in calls if call["trip_id"] and call["stop_sequence"])
     copies = [{**call, "row_id": 10**6 + n} for n in range(401)]

@@ -70,7 +70,8 @@ def test_compaction_joins_only_the_small_parts(spark, store):
 
     table = store.snapshot().tables["names"]
     assert table.parts[0] == large and len(expected) == table.rows == 101
-    assert [[part.rows for part in parts] for parts in (table.parts, table.retired)] == [[100, 3], [2]]
+    assert [part.rows for part in table.parts] == [100, 3]
+    assert [part.rows for part in table.retired] == [2]
     assert_same_rows(store.read("names"), expected)
 
 
