@@ -9,13 +9,15 @@ pairs that share a bucket, though a group of near copies costs time in proportio
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalbox.llm.arrays import bounds_of, cut_bytes, flat_bytes
 from signalbox.llm.documents import (
     doc_id,
     document_key,
@@ -25,8 +27,9 @@ from signalbox.llm.documents import (
     whole_text,
     without_lines,
 )
-from signalbox.llm.minhash import LineSimilarity, shared_buckets
-from signalbox.llm.tasks import settle
+from signalbox.llm.minhash import CHARS_AT_ONCE, LineSimilarity, shared_buckets
+from signalbox.llm.shingles import ShingleSets
+from signalbox.llm.tasks import settle, slices
 from signalbox.llm.union_find import LINKS, components, relabel, spanning_links
 from signalbox.operators.relational import lookup
 
@@ -47,8 +50,9 @@ def dedupe_lines(
         removed line with the ``kept_doc_id`` and ``kept_line_no`` of the line that stands for its
         component; and ``document``, the input row without those lines.
     """
-    numbered = F.posexplode(lines_of(whole_text())).alias("line_no", "line")
-    lines = docs.select(document_key(), doc_id(), numbered).where(has_word(F.col("line")))
+    keyed = docs.select(document_key(), doc_id(), whole_text())
+    numbered = F.posexplode(lines_of(F.col("text"))).alias("line_no", "line")
+    lines = keyed.select("key", "doc_id", numbered).where(has_word(F.col("line")))
     lines = lines.withColumns({"line_id": F.xxhash64("line"), "check": _check(F.col("line"))})
     occurrences, count = settle(lines.drop("line"))
 
@@ -78,17 +82,21 @@ def _label_components(
 
     pairs = lookup(followers.select("line_id", "leader_id").distinct(), texts, "line_id")
     pairs = lookup(pairs, texts.toDF("leader_id", "leader"), "leader_id")
-    links = pairs.mapInArrow(partial(_link_to_leaders, similarity=similarity), LINKS)
+    blocks = pairs.select(
+        F.lit(1).alias("probes"),
+        F.array("line_id", "leader_id").alias("components"),
+        F.array("line", "leader").alias("lines"),
+    )
+    link = partial(_link_blocks, similarity=similarity)
     unlabelled = texts.withColumn("component", F.col("line_id"))
-    labelled, _ = settle(relabel(unlabelled, components(links)))
+    labelled, _ = settle(relabel(unlabelled, components(blocks.mapInArrow(link, LINKS))))
 
     blocks = _undecided_blocks(followers, labelled, block_lines)
-    links = blocks.mapInArrow(partial(_link_within_blocks, similarity=similarity), LINKS)
-    return relabel(labelled, components(links))
+    return relabel(labelled, components(blocks.mapInArrow(link, LINKS)))
 
 
 def _undecided_blocks(followers: DataFrame, labelled: DataFrame, block_lines: int) -> DataFrame:
-    """Lists of ``probes`` and ``targets`` that cover every pair of lines still to be compared.
+    """Blocks of probes and targets that cover every pair of lines still to be compared.
 
     Those are the pairs that share a bucket but no component. At least one of such a pair is outside
     the bucket's largest component, and so a probe. Both sides are cut into blocks of about
@@ -129,40 +137,38 @@ def _undecided_blocks(followers: DataFrame, labelled: DataFrame, block_lines: in
             F.collect_list(F.when(is_probe, entry)).alias("probes"),
             F.collect_list(F.when(~is_probe, entry)).alias("targets"),
         )
-        .select("probes", "targets")
+        .where((F.size("probes") > 0) & (F.size("targets") > 0))
+        .select(
+            F.size("probes").alias("probes"),
+            F.concat("probes.component", "targets.component").alias("components"),
+            F.concat("probes.line", "targets.line").alias("lines"),
+        )
     )
 
 
-def _link_to_leaders(
-    batches: Iterable[pa.RecordBatch], similarity: LineSimilarity
-) -> Iterator[pa.RecordBatch]:
-    leader_shingles = lru_cache(maxsize=1)(similarity.shingles)
-    for batch in batches:
-        pairs = batch.sort_by("leader_id")
-        alike = [
-            similarity.are_alike(similarity.shingles(line.as_py()), leader_shingles(leader.as_py()))
-            for line, leader in zip(pairs["line"], pairs["leader"], strict=True)
-        ]
-        links = pairs.select(["line_id", "leader_id"]).filter(pa.array(alike, pa.bool_()))
-        yield links.rename_columns(["node", "other"])
-
-
-def _link_within_blocks(
+def _link_blocks(
     batches: Iterable[pa.RecordBatch], similarity: LineSimilarity
 ) -> Iterator[pa.RecordBatch]:
+    """Compare the first ``probes`` of each block's ``lines`` with the rest, and link the alike."""
     for batch in batches:
-        links: set[tuple[int, int]] = set()
-        for probes, targets in zip(batch["probes"], batch["targets"], strict=True):
-            shingled = [(p["component"], similarity.shingles(p["line"])) for p in probes.as_py()]
-            for target in targets.as_py():
-                shingles = similarity.shingles(target["line"])
-                for component, probe in shingled:
-                    link = component, target["component"]
-                    if link[0] == link[1] or link in links or link[::-1] in links:
-                        continue
-                    if similarity.are_alike(probe, shingles):
-                        links.add(link)
-        yield spanning_links(*np.array(list(links), np.int64).reshape(-1, 2).T)
+        data, line_bounds = flat_bytes(batch["lines"].flatten())
+        block_bounds = line_bounds[bounds_of(batch["lines"].value_lengths())]
+        chunks = slices(cut_bytes(data, block_bounds, pa.binary()), CHARS_AT_ONCE)
+        yield pa.concat_batches([_links_in(batch[rows], similarity) for rows in chunks])
+
+
+def _links_in(blocks: pa.RecordBatch, similarity: LineSimilarity) -> pa.RecordBatch:
+    sets = ShingleSets(blocks["lines"].flatten().to_pylist(), similarity.shingle_chars)
+    bounds = bounds_of(blocks["lines"].value_lengths()).tolist()
+    probes, matches = [], []
+    for (first, end), count in zip(pairwise(bounds), blocks["probes"].to_pylist(), strict=True):
+        targets = slice(first + count, end)
+        for probe in range(first, targets.start):
+            (alike,) = (sets.jaccard(probe, targets) >= similarity.threshold).nonzero()
+            probes += [probe] * len(alike)
+            matches.append(alike + targets.start)
+    labels = blocks["components"].flatten().to_numpy()
+    return spanning_links(labels[probes], labels[np.concatenate(matches)])
 
 
 def _removals(occurrences: DataFrame, labelled: DataFrame) -> DataFrame:

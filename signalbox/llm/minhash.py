@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from math import ceil
 
 import numpy as np
@@ -12,20 +12,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from signalbox.llm.arrays import (
-    bounds_of,
     cut_bytes,
     flat_bytes,
     has_equal_neighbour,
+    owners,
     run_bounds,
     scrambled,
 )
+from signalbox.llm.shingles import Shingles
 from signalbox.llm.tasks import gathered, slices
 
 ENTRIES_PER_CELL = 250_000
+CHARS_AT_ONCE = 1 << 17
 
 _ENTRY = np.dtype([("bucket", "<i8"), ("line_id", "<i8")])
 _LINES_AT_ONCE = 20_000
-_CHARS_IN_CACHE = 1 << 16
+_EMPTY_BIN = np.uint32(0xFFFFFFFF)
 
 
 @dataclass(frozen=True)
@@ -47,44 +49,41 @@ class LineSimilarity:
     bands: int = 24
     band_hashes: int = 7
 
-    def normalized(self, line: str) -> str:
-        """A line in lower case, with single spaces between its words, at least a shingle long."""
-        return " ".join(line.lower().split()).ljust(self.shingle_chars)
-
-    def shingles(self, line: str) -> frozenset[str]:
-        """The distinct shingles of a line."""
-        text, size = self.normalized(line), self.shingle_chars
-        return frozenset([text[start : start + size] for start in range(len(text) - size + 1)])
-
-    def are_alike(self, first: frozenset[str], second: frozenset[str]) -> bool:
-        """Whether the exact Jaccard similarity of two sets of shingles reaches the threshold."""
-        shared = len(first & second)
-        return shared / (len(first) + len(second) - shared) >= self.threshold
-
     def buckets(self, lines: list[str]) -> np.ndarray:
         """A row for each line, with the key of its bucket in each band."""
-        shingles, starts = self._shingle_hashes([self.normalized(line) for line in lines])
-        draws = scrambled(np.arange(1, self.bands * self.band_hashes + 1)) | np.uint64(1)
-        signatures = np.empty((len(draws), len(lines)), np.uint32)
-        permuted = np.empty_like(shingles)
-        for minima, factor in zip(signatures, draws.astype(np.uint32), strict=True):
-            np.minimum.reduceat(np.multiply(shingles, factor, out=permuted), starts, out=minima)
-        weighted = (signatures * draws[:, None]).reshape(self.bands, self.band_hashes, -1)
-        return scrambled(weighted.sum(axis=1)).view(np.int64).T
-
-    def _shingle_hashes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """A 32-bit hash of every shingle, and where each text's shingles start among them."""
-        lengths, overlap = np.array([len(text) for text in texts]), self.shingle_chars - 1
-        joined = "".join([*texts, " " * overlap]).encode("utf-32-le")
-        points = np.frombuffer(joined, "<u4").astype(np.uint64)
-        count = len(points) - overlap
-        hashes = np.zeros(count, np.uint64)
-        for shift in range(self.shingle_chars):
-            hashes ^= points[shift : shift + count]
-            hashes *= np.uint64(0x9E3779B97F4A7C15)
-        is_whole = np.ones(count, bool)
-        is_whole[np.cumsum(lengths)[:, None] - np.arange(1, overlap + 1)] = False
-        return (hashes >> 32).astype(np.uint32)[is_whole], bounds_of(lengths - overlap)[:-1]
+        bins = self.bands * self.band_hashes
+        weights = scrambled(np.arange(1, bins + 1)) | np.uint64(1)
+        weighted = self._signatures(Shingles(lines, self.shingle_chars)) * weights
+        return scrambled(weighted.reshape(len(lines), self.bands, -1).sum(axis=2)).view(np.int64)
+
+    def _signatures(self, shingles: Shingles) -> np.ndarray:
+        """One-permutation MinHash with optimal densification (Shrivastava, 2017).
+
+        Each shingle is hashed once, into one bin, and a bin keeps its lowest hash. An empty bin
+        takes that of the first filled bin in an order of its own.
+        """
+        bins, hashes = len(self._borrowing_order), shingles.hashes()
+        slots = ((hashes >> 32) * np.uint64(bins) >> 32).view(np.int64)
+        slots += owners(shingles.bounds) * bins
+        minima = np.full((len(shingles.bounds) - 1) * bins, _EMPTY_BIN)
+        np.minimum.at(minima, slots, hashes.astype(np.uint32) >> 1)
+
+        signatures, empty = minima.copy(), np.flatnonzero(minima == _EMPTY_BIN)
+        own = empty % bins
+        for shifts in self._borrowing_order:
+            if not len(empty):
+                break
+            signatures[empty] = borrowed = minima.take(empty + shifts.take(own))
+            still = np.flatnonzero(borrowed == _EMPTY_BIN)
+            empty, own = empty.take(still), own.take(still)
+        return signatures.reshape(-1, bins)
+
+    @cached_property
+    def _borrowing_order(self) -> np.ndarray:
+        """For each attempt and bin, how far away the bin lies that it tries to borrow from."""
+        bins = self.bands * self.band_hashes
+        draws = scrambled(np.arange(bins * bins)).reshape(bins, bins)
+        return np.argsort(draws, axis=0) - np.arange(bins)
 
 
 def shared_buckets(
@@ -115,7 +114,7 @@ def _entries(
         ids = batch["line_id"].to_numpy()
         firsts = run_bounds(ids)[:-1]
         batch, previous = batch.take(firsts[ids[firsts] != previous]), ids[-1]
-        for rows in slices(batch["line"], _CHARS_IN_CACHE):
+        for rows in slices(batch["line"], CHARS_AT_ONCE):
             buckets = similarity.buckets(batch["line"][rows].to_pylist())
             line_ids = np.repeat(batch["line_id"][rows].to_numpy(), similarity.bands)
             yield pa.record_batch([buckets.ravel(), line_ids], _ENTRY.names)
