@@ -39,7 +39,7 @@ def learn_languages(
     Every labelled text with a letter offers the passage of ``passage_chars`` in its middle. Each
     language takes the ``passages_per_language`` distinct ones with the lowest hashes, so copies and
     the order of rows play no part. The three limits bound the model, which is broadcast: by default
-    it takes about 2 MB for each language in Latin script.
+    it takes about 2.5 MB for each language in Latin script.
 
     Raises:
         ValueError: If there are more than ``max_languages`` labels.

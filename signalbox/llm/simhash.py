@@ -54,7 +54,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one input row of each component: that with the smallest ``doc_id``.
 
-    Null ids come last, and a tie goes by a hash of the row, so a repeated row stays once.
+    Null ids come last. Ties go by a hash of the text and then by the other columns, and a repeated
+    row stays once.
     """
     labelled = _labelled(docs, shingle_words, max_distance)
     keepers = labelled.groupBy("component").agg(F.min("key").alias("key"))

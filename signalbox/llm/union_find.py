@@ -33,12 +33,13 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     rounds = []
     while count > links_per_task:
         shares = links.repartition(ceil(count / links_per_task), "node")
-        placed = _united(shares, links_per_task, seed=len(rounds))
+        # The order makes a task that runs again unite the same links at a time.
+        placed = _united(shares.sortWithinPartitions("node", "other"), links_per_task, len(rounds))
         placed, _ = settle(placed.groupBy("node").agg(F.collect_set("component").alias("roots")))
         rounds.append(placed.select("node", F.array_min("roots").alias("component")))
         rivals = placed.select(F.explode("roots"), F.array_min("roots")).toDF("node", "other")
         links, count = settle(rivals.where(F.col("node") != F.col("other")).distinct())
-    rounds.append(settle(_united(links.coalesce(1), links_per_task, seed=len(rounds)))[0])
+    rounds.append(settle(_united(links.coalesce(1), links_per_task, len(rounds)))[0])
     return reduce(lambda later, earlier: relabel(earlier, later), reversed(rounds))
 
 

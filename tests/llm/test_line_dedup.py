@@ -32,10 +32,10 @@ def compared_in_full(rows):
         if line.strip()
     }
     links = [(a, b) for a, b in combinations(lines, 2) if jaccard(lines[a], lines[b]) >= 0.8]
-    kept = {place: min(group) for group in groups_of(lines, links) for place in group}
+    kept = {place: min(group) for group in groups_of(lines, links) for place in sorted(group)[1:]}
     for doc_id, text in rows:
         own = dict(enumerate(text.split("\n")))
-        removed = {n: kept[doc_id, n] for n in own if kept.get((doc_id, n), (doc_id, n)) != (doc_id, n)}
+        removed = {n: kept[doc_id, n] for n in own if (doc_id, n) in kept}
         remaining = "\n".join(line for n, line in own.items() if n not in removed)
         yield doc_id, remaining, tuple((n, *first) for n, first in removed.items())
 

@@ -83,7 +83,8 @@ def test_neighbours_come_once_each_in_order_of_bm25():
     def score(words):
         damping = K1 * (1 - B + B * words.total() * len(texts) / total)
         idf = {w: math.log1p((len(texts) - holding[w] + 0.5) / (holding[w] + 0.5)) for w in words}
-        return sum(idf[w] * n * (K1 + 1) / (n + damping) for w, n in words.items() if w in counts[0])
+        shared = {word: n for word, n in words.items() if word in counts[0]}
+        return sum(idf[word] * n * (K1 + 1) / (n + damping) for word, n in shared.items())
 
     postings, bounds = postings_of(pa.array(texts))
     frequencies = np.bincount(postings["term"] % (1 << 22), minlength=1 << 22)
