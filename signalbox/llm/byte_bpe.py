@@ -63,7 +63,7 @@ def text_encoder(ranks: Mapping[bytes, int]) -> WordEncoder:
     def encode_word(word: str) -> list[int]:
         return [rank for piece in split(word) for rank in merge(piece.encode(), ranks, queue)]
 
-    return WordEncoder(lambda words: list(map(encode_word, words)))
+    return WordEncoder(encode_word)
 
 
 def token_table(ranks: Mapping[bytes, int]) -> pa.Array:

@@ -70,7 +70,7 @@ class UnigramCounter:
         self._byte_fallback = byte_fallback
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._characters = {piece for piece in scores if len(piece) == 1}
-        self._cache = WordCache(lambda words: map(self.count, words))
+        self._cache = WordCache(self.count)
         self._pieces = ahocorasick.Automaton()
 
         # Every path passes between two bytes that no piece and no run of unknowns can hold.
@@ -85,7 +85,7 @@ class UnigramCounter:
     def count_all(self, texts: pa.Array) -> pa.Array:
         """The count of each text, as the sum over the stretches that no piece can leave."""
         words = Words.of(texts, lambda data: np.flatnonzero(self._divides[data[:-1], data[1:]]) + 1)
-        counts = np.array(self._cache(words.distinct), np.int64)[words.codes]
+        counts = np.array(self._cache.look_up(words.distinct), np.int64)[words.codes]
         return pa.array(np.diff(bounds_of(counts)[words.bounds]))
 
     def count(self, text: str) -> int:

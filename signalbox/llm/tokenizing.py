@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 import string
-from collections.abc import Callable, Iterable
+from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain, islice, pairwise
+from itertools import islice
 from pathlib import Path
 from typing import Any
 
@@ -15,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from signalbox.llm.arrays import bounds_of, cut_bytes, flat_bytes
+from signalbox.llm.arrays import cut_bytes, flat_bytes
 from signalbox.llm.tasks import per_worker
 
 ID_TYPE = np.dtype("<i4")
@@ -28,6 +30,9 @@ _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _IS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), _WIDE_SPACE_LEADS)
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
+# The Latin, Greek and Cyrillic letters, none of which changes with its neighbours when normalized.
+_PLAIN_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+
 # A text with every kind of place where `word_starts` cuts.
 _PROBE = "It's one, two.  Three \n\nof the 45 e.g. U.S.A., naïve\n (école) a,b end.\n"
 
@@ -78,56 +83,47 @@ class Words:
         return cls(distinct, words.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
 
 
-class WordCache:
-    """Remembers what ``compute`` returns for a bounded number of short words.
+class WordCache(dict):
+    """What ``compute`` returns for a word, remembered for a bounded number of short words.
 
     A full cache keeps its older half, because the words that come up first are the frequent ones.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[Any]], capacity: int = CACHED_WORDS):
+    def __init__(self, compute: Callable[[str], Any], capacity: int = CACHED_WORDS):
+        super().__init__()
         self._compute, self._capacity = compute, capacity
-        self._known: dict[str, Any] = {}
-
-    def __call__(self, words: list[str]) -> list[Any]:
-        if len(self._known) >= self._capacity:
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-        known = self._known
-        results = list(map(known.get, words))
-        places = [place for place, result in enumerate(results) if result is None]
-        missing = [words[place] for place in places]
-        for place, word, result in zip(places, missing, self._compute(missing), strict=True):
-            results[place] = result
-            if len(word) <= LONGEST_CACHED_WORD:
-                known[word] = result
-        return results
+
+    def __missing__(self, word: str) -> Any:
+        result = self._compute(word)
+        if len(word) <= LONGEST_CACHED_WORD:
+            if len(self) >= self._capacity:
+                for newer in list(islice(self, self._capacity // 2, None)):
+                    del self[newer]
+            self[word] = result
+        return result
+
+    def look_up(self, words: list[str]) -> list[Any]:
+        """The result for each of these words."""
+        return list(map(self.__getitem__, words))
 
 
 class WordEncoder:
-    """Encodes whole texts, given a function from words to their token ids."""
+    """Encodes whole texts, given a function from a word to its token ids."""
 
-    def __init__(
-        self, encode_words: Callable[[list[str]], list[list[int]]], end_id: int | None = None
-    ):
-        self._encode_words, self._end_id = encode_words, end_id
-        self._cache = WordCache(self._packed_ids)
+    def __init__(self, encode_word: Callable[[str], list[int]], end_id: int | None = None):
+        self._cache = WordCache(lambda word: array("i", encode_word(word)).tobytes())
+        self._end_id = end_id
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, followed by the end id if there is one."""
         words = Words.of(texts, word_starts)
-        packed = pa.array(self._cache(words.distinct), pa.large_binary()).take(words.codes)
-        data, word_bounds = flat_bytes(packed)
+        packed = pa.array(self._cache.look_up(words.distinct), pa.large_binary())
+        data, word_bounds = flat_bytes(packed.take(words.codes))
         ids, bounds = data.view(ID_TYPE), word_bounds[words.bounds] // ID_TYPE.itemsize
         if self._end_id is not None:
             ids, bounds = np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
-    def _packed_ids(self, words: list[str], at_once: int = 512) -> Iterable[bytes]:
-        for first in range(0, len(words), at_once):
-            ids = self._encode_words(words[first : first + at_once])
-            packed = np.fromiter(chain.from_iterable(ids), ID_TYPE).tobytes()
-            bounds = bounds_of(list(map(len, ids))) * ID_TYPE.itemsize
-            yield from [packed[start:end] for start, end in pairwise(bounds.tolist())]
-
 
 def library_encoder(
     spark: SparkSession, tokenizer_path: str | Path, end_id: int
@@ -140,21 +136,53 @@ def library_encoder(
         ValueError: If the tokenizer does not encode a word alone as it does within a text.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encode = _load_tokenizer(definition)
-    if WordEncoder(encode)(pa.array([_PROBE])).to_pylist() != encode([_PROBE]):
+    tokenizer = _load_tokenizer(definition)
+    by_word = WordEncoder(_word_function(tokenizer))(pa.array([_PROBE]))
+    if by_word[0].as_py() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
         raise ValueError(f"{tokenizer_path} does not split texts at spaces and punctuation")
-    return per_worker(spark, lambda text: WordEncoder(_load_tokenizer(text), end_id), definition)
 
+    def build(text: str) -> WordEncoder:
+        return WordEncoder(_word_function(_load_tokenizer(text)), end_id)
 
-def _load_tokenizer(definition: str) -> Callable[[list[str]], list[list[int]]]:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return per_worker(spark, build, definition)
+
+
+def _load_tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
+
+
+def _word_function(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """A function from a word to its ids.
+
+    Most words are plain letters after a space, and so one pre-token. They go straight to the
+    tokenizer's model, spelled as its normalizer and pre-tokenizer spell each character.
+    """
+
+    def pre_tokens(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    def in_full(word: str) -> list[int]:
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not tokenizer.pre_tokenizer or not all(token.special for token in added):
+        return in_full
+
+    spelling = {ord(each): "".join(pre_tokens(each)) for each in (" ", *_PLAIN_LETTERS)}
+    trials = {letter: f" {letter}a{letter}" for letter in _PLAIN_LETTERS}
+    letters = [c for c, word in trials.items() if pre_tokens(word) == [word.translate(spelling)]]
+    if not letters:
+        return in_full
+    is_plain, tokenize = re.compile(f" ?[{''.join(letters)}]+").fullmatch, tokenizer.model.tokenize
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(word: str) -> list[int]:
+        if is_plain(word):
+            return [token.id for token in tokenize(word.translate(spelling))]
+        return in_full(word)
 
     return encode

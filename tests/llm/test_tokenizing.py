@@ -16,6 +16,8 @@ FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　.,'!1aAéΣİ漢😀", "  ", "'s", " the
 def test_any_mix_of_spaces_and_scripts_encodes_like_whole_texts(spark, name):
     draw = random.Random(1)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(30))) for _ in range(3_000)]
+    letters = [*map(chr, range(0x41, 0x560)), *" " * 300]
+    texts += ["".join(draw.choices(letters, k=20)) for _ in range(3_000)]
     encoder = library_encoder(spark, tokenizer_file(name), end_id=7)()
     assert encoder(pa.array(texts)[5:]).to_pylist() == library_ids(name, texts[5:], end_id=7)
 
@@ -31,11 +33,11 @@ def test_a_tokenizer_that_looks_across_words_is_refused(spark, tmp_path):
 def test_a_full_cache_keeps_its_first_words_and_stays_right():
     asked = []
 
-    def lengths(words):
-        asked.extend(words)
-        return map(len, words)
+    def length(word):
+        asked.append(word)
+        return len(word)
 
-    cache = WordCache(lengths, capacity=4)
-    for words in (["a", "bb"], ["a", "ccc", "dddd"], ["bb", "dddd", "e" * 99], ["e" * 99]):
-        assert cache(words) == list(map(len, words))
-    assert asked == ["a", "bb", "ccc", "dddd", "dddd", "e" * 99, "e" * 99]
+    cache, long = WordCache(length, capacity=4), "z" * 99
+    words = ["a", "bb", "a", "ccc", "dddd", "e", "bb", "dddd", long, long]
+    assert cache.look_up(words) == list(map(len, words))
+    assert asked == ["a", "bb", "ccc", "dddd", "e", "dddd", long, long]
