@@ -23,8 +23,8 @@ _FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in ran
 _LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def postings_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The postings of all texts end to end, and their bounds.
+def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The term of every word of all texts end to end, and their bounds.
 
     A word is a run of ASCII letters, digits and characters beyond ASCII. Its term is a hash of its
     length and its first and last eight bytes, with A to Z in lower case.
@@ -38,9 +38,14 @@ def postings_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     terms = scrambled(eights[starts] & _LEADING_BYTES[np.minimum(lengths, 8)])
     long = np.flatnonzero(lengths > 8)
     terms[long] = scrambled(terms[long] + eights[ends[long] - 8] + lengths[long].astype(np.uint64))
+    bounds = np.searchsorted(starts, text_bounds + np.arange(len(text_bounds)))
+    return (terms >> 32).astype(np.uint32), bounds
+
 
-    word_bounds = np.searchsorted(starts, text_bounds + np.arange(len(text_bounds)))
-    keys = np.sort(owners(word_bounds).astype(np.uint64) << 32 | terms >> 32)
+def postings_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The postings of all texts end to end, and their bounds."""
+    terms, word_bounds = terms_of(texts)
+    keys = np.sort(owners(word_bounds).astype(np.uint64) << 32 | terms)
     runs = run_bounds(keys)
     postings = np.empty(len(runs) - 1, POSTING)
     postings["term"], postings["count"] = keys[runs[:-1]], np.diff(runs)

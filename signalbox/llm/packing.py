@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.llm.arrays import bounds_of, cut_bytes, flat_bytes, flat_values, scrambled
-from signalbox.llm.bm25 import POSTING, Bm25Index, CorpusStatistics, postings_of
+from signalbox.llm.bm25 import Bm25Index, CorpusStatistics, postings_of, terms_of
 from signalbox.llm.documents import doc_id, document_key, whole_text
 from signalbox.llm.tasks import per_worker, slices
-from signalbox.llm.tokenizing import ID_TYPE, library_encoder
+from signalbox.llm.tokenizing import ID_TYPE, WordEncoder, library_encoder
 
 WINDOW_TOKENS = 1024
 SHARD_BYTES = 4 << 20
@@ -35,7 +35,7 @@ _TOTALS = slice(_TOPICS.stop, _TOPICS.stop + 2)
 # What a document adds to its shard besides its text, which bounds the documents in a shard.
 _ROW_BYTES = 512
 
-_PREPARED = "shard long, draw long, doc_id long, token_bytes binary, postings binary"
+_ROUTED = "shard int, draw long, doc_id long, text string"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "token_bytes binary"
@@ -67,26 +67,21 @@ def pack_documents(
     topic_bounds = spark.sparkContext.broadcast(bounds_of(counters[_TOPICS]))
     encoder = library_encoder(spark, tokenizer_path, end_id)
 
-    def prepare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copies: Counter[int] = Counter()
         for rows in _in_slices(batches):
-            postings, bounds = postings_of(rows["text"])
             draws = _draws(rows["digest"].to_numpy(), copies)
-            places = _places(_topics(postings, bounds), draws, topic_bounds.value)
-            yield pa.record_batch(
-                {
-                    "shard": places // shard_bytes,
-                    "draw": draws,
-                    "doc_id": rows["doc_id"],
-                    "token_bytes": _as_binary(*flat_values(encoder()(rows["text"]))),
-                    "postings": _as_binary(postings, bounds),
-                }
-            )
+            places = _places(_topics(*terms_of(rows["text"])), draws, topic_bounds.value)
+            columns = [np.int32(places // shard_bytes), draws, rows["doc_id"], rows["text"]]
+            yield pa.record_batch(columns, ["shard", "draw", "doc_id", "text"])
 
     def pack(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard.sort_by("draw"), statistics(), window)
+        return _pack_shard(shard.sort_by("draw"), encoder(), statistics(), window)
 
-    return texts.mapInArrow(prepare, _PREPARED).groupBy("shard").applyInArrow(pack, _PIECES)
+    # Texts are smaller than their ids and postings, so those are made after the shuffle.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = texts.mapInArrow(route, _ROUTED).repartitionById(tasks, "shard")
+    return shards.groupBy("shard").applyInArrow(pack, _PIECES)
 
 
 def piece_crc32() -> Column:
@@ -103,7 +98,7 @@ def _count_corpus(texts: DataFrame) -> np.ndarray:
             postings, bounds = postings_of(rows["text"])
             sizes = np.diff(flat_bytes(rows["text"])[1]) + _ROW_BYTES
             np.add.at(counters[_TERMS], postings["term"] % _TERM_SLOTS, 1)
-            np.add.at(counters[_TOPICS], _topics(postings, bounds), sizes)
+            np.add.at(counters[_TOPICS], _topics(postings["term"], bounds), sizes)
             counters[_TOTALS] += len(rows), int(postings["count"].sum())
         slots = np.flatnonzero(counters)
         yield pa.record_batch([slots, counters[slots]], ["slot", "amount"])
@@ -119,16 +114,12 @@ def _in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[rows] for batch in batches for rows in slices(batch["text"]))
 
 
-def _as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return cut_bytes(values.view(np.uint8), bounds * values.itemsize, pa.binary())
-
-
-def _topics(postings: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _topics(terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Two minimum hashes of each text's terms as one number, so that similar texts lie close."""
     topics, has_terms = np.zeros(len(bounds) - 1, np.uint64), np.diff(bounds) > 0
     bits = _TOPIC_BITS // 2
     for factor in scrambled(np.array([1, 2])).astype(np.uint32) | 1:
-        lowest = np.minimum.reduceat(postings["term"] * factor, bounds[:-1][has_terms])
+        lowest = np.minimum.reduceat(terms * factor, bounds[:-1][has_terms])
         topics[has_terms] = topics[has_terms] << bits | scrambled(lowest) >> (64 - bits)
     return topics.astype(np.intp)
 
@@ -147,17 +138,20 @@ def _places(topics: np.ndarray, draws: np.ndarray, topic_bounds: np.ndarray) ->
     return starts + draws % np.maximum(topic_bounds[topics + 1] - starts, 1)
 
 
-def _pack_shard(shard: pa.Table, statistics: CorpusStatistics, window: int) -> pa.Table:
-    data, bounds = flat_bytes(shard["postings"].combine_chunks())
-    index = Bm25Index(data.view(POSTING), bounds // POSTING.itemsize, statistics)
-    tokens = shard["token_bytes"].combine_chunks()
-    lengths = np.diff(flat_bytes(tokens)[1]) // ID_TYPE.itemsize
+def _pack_shard(
+    shard: pa.Table, encoder: WordEncoder, statistics: CorpusStatistics, window: int
+) -> pa.Table:
+    texts = shard["text"].combine_chunks()
+    tokens = pa.concat_arrays([encoder(texts[rows]) for rows in slices(texts)])
+    index = Bm25Index(*postings_of(texts), statistics)
+    lengths = tokens.value_lengths().to_numpy().astype(np.int64)
     order = np.array(list(_fill_windows(index, lengths.tolist(), window)))
 
     document_bounds = bounds_of(lengths[order])
     cuts = np.union1d(document_bounds, np.arange(0, document_bounds[-1], window))
     starts = cuts[:-1]
     documents = np.searchsorted(document_bounds, starts, "right") - 1
+    ids = flat_values(tokens.take(order))[0].astype(ID_TYPE, copy=False)
     return pa.table(
         {
             "doc_id": shard["doc_id"].take(order[documents]),
@@ -166,7 +160,7 @@ def _pack_shard(shard: pa.Table, statistics: CorpusStatistics, window: int) -> p
             "doc_tokens": lengths[order[documents]],
             "sequence_id": (shard["shard"][0].as_py() << 32) + starts // window,
             "offset": starts % window,
-            "token_bytes": _as_binary(flat_bytes(tokens.take(order))[0].view(ID_TYPE), cuts),
+            "token_bytes": cut_bytes(ids.view(np.uint8), cuts * ID_TYPE.itemsize, pa.binary()),
         }
     )
 
