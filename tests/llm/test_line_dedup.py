@@ -10,6 +10,7 @@ from signalbox.llm.documents import read_documents
 from signalbox.llm.jobs import line_dedup
 from signalbox.llm.line_dedup import dedupe_lines
 from signalbox.llm.minhash import LineSimilarity, shared_buckets
+from signalbox.llm.shingles import ShingleSets
 from signalbox.operators.relational import literal_rows
 from tests.llm.support import ODD_ROWS, bag, documents, groups_of, prose, write_documents
 
@@ -75,7 +76,7 @@ def test_no_link_is_lost_in_buckets_with_several_components(spark):
 
     # Short bands make large, mixed buckets that no similar pair escapes.
     similarity = LineSimilarity(bands=16, band_hashes=2)
-    found = dedupe_lines(documents(spark, rows), similarity, block_lines=16).collect()
+    found = dedupe_lines(documents(spark, rows), similarity, block_chars=2_000).collect()
     found = [(row.doc_id, row.document.text, tuple(map(tuple, row.removed))) for row in found]
     assert bag(found) == bag(compared_in_full(rows))
 
@@ -113,3 +114,12 @@ def test_cells_find_every_shared_bucket(spark):
 
     rows = literal_rows(spark, 2 * list(enumerate(lines)), "line_id long, line string")
     assert bag(shared_buckets(rows, 600, similarity, entries_per_cell=500)) == Counter(expected)
+
+
+def test_similarity_is_exact_in_any_script():
+    lines = [prose(n % 3, 5 + n, lang) for n in range(6) for lang in ("en", "ru")]
+    lines += ["😀漢字かな交じり文 ab", "😀漢字かな交じり文\u3000AC", "a", " A ", "\x85"]
+    sets = ShingleSets(lines, 5)
+    for number, line in enumerate(lines):
+        expected = [jaccard(shingles(line), shingles(other)) for other in lines]
+        assert sets.jaccard(number, slice(0, len(lines))).tolist() == expected
