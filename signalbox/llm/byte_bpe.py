@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from signalbox.llm.arrays import cut_bytes, flat_bytes, flat_values
 from signalbox.llm.documents import doc_id, whole_text
-from signalbox.llm.tasks import column_function, per_worker
+from signalbox.llm.tasks import column_function, per_worker, use_small_batches
 from signalbox.llm.tokenizing import WordEncoder
 
 # The GPT-2 split pattern. No merge crosses from one of its matches to the next.
@@ -27,6 +27,9 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 
 _LEAF_BITS = 256
 
+# Merging a word in Python is slow enough to be worth about 100 MB of cache in each worker.
+_CACHED_WORDS = 600_000
+
 
 def encode_documents(docs: DataFrame, ranks_path: str | Path) -> DataFrame:
     """``doc_id`` and the ``token_ids`` of each text, as tiktoken gives them without special tokens.
@@ -34,6 +37,7 @@ def encode_documents(docs: DataFrame, ranks_path: str | Path) -> DataFrame:
     A null or empty text has no ids, and of merges with equal rank the leftmost comes first. Every
     input row gives one output row, and nothing is shuffled.
     """
+    use_small_batches(docs.sparkSession)
     encoder = per_worker(docs.sparkSession, text_encoder, read_ranks(ranks_path))
     encode = column_function(lambda texts: encoder()(texts), "array<int>")
     return docs.select(doc_id(), encode(whole_text()).alias("token_ids"))
@@ -63,7 +67,7 @@ def text_encoder(ranks: Mapping[bytes, int]) -> WordEncoder:
     def encode_word(word: str) -> list[int]:
         return [rank for piece in split(word) for rank in merge(piece.encode(), ranks, queue)]
 
-    return WordEncoder(encode_word)
+    return WordEncoder(encode_word, cached_words=_CACHED_WORDS)
 
 
 def token_table(ranks: Mapping[bytes, int]) -> pa.Array:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from signalbox.llm.documents import doc_id, whole_row, whole_text
 from signalbox.llm.suffix_automaton import Blocks, build_automaton
-from signalbox.llm.tasks import column_function
+from signalbox.llm.tasks import column_function, use_small_batches
 
 UNDETERMINED = "und"
 
@@ -66,6 +66,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     mixed and unknown languages. Ties go to the first label in order. A text that is null or has no
     letter is ``und`` with score 0, as is any text if the model has no language.
     """
+    use_small_batches(docs.sparkSession)
     shipped = docs.sparkSession.sparkContext.broadcast(dict(model))
     predict = column_function(
         lambda texts: predict_languages(texts, shipped.value),

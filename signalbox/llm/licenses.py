@@ -23,7 +23,7 @@ from pyspark.sql.types import DataType
 
 from signalbox.llm.documents import doc_id, whole_text
 from signalbox.llm.license_templates import TEMPLATES, Template
-from signalbox.llm.tasks import column_function
+from signalbox.llm.tasks import column_function, use_small_batches
 
 _MATCH = "struct<label string, kind string, start long, end long, score double>"
 _SCAN = f"struct<n_words long, matches array<{_MATCH}>>"
@@ -57,6 +57,7 @@ def scan_licenses(
         max_shift: How many words away from its place in the template a word may stand, which
             leaves room for names and small edits.
     """
+    use_small_batches(docs.sparkSession)
     index = LicenseIndex(templates, min_score, max_shift)
     scan_type = to_arrow_type(DataType.fromDDL(_SCAN))
 

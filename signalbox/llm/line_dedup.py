@@ -20,7 +20,7 @@ from signalbox.llm.documents import (
 )
 from signalbox.llm.line_components import BLOCK_CHARS, label_components
 from signalbox.llm.minhash import LineSimilarity, shared_buckets
-from signalbox.llm.tasks import settle
+from signalbox.llm.tasks import settle, use_small_batches
 from signalbox.operators.relational import lookup
 
 
@@ -38,6 +38,7 @@ def dedupe_lines(
         removed line with the ``kept_doc_id`` and ``kept_line_no`` of the line that stands for its
         component; and ``document``, the input row without those lines.
     """
+    use_small_batches(docs.sparkSession)
     keyed = docs.select(document_key(), doc_id(), whole_text())
     numbered = F.posexplode(lines_of(F.col("text"))).alias("line_no", "line")
     lines = keyed.select("key", "doc_id", numbered).where(has_word(F.col("line")))

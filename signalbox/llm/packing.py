@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from signalbox.llm.arrays import bounds_of, cut_bytes, flat_bytes, flat_values, scrambled
 from signalbox.llm.bm25 import Bm25Index, CorpusStatistics, postings_of, terms_of
 from signalbox.llm.documents import doc_id, document_key, whole_text
-from signalbox.llm.tasks import per_worker, slices
+from signalbox.llm.tasks import per_worker, slices, use_small_batches
 from signalbox.llm.tokenizing import ID_TYPE, WordEncoder, library_encoder
 
 WINDOW_TOKENS = 1024
@@ -61,6 +61,7 @@ def pack_documents(
         there; and ``token_bytes``, its ids as little-endian 32-bit integers.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     texts = docs.select(doc_id(), whole_text(), document_key()["digest"].alias("digest"))
     counters = _count_corpus(texts)
     statistics = per_worker(spark, CorpusStatistics, *counters[_TOTALS].tolist(), counters[_TERMS])

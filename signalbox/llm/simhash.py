@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from signalbox.llm.ball_hashing import near_links
 from signalbox.llm.documents import doc_id, document_key, whole_row, whole_text
-from signalbox.llm.tasks import column_function, settle
+from signalbox.llm.tasks import column_function, settle, use_small_batches
 from signalbox.llm.union_find import components, relabel
 from signalbox.operators.keys import first_per_key
 from signalbox.operators.relational import lookup
@@ -66,6 +66,7 @@ def drop_near_duplicates(
 
 def _labelled(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``key``, ``doc_id``, ``fingerprint`` and ``component``."""
+    use_small_batches(docs.sparkSession)
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
     rows, _ = settle(docs.select(document_key(), doc_id(), fingerprint))
     labels = components(near_links(rows, max_distance))

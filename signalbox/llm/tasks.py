@@ -19,9 +19,19 @@ Built = TypeVar("Built")
 
 SLICE_SIZE = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has its own setting.
+
+    By default a batch is 10,000 rows or 64 MB, of which each task holds several copies.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_SIZE)
+
+
 def per_worker(
     spark: SparkSession, build: Callable[..., Built], *arguments: Any
 ) -> Callable[[], Built]:

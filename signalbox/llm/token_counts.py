@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from signalbox.llm.arrays import bounds_of
 from signalbox.llm.documents import doc_id, whole_text
-from signalbox.llm.tasks import column_function, per_worker
+from signalbox.llm.tasks import column_function, per_worker, use_small_batches
 from signalbox.llm.tokenizing import WordCache, Words
 
 # SentencePiece's sign for a space, and how far below the worst piece it scores an unknown one.
@@ -34,6 +34,7 @@ def count_tokens(docs: DataFrame, model_path: str | Path) -> DataFrame:
     the same way, so its counts are not those of its merges. A null or empty text has no tokens.
     Every input row gives one output row, and nothing is shuffled.
     """
+    use_small_batches(docs.sparkSession)
     counter = per_worker(docs.sparkSession, model_counter, Path(model_path).read_bytes())
     count = column_function(lambda texts: counter()(texts), "long")
     return docs.select(doc_id(), count(whole_text()).alias("n_tokens"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from signalbox.llm.arrays import flat_values
 from signalbox.llm.documents import doc_id, document_key, whole_text
-from signalbox.llm.tasks import column_function, slices
+from signalbox.llm.tasks import column_function, slices, use_small_batches
 from signalbox.llm.tokenizing import ID_TYPE, library_encoder
 
 _TOKENS = "doc_id long, shard int, shard_offset long, n_tokens long, token_ids array<int>"
@@ -45,6 +45,7 @@ def write_token_files(
     are at most ``spark.sql.shuffle.partitions`` shards.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     encoder = library_encoder(spark, tokenizer_path, end_id)
 
     def encode_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from signalbox.llm.tasks import per_worker
 
 ID_TYPE = np.dtype("<i4")
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 340_000
 LONGEST_CACHED_WORD = 32
 
 # The first bytes of the white-space characters beyond ASCII.
@@ -110,8 +110,13 @@ class WordCache(dict):
 class WordEncoder:
     """Encodes whole texts, given a function from a word to its token ids."""
 
-    def __init__(self, encode_word: Callable[[str], list[int]], end_id: int | None = None):
-        self._cache = WordCache(lambda word: array("i", encode_word(word)).tobytes())
+    def __init__(
+        self,
+        encode_word: Callable[[str], list[int]],
+        end_id: int | None = None,
+        cached_words: int = CACHED_WORDS,
+    ):
+        self._cache = WordCache(lambda word: array("i", encode_word(word)).tobytes(), cached_words)
         self._end_id = end_id
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
