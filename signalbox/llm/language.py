@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.llm.documents import doc_id, whole_row, whole_text
@@ -36,10 +36,11 @@ def learn_languages(
 ) -> LanguageModel:
     """Learn each ``lang`` from a sample of the texts that carry it.
 
-    Every labelled text with a letter offers the passage of ``passage_chars`` in its middle. Each
-    language takes the ``passages_per_language`` distinct ones with the lowest hashes, so copies and
-    the order of rows play no part. The three limits bound the model, which is broadcast: by default
-    it takes about 2.5 MB for each language in Latin script.
+    Every labelled text offers the passage of ``passage_chars`` in its middle, if that has a letter.
+    A language's passages are hashed into ``passages_per_language`` slots, and each slot takes its
+    lowest, so copies and the order of rows play no part and no task gathers a large language. The
+    three limits bound the model, which is broadcast: by default it takes about 2.5 MB for each
+    language in Latin script.
 
     Raises:
         ValueError: If there are more than ``max_languages`` labels.
@@ -48,9 +49,9 @@ def learn_languages(
     start = F.greatest(((F.length(text) - passage_chars) / 2).cast("int"), F.lit(0)) + 1
     offered = docs.select(F.col("lang").cast("string"), F.substring(text, start, passage_chars))
     offered = offered.toDF("lang", "passage").dropna().where(F.col("passage").rlike(r"\p{L}"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage"))
-    sample = offered.distinct().withColumn("rank", rank)
-    sample = sample.where(F.col("rank") <= passages_per_language)
+    draw = F.xxhash64("passage")
+    slots = offered.groupBy("lang", F.pmod(draw, F.lit(passages_per_language)).alias("slot"))
+    sample = slots.agg(F.min_by("passage", draw).alias("passage"))
     learned = sample.groupBy("lang").applyInArrow(_learn, "lang string, size long, table binary")
     rows = learned.take(max_languages + 1)
     if len(rows) > max_languages:
@@ -106,6 +107,6 @@ def normalized(text: str) -> bytes:
 
 def _learn(passages: pa.Table) -> pa.Table:
     # No text holds a line feed once normalized, so no match runs from one passage into the next.
-    sample = b"\n".join(map(normalized, passages.sort_by("rank")["passage"].to_pylist()))
+    sample = b"\n".join(map(normalized, passages.sort_by("slot")["passage"].to_pylist()))
     table = build_automaton(sample).tobytes()
     return pa.table({"lang": passages["lang"][:1], "size": [len(sample)], "table": [table]})
