@@ -6,6 +6,7 @@ Everything here is built-in Spark expressions; no Python runs in tasks.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from signalbox.llm.documents import (
     whole_row,
     whole_text,
     without_lines,
-    words_of,
 )
 from signalbox.llm.tasks import settle
 from signalbox.operators.relational import lookup
@@ -26,8 +26,11 @@ from signalbox.operators.relational import lookup
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW_WORDS = 3
 
-# White space within a line, other than one plain space.
-_IRREGULAR_SPACE = r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]"
+# ASCII white space besides the plain space and the line feed.
+_OTHER_SPACES = "\t\v\f\r"
+
+# A window's key holds its start in so many low bits, and a hash of its words above them.
+_START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -69,8 +72,7 @@ def judge_quality(
     page = F.struct(site, F.xxhash64(text).alias("digest")).alias("page")
     removals, _ = settle(_boilerplate(docs.select(page, text), rules))
 
-    # A generator keeps the optimizer from evaluating the measures again for each use of them.
-    measured = docs.select(doc_id(), page, whole_row(), F.inline(F.array(_measures(text))))
+    measured = _measured(docs.select(doc_id(), page, whole_row(), text))
     n_words, removed_chars = F.col("n_words"), F.zeroifnull("removed_chars")
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | is_repetitive
@@ -122,43 +124,84 @@ def _hashed_lines(text: Column) -> Column:
     """The ``line_no``, normalized ``line_hash`` and ``chars`` of each line that has a word."""
 
     def describe(line: Column, number: Column) -> Column:
-        evened = F.trim(F.regexp_replace(F.lower(line), _IRREGULAR_SPACE, " "))
-        line_hash = F.xxhash64(F.regexp_replace(evened, "[0-9]+", "0")).alias("line_hash")
+        evened = F.when(line.contains("  "), F.regexp_replace(line, "  +", " ")).otherwise(line)
+        normalized = F.regexp_replace(F.lower(F.trim(evened)), "[0-9][0-9]*", "0")
+        line_hash = F.xxhash64(normalized).alias("line_hash")
         described = F.struct(number.alias("line_no"), line_hash, F.length(line).alias("chars"))
-        return F.when(has_word(line), described)
+        return F.when(F.trim(line) != "", described)
+
+    return F.array_compact(F.transform(lines_of(_with_plain_spaces(text)), describe))
+
 
-    return F.array_compact(F.transform(lines_of(text), describe))
+def _with_plain_spaces(text: Column) -> Column:
+    """The text with a plain space for each white-space character but the line feed."""
+    plain = reduce(lambda so_far, c: F.replace(so_far, F.lit(c), F.lit(" ")), _OTHER_SPACES, text)
+    has_others = reduce(lambda found, c: found | text.contains(c), _OTHER_SPACES, F.lit(False))
+    return F.when(has_others, plain).otherwise(text)
 
 
-def _measures(text: Column) -> Column:
-    """A struct of the counts that need nothing but the text itself."""
+def _measured(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by the counts that need nothing but the text itself.
+
+    Each array is a column of its own, because Spark compiles no code for what is inside a lambda.
+    """
+    others = [name for name in rows.columns if name != "text"]
+    text, spaced, words = F.col("text"), F.col("spaced"), F.col("words")
+    rows = (
+        rows.withColumns({"spaced": _with_plain_spaces(text), "chars": F.length(text)})
+        .withColumn("lines", F.filter(lines_of(text), has_word))
+        .withColumn("parts", F.split(F.array_join(lines_of(spaced), " "), " "))
+        .withColumns({"words": F.array_remove("parts", ""), "spaces": F.size("parts") - 1})
+        .withColumn("keys", _sorted_window_keys(words))
+    )
+    suspects = _sorted_windows(words, _starts_sharing_a_hash(F.col("keys")))
+    counts = {
+        "n_chars": F.col("chars"),
+        "n_words": F.size(words),
+        "word_chars": F.col("chars") - F.col("spaces"),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_repeat_words": let(suspects, _words_in_repeats),
+    }
+    measures = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
+    # A generator keeps the optimizer from evaluating the measures again for each use of them.
+    return rows.select(*others, F.inline(F.array(measures)))
 
-    def measure(words: Column) -> Column:
-        counts = {
-            "n_chars": F.length(text),
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": let(
-                F.filter(lines_of(text), has_word),
-                lambda lines: F.size(lines) - F.size(F.array_distinct(lines)),
-            ),
-            "n_repeat_words": let(_sorted_windows(words), _words_in_repeats),
-        }
-        return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    return let(words_of(text), measure)
+def _window(words: Column, start: Column) -> list[Column]:
+    return [F.get(words, start + n if n else start) for n in range(REPEAT_WINDOW_WORDS)]
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every window's ``words`` and ``start``, with equal windows next to each other."""
+def _sorted_window_keys(words: Column) -> Column:
+    """One number for each window, its hash above its start. Numbers sort far faster than texts."""
 
-    def window(first: Column, start: Column) -> Column:
-        rest = (words[start + n] for n in range(1, REPEAT_WINDOW_WORDS))
-        return F.struct(F.concat_ws(" ", first, *rest).alias("words"), start.alias("start"))
+    def key(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window(words, start)), _START_BITS).bitwiseOR(start)
 
     count = F.greatest(F.size(words) - (REPEAT_WINDOW_WORDS - 1), F.lit(0))
-    return F.sort_array(F.transform(F.slice(words, 1, count), window))
+    return F.sort_array(F.transform(F.slice(words, 1, count), key))
+
+
+def _starts_sharing_a_hash(keys: Column) -> Column:
+    """The starts of all repeated windows, and of the few others whose hashes collide."""
+
+    def both_if_alike(key: Column, following: Column) -> Column:
+        is_alike = F.shiftright(key.bitwiseXOR(following), _START_BITS) == 0
+        return F.when(is_alike, F.array(key, following)).otherwise(F.array())
+
+    pairs = F.zip_with(keys, F.slice(keys, 2, F.size(keys)), both_if_alike)
+    shared = F.array_distinct(F.flatten(pairs))
+    return F.transform(shared, lambda key: key.bitwiseAND((1 << _START_BITS) - 1).cast("int"))
+
+
+def _sorted_windows(words: Column, starts: Column) -> Column:
+    """The ``words`` and ``start`` of these windows, with equal windows next to each other."""
+
+    def window(start: Column) -> Column:
+        joined = F.concat_ws(" ", *_window(words, start))
+        return F.struct(joined.alias("words"), start.alias("start"))
+
+    return F.sort_array(F.transform(starts, window))
 
 
 def _words_in_repeats(windows: Column) -> Column:

@@ -1,9 +1,14 @@
 """Quality rules against their SQL statement and hand-made cases."""
 
+import random
+import re
+from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pytest
 
+from signalbox.llm import quality
 from signalbox.llm.documents import read_documents
 from signalbox.llm.jobs import QUALITY_VERDICTS_SQL, quality_verdicts
 from signalbox.llm.quality import QualityRules, judge_quality
@@ -46,6 +51,23 @@ def test_base_measures_at_their_limits(spark):
     ]
 
 
+@pytest.mark.parametrize("hash_bits", [2, 33])
+def test_measures_are_exact_however_often_window_hashes_collide(spark, monkeypatch, hash_bits):
+    def by_brute_force(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = list(zip(words, words[1:], words[2:], strict=False))
+        seen = Counter(windows)
+        repeats = {n + k for n, each in enumerate(windows) if seen[each] > 1 for k in range(3)}
+        return len(words), sum(map(len, words)), len(repeats)
+
+    monkeypatch.setattr(quality, "_START_BITS", 64 - hash_bits)
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("aab😀\xa0    \t\n\v\f\r", k=3 * n)) for n in range(200)]
+    judged = judge_quality(documents(spark, enumerate(texts))).orderBy("doc_id")
+    measured = judged.select("n_words", "word_chars", "n_repeat_words").collect()
+    assert list(map(tuple, measured)) == list(map(by_brute_force, texts))
+
+
 def test_boilerplate_is_counted_per_host_over_distinct_texts(spark):
     footer = prose("footer", 40)
     rows = [
@@ -71,4 +93,5 @@ def test_boilerplate_is_counted_per_host_over_distinct_texts(spark):
 def test_no_python_runs_and_a_filter_does_not_repeat_the_measures(spark, sample):
     plan = physical_plan(judge_quality(read_documents(spark, sample)).where("kept"))
     assert "Python" not in plan and "Arrow" not in plan
-    assert plan.count("regexp_extract_all(") == 2
+    for measure in ("array_remove(", "regexp_extract_all(", "zip_with("):
+        assert plan.count(measure) == 1
