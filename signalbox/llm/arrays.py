@@ -9,6 +9,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+_LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text or binary column end to end, and their bounds."""
@@ -20,7 +22,7 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def cut_bytes(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
     """A string or binary column over ``data``, without copying it."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
 
 
@@ -65,3 +67,14 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
     return values ^ values >> 31
+
+
+def edge_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each stretch of the data: of its length and first and last eight bytes."""
+    eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+    lengths = ends - starts
+    hashes = scrambled(eights[starts] & _LEADING_BYTES[np.minimum(lengths, 8)])
+    long = np.flatnonzero(lengths > 8)
+    tails = eights[ends[long] - 8] + lengths[long].astype(np.uint64)
+    hashes[long] = scrambled(hashes[long] + tails)
+    return (hashes >> 32).astype(np.uint32)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from signalbox.llm.arrays import flat_bytes, owners, ranges, run_bounds, scrambled
+from signalbox.llm.arrays import edge_hashes, flat_bytes, owners, ranges, run_bounds
 
 # A distinct word of a document: its 32-bit hash and how often it occurs.
 POSTING = np.dtype([("term", "<u4"), ("count", "<u4")])
@@ -20,7 +20,6 @@ QUERY_TERMS = 32
 
 # Each byte in lower case, or zero if it separates words.
 _FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
-_LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -30,16 +29,11 @@ def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     length and its first and last eight bytes, with A to Z in lower case.
     """
     data, text_bounds = flat_bytes(texts)
-    folded = np.insert(data, text_bounds[:-1], 0).tobytes().translate(_FOLDED) + bytes(8)
+    folded = np.insert(data, text_bounds[:-1], 0).tobytes().translate(_FOLDED) + bytes(1)
     in_word = np.frombuffer(folded, np.uint8) != 0
     starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
-    eights = np.ndarray(len(folded) - 7, "<u8", folded, strides=(1,))
-    lengths = ends - starts
-    terms = scrambled(eights[starts] & _LEADING_BYTES[np.minimum(lengths, 8)])
-    long = np.flatnonzero(lengths > 8)
-    terms[long] = scrambled(terms[long] + eights[ends[long] - 8] + lengths[long].astype(np.uint64))
     bounds = np.searchsorted(starts, text_bounds + np.arange(len(text_bounds)))
-    return (terms >> 32).astype(np.uint32), bounds
+    return edge_hashes(folded, starts, ends), bounds
 
 
 def postings_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from signalbox.llm.arrays import bounds_of
+from signalbox.llm.arrays import bounds_of, flat_bytes
 from signalbox.llm.documents import doc_id, whole_text
 from signalbox.llm.tasks import column_function, per_worker, use_small_batches
-from signalbox.llm.tokenizing import WordCache, Words
+from signalbox.llm.tokenizing import Words
+from signalbox.llm.word_cache import NUMBER_TYPE, WordCache
 
 # SentencePiece's sign for a space, and how far below the worst piece it scores an unknown one.
 SPACE_SIGN = "▁"
@@ -71,7 +72,7 @@ class UnigramCounter:
         self._byte_fallback = byte_fallback
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._characters = {piece for piece in scores if len(piece) == 1}
-        self._cache = WordCache(self.count)
+        self._cache = WordCache(lambda word: [self.count(word)])
         self._pieces = ahocorasick.Automaton()
 
         # Every path passes between two bytes that no piece and no run of unknowns can hold.
@@ -86,7 +87,7 @@ class UnigramCounter:
     def count_all(self, texts: pa.Array) -> pa.Array:
         """The count of each text, as the sum over the stretches that no piece can leave."""
         words = Words.of(texts, lambda data: np.flatnonzero(self._divides[data[:-1], data[1:]]) + 1)
-        counts = np.array(self._cache.look_up(words.distinct), np.int64)[words.codes]
+        counts = flat_bytes(self._cache.look_up(words.distinct))[0].view(NUMBER_TYPE)[words.codes]
         return pa.array(np.diff(bounds_of(counts)[words.bounds]))
 
     def count(self, text: str) -> int:

@@ -5,10 +5,8 @@ from __future__ import annotations
 import os
 import re
 import string
-from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import islice
 from pathlib import Path
 from typing import Any
 
@@ -19,12 +17,10 @@ from tokenizers import Tokenizer
 
 from signalbox.llm.arrays import cut_bytes, flat_bytes
 from signalbox.llm.tasks import per_worker
+from signalbox.llm.word_cache import WordCache
 
 ID_TYPE = np.dtype("<i4")
 
-CACHED_WORDS = 340_000
-LONGEST_CACHED_WORD = 32
-
 # The first bytes of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _IS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), _WIDE_SPACE_LEADS)
@@ -64,7 +60,7 @@ class Words:
         bounds: Where each text's words lie in ``codes``.
     """
 
-    distinct: list[str]
+    distinct: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
@@ -79,51 +75,19 @@ class Words:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts, pa.string()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return cls(distinct, words.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
-
-
-class WordCache(dict):
-    """What ``compute`` returns for a word, remembered for a bounded number of short words.
-
-    A full cache keeps its older half, because the words that come up first are the frequent ones.
-    """
-
-    def __init__(self, compute: Callable[[str], Any], capacity: int = CACHED_WORDS):
-        super().__init__()
-        self._compute, self._capacity = compute, capacity
-
-    def __missing__(self, word: str) -> Any:
-        result = self._compute(word)
-        if len(word) <= LONGEST_CACHED_WORD:
-            if len(self) >= self._capacity:
-                for newer in list(islice(self, self._capacity // 2, None)):
-                    del self[newer]
-            self[word] = result
-        return result
-
-    def look_up(self, words: list[str]) -> list[Any]:
-        """The result for each of these words."""
-        return list(map(self.__getitem__, words))
+        return cls(words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
 
 
 class WordEncoder:
     """Encodes whole texts, given a function from a word to its token ids."""
 
-    def __init__(
-        self,
-        encode_word: Callable[[str], list[int]],
-        end_id: int | None = None,
-        cached_words: int = CACHED_WORDS,
-    ):
-        self._cache = WordCache(lambda word: array("i", encode_word(word)).tobytes(), cached_words)
-        self._end_id = end_id
+    def __init__(self, encode_word: Callable[[str], list[int]], end_id: int | None = None):
+        self._cache, self._end_id = WordCache(encode_word), end_id
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, followed by the end id if there is one."""
         words = Words.of(texts, word_starts)
-        packed = pa.array(self._cache.look_up(words.distinct), pa.large_binary())
-        data, word_bounds = flat_bytes(packed.take(words.codes))
+        data, word_bounds = flat_bytes(self._cache.look_up(words.distinct).take(words.codes))
         ids, bounds = data.view(ID_TYPE), word_bounds[words.bounds] // ID_TYPE.itemsize
         if self._end_id is not None:
             ids, bounds = np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, pre_tokenizers
 
-from signalbox.llm.tokenizing import WordCache, library_encoder, tokenizer_file
+from signalbox.llm.tokenizing import library_encoder, tokenizer_file
 from tests.llm.support import library_ids
 
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　.,'!1aAéΣİ漢😀", "  ", "'s", " the", "́"]
@@ -28,16 +28,3 @@ def test_a_tokenizer_that_looks_across_words_is_refused(spark, tmp_path):
     tokenizer.save(str(tmp_path / "prefixed.json"))
     with pytest.raises(ValueError, match="does not split"):
         library_encoder(spark, tmp_path / "prefixed.json", end_id=0)
-
-
-def test_a_full_cache_keeps_its_first_words_and_stays_right():
-    asked = []
-
-    def length(word):
-        asked.append(word)
-        return len(word)
-
-    cache, long = WordCache(length, capacity=4), "z" * 99
-    words = ["a", "bb", "a", "ccc", "dddd", "e", "bb", "dddd", long, long]
-    assert cache.look_up(words) == list(map(len, words))
-    assert asked == ["a", "bb", "ccc", "dddd", "e", "dddd", long, long]
