@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,7 +55,7 @@ def lines_of(text: Column) -> Column:
 
 def has_word(text: Column) -> Column:
     """Whether a text holds anything but ASCII white space."""
-    return text.rlike(WORD)
+    return F.ltrim(text, F.lit(string.whitespace)) != ""
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

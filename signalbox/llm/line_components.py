@@ -10,16 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalbox.llm.arrays import bounds_of, cut_bytes, flat_bytes
+from signalbox.llm.arrays import bounds_of, cut_bytes, flat_bytes, run_bounds
 from signalbox.llm.minhash import CHARS_AT_ONCE, LineSimilarity
-from signalbox.llm.shingles import ShingleSets
+from signalbox.llm.shingles import ShingleSets, paired_jaccard
 from signalbox.llm.tasks import settle, slices
 from signalbox.llm.union_find import LINKS, components, relabel, spanning_links
 from signalbox.operators.relational import lookup
@@ -30,35 +30,33 @@ BLOCK_CHARS = 100_000
 def label_components(
     texts: DataFrame, members: DataFrame, similarity: LineSimilarity, block_chars: int
 ) -> DataFrame:
-    """Add its ``component`` to each ``line_id`` and ``line`` that shares a bucket."""
+    """Swap ``line`` for ``component`` in texts that have a ``line_id`` and their ``chars``."""
     leaders = members.groupBy("bucket").agg(F.min("line_id").alias("leader_id"))
     led = lookup(members, leaders, "bucket")
     followers, _ = settle(led.where(F.col("line_id") != F.col("leader_id")))
 
-    pairs = lookup(followers.select("line_id", "leader_id").distinct(), texts, "line_id")
-    pairs = lookup(pairs, texts.toDF("leader_id", "leader"), "leader_id")
-    blocks = pairs.select(
-        F.lit(1).alias("probes"),
-        F.array("line_id", "leader_id").alias("components"),
-        F.array("line", "leader").alias("lines"),
-    )
-    link = partial(_link_blocks, similarity=similarity)
-    unlabelled = texts.withColumn("component", F.col("line_id"))
-    labelled, _ = settle(relabel(unlabelled, components(blocks.mapInArrow(link, LINKS))))
+    lines = texts.select("line_id", "line")
+    pairs = lookup(followers.select("line_id", "leader_id").distinct(), lines, "line_id")
+    pairs = lookup(pairs, lines.toDF("leader_id", "leader"), "leader_id")
+    links = pairs.mapInArrow(partial(_link_pairs, similarity=similarity), LINKS)
+    unlabelled = texts.drop("line").withColumn("component", F.col("line_id"))
+    labelled, _ = settle(relabel(unlabelled, components(links)))
 
-    blocks = _undecided_blocks(followers, labelled, block_chars)
+    link = partial(_link_blocks, similarity=similarity)
+    blocks = _undecided_blocks(followers, labelled, lines, block_chars)
     return relabel(labelled, components(blocks.mapInArrow(link, LINKS)))
 
 
-def _undecided_blocks(followers: DataFrame, labelled: DataFrame, block_chars: int) -> DataFrame:
+def _undecided_blocks(
+    followers: DataFrame, labelled: DataFrame, texts: DataFrame, block_chars: int
+) -> DataFrame:
     """Blocks of probes and targets that cover every pair of lines still to be compared.
 
     Those are the pairs that share a bucket but no component. At least one of such a pair is outside
     the bucket's largest component, and so a probe. Both sides are cut into blocks of about
     ``block_chars``, which bounds their memory and spreads a large bucket over tasks.
     """
-    sized = labelled.select("line_id", "component", F.length("line").alias("chars"))
-    parts = lookup(followers, sized, "line_id").groupBy("bucket", "component")
+    parts = lookup(followers, labelled, "line_id").groupBy("bucket", "component")
     parts = parts.agg(
         F.count("*").alias("lines"),
         F.sum("chars").alias("chars"),
@@ -78,7 +76,7 @@ def _undecided_blocks(followers: DataFrame, labelled: DataFrame, block_chars: in
     )
     # The same lines often meet in several bands, and need searching only once.
     undecided, _ = settle(buckets.where(F.col("probe_blocks") > 0).dropDuplicates(["members"]))
-    rows = lookup(lookup(followers, undecided, "bucket"), labelled, "line_id")
+    rows = lookup(lookup(followers, undecided, "bucket"), labelled.join(texts, "line_id"), "line_id")
 
     def copies(own: str, other: str) -> Column:
         def copy(block: Column) -> Column:
@@ -110,6 +108,21 @@ def _undecided_blocks(followers: DataFrame, labelled: DataFrame, block_chars: in
     )
 
 
+def _link_pairs(
+    batches: Iterable[pa.RecordBatch], similarity: LineSimilarity
+) -> Iterator[pa.RecordBatch]:
+    """Link each ``line`` to its ``leader`` if the two are alike."""
+    for batch in batches:
+        ends = (flat_bytes(batch["line"])[1] + flat_bytes(batch["leader"])[1])[1:]
+        scores = []
+        for first, end in pairwise(run_bounds(ends // CHARS_AT_ONCE).tolist()):
+            sides = (batch[name][first:end].to_pylist() for name in ("line", "leader"))
+            lines = list(chain.from_iterable(zip(*sides, strict=True)))
+            scores.append(paired_jaccard(lines, similarity.shingle_chars))
+        alike = batch.filter(np.concatenate(scores) >= similarity.threshold)
+        yield spanning_links(alike["line_id"].to_numpy(), alike["leader_id"].to_numpy())
+
+
 def _link_blocks(
     batches: Iterable[pa.RecordBatch], similarity: LineSimilarity
 ) -> Iterator[pa.RecordBatch]:

@@ -47,9 +47,12 @@ def dedupe_lines(
 
     members, _ = settle(shared_buckets(lines, count, similarity))
     distinct = lines.groupBy("line_id").agg(F.min("line").alias("line"))
-    texts, _ = settle(distinct.join(members.select("line_id").distinct(), "line_id", "left_semi"))
+    texts = distinct.join(members.select("line_id").distinct(), "line_id", "left_semi")
+    measures = {"check": _check(F.col("line")), "chars": F.length("line")}
+    texts, _ = settle(texts.withColumns(measures))
     labelled = label_components(texts, members, similarity, block_chars)
-    removals, _ = settle(_removals(occurrences, labelled))
+    suspects, _ = settle(_suspects(occurrences, labelled))
+    removals, _ = settle(_removals(suspects, labelled))
 
     rows = lookup(docs.select(document_key(), doc_id(), whole_row()), removals, "key", "left")
     rows = rows.withColumn("removed", F.coalesce("removed", F.array()))
@@ -61,9 +64,18 @@ def _check(line: Column) -> Column:
     return F.xxhash64(F.lit("check"), line)
 
 
+def _suspects(occurrences: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The occurrences of the lines that are repeated or like another. Most lines are neither."""
+    repeated = occurrences.groupBy("line_id").count().where(F.col("count") > 1).select("line_id")
+    # A component is named after one of its lines.
+    linked = labelled.where(F.col("line_id") != F.col("component"))
+    ids = repeated.union(linked.select(F.explode(F.array("line_id", "component"))))
+    return lookup(occurrences, ids.distinct(), "line_id", "left_semi")
+
+
 def _removals(occurrences: DataFrame, labelled: DataFrame) -> DataFrame:
     """For each document ``key``, the list of its lines that are ``removed``."""
-    labels = labelled.select("line_id", _check(F.col("line")).alias("check"), "component")
+    labels = labelled.select("line_id", "check", "component")
     place = F.struct("key", "line_no", "doc_id")
     grouped = lookup(occurrences, labels, ["line_id", "check"], "left").select(
         F.coalesce("component", "line_id").alias("component"),

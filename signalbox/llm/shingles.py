@@ -30,7 +30,7 @@ class Shingles:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each shingle, the same wherever the shingle occurs."""
         hashes = np.zeros(len(self._is_whole), np.uint64)
-        for letters in self._letters():
+        for letters in self._letters(self._points.astype(np.uint64)):
             hashes ^= letters
             hashes *= np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> 32
@@ -39,9 +39,10 @@ class Shingles:
 
     def codes(self, bits: int) -> np.ndarray:
         """Numbers of so many bits that are equal exactly when the shingles are."""
-        alphabet = int(self._points.max()) + 1
+        ranks = np.cumsum(np.bincount(self._points) > 0) - 1
+        alphabet = int(ranks[-1]) + 1
         codes, limit = np.zeros(len(self._is_whole), np.int64), 1
-        for letters in self._letters():
+        for letters in self._letters(ranks.take(self._points)):
             if limit * alphabet > 1 << bits:
                 used, codes = np.unique(codes, return_inverse=True)
                 limit = len(used)
@@ -50,8 +51,8 @@ class Shingles:
             limit *= alphabet
         return codes[self._is_whole]
 
-    def _letters(self) -> Iterator[np.ndarray]:
-        return (self._points[n : n + len(self._is_whole)] for n in range(self._size))
+    def _letters(self, text: np.ndarray) -> Iterator[np.ndarray]:
+        return (text[n : n + len(self._is_whole)] for n in range(self._size))
 
 
 class ShingleSets:
@@ -79,6 +80,18 @@ class ShingleSets:
         return shared / (len(own) + self._sizes[others] - shared)
 
 
+def paired_jaccard(lines: list[str], size: int) -> np.ndarray:
+    """The similarity of the first line to the second, of the third to the fourth, and so on."""
+    shingles, code_bits = Shingles(lines, size), 63 - len(lines).bit_length()
+    numbers = np.arange(len(lines))
+    # A key is the pair, the shingle and one bit for the side, so a shared shingle's keys adjoin.
+    tags = np.repeat((numbers & ~1) << code_bits | numbers & 1, np.diff(shingles.bounds))
+    keys = np.sort(tags | shingles.codes(code_bits) << 1)
+    changes, starts = keys ^ np.append(keys[1:], -1), shingles.bounds[:-1:2]
+    shared = np.add.reduceat(changes == 1, starts, dtype=np.int32)
+    return shared / (np.add.reduceat(changes != 0, starts, dtype=np.int32) - shared)
+
+
 def _single_spaced(line: str) -> str:
     # The plain space is the only printable white space, so most lines need not be taken apart.
     return line.strip() if line.isprintable() and "  " not in line else " ".join(line.split())

@@ -5,12 +5,14 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from signalbox.llm.documents import read_documents
 from signalbox.llm.jobs import line_dedup
 from signalbox.llm.line_dedup import dedupe_lines
 from signalbox.llm.minhash import LineSimilarity, shared_buckets
-from signalbox.llm.shingles import ShingleSets
+from signalbox.llm.shingles import ShingleSets, paired_jaccard
 from signalbox.operators.relational import literal_rows
 from tests.llm.support import ODD_ROWS, bag, documents, groups_of, prose, write_documents
 
@@ -123,3 +125,10 @@ def test_similarity_is_exact_in_any_script():
     for number, line in enumerate(lines):
         expected = [jaccard(shingles(line), shingles(other)) for other in lines]
         assert sets.jaccard(number, slice(0, len(lines))).tolist() == expected
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(pairs=st.lists(st.tuples(*[st.text("aB 漢😀", max_size=12)] * 2), min_size=1, max_size=9))
+def test_pairs_compared_in_bulk_score_as_they_do_one_by_one(pairs):
+    expected = [ShingleSets(list(pair), 3).jaccard(0, slice(1, 2))[0] for pair in pairs]
+    assert paired_jaccard([line for pair in pairs for line in pair], 3).tolist() == expected
