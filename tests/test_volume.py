@@ -5,10 +5,14 @@ import re
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from signalbox import Store
+from signalbox import Store, open_feed
 from signalbox.limits import MAX_GROUP_ROWS, MAX_SORT_ROWS
+from signalbox.operators.keys import contenders, new_rows
 from signalbox.plans import publishing
+from signalbox.schema import STOP_TIMES
+from signalbox.sources.csv_export import write_feed_folders
 from tests.support.compare import rows_of
 from tests.support.feeds import table, write_raw
 
@@ -77,3 +81,25 @@ def test_dated_departures_are_sorted_in_bounded_ranges_of_stops(
     files = values_by_file(Store(spark, str(tmp_path)).read("dated_departures"), "stop_id")
     stops = [stop for file in files for stop in sorted(file)]
     assert stops == sorted(stops) and max(map(len, files)) < 400
+
+
+def test_a_large_table_is_written_in_order_without_shuffling_single_rows(
+    spark, regular, tmp_path, settings, shuffled
+):
+    settings({MAX_GROUP_ROWS: 100})
+    calls = open_feed(spark, regular).accepted("stop_times")
+    backwards = calls.withColumns({"folder": F.lit("out"), "row_id": -F.col("row_id")})
+    write_feed_folders(spark, {"stop_times": backwards}, str(tmp_path), compression="gzip")
+    assert "arrival_time" not in shuffled and len(list(tmp_path.rglob("part-*.csv.gz"))) > 1
+
+    written = open_feed(spark, str(tmp_path / "out")).raw("stop_times")
+    found, wanted = (f.orderBy("row_id").select(*STOP_TIMES.columns) for f in (written, backwards))
+    assert rows_of(found) == rows_of(wanted)
+
+
+def test_a_small_delivery_meets_only_the_stored_calls_of_its_trips(spark, regular):
+    stored = open_feed(spark, regular).raw("stop_times")
+    offered = stored.where("row_id <= 3").withColumn("stop_sequence", F.col("stop_sequence") + 1)
+    offered, rivals = contenders(offered, stored, STOP_TIMES, stored.count())
+    assert rivals.count() == 3
+    assert rows_of(new_rows(offered, rivals, STOP_TIMES).select("row_id")) == [(3,)]
