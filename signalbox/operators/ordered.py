@@ -60,6 +60,11 @@ def next_known(value: Column) -> Running:
     return Running(value, _over_earlier(_last_non_null), _among_non_null(F.min_by), backwards=True)
 
 
+def first_before(value: Column) -> Running:
+    """The value, which is never null, of the group's first row; null on that row itself."""
+    return Running(value, _over_earlier(F.first), F.min_by, lambda own, first: F.nvl(first, own))
+
+
 def max_before(value: Column) -> Running:
     """The highest value among earlier rows; null if there is none."""
     return Running(value, _over_earlier(F.max), lambda value, _: F.max(value), F.greatest)

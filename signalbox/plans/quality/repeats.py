@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.functions.fingerprints import set_fingerprint
-from signalbox.functions.numbers import comparable_text
+from signalbox.functions.text import labels_where
 from signalbox.operators.calendars import with_shared_days
-from signalbox.operators.keys import first_per_key, first_with_copies
-from signalbox.operators.ordered import position
+from signalbox.operators.keys import first_with_copies
+from signalbox.operators.ordered import along, first_before, has_large_group, min_before, position
 from signalbox.operators.relational import lookup, union_all
 from signalbox.plans import views
 from signalbox.schema import STOP_TIMES, TABLES, TRANSFERS, TableSpec
 from signalbox.scratch import materialize
+from signalbox.session import concurrently
 from signalbox.sources.feed import Source, open_feed
 
 
@@ -35,23 +36,10 @@ def dedupe_transfers_null_safe(spark: SparkSession, source: Source) -> DataFrame
 def skipped_row_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """List the corrections that an import skips, and the columns they would have changed.
 
-    A count over hashed keys first finds the few that repeat, and only their rows are compared.
+    Each table is shuffled once, in its own types, however many of its keys repeat.
     """
-    feed = open_feed(spark, source)
-    rows = union_all(_comparable_rows(feed.keyed(name), spec) for name, spec in TABLES.items())
-    repeated = materialize(rows.groupBy("key_hash").count().where(F.col("count") > 1))
-    contested = materialize(rows.join(repeated, "key_hash", "left_semi"))
-
-    same_key = ["key_hash", "table_name", "key"]
-    kept = first_per_key(contested, same_key).select(
-        *same_key, F.col("row_id").alias("kept_row_id"), F.col("cells").alias("kept_cells")
-    )
-    changed = F.array_except("cells", "kept_cells")["name"].alias("changed_columns")
-    return (
-        lookup(contested, kept, same_key)
-        .where(F.col("cells") != F.col("kept_cells"))
-        .select("table_name", "row_id", "kept_row_id", changed)
-    )
+    feed, specs = open_feed(spark, source), TABLES.values()
+    return union_all(concurrently(spark, lambda s: _conflicts(feed.keyed(s.name), s), specs))
 
 
 def duplicate_trips(spark: SparkSession, source: Source) -> DataFrame:
@@ -81,17 +69,22 @@ def duplicate_trips(spark: SparkSession, source: Source) -> DataFrame:
     ).select("trip_id", "kept_trip_id", "group_size", "shared_days")
 
 
-def _comparable_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows in a layout that all tables share: the key, and the other cells in order of name."""
-    text = {name: comparable_text(F.col(name), kind) for name, kind in spec.columns.items()}
-    cells = (
-        F.struct(F.lit(name).alias("name"), text[name].alias("value"))
-        for name in sorted(set(spec.columns) - set(spec.key))
+def _conflicts(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows of one table that differ from the first with their key."""
+    cells = sorted(set(spec.columns) - set(spec.key))
+    own, kept = F.col("own"), F.col("kept")
+    compared = along(
+        rows.select(*spec.key, "row_id", F.struct(*cells).alias("own")),
+        spec.key,
+        ["row_id"],
+        sliced=has_large_group(rows, spec.key),
+        kept=first_before(own),
+        kept_row_id=min_before(F.col("row_id")),
     )
-    return rows.select(
+    changed = labels_where({name: ~own[name].eqNullSafe(kept[name]) for name in cells})
+    return compared.where(own != kept).select(
         F.lit(spec.name).alias("table_name"),
         "row_id",
-        F.xxhash64(F.lit(spec.name), *spec.key).alias("key_hash"),
-        F.array(*(text[name] for name in spec.key)).alias("key"),
-        F.array(*cells).alias("cells"),
+        "kept_row_id",
+        changed.alias("changed_columns"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from signalbox import Store, open_feed
 from signalbox.limits import MAX_GROUP_ROWS, MAX_SORT_ROWS
 from signalbox.operators.keys import contenders, new_rows
-from signalbox.plans import publishing
+from signalbox.plans import publishing, quality
 from signalbox.schema import STOP_TIMES
 from signalbox.sources.csv_export import write_feed_folders
 from tests.support.compare import rows_of
@@ -103,3 +103,17 @@ def test_a_small_delivery_meets_only_the_stored_calls_of_its_trips(spark, regula
     offered, rivals = contenders(offered, stored, STOP_TIMES, stored.count())
     assert rivals.count() == 3
     assert rows_of(new_rows(offered, rivals, STOP_TIMES).select("row_id")) == [(3,)]
+
+
+def test_conflicts_are_found_in_one_shuffle_of_the_calls(spark, regular, settings, shuffled):
+    settings(NO_BROADCAST)
+    columns = shuffled_columns(quality.skipped_row_conflicts(spark, regular))
+    assert (shuffled, columns.count("stop_sequence")) == ([], 1)
+
+
+def test_conflicts_of_a_frequent_key_are_all_with_its_first_row(spark, tmp_path, settings):
+    settings({MAX_GROUP_ROWS: 2, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    repeats = [("T", 1, "A", -0.0), ("T", 1, None, 0.0)] * 20
+    calls = table("trip_id stop_sequence stop_id shape_dist_traveled", *repeats)
+    found = quality.skipped_row_conflicts(spark, write_raw(tmp_path, stop_times=calls))
+    assert sorted(rows_of(found)) == [("stop_times", n, 1, ["stop_id"]) for n in range(2, 41, 2)]
