@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from signalbox.operators.relational import lookup, union_all
 from signalbox.schema import TABLES, TableSpec
 from signalbox.scratch import materialize, new_folder
+from signalbox.session import concurrently
 from signalbox.sources.csv_export import CSV_DIALECT, write_feed_folders
 from signalbox.sources.feed import Feed, Source, open_feed
 
@@ -63,7 +64,7 @@ def _count_records(spark: SparkSession, output: str, spec: TableSpec) -> DataFra
 
 
 def _split_by_agency(feed: Feed) -> dict[str, DataFrame]:
-    """Each table's rows, once for every agency ``folder`` that they belong in."""
+    """A scan of each table's rows, once for every agency ``folder`` that they belong in."""
 
     def owned(rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:
         return lookup(rows, owners.select(key, "folder"), key)
@@ -71,8 +72,9 @@ def _split_by_agency(feed: Feed) -> dict[str, DataFrame]:
     agency = feed.records("agency").withColumn("folder", folder_name(F.col("agency_id")))
     routes = owned(feed.table("routes"), agency, "agency_id")
     trips = materialize(owned(feed.table("trips"), routes, "route_id"))
-    services = trips.select("service_id", "folder").distinct()
-    stop_times = materialize(owned(feed.table("stop_times"), trips, "trip_id"))
+    services = materialize(trips.select("service_id", "folder").distinct())
+    owners = trips.select("trip_id", "folder")
+    stop_times = materialize(feed.join_trips(feed.stop_times_by_trip(), owners))
 
     listed = feed.records("stops")
     called_at = owned(listed, stop_times.select("stop_id", "folder").distinct(), "stop_id")
@@ -80,16 +82,15 @@ def _split_by_agency(feed: Feed) -> dict[str, DataFrame]:
     stops = materialize(
         owned(listed, with_parents.select("stop_id", "folder").distinct(), "stop_id")
     )
-    return {
+    others = {
         "agency": agency,
         "routes": routes,
         "calendar": owned(feed.table("calendar"), services, "service_id"),
         "calendar_dates": owned(feed.table("calendar_dates"), services, "service_id"),
-        "trips": trips,
-        "stops": stops,
-        "stop_times": stop_times,
         "transfers": _transfers_within(feed.table("transfers"), stops, trips),
     }
+    scans = zip(others, concurrently(trips.sparkSession, materialize, others.values()), strict=True)
+    return dict(scans, trips=trips, stops=stops, stop_times=stop_times)
 
 
 def _transfers_within(transfers: DataFrame, stops: DataFrame, trips: DataFrame) -> DataFrame:

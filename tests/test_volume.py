@@ -117,3 +117,10 @@ def test_conflicts_of_a_frequent_key_are_all_with_its_first_row(spark, tmp_path,
     calls = table("trip_id stop_sequence stop_id shape_dist_traveled", *repeats)
     found = quality.skipped_row_conflicts(spark, write_raw(tmp_path, stop_times=calls))
     assert sorted(rows_of(found)) == [("stop_times", n, 1, ["stop_id"]) for n in range(2, 41, 2)]
+
+
+def test_an_export_shuffles_single_calls_once(spark, regular, settings, shuffled):
+    settings({**NO_BROADCAST, MAX_GROUP_ROWS: 3_000})
+    counts = dict(rows_of(publishing.export_agency_feeds(spark, regular).drop("agency_id")))
+    assert (counts["trips"], counts["stops"], counts["stop_times"]) == (2_000, 500, 6_000)
+    assert shuffled.count("arrival_time") == 1
