@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.text import labels_where
 from signalbox.schema import TEXT, NullKeys, TableSpec
-from signalbox.scratch import materialize_measured
+from signalbox.scratch import materialize, materialize_measured
 
 _MAX_KEY_RANGES = 64
 _MAX_BROADCAST_HASHES = 2_000_000
@@ -107,6 +107,7 @@ def contenders(
     """Offered and stored rows, fewer if possible, for which :func:`new_rows` gives the same result.
 
     A small delivery meets only the stored rows that share a hash of their first key column with it.
+    A large one is compared by its keys alone, so rows that are sent again are never moved whole.
     """
     leading = F.xxhash64(spec.key[0])
     if 4 * offered.count() < stored_rows:
@@ -115,7 +116,9 @@ def contenders(
         if count <= _MAX_BROADCAST_HASHES:
             is_near = leading == F.col("_leading")
             return offered, stored.join(F.broadcast(hashes), is_near, "left_semi")
-    return offered, stored
+    if spec.null_keys is not NullKeys.NEVER:
+        return offered, stored
+    return _unclaimed(offered, stored, spec), stored.limit(0)
 
 
 def winning_rows(
@@ -154,6 +157,18 @@ def near_values(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return stored.where(reduce(operator.or_, tests, F.lit(False)))
 
 
+def _unclaimed(offered: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """The offered rows that conflict with no stored row.
+
+    Their keys are written first, which lets Spark broadcast them if they are few.
+    """
+    key, has_key = list(spec.key), is_filled(spec, spec.key)
+    keyed = offered.where(has_key)
+    free = materialize(keyed.select(*key).distinct().join(stored.select(*key), key, "left_anti"))
+    unseen = keyed.join(free, key, "left_semi")
+    return unseen.unionByName(offered.where(~has_key)) if spec.key_is_nullable else unseen
+
+
 def _identity(spec: TableSpec) -> list[Column]:
     """Expressions in which two rows agree, nulls included, exactly if the rows conflict.
 

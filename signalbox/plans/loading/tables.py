@@ -137,7 +137,9 @@ def _with_unused_ids(tables: Snapshot, name: str, rows: DataFrame) -> DataFrame:
     lowest = ids.agg(F.min("row_id")).first()[0] if table.rows else None
     if lowest is None or lowest > table.last_row_id:
         return rows
-    if tables.read(name).where(F.col("row_id") >= lowest).join(ids, "row_id").isEmpty():
+    stored = tables.read(name).where(F.col("row_id") >= lowest)
+    # One taken id settles it, so the lowest is looked up before all are compared.
+    if stored.where(F.col("row_id") == lowest).isEmpty() and stored.join(ids, "row_id").isEmpty():
         return rows
     return rows.withColumn("row_id", F.col("row_id") - lowest + table.last_row_id + 1)
 

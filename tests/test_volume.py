@@ -11,9 +11,9 @@ from signalbox import Store, open_feed
 from signalbox.limits import MAX_GROUP_ROWS, MAX_SORT_ROWS
 from signalbox.operators.keys import contenders, new_rows
 from signalbox.plans import publishing, quality
-from signalbox.schema import STOP_TIMES
+from signalbox.schema import STOP_TIMES, TABLES
 from signalbox.sources.csv_export import write_feed_folders
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.feeds import table, write_raw
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -124,3 +124,16 @@ def test_an_export_shuffles_single_calls_once(spark, regular, settings, shuffled
     counts = dict(rows_of(publishing.export_agency_feeds(spark, regular).drop("agency_id")))
     assert (counts["trips"], counts["stops"], counts["stop_times"]) == (2_000, 500, 6_000)
     assert shuffled.count("arrival_time") == 1
+
+
+def assert_only_new_keys_contend(offered, spec):
+    stored = offered.where("row_id % 3 > 0")
+    narrowed, rivals = contenders(offered, stored, spec, stored.count())
+    assert narrowed.count() < offered.count() and rivals.isEmpty()
+    expected = rows_of(new_rows(offered, stored, spec).select("row_id"))
+    assert_same_rows(new_rows(narrowed, rivals, spec).select("row_id"), expected)
+
+
+@pytest.mark.parametrize("name", ["stop_times", "transfers"])
+def test_rows_that_are_sent_again_are_set_aside_by_their_keys(spark, awkward, name):
+    assert_only_new_keys_contend(open_feed(spark, awkward).accepted(name), TABLES[name])
