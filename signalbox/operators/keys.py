@@ -92,8 +92,7 @@ def new_rows(offered: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFram
         unseen = first_per_key(keyed, key).join(taken, key, "left_anti")
         return unseen.unionByName(offered.where(~has_key)) if spec.key_is_nullable else unseen
 
-    # Structs are equal when their fields are, nulls included.
-    identity = F.struct(*(part.alias(f"part{n}") for n, part in enumerate(_identity(spec))))
+    identity = _identity_struct(spec)
     identified = offered.withColumn("_identity", identity)
     on_offer = identified.select("_identity").distinct()
     taken = stored.select(identity.alias("_identity")).join(on_offer, "_identity", "left_semi")
@@ -116,8 +115,6 @@ def contenders(
         if count <= _MAX_BROADCAST_HASHES:
             is_near = leading == F.col("_leading")
             return offered, stored.join(F.broadcast(hashes), is_near, "left_semi")
-    if spec.null_keys is not NullKeys.NEVER:
-        return offered, stored
     return _unclaimed(offered, stored, spec), stored.limit(0)
 
 
@@ -162,6 +159,12 @@ def _unclaimed(offered: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFr
 
     Their keys are written first, which lets Spark broadcast them if they are few.
     """
+    if spec.null_keys is not NullKeys.NEVER:
+        identity = _identity_struct(spec)
+        on_offer, taken = (rows.select(identity.alias("_identity")) for rows in (offered, stored))
+        free = materialize(on_offer.distinct().join(taken, "_identity", "left_anti"))
+        return offered.join(free, identity == F.col("_identity"), "left_semi")
+
     key, has_key = list(spec.key), is_filled(spec, spec.key)
     keyed = offered.where(has_key)
     free = materialize(keyed.select(*key).distinct().join(stored.select(*key), key, "left_anti"))
@@ -169,6 +172,11 @@ def _unclaimed(offered: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFr
     return unseen.unionByName(offered.where(~has_key)) if spec.key_is_nullable else unseen
 
 
+def _identity_struct(spec: TableSpec) -> Column:
+    """The identity as one join key. Structs are equal when their fields are, nulls included."""
+    return F.struct(*(part.alias(f"part{n}") for n, part in enumerate(_identity(spec))))
+
+
 def _identity(spec: TableSpec) -> list[Column]:
     """Expressions in which two rows agree, nulls included, exactly if the rows conflict.
 

@@ -11,7 +11,7 @@ from signalbox import Store, open_feed
 from signalbox.limits import MAX_GROUP_ROWS, MAX_SORT_ROWS
 from signalbox.operators.keys import contenders, new_rows
 from signalbox.plans import publishing, quality
-from signalbox.schema import STOP_TIMES, TABLES
+from signalbox.schema import STOP_TIMES, TABLES, TABLES_WITH_NULL_SAFE_TRANSFERS
 from signalbox.sources.csv_export import write_feed_folders
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.feeds import table, write_raw
@@ -137,3 +137,9 @@ def assert_only_new_keys_contend(offered, spec):
 @pytest.mark.parametrize("name", ["stop_times", "transfers"])
 def test_rows_that_are_sent_again_are_set_aside_by_their_keys(spark, awkward, name):
     assert_only_new_keys_contend(open_feed(spark, awkward).accepted(name), TABLES[name])
+
+
+@pytest.mark.parametrize("name", ["transfers", "translations"])
+def test_rows_that_are_sent_again_are_set_aside_where_nulls_are_equal(spark, awkward, name):
+    spec = TABLES_WITH_NULL_SAFE_TRANSFERS[name]
+    assert_only_new_keys_contend(open_feed(spark, awkward).accepted(name), spec)
