@@ -16,6 +16,9 @@ from signalbox.sources.store import Store
 _SEGMENT = ["station_a", "station_b"]
 _LONGEST_LEG_KM = 20_000
 
+# Legs that agree in these take the same *way*, and so have the same features and estimate.
+_WAY = ["route_id", "from_stop_id", "to_stop_id", "track_km"]
+
 # What a model that has seen no timed leg at all predicts.
 _UNINFORMED_SECONDS = 300.0
 
@@ -34,11 +37,16 @@ class RunTimeModel:
 
     @classmethod
     def fit(cls, legs: DataFrame, store: Store) -> RunTimeModel:
-        """Learn from rows of :func:`leg_features` that have a run time, and save the model."""
+        """Learn from rows of :func:`leg_features` that have a run time, and save the model.
+
+        A row stands for one leg, or for as many as its ``legs`` column says.
+        """
+        weight, km = F.col("legs") if "legs" in legs.columns else F.lit(1), F.col("km")
+        mean_km = F.sum(km * weight) / F.sum(F.when(km.isNotNull(), weight))
         per_route = materialize(
             legs.dropna(subset="actual_seconds")
             .groupBy(*_SEGMENT, "route_id", "route_type", "actual_seconds")
-            .agg(F.count("*").alias("legs"), F.avg("km").alias("km"))
+            .agg(F.sum(weight).alias("legs"), mean_km.alias("km"))
         )
         seconds = F.percentile("actual_seconds", 0.5, F.col("legs"))
         pace = F.percentile_approx(F.col("actual_seconds") / F.col("km"), 0.5)
@@ -60,9 +68,13 @@ class RunTimeModel:
         return found.select(*legs.columns, estimate.alias("predicted_seconds"))
 
 
-def leg_features(feed: Feed) -> DataFrame:
-    """The legs of listed trips with their stations, route, mode and length, and any run time."""
-    legs = feed.with_trip(views.legs(feed), "route_id", "row_id")
+def leg_features(feed: Feed, legs: DataFrame | None = None) -> DataFrame:
+    """The legs of listed trips with their stations, route, mode and length, and any run time.
+
+    Other ``legs`` may be given, as a route, two stops and a ``track_km``; further columns are kept.
+    """
+    legs = _listed_legs(feed) if legs is None else legs
+    kept = [name for name in legs.columns if name not in _WAY]
     legs = views.with_route(legs, feed, "route_type", how="left")
     places = views.stops(feed).select("stop_id", "station_id", "position")
     for end in ("from_", "to_"):
@@ -70,12 +82,9 @@ def leg_features(feed: Feed) -> DataFrame:
 
     stations = F.array("from_station_id", "to_station_id")
     lengths = (F.col("track_km"), distance_m(F.col("from_position"), F.col("to_position")) / 1000)
-    run = F.col("run_seconds")
     return legs.select(
-        "trip_id",
-        "stop_sequence",
-        is_held_out(F.col("row_id")).alias("held_out"),
-        F.when(run > 0, run).alias("actual_seconds"),
+        *kept,
+        F.struct(*_WAY).alias("way"),
         *(F.sort_array(stations)[n].alias(name) for n, name in enumerate(_SEGMENT)),
         "route_id",
         "route_type",
@@ -89,13 +98,16 @@ def predict_leg_run_times(
     """Learn run times from four fifths of the trips and predict every leg, timed or not.
 
     The model and its error on the other fifth, beside that of the plain median, are kept in a
-    store.
+    store. Features and estimates are worked out once for each way, and joined to the legs last.
     """
-    target = Store(spark, store)
-    legs = materialize(leg_features(open_feed(spark, source)))
-    model = RunTimeModel.fit(legs.where(~F.col("held_out")), target)
-    predictions = model.predict(legs).select(
-        "trip_id", "stop_sequence", "held_out", "actual_seconds", "predicted_seconds"
+    feed, target = open_feed(spark, source), Store(spark, store)
+    legs = materialize(_listed_legs(feed))
+    ways = materialize(leg_features(feed, _ways(legs)))
+    model = RunTimeModel.fit(ways.select("*", F.inline("runs")), target)
+    estimates = materialize(model.predict(ways).select("way", "predicted_seconds"))
+    found = lookup(legs.withColumn("way", F.struct(*_WAY)), estimates, "way", "left")
+    predictions = materialize(
+        found.select("trip_id", "stop_sequence", "held_out", "actual_seconds", "predicted_seconds")
     )
     actual = F.col("actual_seconds")
     report_errors(
@@ -106,3 +118,22 @@ def predict_leg_run_times(
         baseline_error=F.abs(model.median_seconds - actual),
     )
     return predictions
+
+
+def _listed_legs(feed: Feed) -> DataFrame:
+    run = F.col("run_seconds")
+    return feed.with_trip(views.legs(feed), "route_id", "row_id").select(
+        "trip_id",
+        "stop_sequence",
+        is_held_out(F.col("row_id")).alias("held_out"),
+        F.when(run > 0, run).alias("actual_seconds"),
+        *_WAY,
+    )
+
+
+def _ways(legs: DataFrame) -> DataFrame:
+    """Each ``way`` with its ``runs``: how many legs take each time. Held-out legs give no time."""
+    seconds = F.when(~F.col("held_out"), F.col("actual_seconds")).alias("actual_seconds")
+    counts = legs.groupBy(*_WAY, seconds).agg(F.count("*").alias("legs"))
+    runs = F.collect_list(F.struct("actual_seconds", "legs")).alias("runs")
+    return counts.groupBy(*_WAY).agg(runs)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from signalbox import Store, open_feed
 from signalbox.limits import MAX_GROUP_ROWS, MAX_SORT_ROWS
 from signalbox.operators.keys import contenders, new_rows
-from signalbox.plans import publishing, quality
+from signalbox.plans import models, publishing, quality
 from signalbox.schema import STOP_TIMES, TABLES, TABLES_WITH_NULL_SAFE_TRANSFERS
 from signalbox.sources.csv_export import write_feed_folders
 from tests.support.compare import assert_same_rows, rows_of
@@ -143,3 +143,10 @@ def test_rows_that_are_sent_again_are_set_aside_by_their_keys(spark, awkward, na
 def test_rows_that_are_sent_again_are_set_aside_where_nulls_are_equal(spark, awkward, name):
     spec = TABLES_WITH_NULL_SAFE_TRANSFERS[name]
     assert_only_new_keys_contend(open_feed(spark, awkward).accepted(name), spec)
+
+
+def test_legs_meet_their_estimates_in_one_join(spark, regular, settings, shuffled):
+    settings(NO_BROADCAST)
+    predictions = models.predict_leg_run_times(spark, regular)
+    assert rows_of(predictions.groupBy("predicted_seconds").count()) == [(3_540, 4_000)]
+    assert (shuffled + shuffled_columns(predictions)).count("stop_sequence") == 2
