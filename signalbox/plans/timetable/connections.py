@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 from signalbox.functions.numbers import floor_div
 from signalbox.operators.calendars import with_shared_days
 from signalbox.operators.ordered import along, last_known, next_known, next_row, position
-from signalbox.operators.relational import lookup
+from signalbox.operators.relational import lookup, union_all
 from signalbox.plans import views
 from signalbox.scratch import materialize
 from signalbox.sources.feed import Feed, Source, open_feed
 
 _CALLS_PER_STRETCH = 400
 
+# A list of calls travels as one array for each of these, a fraction of the size of its structs.
+_CALL_FIELDS = {
+    **dict.fromkeys(("position", "arrival", "departure"), "int"),
+    **dict.fromkeys(("can_board", "can_alight"), "boolean"),
+    **dict.fromkeys(("is_first_boarding", "is_last_alighting"), "boolean"),
+    "station_id": "string",
+}
+
 
 def direct_connections(spark: SparkSession, source: Source) -> DataFrame:
     """List the station pairs linked without changing, with their trips and fastest time.
@@ -39,7 +47,7 @@ def direct_connections(spark: SparkSession, source: Source) -> DataFrame:
         board["station_id"].alias("from_station_id"), alight["station_id"].alias("to_station_id")
     ).agg(
         F.sum(trips).alias("trip_count"),
-        F.min(F.when(seconds >= 0, seconds)).alias("fastest_seconds"),
+        F.min(F.when(seconds >= 0, seconds)).cast("bigint").alias("fastest_seconds"),
     )
 
 
@@ -84,7 +92,7 @@ def _stretch_pairs(feed: Feed) -> DataFrame:
         stretches.where(is_whole_trip)
         .groupBy(calls)
         .agg(F.count("*").alias("trips"))
-        .select("trips", calls.alias("boarding_calls"), calls.alias("alighting_calls"))
+        .select("trips", calls.alias("boarding_calls"))
     )
     long = stretches.where(~is_whole_trip)
     earlier = F.explode(F.sequence(F.lit(0), "stretch")).alias("stretch")
@@ -96,13 +104,22 @@ def _stretch_pairs(feed: Feed) -> DataFrame:
     )
     # Few bytes stand for many rides here, so the number of tasks is fixed against coalescing.
     tasks = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = patterns.unionByName(within_long_trips)
-    return pairs.repartition(tasks, "boarding_calls", "alighting_calls")
+    pairs = union_all([patterns, within_long_trips])
+    dealt = pairs.repartition(tasks, "boarding_calls", "alighting_calls")
+
+    def listed(fields: Column) -> Column:
+        return F.arrays_zip(*(fields[name].alias(name) for name in _CALL_FIELDS))
+
+    return dealt.select(
+        "trips",
+        listed(F.col("boarding_calls")).alias("boarding_calls"),
+        listed(F.coalesce("alighting_calls", "boarding_calls")).alias("alighting_calls"),
+    )
 
 
 def _stretches(feed: Feed) -> DataFrame:
     """Each trip's ``calls`` in bounded lists. A whole trip's times count from its start."""
-    calls = views.with_station(views.calls(feed), feed)
+    calls = views.with_station(feed.with_short_trip_ids(views.calls(feed)), feed)
     numbered = feed.along_trips(calls, position=position(), next=next_row("stop_sequence"))
     visits = along(
         numbered,
@@ -129,7 +146,9 @@ def _stretches(feed: Feed) -> DataFrame:
         arrival, departure = (each[time] - F.col("start") for time in ("arrival", "departure"))
         return each.withField("arrival", arrival).withField("departure", departure)
 
-    return listed.withColumn("calls", F.transform("calls", from_start)).drop("start")
+    timed = listed.withColumn("calls", F.transform("calls", from_start)).drop("start")
+    fields = (F.col("calls")[n].cast(f"array<{kind}>").alias(n) for n, kind in _CALL_FIELDS.items())
+    return timed.withColumn("calls", F.struct(*fields))
 
 
 def _with_both_ends(rules: DataFrame, feed: Feed) -> DataFrame:

@@ -102,6 +102,17 @@ class Feed:
         """Add running values to calls of this feed, taken along each trip in sequence order."""
         return along(calls, ["trip_id"], ["stop_sequence"], sliced=self.has_long_trips, **wanted)
 
+    def with_short_trip_ids(self, calls: DataFrame) -> DataFrame:
+        """Calls of this feed whose ``trip_id`` only tells trips apart, and is cheap to shuffle.
+
+        The ids may differ between evaluations, so write the rows before using them twice.
+        """
+        if self.has_long_trips:
+            return calls
+        numbered = calls.withColumn("_call_no", F.monotonically_increasing_id())
+        first_call = F.min("_call_no").over(Window.partitionBy("trip_id"))
+        return numbered.withColumn("trip_id", first_call).drop("_call_no")
+
     def with_trip(self, calls: DataFrame, *columns: str) -> DataFrame:
         """Add columns of their trip to calls of this feed, dropping calls of unknown trips."""
         return self.join_trips(calls, self.records("trips").select("trip_id", *columns))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from signalbox import Store, open_feed
 from signalbox.limits import MAX_GROUP_ROWS, MAX_SORT_ROWS
 from signalbox.operators.keys import contenders, new_rows
-from signalbox.plans import models, publishing, quality
+from signalbox.plans import models, publishing, quality, views
 from signalbox.schema import STOP_TIMES, TABLES, TABLES_WITH_NULL_SAFE_TRANSFERS
 from signalbox.sources.csv_export import write_feed_folders
 from tests.support.compare import assert_same_rows, rows_of
@@ -150,3 +150,12 @@ def test_legs_meet_their_estimates_in_one_join(spark, regular, settings, shuffle
     predictions = models.predict_leg_run_times(spark, regular)
     assert rows_of(predictions.groupBy("predicted_seconds").count()) == [(3_540, 4_000)]
     assert (shuffled + shuffled_columns(predictions)).count("stop_sequence") == 2
+
+
+def test_short_trip_ids_tell_the_same_trips_apart(spark, awkward, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    feed = open_feed(spark, awkward)
+    calls = feed.with_short_trip_ids(views.calls(feed).withColumn("name", F.col("trip_id")))
+    ids, names = zip(*set(rows_of(calls.select("trip_id", "name"))), strict=True)
+    assert len(ids) == len(set(ids)) == len(set(names)) > 1
+    assert all(isinstance(short, int) for short in ids)
