@@ -13,6 +13,7 @@ from signalbox.functions.times import HOUR
 from signalbox.operators.graphs import least_costs, shortest_paths
 from signalbox.operators.ordered import along, min_before, position
 from signalbox.operators.relational import lookup, union_all
+from signalbox.plans import views
 from signalbox.plans.network.station_graph import station_calls, station_graph
 from signalbox.scratch import materialize
 from signalbox.sources.feed import Feed, Source, open_feed
@@ -32,7 +33,7 @@ def fewest_rides_from_hub(
         boarded = lookup(calls.where("can_board"), reached, "node").groupBy("trip_id").agg(
             F.min("position").alias("boarded_at"), (F.min("cost") + 1).alias("cost")
         )
-        alightings = lookup(calls.where("can_alight"), boarded, "trip_id")
+        alightings = lookup(calls.where("can_alight"), materialize(boarded), "trip_id")
         return alightings.where(F.col("position") > F.col("boarded_at"))
 
     stations = calls.select("node").distinct()
@@ -90,13 +91,19 @@ def earliest_arrivals(
 
 
 def _distinct_itineraries(feed: Feed) -> DataFrame:
-    """The calls of one trip for each way of serving a row of stations. Most trips repeat one."""
-    served = ["position", "node", "can_board", "can_alight"]
-    numbered = feed.along_trips(station_calls(feed), position=position())
-    calls = materialize(numbered.withColumnRenamed("station_id", "node").select("trip_id", *served))
+    """The calls of one trip for each way of serving a row of stops, with their station as ``node``.
+
+    Most trips repeat another, so stations are looked up only for the calls that are left.
+    """
+    served = ["position", "stop_id", "can_board", "can_alight"]
+    numbered = feed.along_trips(views.calls(feed), position=position())
+    calls = materialize(feed.with_short_trip_ids(numbered.select("trip_id", *served)))
     itineraries = calls.groupBy("trip_id").agg(set_fingerprint(*served).alias("itinerary"))
-    examples = itineraries.groupBy("itinerary").agg(F.min("trip_id").alias("trip_id"))
-    return materialize(lookup(calls, examples, "trip_id", "left_semi"))
+    examples = materialize(
+        itineraries.groupBy("itinerary").agg(F.min("trip_id").alias("trip_id")).select("trip_id")
+    )
+    placed = views.with_station(lookup(calls, examples, "trip_id", "left_semi"), feed)
+    return materialize(placed.withColumnRenamed("station_id", "node").drop("stop_id"))
 
 
 def _starting_at(rows: DataFrame, node: str, cost: int) -> DataFrame:

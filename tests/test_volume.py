@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from signalbox import Store, open_feed
 from signalbox.limits import MAX_GROUP_ROWS, MAX_SORT_ROWS
 from signalbox.operators.keys import contenders, new_rows
-from signalbox.plans import models, publishing, quality, views
+from signalbox.plans import models, network, publishing, quality, views
 from signalbox.schema import STOP_TIMES, TABLES, TABLES_WITH_NULL_SAFE_TRANSFERS
 from signalbox.sources.csv_export import write_feed_folders
 from tests.support.compare import assert_same_rows, rows_of
@@ -159,3 +159,21 @@ def test_short_trip_ids_tell_the_same_trips_apart(spark, awkward, settings):
     ids, names = zip(*set(rows_of(calls.select("trip_id", "name"))), strict=True)
     assert len(ids) == len(set(ids)) == len(set(names)) > 1
     assert all(isinstance(short, int) for short in ids)
+
+
+def test_rides_are_counted_without_placing_every_trips_calls(spark, tmp_path, monkeypatch):
+    calls = [(f"T{n}", place, stop) for n in range(50) for place, stop in enumerate("AXB")]
+    feed = write_raw(
+        tmp_path,
+        stop_times=table("trip_id stop_sequence stop_id", *calls),
+        stops=[{"stop_id": "A"}, {"stop_id": "B"}],
+    )
+    placed, with_station = [], views.with_station
+
+    def counting(rows, *args):
+        placed.append(rows.count())
+        return with_station(rows, *args)
+
+    monkeypatch.setattr(views, "with_station", counting)
+    assert_same_rows(network.fewest_rides_from_hub(spark, feed, hub="A"), [("A", 0), ("B", 1)])
+    assert placed == [3]
