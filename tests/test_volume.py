@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from signalbox import Store, open_feed
 from signalbox.limits import MAX_GROUP_ROWS, MAX_SORT_ROWS
 from signalbox.operators.keys import contenders, new_rows
-from signalbox.plans import models, network, publishing, quality, views
+from signalbox.plans import loading, models, network, publishing, quality, views
 from signalbox.schema import STOP_TIMES, TABLES, TABLES_WITH_NULL_SAFE_TRANSFERS
 from signalbox.sources.csv_export import write_feed_folders
 from tests.support.compare import assert_same_rows, rows_of
@@ -177,3 +177,17 @@ def test_rides_are_counted_without_placing_every_trips_calls(spark, tmp_path, mo
     monkeypatch.setattr(views, "with_station", counting)
     assert_same_rows(network.fewest_rides_from_hub(spark, feed, hub="A"), [("A", 0), ("B", 1)])
     assert placed == [3]
+
+
+def test_a_large_first_load_is_its_own_copy_by_trip(spark, regular, tmp_path, settings, shuffled):
+    settings({MAX_GROUP_ROWS: 3_000})
+    loading.cluster_feed_tables(spark, regular, store=str(tmp_path))
+    assert shuffled.count("arrival_time") == 1
+    assert len(list((tmp_path / "stop_times").iterdir())) == 2
+
+    expected = rows_of(open_feed(spark, regular).raw("stop_times"))
+    for key in STOP_TIMES.sort_keys:
+        copy = Store(spark, str(tmp_path)).read("stop_times", sorted_by=key)
+        assert_same_rows(copy, expected)
+        values = [value for file in values_by_file(copy, key) for value in file]
+        assert values == sorted(values)
