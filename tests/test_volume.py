@@ -191,3 +191,10 @@ def test_a_large_first_load_is_its_own_copy_by_trip(spark, regular, tmp_path, se
         assert_same_rows(copy, expected)
         values = [value for file in values_by_file(copy, key) for value in file]
         assert values == sorted(values)
+
+
+def test_pruning_does_not_shuffle_calls_to_their_parents(spark, regular, settings, shuffled):
+    settings({"spark.sql.autoBroadcastJoinThreshold": 4_000})
+    report = quality.prune_orphans(spark, regular).where("table_name = 'stop_times'")
+    assert rows_of(report) == [("stop_times", 6_001, 1, 0, 6_000)]
+    assert shuffled.count("arrival_time") == 1
