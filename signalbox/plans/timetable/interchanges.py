@@ -26,7 +26,10 @@ def interchange_waits(
     if that is on the arrival's own route, the first one after it whose route differs.
     """
     feed = open_feed(spark, source)
-    events = _spread_crowded(_station_events(feed, min_wait), views.crowded(feed, "station_id"))
+    visits = _spread_crowded(_station_visits(feed, min_wait), views.crowded(feed, "station_id"))
+    place = ["station_id", "salt"]
+    # A visit is dealt to its timeline's task as one row, and only there becomes two events.
+    events = _events(visits.repartition(*place, "period"))
 
     def connect(day: Timelines) -> list[np.ndarray]:
         second, route, departs = (day.columns[name] for name in ("second", "route", "departs"))
@@ -48,7 +51,7 @@ def interchange_waits(
 
     daily = summarize_timelines(
         events,
-        ["station_id", "salt"],
+        place,
         ["second", "departs"],
         connect,
         ["arrivals", "connected", "waited"],
@@ -64,50 +67,54 @@ def interchange_waits(
     )
 
 
-def _station_events(feed: Feed, min_wait: int) -> DataFrame:
-    """Departures, and arrivals at the ``second`` from which their passengers can board again.
+def _station_visits(feed: Feed, min_wait: int) -> DataFrame:
+    """Calls, with when their passengers are ``ready`` to board again and their train ``leaves``.
 
     Routes only need telling apart within a station, for which a 64-bit hash of the id will do.
     """
     calls = feed.along_trips(
         views.calls(feed), previous=previous_row("stop_sequence"), next=next_row("stop_sequence")
     )
-    routed = feed.with_trip(calls, "route_id", "service_id").dropna(subset="route_id")
-    ready = F.when(F.col("previous").isNotNull(), F.col("arrival") + min_wait)
-    leaves = F.when(F.col("next").isNotNull(), F.col("departure"))
-    return (
-        views.on_service_days(views.with_station(routed, feed), feed)
-        .select(
-            "station_id",
-            "period",
-            "days",
-            F.xxhash64("route_id").alias("route"),
-            F.stack(F.lit(2), F.lit(False), ready, F.lit(True), leaves).alias("departs", "second"),
-        )
-        .dropna(subset="second")
+    trips = views.running_trips(feed, "route_id").dropna(subset="route_id")
+    visits = feed.join_trips(calls, trips).select(
+        F.when(F.col("previous").isNotNull(), F.col("arrival") + min_wait).alias("ready"),
+        F.when(F.col("next").isNotNull(), F.col("departure")).alias("leaves"),
+        *("route_id", "calendar", "stop_id"),
     )
+    route = F.xxhash64("route_id").alias("route")
+    placed = views.with_station(visits, feed)
+    return placed.select("station_id", route, "ready", "leaves", F.inline("calendar"))
+
+
+def _events(visits: DataFrame) -> DataFrame:
+    """The arrival and the departure of each visit, where it has them, at their ``second``."""
+    both = F.stack(F.lit(2), F.lit(False), "ready", F.lit(True), "leaves")
+    events = visits.select("*", both.alias("departs", "second")).drop("ready", "leaves")
+    return events.dropna(subset="second")
 
 
-def _spread_crowded(events: DataFrame, crowded: DataFrame | None) -> DataFrame:
+def _spread_crowded(visits: DataFrame, crowded: DataFrame | None) -> DataFrame:
     """Add a ``salt`` that deals a crowded station's arrivals out over several tasks.
 
     Each of those tasks needs all departures. Of those in one second, two on different routes serve
     every arrival just as well as the lot, so what is copied does not grow with the traffic.
     """
     if crowded is None:
-        return events.withColumn("salt", F.lit(0))
-    marked = materialize(events).join(crowded, "station_id", "left").fillna({"tasks": 1})
-    is_copied = F.col("departs") & (F.col("tasks") > 1)
-    salt = F.pmod(F.xxhash64(*events.columns), "tasks")
+        return visits.withColumn("salt", F.lit(0))
+    marked = materialize(visits).join(crowded, "station_id", "left").fillna({"tasks": 1})
+    is_crowded = F.col("tasks") > 1
+    salt = F.pmod(F.xxhash64(*visits.columns), "tasks")
 
     def outer_routes(day: Timelines) -> list[np.ndarray]:
         return [day.reduce(pick, day.columns["route"]) for pick in (np.minimum, np.maximum)]
 
-    moment = ["station_id", "tasks", "second", "departs"]
-    departures = marked.where(is_copied).distinct()
+    moment = ["station_id", "tasks", "leaves"]
+    departures = marked.where(is_crowded).drop("ready").dropna(subset="leaves").distinct()
     copied = as_masks(summarize_timelines(departures, moment, [], outer_routes, ["low", "high"]))
+    others = marked.withColumn("leaves", F.when(~is_crowded, F.col("leaves")))
     return (
         copied.withColumn("route", F.explode(F.array_distinct(F.array("low", "high"))))
-        .select(*events.columns, F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("salt"))
-        .unionByName(marked.where(~is_copied).select(*events.columns, salt.alias("salt")))
+        .withColumn("ready", F.lit(None).cast("bigint"))
+        .select(*visits.columns, F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("salt"))
+        .unionByName(others.select(*visits.columns, salt.alias("salt")))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from signalbox import Store, open_feed
 from signalbox.limits import MAX_GROUP_ROWS, MAX_SORT_ROWS
 from signalbox.operators.keys import contenders, new_rows
-from signalbox.plans import loading, models, network, publishing, quality, views
+from signalbox.plans import loading, models, network, publishing, quality, timetable, views
 from signalbox.schema import STOP_TIMES, TABLES, TABLES_WITH_NULL_SAFE_TRANSFERS
 from signalbox.sources.csv_export import write_feed_folders
 from tests.support.compare import assert_same_rows, rows_of
@@ -198,3 +198,9 @@ def test_pruning_does_not_shuffle_calls_to_their_parents(spark, regular, setting
     report = quality.prune_orphans(spark, regular).where("table_name = 'stop_times'")
     assert rows_of(report) == [("stop_times", 6_001, 1, 0, 6_000)]
     assert shuffled.count("arrival_time") == 1
+
+
+def test_a_call_crosses_shuffles_as_one_row_on_its_way_to_a_timeline(spark, regular, settings):
+    settings(NO_BROADCAST)
+    columns = shuffled_columns(timetable.interchange_waits(spark, regular))
+    assert (columns.count("departs"), columns.count("leaves")) == (0, 2)
